@@ -1,0 +1,59 @@
+"""Records, cells and headers of CSV text held in a column.
+
+Spark's CSV reader applies one header to all files of a scan and cannot split a file whose cells
+may hold line breaks. These expressions read each piece of text by its own header instead.
+
+A quote opens a quoted section only at the start of a cell; anywhere else it is plain text. A
+section that is never closed runs to the end of the text.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from velolake.functions.cells import stripped_sql
+from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
+
+# These patterns mean the same to Java and to Python, which uses them to cut files between records.
+OPENING_QUOTE = r'(?<![^,\r\n])"'
+LITERAL_QUOTE = r'(?<=[^,\r\n])"'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+RECORD = rf'(?:[^"\r\n]++|{OPENING_QUOTE}{QUOTED_TEXT}"?|")++'
+
+_COMMA_AND_CELL = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
+_QUOTED_CELL = rf'(?s)^"({QUOTED_TEXT})"?(.*)'
+
+
+def records(text: str) -> Column:
+    """The records of a text, without line ends and empty lines."""
+    return F.expr(f"regexp_extract_all({text}, r'{RECORD}', 0)")
+
+
+def _cells(record: str) -> str:
+    inside, after = (f"regexp_extract(cell, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    as_written = f"regexp_extract_all(',' || {record}, r'{_COMMA_AND_CELL}', 1)"
+    quoted = f"transform({as_written}, cell -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+
+
+def cells(record: str) -> Column:
+    """The unquoted cells of one record."""
+    return F.expr(_cells(record))
+
+
+def header_names(record: str) -> Column:
+    """The names in a header record: unquoted, stripped and lower-cased."""
+    return F.expr(f"transform({_cells(record)}, name -> lower({stripped_sql('name')}))")
+
+
+def meant_columns(names: str) -> Column:
+    """For each header name the trip column that it means, or null for an unknown name."""
+    pairs = ", ".join(f"'{header}', '{column}'" for header, column in COLUMN_OF_HEADER.items())
+    return F.expr(f"transform({names}, name -> try_element_at(map({pairs}), name))")
+
+
+def cell_positions(meant: str) -> Column:
+    """For each trip column the index of the last header that means it, or null without one."""
+    columns = ", ".join(f"'{column}'" for column in TRIP_COLUMNS)
+    from_end = f"CAST(array_position(reverse({meant}), name) AS INT)"
+    return F.expr(f"transform(array({columns}), name -> size({meant}) - nullif({from_end}, 0))")
