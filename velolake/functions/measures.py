@@ -21,7 +21,14 @@ def exact_sum(value: str) -> Column:
     return F.expr(f"CAST({high} AS DECIMAL(20, 0)) * 4294967296 + {low}")
 
 
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """A non-negative whole `total` divided by `count`, rounded half up; null if `count` is 0.
+
+    Whole-number arithmetic, because a mean taken as a double can land on the wrong side of a half.
+    """
+    return F.when(count > 0, F.call_function("div", total * 2 + count, count * 2))
+
+
 def rounded_mean(value: str) -> Column:
-    """Exact mean of non-negative whole numbers, rounded half up; null without any."""
-    count = F.expr(f"nullif(count({value}), 0)")
-    return F.call_function("div", exact_sum(value) * 2 + count, count * 2)
+    """Exact mean of a non-negative bigint column, rounded half up; null without any values."""
+    return rounded_ratio(exact_sum(value), F.expr(f"count({value})"))

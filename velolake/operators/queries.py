@@ -9,22 +9,14 @@ from velolake.sources.datasets import (
     CURRENT_ROWS,
     LEGACY_ROWS,
     REPORT_YEAR,
+    SOURCE,
+    read_both_layouts,
     read_dataset,
     read_files,
     read_trips,
 )
 from velolake.sources.trip_csv import read_blocks, read_records
 
-SOURCE = ("layout", "source_file")
-
-
-def read_both_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy and the current raw rows as one table, told apart by `layout`."""
-    return normalize.combine_layouts(
-        legacy=read_dataset(spark, data_dir, LEGACY_ROWS),
-        current=read_dataset(spark, data_dir, CURRENT_ROWS),
-    )
-
 
 def normalize_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy-layout rows, cleaned and typed to the trip columns."""

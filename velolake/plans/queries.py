@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from velolake.layouts import TRIP_COLUMNS, TRIP_TYPES
 from velolake.operators.quality import column_profile
-from velolake.operators.queries import SOURCE, read_both_layouts
 from velolake.operators.validate import RejectScope
 from velolake.plans import daily, gold, load, repair, reports
 from velolake.sources.datasets import (
     CURRENT_ROWS,
     REPORT_YEAR,
+    SOURCE,
+    read_both_layouts,
     read_dataset,
     read_files,
     read_stations,
@@ -134,4 +135,5 @@ def dedupe_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_reissued_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current-layout delivery into staging, so that reissued rides replace old rows."""
     warehouse = warehouse_over(spark, data_dir, STAGING)
-    return repair.merge_delivery(warehouse, read_dataset(spark, data_dir, CURRENT_ROWS), RULES)
+    merged = repair.merge_delivery(warehouse, read_dataset(spark, data_dir, CURRENT_ROWS), RULES)
+    return merged.drop("source_file", "loaded_at")

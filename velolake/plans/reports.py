@@ -66,3 +66,16 @@ def row_outcomes(staged: DataFrame, quarantined: DataFrame, source: Sequence[str
     return accepted.join(refused, list(source), "full").fillna(
         {"rows_staged": 0, "rows_quarantined": 0, "failed_columns": ""}
     )
+
+
+def run_totals(release: Release) -> DataFrame:
+    """The load log summed per run and status, newest run first."""
+    return (
+        release.read(LOAD_LOG)
+        .groupBy("run_no", "status")
+        .agg(
+            F.count("*").alias("sources"),
+            *(F.sum(name).alias(name) for name in ("total_rows", "invalid_rows", "rows_loaded")),
+        )
+        .orderBy(F.desc("run_no"), "status")
+    )

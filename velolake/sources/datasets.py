@@ -1,8 +1,13 @@
-"""The input tables of the ready-made queries, kept as `<data_dir>/<table name>.parquet`."""
+"""The input of the ready-made queries: a *data folder*.
+
+That is a folder with one Parquet dataset `<table name>.parquet` per table. Queries that only read
+staging and the dimension also take the root of a warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.layouts import TRIP_COLUMNS
+from velolake.operators.normalize import combine_layouts
 from velolake.sources.scratch import scratch_path
 from velolake.sources.warehouse import Warehouse
 from velolake.tables import STAGING, STATIONS, Table
@@ -10,6 +15,9 @@ from velolake.tables import STAGING, STATIONS, Table
 # The year that the ready-made queries report on, and the last birth year that their loads accept.
 REPORT_YEAR = 2025
 
+# The columns that identify a file among the raw rows of both layouts.
+SOURCE = ("layout", "source_file")
+
 _ROW_ID = {"source_file": "string", "row_no": "bigint"}
 _LEGACY_CELLS = [column for column in TRIP_COLUMNS if column not in ("ride_id", "rideable_type")]
 _CURRENT_CELLS = (
@@ -29,6 +37,10 @@ def dataset_path(data_dir: str, table: Table) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The table as published, if the folder is a warehouse that has it, or else its dataset."""
+    published = Warehouse(spark, data_dir).latest()
+    if table.name in published.tables:
+        return published.read(table)
     return spark.read.schema(table.schema).parquet(dataset_path(data_dir, table))
 
 
@@ -44,6 +56,14 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, TRIP_FILES)
 
 
+def read_both_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy and the current raw rows as one table, told apart by `layout`."""
+    return combine_layouts(
+        legacy=read_dataset(spark, data_dir, LEGACY_ROWS),
+        current=read_dataset(spark, data_dir, CURRENT_ROWS),
+    )
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))
