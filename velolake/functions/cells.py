@@ -1,14 +1,13 @@
-"""Rules that turn the text of a CSV cell into a typed value.
+"""Rules that turn the raw text of a CSV cell into a typed value, as Spark SQL expressions.
 
 Every cast sits behind a pattern, because Spark's own casts accept more than the deliveries mean
 (`12d`, `0x10`, `2025-1-2`). Text that a rule cannot read becomes null and never raises.
+
+Each rule first tries the spelling that nearly all cells have, and leaves the rest to `on_text`.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Cell texts that mean "missing", case-sensitive.
 MISSING_TEXTS = ("", "NULL", "null", "\\N", "N/A", "na")
 
@@ -33,87 +32,97 @@ NUMBER = _number_pattern(r"\d++")
 GROUPED_NUMBER = _number_pattern(r"\d++(?:_\d++)*+")
 INFINITY = r"(?i:[+-]?inf(?:inity)?)"
 NOT_A_NUMBER = r"(?i:[+-]?nan)"
-_TIME = (
-    r"((?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d(?::\d\d(?::\d\d)?)?)?)"
-    r"(?:[.,]\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
-)
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = rf"({_DATE}(?:[ T]\d\d(?::\d\d(?::\d\d)?)?)?)(?:[.,]\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 
 
 def _literals(texts: Iterable[str]) -> str:
     return ", ".join(f"r'{text}'" for text in texts)
 
 
-def matches_sql(text: str, *patterns: str) -> str:
-    """SQL for whether the whole text matches one of the patterns."""
+def matches(text: str, *patterns: str) -> str:
+    """Whether the whole text matches one of the patterns."""
     return rf"{text} RLIKE r'^(?:{'|'.join(patterns)})\z'"
 
 
-def stripped_sql(cell: str) -> str:
-    """SQL for the cell without surrounding white space.
+def stripped(cell: str) -> str:
+    """The cell without surrounding white space."""
+    return f"btrim({cell}, '{WHITE_SPACE}')"
 
-    Nearly all cells begin and end in visible ASCII, which is much cheaper to see than to trim.
-    """
-    last_byte = f"substring(CAST({cell} AS BINARY), -1)"
-    is_bare = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return f"IF({is_bare}, {cell}, btrim({cell}, '{WHITE_SPACE}'))"
 
+def on_text(cell: str, rule: str) -> str:
+    """Null for a missing cell, or else `rule`, in which `text` stands for the stripped cell.
 
-def stripped(cell: str) -> Column:
-    return F.expr(stripped_sql(cell))
+    Spark calls a lambda instead of inlining it. Inlined, the rules of all columns add up to one
+    generated method that is too long for the JVM to compile, and cleaning is three times slower.
+    """
+    unless_missing = f"IF(text IN ({_literals(MISSING_TEXTS)}), NULL, {rule})"
+    applied = f"transform(array({stripped(cell)}), text -> {unless_missing})[0]"
+    return f"IF({cell} <> '', {applied}, NULL)"
 
 
-def unless_missing(text: str) -> Column:
-    """The stripped text, or null if it is one of the words for "missing"."""
-    return F.expr(f"IF({text} IN ({_literals(MISSING_TEXTS)}), NULL, {text})")
+def plain_text(cell: str) -> str:
+    """The stripped text. A cell that is bare and too long to mean "missing" is taken as it is."""
+    last_byte = f"substring(CAST({cell} AS BINARY), -1)"
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    is_long = f"octet_length({cell}) > {max(map(len, MISSING_TEXTS))}"
+    return f"IF({is_long} AND {is_bare}, {cell}, {on_text(cell, 'text')})"
 
 
-def plain_integer(text: str) -> Column:
+def plain_integer(cell: str) -> str:
     """Digits with an optional sign, as a bigint."""
-    digits = matches_sql(text, r"[+-]?\d++")
-    return F.expr(f"IF({digits}, try_cast({text} AS BIGINT), NULL)")
+    is_usual = matches(cell, r"\d{1,18}+")
+    is_integer = matches("text", r"[+-]?\d++")
+    rule = f"IF({is_integer}, try_cast(text AS BIGINT), NULL)"
+    return f"IF({is_usual}, CAST({cell} AS BIGINT), {on_text(cell, rule)})"
 
 
-def decimal_number(text: str, allow_underscores: bool = False) -> Column:
+def decimal_number(cell: str, pattern: str = NUMBER) -> str:
     """A number with optional sign, fraction and exponent, as a finite double."""
-    usual = matches_sql(text, r"-?\d{1,18}+(?:\.\d*+)?")
-    unusual = matches_sql(text, GROUPED_NUMBER if allow_underscores else NUMBER)
-    value = f"CAST(replace({text}, '_') AS DOUBLE)"
-    return F.expr(
-        f"CASE WHEN {usual} THEN CAST({text} AS DOUBLE)"
-        f" WHEN {unusual} THEN IF(abs({value}) < double('infinity'), {value}, NULL) END"
-    )
+    is_usual = matches(cell, r"-?\d{1,18}+\.\d*+")
+    value = "CAST(replace(text, '_') AS DOUBLE)"
+    finite = f"IF(abs({value}) < double('infinity'), {value}, NULL)"
+    rule = f"IF({matches('text', pattern)}, {finite}, NULL)"
+    return f"IF({is_usual}, CAST({cell} AS DOUBLE), {on_text(cell, rule)})"
 
 
-def truncated_number(text: str) -> Column:
+def truncated_number(cell: str) -> str:
     """A number cut toward zero to a bigint, so that `512.03`, `5_12` and `5.12e2` are all 512."""
-    usual = matches_sql(text, r"\d{1,18}+(?:\.\d*+)?")
-    number = f"replace({text}, '_')"
-    size = f"abs(CAST({number} AS DOUBLE))"
+    is_usual = matches(cell, r"\d{1,18}+(?:\.\d*+)?")
+    whole_part = f"CAST(substring_index({cell}, '.', 1) AS BIGINT)"
     # The double only keeps extreme exponents away from the decimal, which holds every digit.
-    exact = f"try_cast(try_cast({number} AS DECIMAL(38, 18)) AS BIGINT)"
-    return F.expr(
-        f"CASE WHEN {usual} THEN CAST(substring_index({text}, '.', 1) AS BIGINT)"
-        f" WHEN {matches_sql(text, GROUPED_NUMBER)}"
-        f" THEN CASE WHEN {size} < 1 THEN 0L WHEN {size} < 1e19 THEN {exact} END END"
-    )
+    size = "abs(CAST(replace(text, '_') AS DOUBLE))"
+    exact = "try_cast(try_cast(replace(text, '_') AS DECIMAL(38, 18)) AS BIGINT)"
+    truncated = f"CASE WHEN {size} < 1 THEN 0L WHEN {size} < 1e19 THEN {exact} END"
+    rule = f"IF({matches('text', GROUPED_NUMBER)}, {truncated}, NULL)"
+    return f"IF({is_usual}, {whole_part}, {on_text(cell, rule)})"
 
 
-def truncated_int(text: str) -> Column:
+def truncated_int(cell: str) -> str:
     """`truncated_number` for a 32-bit column."""
-    return truncated_number(text).try_cast("int")
+    return f"try_cast({truncated_number(cell)} AS INT)"
 
 
-def wall_clock_time(text: str) -> Column:
+def wall_clock_time(cell: str) -> str:
     """An ISO date with an optional time; a fraction or zone is cut off, never applied."""
-    return F.expr(rf"try_cast(regexp_extract({text}, r'^{_TIME}\z', 1) AS TIMESTAMP_NTZ)")
+    is_usual = matches(cell, rf"{_DATE}[ T]\d\d:\d\d:\d\d(?:\.\d++)?Z?")
+    through_seconds = f"try_cast(substring({cell}, 1, 19) AS TIMESTAMP_NTZ)"
+    time = f"try_cast(regexp_extract(text, r'^{_TIME}', 1) AS TIMESTAMP_NTZ)"
+    rule = f"IF({matches('text', _TIME)}, {time}, NULL)"
+    return f"IF({is_usual}, {through_seconds}, {on_text(cell, rule)})"
 
 
-def user_type(text: str) -> Column:
+def user_type(cell: str) -> str:
     """`Subscriber` or `Customer` for their spellings, else the text with each word capitalised."""
-    known = " ".join(
-        f"WHEN lower({text}) IN ({_literals(spellings)}) THEN '{name}'"
-        for name, spellings in USER_TYPES.items()
-    )
+
+    def known(text: str) -> str:
+        return " ".join(
+            f"WHEN {text} IN ({_literals([name, *spellings])}) THEN '{name}'"
+            for name, spellings in USER_TYPES.items()
+        )
+
     # initcap only sees words after a space, so each run of letters is lent one for the call.
-    spaced = rf"regexp_replace({text}, r'\p{{L}}+', ' $0')"
-    return F.expr(rf"CASE {known} ELSE regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '') END")
+    spaced = r"regexp_replace(text, r'\p{L}+', ' $0')"
+    capitalised = rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    rule = f"CASE {known('lower(text)')} ELSE {capitalised} END"
+    return f"CASE {known(cell)} ELSE {on_text(cell, rule)} END"

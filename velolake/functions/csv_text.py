@@ -10,7 +10,7 @@ section that is never closed runs to the end of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from velolake.functions.cells import stripped_sql
+from velolake.functions.cells import stripped
 from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
 
 # These patterns mean the same to Java and to Python, which uses them to cut files between records.
@@ -43,7 +43,7 @@ def cells(record: str) -> Column:
 
 def header_names(record: str) -> Column:
     """The names in a header record: unquoted, stripped and lower-cased."""
-    return F.expr(f"transform({_cells(record)}, name -> lower({stripped_sql('name')}))")
+    return F.expr(f"transform({_cells(record)}, name -> lower({stripped('name')}))")
 
 
 def meant_columns(names: str) -> Column:

@@ -7,7 +7,7 @@ from velolake.functions import cells
 from velolake.functions.measures import trip_duration
 from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
 
-# How each column is read from its cleaned text. The other columns keep the text.
+# How each column is read from its cell. The other columns keep the cleaned text.
 _READERS = {
     "tripduration": cells.plain_integer,
     "starttime": cells.wall_clock_time,
@@ -25,7 +25,6 @@ _READERS = {
 }
 
 RAW_COLUMNS = tuple(f"raw_{column}" for column in TRIP_COLUMNS)
-TEXT_COLUMNS = tuple(f"text_{column}" for column in TRIP_COLUMNS)
 
 
 def to_trip_columns(rows: DataFrame) -> DataFrame:
@@ -51,17 +50,18 @@ def combine_layouts(**layouts: DataFrame) -> DataFrame:
 
 
 def parse_cells(rows: DataFrame) -> DataFrame:
-    """Type the trip columns, keeping each cell as it came (`raw_*`) and as cleaned (`text_*`)."""
+    """Type the trip columns, keeping each cell as it came as `raw_<column>`."""
     raw = to_trip_columns(rows).withColumnsRenamed(dict(zip(TRIP_COLUMNS, RAW_COLUMNS)))
-    stripped = {text: cells.stripped(cell) for text, cell in zip(TEXT_COLUMNS, RAW_COLUMNS)}
-    present = {text: cells.unless_missing(text) for text in TEXT_COLUMNS}
-    typed = {name: _READERS.get(name, F.col)(f"text_{name}") for name in TRIP_COLUMNS}
-    return raw.withColumns(stripped).withColumns(present).withColumns(typed)
+    typed = (
+        f"{_READERS.get(column, cells.plain_text)(cell)} AS {column}"
+        for column, cell in zip(TRIP_COLUMNS, RAW_COLUMNS)
+    )
+    return raw.selectExpr("*", *typed)
 
 
 def normalize_trips(rows: DataFrame) -> DataFrame:
     """Clean and type raw rows of either layout. What cannot be read becomes null."""
-    return parse_cells(rows).drop(*RAW_COLUMNS, *TEXT_COLUMNS)
+    return parse_cells(rows).drop(*RAW_COLUMNS)
 
 
 def derive_durations(trips: DataFrame) -> DataFrame:

@@ -97,12 +97,11 @@ def id_collisions(raw_rows: DataFrame) -> DataFrame:
         trip_ends(to_trip_columns(raw_rows))
         .groupBy("station_id", "station_name")
         .agg(F.count("*").alias("ends"))
-        .withColumns({name: cells.stripped(name) for name in ("station_id", "station_name")})
     )
-    raw_id = cells.decimal_number("station_id", allow_underscores=True).alias("raw_id")
+    raw_id = F.expr(cells.decimal_number("station_id", cells.GROUPED_NUMBER)).alias("raw_id")
     usual_name = "max(struct(ends, name)) FILTER (WHERE name IS NOT NULL)"
     raw_ids = materialize(
-        spellings.groupBy(raw_id, cells.unless_missing("station_name").alias("name"))
+        spellings.groupBy(raw_id, F.expr(cells.plain_text("station_name")).alias("name"))
         .agg(F.sum("ends").alias("ends"))
         .where(f"raw_id >= 1 AND raw_id < {2**31}")
         .groupBy("raw_id")

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions import cells
-from velolake.operators.normalize import TEXT_COLUMNS, parse_cells
+from velolake.operators.normalize import parse_cells
 from velolake.operators.skew import lookup_join
 
 # Whether an invalid row takes its whole source with it into quarantine, or goes alone.
 RejectScope = Literal["source", "row"]
 
 FIRST_BIRTH_YEAR = 1900
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 # The columns whose unreadable text is loaded as null instead of being refused.
 LENIENT_COLUMNS = (
@@ -27,46 +28,47 @@ LENIENT_COLUMNS = (
 )
 
 
-def _duration_fault() -> Column:
-    return F.expr(
-        "CASE WHEN tripduration < 0 THEN 'range'"
-        " WHEN tripduration IS NULL AND text_tripduration IS NOT NULL THEN 'type' END"
-    )
+def _fault(column: str, if_read: str, if_unread: str) -> str:
+    """SQL that judges a cell by its value or, if it is present but has none, by its `text`."""
+    return f"IF({column} IS NULL, {cells.on_text(f'raw_{column}', if_unread)}, {if_read})"
 
 
-def _coordinate_fault(column: str, limit: int) -> Column:
-    text = f"text_{column}"
-    is_float = cells.matches_sql(text, cells.NUMBER, cells.INFINITY, cells.NOT_A_NUMBER)
-    return F.expr(
-        f"CASE WHEN {text} IS NULL OR abs({column}) <= {limit} THEN NULL"
-        f" WHEN {is_float} THEN 'range' ELSE 'type' END"
-    )
+def _duration_fault(column: str) -> str:
+    return _fault(column, f"IF({column} < 0, 'range', NULL)", "'type'")
+
+
+def _coordinate_fault(column: str, limit: int) -> str:
+    is_float = cells.matches("text", cells.NUMBER, cells.INFINITY, cells.NOT_A_NUMBER)
+    if_read = f"IF(abs({column}) > {limit}, 'range', NULL)"
+    return _fault(column, if_read, f"IF({is_float}, 'range', 'type')")
+
+
+def _bigint_fault(column: str, if_read: str = "NULL") -> str:
+    is_too_large = cells.matches("text", cells.GROUPED_NUMBER, cells.INFINITY)
+    return _fault(column, if_read, f"IF({is_too_large}, 'type', NULL)")
 
 
-def _whole_number_fault(column: str, allowed: str | None = None, bits: int = 32) -> Column:
-    is_number = cells.matches_sql(f"text_{column}", cells.GROUPED_NUMBER, cells.INFINITY)
-    greatest = 2 ** (bits - 1) - 1
-    out_of_range = f"WHEN NOT ({column} {allowed}) THEN 'range'" if allowed else ""
-    return F.expr(
-        f"CASE WHEN {column} IS NULL THEN IF({is_number}, 'type', NULL)"
-        f" WHEN {column} > {greatest} OR {column} < {-greatest - 1} THEN 'type' {out_of_range} END"
+def _int_fault(column: str, least: int, greatest: int = _INT_MAX) -> str:
+    if_read = (
+        f"CASE WHEN {column} >= {least} AND {column} <= {greatest} THEN NULL"
+        f" WHEN {column} >= {_INT_MIN} AND {column} <= {_INT_MAX} THEN 'range' ELSE 'type' END"
     )
+    return _bigint_fault(column, if_read)
 
 
-def cell_faults(load_year: int) -> dict[str, Column]:
-    """For each checked column of `parse_cells`: 'type', 'range', or null if the cell passes."""
-    birth_years = f"BETWEEN {FIRST_BIRTH_YEAR} AND {load_year}"
+def cell_faults(load_year: int) -> dict[str, str]:
+    """For each checked column of `parse_cells`, SQL for 'type', 'range', or null if it passes."""
     return {
-        "tripduration": _duration_fault(),
-        "start_station_id": _whole_number_fault("start_station_id", "> 0"),
+        "tripduration": _duration_fault("tripduration"),
+        "start_station_id": _int_fault("start_station_id", 1),
         "start_station_latitude": _coordinate_fault("start_station_latitude", 90),
         "start_station_longitude": _coordinate_fault("start_station_longitude", 180),
-        "end_station_id": _whole_number_fault("end_station_id", "> 0"),
+        "end_station_id": _int_fault("end_station_id", 1),
         "end_station_latitude": _coordinate_fault("end_station_latitude", 90),
         "end_station_longitude": _coordinate_fault("end_station_longitude", 180),
-        "bikeid": _whole_number_fault("bikeid", bits=64),
-        "birth_year": _whole_number_fault("birth_year", birth_years),
-        "gender": _whole_number_fault("gender", "IN (0, 1, 2)"),
+        "bikeid": _bigint_fault("bikeid"),
+        "birth_year": _int_fault("birth_year", FIRST_BIRTH_YEAR, load_year),
+        "gender": _int_fault("gender", 0, 2),
     }
 
 
@@ -76,14 +78,11 @@ def check_trips(rows: DataFrame, load_year: int) -> DataFrame:
     `faults` is null for a valid row. The cells stay available as `raw_*`. Store the result before
     filtering on it, or the optimizer repeats the parsing inside the filter.
     """
-    entries = [
-        F.concat(F.lit(f"{column}:"), fault) for column, fault in cell_faults(load_year).items()
-    ]
+    entries = ", ".join(f"'{name}:' || {fault}" for name, fault in cell_faults(load_year).items())
     return (
         parse_cells(rows)
-        .withColumn("faults", F.concat_ws(",", *entries))
+        .withColumn("faults", F.expr(f"concat_ws(',', {entries})"))
         .withColumn("faults", F.expr("IF(faults = '', NULL, str_to_map(faults))"))
-        .drop(*TEXT_COLUMNS)
     )
 
 
@@ -97,7 +96,7 @@ def failing_cells(rows: DataFrame, row_id: Sequence[str], load_year: int) -> Dat
     any_fault = f"coalesce({', '.join(f'fault_{column}' for column in faults)})"
     return (
         parse_cells(rows)
-        .withColumns({f"fault_{column}": fault for column, fault in faults.items()})
+        .selectExpr("*", *(f"{fault} AS fault_{column}" for column, fault in faults.items()))
         .selectExpr(*row_id, f"inline(IF({any_fault} IS NULL, NULL, array({findings})))")
         .where("reason IS NOT NULL")
     )
@@ -143,25 +142,24 @@ def audit_sources(checked: DataFrame, year: int, scope: RejectScope = "source")
 def silent_losses(rows: DataFrame, source: Sequence[str], load_year: int) -> DataFrame:
     """Per source and column, the cells that hold text, pass the checks and still load as null."""
     faults = cell_faults(load_year)
-    measures = []
+    unread, measures = [], []
     for column in LENIENT_COLUMNS:
-        is_lost = F.expr(f"{column} IS NULL AND text_{column} IS NOT NULL")
-        if column in faults:
-            is_lost &= faults[column].isNull()
-        lost_text = F.when(is_lost, F.col(f"text_{column}"))
+        text = cells.on_text(f"raw_{column}", "text")
+        unread += [
+            f"IF({column} IS NULL, {text}, NULL) AS unread_{column}",
+            f"{faults.get(column, 'NULL')} AS fault_{column}",
+        ]
+        lost = f"IF(fault_{column} IS NULL, unread_{column}, NULL)"
         measures.append(
-            F.struct(
-                F.expr(f"'{column}' AS column_name"),
-                F.expr("count(*) AS total_rows"),
-                F.expr(f"count(*) - count(text_{column}) AS missing_cells"),
-                F.count(lost_text).alias("lost_cells"),
-                F.min(lost_text).alias("example_value"),
-            )
+            f"struct('{column}' AS column_name, count(*) AS total_rows,"
+            f" count(*) - count({column}) - count(unread_{column}) AS missing_cells,"
+            f" count({lost}) AS lost_cells, min({lost}) AS example_value)"
         )
     return (
         parse_cells(rows)
+        .selectExpr("*", *unread)
         .groupBy(*source)
-        .agg(F.array(*measures).alias("measures"))
+        .agg(F.expr(f"array({', '.join(measures)}) AS measures"))
         .select(*source, F.inline("measures"))
         .where("lost_cells > 0")
     )
