@@ -1,7 +1,7 @@
 """The paths that only large, skewed data takes give the same results as the usual ones."""
 
 import random
-import statistics
+from statistics import median, median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +67,9 @@ def test_medians_are_exact_across_bands_and_for_null_keys(spark):
     rows = [{"key": key, "value": it} for key, group in groups.items() for it in [*group, None]]
     table = Table("values", {"key": "bigint", "value": "bigint"})
     expected = [
-        (key, len(group), statistics.median_low(group), float(statistics.median(group)))
+        (key, len(group) + 1, len(group), median_low(group), float(median(group)))
         for key, group in groups.items()
     ]
-    assert_same_rows(medians(frame(spark, table, rows), ["key"], "value"), expected)
+    grouped = frame(spark, table, [*rows, {"key": -1}]).withColumn("group", F.struct("key"))
+    found = medians(grouped, ["group"], "value").withColumn("group", F.col("group.key"))
+    assert_same_rows(found, [*expected, (-1, 1, 0, None, None)])

@@ -112,7 +112,8 @@ def test_user_type_scores_separate_held_out_customers(spark, realistic_dir):
 
 
 def test_station_kinds_are_tight_and_numbered_by_their_first_station(spark, realistic_dir):
-    starts = duck(realistic_dir).sql("SELECT start_station_id, starttime FROM stg_trips").df().dropna()
+    starts = duck(realistic_dir).sql("SELECT start_station_id, starttime FROM stg_trips").df()
+    starts = starts.dropna()
     counts = pd.crosstab(starts.start_station_id, starts.starttime.dt.hour)
     counts = counts[counts.sum(axis=1) >= 20]
     found = table(queries.cluster_station_profiles(spark, realistic_dir).orderBy("station_id"))

@@ -1,5 +1,7 @@
 """The measures behind the dashboard."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from velolake.functions.clock import month_of
 from velolake.functions.measures import exact_sum, rounded_mean, rounded_ratio, trip_duration
 from velolake.operators.facts import slice_year
 from velolake.operators.medians import medians
+from velolake.operators.skew import spread
 from velolake.tables import Table
 
 CUBE_DIMENSIONS = ("trip_month", "start_hour", "usertype", "rideable_type")
@@ -69,9 +72,12 @@ def monthly_volume(trips: DataFrame, year: int) -> DataFrame:
 def filter_cube(trips: DataFrame) -> DataFrame:
     """The dashboard's measures for every subset of its filters, marked by the bits of `rolled_up`.
 
-    Trips are first summed per finest cell and station, so the sixteen-fold expansion of the cube
-    applies to that summary and not to the trips.
+    Trips are first summed per finest cell, so the sixteen-fold expansion of the cube applies to
+    that summary and not to the trips. A cell's stations are the bits of 64-bit words, which roll
+    up exactly and in far fewer rows than the ids themselves.
     """
+    station_bit = "shiftleft(1L, int(start_station_id & 63))"
+    sums = [F.sum(name).alias(name) for name in ("trips", "timed_trips", "seconds")]
     cells = (
         trips.where("starttime IS NOT NULL")
         .withColumns(
@@ -79,20 +85,36 @@ def filter_cube(trips: DataFrame) -> DataFrame:
                 "trip_month": month_of("starttime"),
                 "start_hour": F.hour("starttime"),
                 "duration": trip_duration(),
+                "word_no": F.shiftright("start_station_id", 6),
             }
         )
-        .groupBy(*CUBE_DIMENSIONS, "start_station_id")
+        .groupBy("word_no", *CUBE_DIMENSIONS)
         .agg(
             F.count("*").alias("trips"),
             F.count("duration").alias("timed_trips"),
             exact_sum("duration").alias("seconds"),
+            F.expr(f"bit_or({station_bit}) AS stations"),
         )
     )
-    return cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("trips").alias("trips"),
-        F.count_distinct("start_station_id").alias("start_stations"),
-        rounded_ratio(F.sum("seconds"), F.sum("timed_trips")).alias("avg_trip_duration_sec"),
+    subsets = [
+        ["word_no", *subset]
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in combinations(CUBE_DIMENSIONS, size)
+    ]
+    return (
+        spread(cells, "word_no")
+        .groupingSets(subsets, "word_no", *CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.bit_or("stations").alias("stations"),
+            *sums,
+        )
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.expr("coalesce(sum(bit_count(stations)), 0) AS start_stations"),
+            rounded_ratio(F.sum("seconds"), F.sum("timed_trips")).alias("avg_trip_duration_sec"),
+        )
     )
 
 
@@ -103,12 +125,11 @@ def demographics(trips: DataFrame) -> DataFrame:
     riders = trips.where("starttime IS NOT NULL AND coalesce(birth_year, gender) IS NOT NULL")
     riders = riders.withColumn("age_band", F.expr(f"IF({age} < 0, NULL, {age} - ({age}) % 10)"))
     # One user type has at most a row per gender and decade of age.
-    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("usertype"))
-    counts = riders.groupBy(*groups).agg(F.count("*").alias("trips"))
-    group = F.struct(*groups).alias("group")
-    typical = medians(riders, groups, "tripduration").select(group, "median")
+    share = F.col("group_size") / F.sum("group_size").over(Window.partitionBy("group.usertype"))
     return (
-        counts.select("*", share.alias("usertype_share"), group)
-        .join(typical, "group", "left")
-        .selectExpr(*groups, "trips", "usertype_share", "median AS median_duration_sec")
+        medians(riders.withColumn("group", F.struct(*groups)), ["group"], "tripduration")
+        .withColumn("usertype_share", share)
+        .selectExpr(
+            "group.*", "group_size AS trips", "usertype_share", "median AS median_duration_sec"
+        )
     )

@@ -4,17 +4,18 @@ Every report first counts trips per station and period. The windows that follow
 row per day, month or second of a station, however many trips the busiest station has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from velolake.functions.clock import day_of, month_index, month_of
 from velolake.operators.facts import daily_departures, departures
+from velolake.operators.skew import spread
 from velolake.operators.stations import trip_ends
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
-def _station_days():
+def _station_days() -> WindowSpec:
     return Window.partitionBy("station_id").orderBy("trip_date")
 
 
@@ -35,11 +36,13 @@ def daily_series(trips: DataFrame, through: str = "trip_date") -> DataFrame:
     """
     last_day = f"coalesce(date_sub(next_date, 1), greatest(trip_date, {through}))"
     return (
-        daily_departures(trips)
+        spread(daily_departures(trips), "station_id")
         .withColumn("next_date", F.lead("trip_date").over(_station_days()))
-        .withColumn("day", F.expr(f"explode(sequence(trip_date, {last_day}))"))
+        .withColumn("day", F.expr(f"explode(sequence(0, datediff({last_day}, trip_date)))"))
         .selectExpr(
-            "station_id", "day AS trip_date", "IF(day = trip_date, trips_started, 0) AS trips_started"
+            "station_id",
+            "date_add(trip_date, day) AS trip_date",
+            "IF(day = 0, trips_started, 0) AS trips_started",
         )
     )
 
@@ -85,16 +88,20 @@ def growth_by_month(trips: DataFrame) -> DataFrame:
 
 
 def weekday_hour_grid(trips: DataFrame) -> DataFrame:
-    """24 rows per station, with its departures in that hour on each weekday and the hour's share."""
-    counts = departures(trips).groupBy("station_id", F.hour("starttime").alias("start_hour"))
-    counts = counts.agg(
-        F.count("*").alias("trips"),
-        *(F.expr(f"count_if(weekday(starttime) = {no}) AS {day}") for no, day in enumerate(WEEKDAYS)),
-    )
+    """24 rows per station: its departures in that hour on each weekday, and the hour's share."""
+    on_weekdays = [
+        F.count_if(F.weekday("starttime") == no).alias(day) for no, day in enumerate(WEEKDAYS)
+    ]
     entry = f"struct(start_hour, struct(trips, {', '.join(WEEKDAYS)}))"
     return (
-        counts.groupBy("station_id")
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS hours"), F.expr("sum(trips) AS total"))
+        departures(trips)
+        .groupBy("station_id", F.hour("starttime").alias("start_hour"))
+        .agg(F.count("*").alias("trips"), *on_weekdays)
+        .groupBy("station_id")
+        .agg(
+            F.expr(f"map_from_entries(collect_list({entry})) AS hours"),
+            F.sum("trips").alias("total"),
+        )
         .withColumn("start_hour", F.expr("explode(sequence(0, 23))"))
         .withColumn("counts", F.expr("try_element_at(hours, start_hour)"))
         .selectExpr(
@@ -124,19 +131,19 @@ def rolling_demand(trips: DataFrame) -> DataFrame:
 
 def demand_anomalies(trips: DataFrame, weeks: int = 8, min_difference: int = 3) -> DataFrame:
     """Station-days with at least double or at most half the median of that weekday's last weeks."""
-    history = [F.lag("trips_started", 7 * week).over(_station_days()) for week in range(1, weeks + 1)]
+    days_back = range(7, 7 * weeks + 1, 7)
+    history = [F.lag("trips_started", days).over(_station_days()) for days in days_back]
+    median = F.expr(f"(history[{(weeks - 1) // 2}] + history[{weeks // 2}]) / 2")
+    anomaly = F.expr(
+        "CASE WHEN trips_started >= 2 * usual_trips THEN 'spike'"
+        " WHEN 2 * trips_started <= usual_trips THEN 'drop' END"
+    )
     return (
         daily_series(trips)
         .withColumn("history", F.sort_array(F.array(*history)))
         .where("history[0] IS NOT NULL")
-        .withColumn("usual_trips", F.expr(f"(history[{(weeks - 1) // 2}] + history[{weeks // 2}]) / 2"))
-        .withColumn(
-            "anomaly",
-            F.expr(
-                "CASE WHEN trips_started >= 2 * usual_trips THEN 'spike'"
-                " WHEN 2 * trips_started <= usual_trips THEN 'drop' END"
-            ),
-        )
+        .withColumn("usual_trips", median)
+        .withColumn("anomaly", anomaly)
         .where(f"anomaly IS NOT NULL AND abs(trips_started - usual_trips) >= {min_difference}")
         .drop("history")
     )

@@ -10,7 +10,7 @@ from velolake.operators.timeline import BUSY_ROWS, Timeline
 
 _SPAN = ["starttime", "stoptime"]
 _LEG = [*_SPAN, "start_station_id", "end_station_id"]
-_TRIPS_PER_BUCKET = 16
+_BUCKET_SIZE = 16
 
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def overlapping_trips(trips: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame
         .groupBy("bikeid", *_SPAN)
         .agg(F.expr("min(starts) + 1 AS trip_no"), F.expr("max(starts) AS last_partner"))
     )
-    buckets = f"sequence((trip_no + 1) DIV {_TRIPS_PER_BUCKET}, last_partner DIV {_TRIPS_PER_BUCKET})"
+    buckets = f"sequence((trip_no + 1) DIV {_BUCKET_SIZE}, last_partner DIV {_BUCKET_SIZE})"
     firsts = numbered.where("last_partner > trip_no").selectExpr(
         "bikeid",
         f"explode({buckets}) AS bucket",
@@ -87,16 +87,17 @@ def overlapping_trips(trips: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame
     )
     seconds = numbered.selectExpr(
         "bikeid",
-        f"trip_no DIV {_TRIPS_PER_BUCKET} AS bucket",
+        f"trip_no DIV {_BUCKET_SIZE} AS bucket",
         "trip_no",
         "starttime AS second_start",
         "stoptime AS second_stop",
     )
+    overlap = seconds_between("second_start", "least(first_stop, second_stop)")
     return (
         firsts.join(seconds, ["bikeid", "bucket"])
         .where("trip_no >= first_partner AND trip_no <= last_partner")
         .select("bikeid", "first_start", "first_stop", "second_start", "second_stop")
-        .withColumn("overlap_sec", seconds_between("second_start", "least(first_stop, second_stop)"))
+        .withColumn("overlap_sec", overlap)
     )
 
 
@@ -122,7 +123,7 @@ def monthly_utilization(trips: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFra
 
 
 def relocations(trips: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """Per month and station pair, the bikes that were docked at one and next left from the other."""
+    """Per month and station pair, the bikes docked at one that next left from the other."""
     legs, _ = _consecutive_legs(trips, busy_rows)
     return (
         legs.where("previous.end_station_id <> start_station_id")
@@ -140,7 +141,9 @@ def relocations(trips: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     )
 
 
-def trip_chains(trips: DataFrame, max_pause_sec: int = 300, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def trip_chains(
+    trips: DataFrame, max_pause_sec: int = 300, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Journeys of two or more trips in which a bike rides on from where it has just been docked."""
     legs, timeline = _consecutive_legs(trips, busy_rows)
     pause = seconds_between("previous.stoptime", "starttime")

@@ -17,7 +17,7 @@ from velolake.functions.geo import (
 )
 from velolake.functions.measures import trip_duration
 from velolake.graph.components import connected_components
-from velolake.operators.skew import lookup_join
+from velolake.operators.skew import lookup_join, spread
 from velolake.operators.stations import trip_ends
 from velolake.sources.scratch import materialize
 
@@ -94,12 +94,15 @@ def snap_to_stations(trips: DataFrame, stations: DataFrame, reach_m: float = 500
         .selectExpr(*_DOCK, "station_id", f"inline(array({around}))")
     )
     nearest = f"min(struct(distance_m, station_id)) FILTER (WHERE distance_m <= {reach_m})"
+    # Grouped and sorted before the join, a position's candidates need no sorting after it.
+    position = [*_HERE, "trip_ends"]
+    positions = spread(positions, *position).sortWithinPartitions(*position)
     return (
         lookup_join(positions, docks, cube, "left")
         .withColumn("distance_m", distance_km(_HERE, _DOCK) * 1000)
-        .groupBy(*_HERE, "trip_ends")
+        .groupBy(*position)
         .agg(F.expr(f"{nearest} AS nearest"))
-        .select(*_HERE, "trip_ends", "nearest.station_id", "nearest.distance_m")
+        .select(*position, "nearest.station_id", "nearest.distance_m")
     )
 
 

@@ -29,7 +29,7 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _run_steps(scores: DataFrame, transitions: DataFrame) -> DataFrame:
-    """From each `node`'s `score_0`, add `score_1` and so on; the own rows carry the earlier ones."""
+    """From each `node`'s `score_0`, add `score_1` and so on; own rows carry the earlier ones."""
     for step in range(STEPS_PER_PASS):
         earlier = [f"max(IF(is_own, score_{no}, NULL)) AS score_{no}" for no in range(step + 1)]
         latest = f"1 + sum(share * score_{step}) AS score_{step + 1}"
@@ -47,7 +47,8 @@ def _measure_steps(steps: DataFrame) -> tuple[float, float, np.ndarray]:
     pairs = list(combinations_with_replacement(range(STEPS_PER_PASS), 2))
     terms = [f"score_{STEPS_PER_PASS}", f"abs({changes[-1]})"]
     terms += [f"{changes[one]} * {changes[other]}" for one, other in pairs]
-    total, change, *sums = steps.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
+    totals = steps.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms))
+    total, change, *sums = totals.first()
     products = np.empty((STEPS_PER_PASS, STEPS_PER_PASS))
     for (one, other), product in zip(pairs, sums):
         products[one, other] = products[other, one] = product
@@ -70,7 +71,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     """
     transitions = materialize(_transitions(edges, damping))
     last_score = f"score_{STEPS_PER_PASS}"
-    scores = transitions.where("is_own").selectExpr("src AS node", f"{1 / (1 - damping)}D AS score_0")
+    nodes = transitions.where("is_own").selectExpr("src AS node")
+    scores = nodes.withColumn("score_0", F.lit(1 / (1 - damping)))
     extrapolate, last_change = True, float("inf")
     while True:
         steps = materialize(_run_steps(scores, transitions))

@@ -72,17 +72,27 @@ def forecast_station_days(trips: DataFrame, first_day: date, last_day: date) ->
     spans = (1, 7, 28, 84)
     history = {
         "opened_on": F.first("trip_date").over(series),
+        "earlier_trips": F.sum("actual_trips").over(series) - F.col("actual_trips"),
+        "earlier_days": F.count("*").over(series) - 1,
         "baseline_trips": F.lag("actual_trips", 7, 0).over(series),
         "weekday_mean": _mean_of_lags(range(7, 85, 7), series),
-        **{f"mean_{n}d": F.avg("actual_trips").over(series.rowsBetween(-n, -1)) for n in spans},
     }
+
+    def recent_mean(days: int) -> Column:
+        """From running totals, since a sliding frame adds up all its days again for each row."""
+        recent_trips = F.col("earlier_trips") - F.lag("earlier_trips", days, 0).over(series)
+        return F.try_divide(recent_trips, F.least("earlier_days", F.lit(days)))
+
     days = materialize(
         daily_series(_up_to(trips, last_day), through=f"DATE '{last_day}'")
         .withColumnRenamed("trips_started", "actual_trips")
         .withColumns(history)
+        .withColumns({f"mean_{span}d": recent_mean(span) for span in spans})
         .where(f"opened_on < DATE '{first_day}'")
     )
-    system = days.groupBy("trip_date").agg(*(F.expr(f"sum(mean_{n}d) AS system_{n}d") for n in spans))
+    system = days.groupBy("trip_date").agg(
+        *(F.sum(f"mean_{span}d").alias(f"system_{span}d") for span in spans)
+    )
     features = days.join(materialize(system), "trip_date")
     return _forecast(_STATION_MODEL, features, f"trip_date >= DATE '{first_day}'").select(
         "station_id", "trip_date", "actual_trips", "baseline_trips", "predicted_trips"
@@ -98,13 +108,13 @@ def _hourly_series(trips: DataFrame, first_hour: int, end_hour: int) -> DataFram
     by_hour = trips.groupBy(hour_index("starttime").alias("hour"))
     counts = materialize(by_hour.agg(F.count("*").alias("actual_trips")))
     test_hours = trips.sparkSession.range(first_hour, end_hour, numPartitions=1)
-    size = _BLOCK_HOURS
+    hours = f"sequence((block - 1) * {_BLOCK_HOURS}, (block + 1) * {_BLOCK_HOURS} - 1)"
     return (
         counts.select("hour")
         .union(test_hours)
-        .selectExpr(f"floor(hour / {size}) AS block")
+        .selectExpr(f"floor(hour / {_BLOCK_HOURS}) AS block")
         .distinct()
-        .withColumn("hour", F.expr(f"explode(sequence((block - 1) * {size}, (block + 1) * {size} - 1))"))
+        .withColumn("hour", F.expr(f"explode({hours})"))
         .where(f"hour < {end_hour}")
         .join(counts, "hour", "left")
         .fillna(0, ["actual_trips"])

@@ -11,6 +11,9 @@ from velolake.functions.geo import TRIP_END, TRIP_START, distance_km
 from velolake.functions.measures import trip_duration
 from velolake.models.linear import LinearModel
 
+# Positions are no more precise than this, and in such steps most trips share their features.
+_KM_STEP = 0.02
+
 # Predicts the logarithm of the seconds, so weights are factors and forgotten bikes weigh little.
 # Without history, the weights below mean about nine km/h in a straight line.
 _MODEL = LinearModel(
@@ -32,9 +35,10 @@ _MODEL = LinearModel(
 
 def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     """Fit on the located, timed trips before a day, and predict those from that day on."""
+    km = F.rint(distance_km(TRIP_START, TRIP_END) / _KM_STEP) * _KM_STEP
     timed = (
         located_trips(trips)
-        .withColumns({"km": distance_km(TRIP_START, TRIP_END), "actual_sec": trip_duration()})
+        .withColumns({"km": km, "actual_sec": trip_duration()})
         .where("actual_sec > 0")
     )
     is_test = F.col("starttime") >= midnight(test_from)

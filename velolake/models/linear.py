@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.sources.scratch import materialize
+
 # Just enough to keep features that say nearly the same from getting huge opposite weights.
 _RIDGE = 1e-3
 
@@ -23,12 +25,21 @@ class LinearModel:
         return [f"coalesce(double({feature}), 0)" for feature in self.weights]
 
     def fitted(self, rows: DataFrame, label: str) -> "LinearModel":
-        """The same features with weights fitted to the rows; this model if there are none."""
-        if rows.isEmpty():
+        """The same features with weights fitted to the rows; this model if there are none.
+
+        Rows with equal features enter the fit as one weighted example with their mean label, so
+        the rows themselves are read only once.
+        """
+        features = {f"x{no}": F.expr(feature) for no, feature in enumerate(self._features())}
+        examples = materialize(
+            rows.withColumns(features)
+            .groupBy(*features)
+            .agg(F.expr(f"avg({label}) AS label"), F.count("*").alias("weight"))
+        )
+        if examples.isEmpty():
             return self
-        features = array_to_vector(F.expr(f"array({', '.join(self._features())})"))
-        examples = rows.select(features.alias("features"), F.expr(f"double({label}) AS label"))
-        fit = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+        fit = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
         return LinearModel(dict(zip(self.weights, fit.coefficients.toArray())), fit.intercept)
 
     def prediction(self) -> Column:

@@ -10,7 +10,7 @@ from velolake.sources.scratch import materialize
 
 
 def hourly_profiles(trips: DataFrame, min_departures: int) -> DataFrame:
-    """Per station with enough `departures`: their 24 hourly shares as `features`, and `peak_hour`."""
+    """Per station with enough `departures`: their hourly shares as `features`, and `peak_hour`."""
     counts = "transform(sequence(0, 23), hour -> coalesce(try_element_at(hours, hour), 0))"
     return (
         departures(trips)
@@ -47,14 +47,15 @@ def cluster_stations(
     Clusters are numbered from 1 by their least station id. There are fewer than `kinds` only if
     there are fewer distinct profiles.
     """
-    profiles = materialize(hourly_profiles(trips, min_departures).sortWithinPartitions("station_id"))
+    profiles = hourly_profiles(trips, min_departures)
+    profiles = materialize(profiles.sortWithinPartitions("station_id"))
     described = ["station_id", "departures", "peak_hour"]
     kinds = min(kinds, profiles.select("features").distinct().count())
     if kinds < 2:
         return profiles.select(*described, F.lit(1).alias("cluster_no"))
     fits = (KMeans(k=kinds, seed=seed, initSteps=3, maxIter=100, tol=0) for seed in range(starts))
     clustered = max((kmeans.fit(profiles) for kmeans in fits), key=_quality).transform(profiles)
-    first_stations = clustered.groupBy("prediction").agg(F.min("station_id").alias("first"))
-    in_order = [row.prediction for row in sorted(first_stations.collect(), key=lambda row: row.first)]
+    first_station = dict(clustered.groupBy("prediction").agg(F.min("station_id")).collect())
+    in_order = sorted(first_station, key=first_station.get)
     cluster_no = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
     return clustered.select(*described, cluster_no.alias("cluster_no"))

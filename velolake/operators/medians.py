@@ -17,37 +17,37 @@ _UPPER_RANK = "sample_size DIV 2 + 1"
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group with non-null values: `keys`, `sample_size`, `lower_median` and `median`.
+    """Per group: its `keys`, its rows as `group_size`, and the medians of its non-null values.
 
-    Of an even number of values, `lower_median` is the lower of the middle two and `median` is
-    their mean. A null key is a group like any other.
+    `sample_size` counts these values. Of an even number, `lower_median` is the lower of the middle
+    two and `median` is their mean. Keys must not be null; a struct of nullable columns will do.
     """
     histogram = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("n"))
-        .selectExpr(f"struct({', '.join(keys)}) AS key", f"{value} AS value", "n")
-        .withColumn("band", F.expr(f"value DIV {BAND_WIDTH}"))
+        rows.groupBy(*keys, F.col(value).alias("value"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("n", F.expr("IF(value IS NULL, 0, rows)"))
+        .withColumn("band", F.expr(f"coalesce(value DIV {BAND_WIDTH}, 0)"))
     )
-    in_group = Window.partitionBy("key")
+    in_group = Window.partitionBy(*keys)
     middle_bands = (
-        histogram.groupBy("key", "band")
-        .agg(F.sum("n").alias("in_band"))
+        histogram.groupBy(*keys, "band")
+        .agg(F.sum("n").alias("in_band"), F.sum("rows").alias("rows"))
         .withColumn("through_band", F.sum("in_band").over(in_group.orderBy("band")))
+        .withColumn("below_band", F.expr("through_band - in_band"))
         .withColumn("sample_size", F.sum("in_band").over(in_group))
-        .where(f"through_band >= {_LOWER_RANK} AND through_band - in_band < {_UPPER_RANK}")
-        .selectExpr("key", "band", "sample_size", "through_band - in_band AS below_band")
+        .withColumn("group_size", F.sum("rows").over(in_group))
+        .where(f"through_band >= {_LOWER_RANK} AND below_band < {_UPPER_RANK}")
+        .select(*keys, "band", "group_size", "sample_size", "below_band")
     )
-    in_band = Window.partitionBy("key", "band").orderBy("value")
+    in_band = Window.partitionBy(*keys, "band").orderBy("value")
     return (
-        histogram.join(middle_bands, ["key", "band"])
+        histogram.join(middle_bands, [*keys, "band"])
         .withColumn("last_rank", F.col("below_band") + F.sum("n").over(in_band))
-        .groupBy("key", "sample_size")
+        .groupBy(*keys, "group_size", "sample_size")
         .agg(
             F.expr(f"min(value) FILTER (WHERE last_rank >= {_LOWER_RANK}) AS lower_median"),
             F.expr(f"min(value) FILTER (WHERE last_rank >= {_UPPER_RANK}) AS upper_median"),
         )
-        .selectExpr(
-            "key.*", "sample_size", "lower_median", "lower_median / 2 + upper_median / 2 AS median"
-        )
+        .withColumn("median", F.expr("lower_median / 2 + upper_median / 2"))
+        .drop("upper_median")
     )

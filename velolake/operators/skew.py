@@ -1,4 +1,4 @@
-"""A join of many rows with a per-key lookup that no hot key can overload."""
+"""Keeping work even across tasks: joins that no hot key can overload, and rows that fan out."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,15 @@ ROWS_PER_SALT = 100_000
 _BYTES_PER_FIELD = 16
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys over all tasks, for rows that are about to multiply.
+
+    Adaptive execution sizes tasks by the bytes that go in, and would give them to only a few.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys)
+
+
 def _size_in_bytes(lookup: DataFrame) -> int:
     lengths = [
         f"coalesce(octet_length({field.name}), 0)"
