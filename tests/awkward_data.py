@@ -156,7 +156,9 @@ def drop_folder(rng) -> dict[str, bytes]:
     legacy = [names[0] for names in HEADERS.values()][:15]
     current = list(CURRENT_ROWS.columns)[2:]
     copied = _csv(rng, current)
-    stored = zipped(("hit.csv", b"bikeid\n12345\n"), ("whole.csv", copied), method=zipfile.ZIP_STORED)
+    stored = zipped(
+        ("hit.csv", b"bikeid\n12345\n"), ("whole.csv", copied), method=zipfile.ZIP_STORED
+    )
     return {
         "legacy.csv": _csv(rng, legacy, lineterminator="\n"),
         "loose copy.csv": copied,

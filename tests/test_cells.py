@@ -18,7 +18,8 @@ CASES = {
         (f"{EM_SPACE}é{NO_BREAK_SPACE}\r\n", "é", None),
     ],
     "start_station_id": [
-        *((text, 123, None) for text in ["123", "123.0", "+123", "00123", "123.", "1.23e2", "1_23"]),
+        *((text, 123, None) for text in ["123", "123.0", "+123", "00123", "123."]),
+        *((text, 123, None) for text in ["1.23e2", "1_23"]),
         ("6926.99", 6926, None),
         ("2147483647.9", 2147483647, None),
         *((text, None, None) for text in ["JC115", "0x10", "12d", "nan", "1__0", "_1", "1e", "."]),
@@ -80,14 +81,17 @@ CASES = {
 
 @pytest.mark.parametrize("column", CASES)
 def test_cells_are_typed_and_judged(spark, column):
-    cells = frame(spark, Table("cells", {column: "string"}), [{column: it[0]} for it in CASES[column]])
+    texts = [{column: text} for text, _, _ in CASES[column]]
+    cells = frame(spark, Table("cells", {column: "string"}), texts)
     checked = check_trips(cells, load_year=2025)
     outcomes = checked.selectExpr(f"raw_{column}", column, f"try_element_at(faults, '{column}')")
     assert [tuple(row.values()) for row in records(outcomes)] == CASES[column]
 
 
 def test_csv_headers_work_as_column_names_and_the_later_one_wins(spark):
-    cells = spark.sql("SELECT 7 AS line, 'member' AS usertype, '5' AS `Start Station ID`, '' AS member_casual")
+    cells = spark.sql(
+        "SELECT 7 AS line, 'member' AS usertype, '5' AS `Start Station ID`, '' AS member_casual"
+    )
     (row,) = records(normalize_trips(cells))
     assert (row["line"], row["start_station_id"], row["usertype"]) == (7, 5, None)
 

@@ -14,8 +14,15 @@ def test_commands_take_a_drop_folder_to_reports(spark, tmp_path, capsys):
     write_files(tmp_path / "drop", {"late/b.csv": member + b"2025-01-06 09:00,8,casual\n"})
     main(["load", "--drop", drop, "--warehouse", warehouse])
     main(["dedupe", "--warehouse", warehouse])
+    main(["salvage", "--warehouse", warehouse])
+    main(["compact", "--warehouse", warehouse, "--keep-releases", "1"])
+    assert "/landing/" in capsys.readouterr().out
     main(["gold", "--warehouse", warehouse, "--slice-year", "2025"])
 
+    output = str(tmp_path / "balance")
+    main(["reconcile", "--warehouse", warehouse, "--output", output])
+    assert_same_rows(spark.read.parquet(output).select("staged_rows", "unexplained_rows"), [(2, 0)])
+
     output = str(tmp_path / "stations")
     statement = "SELECT start_station_id FROM stg_trips_2025"
     main(["sql", statement, "--warehouse", warehouse, "--output", output])

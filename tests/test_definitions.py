@@ -12,7 +12,7 @@ from velolake.definitions import sql_definition
 def defined_queries():
     for package in ("velolake.operators", "velolake.plans", "velolake.analytics"):
         module = import_module(f"{package}.queries")
-        names = sorted(path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())
+        names = sorted(path.stem for path in (files(package) / "sql").iterdir())
         for name in (name for name in names if hasattr(module, name)):
             yield pytest.param(getattr(module, name), sql_definition(package, name), id=name)
 

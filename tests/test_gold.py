@@ -6,8 +6,8 @@ from tests.support import assert_same_rows, frame, trip
 from velolake.operators.facts import daily_fact
 from velolake.operators.keys import key_violations
 from velolake.operators.stations import stations_from_trips
-from velolake.plans import gold
-from velolake.sources.datasets import read_trips
+from velolake.plans import gold, reports
+from velolake.sources.datasets import read_trips, warehouse_over
 from velolake.tables import DAILY_FACT, STAGING, STATIONS, year_slice_table
 
 GOLD = (STATIONS, year_slice_table(2025), DAILY_FACT)
@@ -34,7 +34,7 @@ def test_a_refresh_that_stops_halfway_changes_nothing_and_can_be_retried(
 
 
 def test_gold_with_broken_keys_is_not_published(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(gold, "daily_fact", lambda trips: daily_fact(trips).union(daily_fact(trips)))
+    monkeypatch.setattr(gold, "daily_fact", lambda rows: daily_fact(rows).union(daily_fact(rows)))
     with pytest.raises(gold.BrokenKeys, match="fact_duplicate_key"):
         gold.publish_gold(warehouse, frame(spark, STAGING, [trip("2025-01-05", origin=1)]), 2025)
     assert warehouse.latest().tables == {}
@@ -49,6 +49,40 @@ def test_a_second_refresh_from_reordered_rows_changes_nothing(spark, warehouse,
         assert_same_rows(warehouse.read(table), first.read(table))
 
 
+def test_updating_the_changed_months_equals_a_full_rebuild(spark, awkward_dir):
+    updated, rebuilt = (warehouse_over(spark, awkward_dir, STAGING, STATIONS) for _ in range(2))
+    gold.update_gold(updated, 2025)
+    before = updated.latest()
+    late = [
+        trip("2025-01-31 23:59:00", origin=1, goal=77, start_station_name="A lesser name"),
+        trip("2023-05-01", origin=2, start_station_longitude=180.0),
+        trip(goal=78, end_station_name="Seen only without a time"),
+    ]
+    with updated.draft() as draft:
+        draft.append(STAGING, frame(spark, STAGING, late))
+    gold.update_gold(updated, 2025)
+    gold.publish_gold(rebuilt, updated.read(STAGING), 2025)
+    for table in GOLD:
+        assert_same_rows(updated.read(table), rebuilt.read(table))
+    for table in (DAILY_FACT, year_slice_table(2025), gold.MONTHLY_SIGHTINGS):
+        written = updated.latest().parts(table).items() - before.parts(table).items()
+        assert {month for _, month in written} <= {0, 202305, 202501}
+
+
+def test_the_balance_shows_a_fact_that_is_out_of_date(spark, warehouse):
+    published = [trip("2025-01-05", origin=1, goal=2), trip("2025-02-05", origin=1)]
+    staged = [published[0], trip("2025-01-06", origin=1), trip("2025-01-07"), trip(origin=1)]
+    with warehouse.draft() as draft:
+        gold.replace_daily_fact(draft, frame(spark, STAGING, published))
+        draft.append(STAGING, frame(spark, STAGING, staged))
+    expected = [
+        (date(2025, 1, 1), 3, 1, 0, 1, 1, 1),
+        (date(2025, 2, 1), 0, 1, 0, 0, 0, -1),
+        (None, 1, 0, 0, 1, 0, 0),
+    ]
+    assert_same_rows(reports.fact_balance(warehouse.latest()), expected)
+
+
 def test_each_key_rule_is_reported(spark):
     stations = frame(spark, STATIONS, [{"station_id": it} for it in (1, 1, 2, None)])
     keys = [(DAY, 1), (DAY, 2), (DAY, 2), (DAY, None), (None, 9)]
@@ -65,7 +99,11 @@ def test_each_key_rule_is_reported(spark):
 
 
 def test_late_trips_rewrite_only_their_months_and_only_once(spark, warehouse):
-    early = [trip("2025-01-05", None, 1, 2), trip("2025-01-09", origin=1), trip("2025-02-01", origin=1)]
+    early = [
+        trip("2025-01-05", origin=1, goal=2),
+        trip("2025-01-09", origin=1),
+        trip("2025-02-01", origin=1),
+    ]
     late = [trip("2025-01-05 23:59:59", origin=2, tripduration=60), trip(origin=3)]
     with warehouse.draft() as draft:
         gold.replace_daily_fact(draft, frame(spark, STAGING, early))
@@ -82,4 +120,5 @@ def test_late_trips_rewrite_only_their_months_and_only_once(spark, warehouse):
 @pytest.mark.parametrize(("collation", "greatest"), [(None, "a"), ("UNICODE", "B")])
 def test_the_greatest_name_follows_the_collation(spark, collation, greatest):
     rows = [trip(origin=1, start_station_name=name) for name in ("a", "B", None)]
-    assert stations_from_trips(frame(spark, STAGING, rows), collation).first().station_name == greatest
+    stations = stations_from_trips(frame(spark, STAGING, rows), collation)
+    assert stations.first().station_name == greatest

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, at, file_rows, frame, trip, zipped
 from velolake.layouts import TRIP_COLUMNS
 from velolake.plans import queries
 from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules, load_files, load_rows
-from velolake.plans.repair import dedupe_staging, merge_delivery
+from velolake.plans.repair import dedupe_staging, merge_delivery, salvage_sources
 from velolake.sources.datasets import CURRENT_ROWS, LEGACY_ROWS, TRIP_FILES, warehouse_over
 from velolake.tables import STAGING
 
@@ -103,3 +103,40 @@ def test_merging_a_delivery_again_leaves_the_trips_as_they_are(spark, warehouse)
     )
     merge_delivery(warehouse, frame(spark, CURRENT_ROWS, rows), RULES)
     assert_same_rows(warehouse.read(STAGING).select(*TRIP_COLUMNS), merged)
+
+
+def test_a_merge_rewrites_only_the_months_that_its_rides_leave_or_enter(spark, warehouse):
+    stored = [trip(f"2025-0{no}-05", ride_id=ride) for no, ride in [(1, "A"), (1, "B"), (3, "C")]]
+    with warehouse.draft() as draft:
+        draft.append(STAGING, frame(spark, STAGING, stored))
+    march = warehouse.read(STAGING, [202503]).inputFiles()
+    moved = {"source_file": "new.csv", "row_no": 1, "ride_id": "A", "started_at": "2025-02-05"}
+    merged = merge_delivery(warehouse, frame(spark, CURRENT_ROWS, [moved]), RULES)
+    assert_same_rows(
+        merged.selectExpr("ride_id", "month(starttime)", "action"),
+        [("A", 2, "replaced"), ("B", 1, "kept"), ("C", 3, "kept")],
+    )
+    assert_same_rows(warehouse.read(STAGING), merged.drop("action"))
+    assert warehouse.read(STAGING, [202503]).inputFiles() == march
+
+
+def test_salvage_recovers_the_sources_with_few_invalid_rows(spark, data_dir):
+    expected = plain_files.duck_with_loaded_files(data_dir).sql(
+        """SELECT source_file, IF(is_salvaged, 'salvaged', 'rejected'), total, invalid,
+               IF(is_salvaged, total - invalid, 0), IF(is_salvaged, invalid, total)
+           FROM (SELECT source_file, count(*) AS total, count(*) FILTER (NOT is_valid) AS invalid,
+                     10 * invalid <= total AS is_salvaged
+                 FROM file_rows GROUP BY source_file HAVING invalid > 0)"""
+    )
+    assert_same_rows(queries.salvage_rejected_sources(spark, data_dir), expected.fetchall())
+
+
+def test_salvaged_rows_are_typed_and_staged_only_once(spark, warehouse):
+    load_files(warehouse, frame(spark, TRIP_FILES, file_rows(FILES)), RULES)
+    salvage_sources(warehouse, RULES, max_invalid_share=0.4)
+    assert staged_bikes(warehouse) == [1, 2]
+    for _ in range(2):
+        salvage_sources(warehouse, RULES, max_invalid_share=0.5)
+        assert staged_bikes(warehouse) == [1, 2, 3]
+    assert_same_rows(warehouse.read(QUARANTINE).select("raw_bikeid"), [("4",)])
+    assert_same_rows(warehouse.read(LOAD_LOG).selectExpr("sum(rows_loaded)"), [(3,)])

@@ -114,9 +114,9 @@ def test_a_trip_stream_ends_in_the_right_table(
 
     feed = tmp_path / "feed"
     feed.mkdir()
-    stored = [(1, "Old", 50.0, -38.0), (3, "Retired")]
+    stored = [dict(zip(STATIONS.columns, row)) for row in [(1, "Old", 50.0, -38.0), (3, "Retired")]]
     with warehouse.draft() as draft:
-        draft.append(STATIONS, frame(spark, STATIONS, [dict(zip(STATIONS.columns, it)) for it in stored]))
+        draft.append(STATIONS, frame(spark, STATIONS, stored))
 
     deliver(DELIVERIES[0])
     start().awaitTermination()

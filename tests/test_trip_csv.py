@@ -1,6 +1,7 @@
 """Reading the drop folder. The mangled CSV text and damaged archives are made up for the test."""
 
 import random
+import zipfile
 from collections import defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from tests import awkward_data, plain_files
 from tests.support import assert_same_rows, file_rows, frame, write_files, zipped
 from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
 from velolake.operators.queries import load_audit
-from velolake.sources import file_tasks, queries, trip_csv
+from velolake.sources import csv_text, file_tasks, queries, trip_csv
 from velolake.sources.datasets import TRIP_FILES, read_files
 from velolake.sources.drop_folder import list_drop_folder
 
@@ -111,7 +112,8 @@ def test_random_text_is_read_like_the_csv_module_wherever_it_is_cut(
         for no in range(150)
     }
     data_dir = awkward_data.write_tables(tmp_path, {"trip_files": file_rows(files)})
-    blocks = trip_csv.read_blocks(as_real_folder(spark, data_dir, tmp_path), block_bytes, piece_bytes)
+    listed = as_real_folder(spark, data_dir, tmp_path)
+    blocks = trip_csv.read_blocks(listed, block_bytes, piece_bytes)
     assert_same_rows(trip_csv.scan_raw_trips(blocks), expected_cells(data_dir))
 
 
@@ -131,13 +133,27 @@ def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
 
 
 def test_a_quote_that_never_closes_cannot_exhaust_memory(monkeypatch):
-    monkeypatch.setattr(file_tasks, "MAX_RECORD_CHARS", 100)
+    monkeypatch.setattr(csv_text, "MAX_RECORD_CHARS", 100)
     data = b'bikeid\n1\n"' + b"2\n" * 500
     piece = {"file_path": "a.csv", "file_bytes": data, "begin": 0, "end": len(data)}
     *_, last = file_tasks.text_blocks(piece, block_bytes=16)
     assert last["problem"] == "unreadable"
 
 
+@pytest.mark.parametrize("held_bytes", [10, 1 << 20])
+def test_a_member_of_any_size_gives_no_text_if_its_checksum_fails(monkeypatch, held_bytes):
+    def blocks(data):
+        piece = {"file_path": "a.zip", "file_bytes": data, "begin": 0}
+        return list(file_tasks.text_blocks(piece | dict.fromkeys(["end", "size"], len(data)), 16))
+
+    monkeypatch.setattr(file_tasks, "HELD_MEMBER_BYTES", held_bytes)
+    body = "1\n" * 5000 + "12345\n"
+    archive = zipped(("a.csv", f"bikeid\n{body}"), method=zipfile.ZIP_STORED)
+    assert "".join(block["body"] for block in blocks(archive)) == f"\n{body}"
+    (only_block,) = blocks(archive.replace(b"12345", b"54321"))
+    assert only_block["problem"] == "unreadable"
+
+
 def test_failing_storage_fails_the_task_instead_of_condemning_the_archive(monkeypatch):
     class Offline:
         def open_input_file(self, path):

@@ -72,10 +72,31 @@ def test_adopted_data_is_read_in_place_and_cannot_be_replaced_by_month(spark, wa
         draft.adopt(STAGING, dataset_path(tiny_dir, STAGING))
         with pytest.raises(ValueError, match="not stored by month"):
             draft.clear(STAGING, [202501])
-    in_january = read_trips(spark, tiny_dir).where("year(starttime) = 2025 AND month(starttime) = 1")
+    trips = read_trips(spark, tiny_dir)
+    in_january = trips.where("year(starttime) = 2025 AND month(starttime) = 1")
     assert_same_rows(warehouse.read(STAGING, [202501]), in_january)
 
 
+def test_a_derived_table_follows_its_source_and_recovers_from_other_writes(spark, warehouse):
+    doubled = replace(COUNTS, name="doubled")
+
+    def derived_after(change):
+        with warehouse.draft() as draft:
+            change(draft)
+        with warehouse.draft() as draft:
+            draft.derive(doubled, COUNTS, lambda rows: rows.selectExpr("day", "trips * 2 AS trips"))
+        return warehouse.read(doubled)
+
+    both_months = counts(spark, (JANUARY, 1), (FEBRUARY, 2))
+    first = derived_after(lambda draft: draft.append(COUNTS, both_months))
+    assert_same_rows(first, [(JANUARY, 2), (FEBRUARY, 4)])
+    assert set(derived_after(lambda draft: None).inputFiles()) == set(first.inputFiles())
+    shrunk = derived_after(lambda draft: draft.clear(COUNTS, [202501]))
+    assert_same_rows(shrunk, [(FEBRUARY, 4)])
+    assert set(shrunk.inputFiles()) < set(first.inputFiles())
+    assert_same_rows(derived_after(lambda draft: draft.append(doubled, both_months)), shrunk)
+
+
 def test_intermediates_live_in_the_shared_folder_and_only_as_long_as_needed(spark):
     with scratch.materialized(spark.range(3, numPartitions=1)) as rows:
         stored = Path(rows.inputFiles()[0].removeprefix("file://"))

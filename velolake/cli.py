@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.analytics import queries as analytics_queries
 from velolake.models import queries as model_queries
 from velolake.operators import queries as operator_queries
-from velolake.plans import daily, gold, load, repair, reports
+from velolake.plans import daily, gold, load, repair, reports, upkeep
 from velolake.session import build_session
 from velolake.sources import queries as source_queries
 from velolake.sources.archives import extract_archives
@@ -48,6 +48,17 @@ _OPTIONS = {
         "default": daily.RETRY_DELAY_SEC,
         "help": "seconds before a failed step is retried (default: %(default)s)",
     },
+    "--full": {"action": "store_true", "help": "rebuild all months, not only the changed ones"},
+    "--max-invalid-share": {
+        "type": float,
+        "default": repair.MAX_INVALID_SHARE,
+        "help": "greatest share of invalid rows in a salvaged source (default: %(default)s)",
+    },
+    "--keep-releases": {
+        "type": int,
+        "default": upkeep.KEPT_RELEASES,
+        "help": "how many of the newest releases must stay readable (default: %(default)s)",
+    },
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
@@ -72,9 +83,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the dimension, the year slice and the daily fact, and publish them together."""
+    """Bring the dimension, the year slice and the daily fact up to date, all in one release."""
     warehouse = Warehouse(spark, args.warehouse)
-    gold.publish_gold(warehouse, warehouse.read(STAGING), args.slice_year)
+    if args.full:
+        gold.publish_gold(warehouse, warehouse.read(STAGING), args.slice_year)
+    else:
+        gold.update_gold(warehouse, args.slice_year)
     return reports.gold_by_station(warehouse.latest(), args.slice_year)
 
 
@@ -84,6 +98,27 @@ def _dedupe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repaired.selectExpr("count(*) AS trips_kept", "sum(copies - 1) AS rows_removed")
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage the valid rows of rejected sources that have only a few invalid ones."""
+    warehouse = Warehouse(spark, args.warehouse)
+    repair.salvage_sources(warehouse, load.LoadRules(), args.max_invalid_share)
+    return reports.salvaged_sources(warehouse.latest())
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Account, month by month, for the staged rows in the published fact."""
+    return reports.fact_balance(Warehouse(spark, args.warehouse).latest()).orderBy("trip_month")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the folders that loads have added, and list the folders that are no longer needed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (STAGING, load.QUARANTINE, load.LOAD_LOG):
+        upkeep.compact(warehouse, table)
+    unused = upkeep.unused_folders(warehouse, args.keep_releases)
+    return spark.createDataFrame([(folder,) for folder in unused], "unused_folder string")
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract the top-level archives of the drop folder as files."""
     return extract_archives(list_drop_folder(spark, args.drop), args.landing)
@@ -104,8 +139,11 @@ _LOADING = ("--drop", "--warehouse", "--load-year", "--reject")
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "daily": (_daily, (*_LOADING, "--slice-year", "--retry-delay")),
     "load": (_load, (*_LOADING, "--every")),
-    "gold": (_gold, ("--warehouse", "--slice-year")),
+    "gold": (_gold, ("--warehouse", "--slice-year", "--full")),
     "dedupe": (_dedupe, ("--warehouse",)),
+    "salvage": (_salvage, ("--warehouse", "--max-invalid-share")),
+    "reconcile": (_reconcile, ("--warehouse",)),
+    "compact": (_compact, ("--warehouse", "--keep-releases")),
     "extract": (_extract, ("--drop", "--landing")),
     "report": (_report, ("name", "--data")),
     "sql": (_sql, ("statement", "--warehouse")),

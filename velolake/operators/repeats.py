@@ -70,7 +70,15 @@ def merge_by_ride_id(target: DataFrame, rides: DataFrame) -> DataFrame:
 
 
 def unseen_trips(trips: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct combinations of the trip columns that `seen` lacks; nulls equal nulls."""
-    same_trip = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in TRIP_COLUMNS))
-    new = trips.select(*TRIP_COLUMNS).distinct()
-    return new.alias("new").join(seen.alias("seen"), same_trip, "left_anti")
+    """The distinct combinations of the trip columns that `seen` lacks; nulls equal nulls.
+
+    One aggregation does the work of a `distinct` and an anti join, in one shuffle instead of three.
+    """
+    return (
+        trips.selectExpr(*TRIP_COLUMNS, "false AS is_seen")
+        .union(seen.selectExpr(*TRIP_COLUMNS, "true AS is_seen"))
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.bool_or("is_seen").alias("is_seen"))
+        .where("NOT is_seen")
+        .drop("is_seen")
+    )

@@ -1,6 +1,6 @@
 """The station dimension, and what it loses by truncating ids and overwriting names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions import cells
@@ -26,40 +26,49 @@ def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
     return both.selectExpr(*keep, "is_start", *chosen)
 
 
-def stations_from_trips(trips: DataFrame, collation: str | None = None) -> DataFrame:
-    """One row per station id on either end, with the greatest name, lat and lon seen for it.
+def station_sightings(trips: DataFrame, *periods: Column) -> DataFrame:
+    """The greatest lat and lon per station id and name on either end, within any `periods`.
 
-    Each attribute is chosen on its own. Names compare by code point unless a `collation` such as
-    'UNICODE' is given.
+    Grouping by name keeps the per-trip work in a hash table; taking a max of text would sort.
     """
-    name = F.collate("station_name", collation) if collation else F.col("station_name")
     return (
-        trip_ends(trips)
+        trip_ends(trips, "starttime")
         .where("station_id IS NOT NULL")
-        # Grouping by name first keeps the per-row work in a hash table; a max of text would sort.
-        .groupBy("station_id", "station_name")
+        .groupBy(*periods, "station_id", "station_name")
         .agg(F.max("lat").alias("lat"), F.max("lon").alias("lon"))
-        .groupBy("station_id")
-        .agg(
-            F.max_by("station_name", name).alias("station_name"),
-            F.max("lat").alias("lat"),
-            F.max("lon").alias("lon"),
-        )
     )
 
 
+def sighted_stations(sightings: DataFrame, collation: str | None = None) -> DataFrame:
+    """One row per station id, with the greatest name, lat and lon among its sightings.
+
+    Each attribute is chosen on its own. Names compare by code point unless a `collation` such as
+    'UNICODE' is given.
+    """
+    name = F.collate("station_name", collation) if collation else F.col("station_name")
+    return sightings.groupBy("station_id").agg(
+        F.max_by("station_name", name).alias("station_name"),
+        F.max("lat").alias("lat"),
+        F.max("lon").alias("lon"),
+    )
+
+
+def stations_from_trips(trips: DataFrame, collation: str | None = None) -> DataFrame:
+    """The `sighted_stations` on either end of the trips."""
+    return sighted_stations(station_sightings(trips), collation)
+
+
 def merge_stations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert stations: an incoming value replaces the stored one, and an incoming null keeps it.
 
     Adds `action`: 'inserted', 'updated', or 'kept' for a station that nothing came in for.
     """
-    attributes = [column for column in stored.columns if column != "station_id"]
     same_station = F.expr("old.station_id = new.station_id")
     return (
         stored.alias("old")
         .join(incoming.alias("new"), same_station, "full")
         .selectExpr(
-            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in ["station_id", *attributes]),
+            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in stored.columns),
             "CASE WHEN old.station_id IS NULL THEN 'inserted'"
             " WHEN new.station_id IS NULL THEN 'kept' ELSE 'updated' END AS action",
         )
@@ -109,6 +118,8 @@ def id_collisions(raw_rows: DataFrame) -> DataFrame:
         .withColumn("station_id", F.floor("raw_id"))
     )
     merged = raw_ids.groupBy("station_id").agg(F.count("*").alias("merged_ids"))
-    return merged.where("merged_ids > 1").join(raw_ids, "station_id").select(
-        "station_id", "raw_id", "merged_ids", "trip_ends", "station_name"
+    return (
+        merged.where("merged_ids > 1")
+        .join(raw_ids, "station_id")
+        .select("station_id", "raw_id", "merged_ids", "trip_ends", "station_name")
     )

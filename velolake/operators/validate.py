@@ -102,9 +102,7 @@ def failing_cells(rows: DataFrame, row_id: Sequence[str], load_year: int) -> Dat
     )
 
 
-def mark_rejections(
-    checked: DataFrame, rejected_sources: DataFrame | None = None
-) -> DataFrame:
+def mark_rejections(checked: DataFrame, rejected_sources: DataFrame | None = None) -> DataFrame:
     """Add `rejection`, the reason why a checked row may not be staged, or null.
 
     It is 'invalid_cells' for a row with faults, and 'source_rejected' for the other rows of

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from velolake.plans.gold import publish_gold
+from velolake.plans.gold import update_gold
 from velolake.plans.load import LoadRules, load_blocks, next_run_no, unseen_files
 from velolake.sources.trip_csv import BLOCK_COLUMNS, read_blocks
 from velolake.sources.warehouse import Warehouse
@@ -37,9 +37,8 @@ def create_tables(warehouse: Warehouse) -> None:
 
 def load_landed(warehouse: Warehouse, rules: LoadRules) -> None:
     """Load what has landed, and empty the landing table in the same release."""
-    run_no = next_run_no(warehouse)
     with warehouse.draft() as draft:
-        load_blocks(draft, draft.read(LANDING), rules, run_no)
+        load_blocks(draft, draft.read(LANDING), rules, next_run_no(draft))
         draft.clear(LANDING)
 
 
@@ -71,6 +70,6 @@ def run_daily(
         "unpack": lambda: unpack_new_files(warehouse, files),
         "create tables": lambda: create_tables(warehouse),
         "load": lambda: load_landed(warehouse, rules),
-        "build gold": lambda: publish_gold(warehouse, warehouse.read(STAGING), slice_year),
+        "build gold": lambda: update_gold(warehouse, slice_year),
     }
     run_steps(steps, retry_delay_sec)

@@ -1,28 +1,40 @@
 """Building and publishing the gold tables: station dimension, year slice and daily fact."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from velolake.functions.clock import day_of, midnight
+from velolake.functions.clock import day_of, midnight, month_of
 from velolake.operators.facts import daily_fact, fact_changes, slice_year
 from velolake.operators.keys import key_violations
-from velolake.operators.stations import merge_stations, stations_from_trips
+from velolake.operators.stations import merge_stations, sighted_stations, station_sightings
+from velolake.session import run_together
 from velolake.sources.warehouse import Draft, Warehouse
-from velolake.tables import DAILY_FACT, STATIONS, year_slice_table
+from velolake.tables import DAILY_FACT, STAGING, STATIONS, Table, year_slice_table
 
 _VIOLATIONS_SHOWN = 5
 
+# What each month of staging says about the stations, so that old months need not be read again.
+MONTHLY_SIGHTINGS = Table(
+    "station_sightings", {"trip_month": "date", **STATIONS.columns}, time_column="trip_month"
+)
+
 
 class BrokenKeys(Exception):
     """The new gold tables break a primary or foreign key, so they were not published."""
 
 
-def upsert_stations(draft: Draft, trips: DataFrame) -> DataFrame:
-    """Merge the trips' stations into the dimension; returns it with each station's `action`."""
+def _merge_sightings(draft: Draft, sightings: DataFrame) -> DataFrame:
     draft.create(STATIONS)
-    merged = merge_stations(draft.read(STATIONS), stations_from_trips(trips))
+    merged = merge_stations(draft.read(STATIONS), sighted_stations(sightings))
     return draft.replace(STATIONS, merged, notes=["action"])
 
 
+def upsert_stations(draft: Draft, trips: DataFrame) -> DataFrame:
+    """Merge the trips' stations into the dimension; returns it with each station's `action`."""
+    return _merge_sightings(draft, station_sightings(trips))
+
+
 def replace_year_slice(draft: Draft, trips: DataFrame, year: int) -> DataFrame:
     """Store the trips that started in a year in place of any earlier slice, and return them."""
     return draft.replace(year_slice_table(year), slice_year(trips, year))
@@ -33,16 +45,58 @@ def replace_daily_fact(draft: Draft, trips: DataFrame) -> DataFrame:
     return draft.replace(DAILY_FACT, daily_fact(trips))
 
 
-def publish_gold(warehouse: Warehouse, trips: DataFrame, year: int) -> None:
-    """Rebuild the three gold tables from the trips, check their keys, and publish all or none."""
-    with warehouse.draft() as draft:
-        upsert_stations(draft, trips)
-        replace_year_slice(draft, trips, year)
-        replace_daily_fact(draft, trips)
+def _write_gold(
+    draft: Draft, write_stations: Callable, write_slice: Callable, write_fact: Callable
+) -> None:
+    """Run the three writes side by side; the keys are checked while the slice is still copied."""
+
+    def write_and_check() -> None:
+        run_together(spark, write_stations, write_fact)
         violations = key_violations(draft.read(STATIONS), draft.read(DAILY_FACT))
         if examples := violations.take(_VIOLATIONS_SHOWN):
             raise BrokenKeys(f"Gold was not published; among the violations: {examples}")
 
+    spark = draft.warehouse.spark
+    run_together(spark, write_and_check, write_slice)
+
+
+def publish_gold(warehouse: Warehouse, trips: DataFrame, year: int) -> None:
+    """Rebuild the three gold tables from the trips, check their keys, and publish all or none."""
+    with warehouse.draft() as draft:
+        _write_gold(
+            draft,
+            write_stations=lambda: upsert_stations(draft, trips),
+            write_slice=lambda: replace_year_slice(draft, trips, year),
+            write_fact=lambda: replace_daily_fact(draft, trips),
+        )
+
+
+def _monthly_sightings(trips: DataFrame) -> DataFrame:
+    return station_sightings(trips, month_of("starttime").alias("trip_month"))
+
+
+def _update_stations(draft: Draft) -> None:
+    draft.derive(MONTHLY_SIGHTINGS, STAGING, _monthly_sightings)
+    _merge_sightings(draft, draft.read(MONTHLY_SIGHTINGS))
+
+
+def _update_slice(draft: Draft, year: int) -> None:
+    draft.derive(year_slice_table(year), STAGING, lambda trips: slice_year(trips, year))
+
+
+def update_gold(warehouse: Warehouse, year: int) -> None:
+    """Publish what `publish_gold` would make of all staging, reading only its changed months.
+
+    A day's load touches a few months, so the work follows those and not the whole history.
+    """
+    with warehouse.draft() as draft:
+        _write_gold(
+            draft,
+            write_stations=lambda: _update_stations(draft),
+            write_slice=lambda: _update_slice(draft, year),
+            write_fact=lambda: draft.derive(DAILY_FACT, STAGING, daily_fact),
+        )
+
 
 def apply_new_trips(warehouse: Warehouse, trips: DataFrame, new_trips: DataFrame) -> DataFrame:
     """Bring the stored fact up to date after `new_trips` were added to `trips`.

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.validate import RejectScope, audit_sources, check_trips, mark_rejections
+from velolake.session import run_together
 from velolake.sources.scratch import materialize, materialized
 from velolake.sources.trip_csv import read_blocks, read_records
-from velolake.sources.warehouse import Draft, Warehouse
+from velolake.sources.warehouse import Draft, Release, Warehouse
 from velolake.tables import REFUSAL_COLUMNS, STAGING, Table
 
 QUARANTINE = Table(
@@ -56,10 +57,11 @@ class LoadRules:
         return {"loaded_at": F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")}
 
 
-def next_run_no(warehouse: Warehouse) -> int:
+def next_run_no(release: Release) -> int:
     """The number after that of the last run that found any source."""
-    warehouse.create(LOAD_LOG)
-    return (warehouse.read(LOAD_LOG).agg(F.max("run_no")).first()[0] or 0) + 1
+    if LOAD_LOG.name not in release.tables or not release.parts(LOAD_LOG):
+        return 1
+    return (release.read(LOAD_LOG).agg(F.max("run_no")).first()[0] or 0) + 1
 
 
 def unseen_files(draft: Draft, files: DataFrame) -> DataFrame:
@@ -69,36 +71,34 @@ def unseen_files(draft: Draft, files: DataFrame) -> DataFrame:
 
 
 def _route(draft: Draft, judged: DataFrame, staging: Table, quarantine: Table) -> None:
-    draft.append(staging, judged.where("rejection IS NULL"))
-    draft.append(quarantine, judged.where("rejection IS NOT NULL"))
+    run_together(
+        draft.warehouse.spark,
+        lambda: draft.append(staging, judged.where("rejection IS NULL")),
+        lambda: draft.append(quarantine, judged.where("rejection IS NOT NULL")),
+    )
 
 
 def load_blocks(draft: Draft, blocks: DataFrame, rules: LoadRules, run_no: int) -> None:
-    """Parse the blocks once, and send each row to staging or quarantine and each source to the log."""
+    """Parse the blocks once, log each source, and send each row to staging or quarantine."""
     stamp = rules.stamp()
-    with (
-        materialized(check_trips(read_records(blocks), rules.load_year)) as checked,
-        materialized(audit_sources(checked, rules.load_year, rules.reject)) as audit,
-    ):
-        refused = audit.where("status <> 'loaded' AND total_rows > 0")
+    with materialized(check_trips(read_records(blocks), rules.load_year)) as checked:
+        audit = audit_sources(checked, rules.load_year, rules.reject)
+        logged = draft.append(LOAD_LOG, audit.withColumns(stamp | {"run_no": F.lit(run_no)}))
+        refused = logged.where("status <> 'loaded' AND total_rows > 0")
         judged = mark_rejections(
             checked.where("is_record"), refused.select("file_path", "source_file")
         )
         _route(draft, judged.withColumns(stamp), STAGING, QUARANTINE)
-        draft.append(LOAD_LOG, audit.withColumns(stamp | {"run_no": F.lit(run_no)}))
 
 
-def load_files(
-    warehouse: Warehouse, files: DataFrame, rules: LoadRules, run_no: int | None = None
-) -> None:
+def load_files(warehouse: Warehouse, files: DataFrame, rules: LoadRules) -> None:
     """Load the drop folder's files that are new to the warehouse.
 
     Staging, quarantine and the log are published together, so a file is loaded exactly once,
     however often the job is stopped or repeated.
     """
-    run_no = run_no or next_run_no(warehouse)
     with warehouse.draft() as draft:
-        load_blocks(draft, read_blocks(unseen_files(draft, files)), rules, run_no)
+        load_blocks(draft, read_blocks(unseen_files(draft, files)), rules, next_run_no(draft))
 
 
 def load_rows(

@@ -67,10 +67,18 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered CSVs into an empty staging table, refusing sources with a bad row."""
     warehouse = scratch_warehouse(spark)
-    load.load_files(warehouse, read_files(spark, data_dir), RULES, run_no=1)
+    load.load_files(warehouse, read_files(spark, data_dir), RULES)
     return warehouse.read(STAGING).selectExpr("source_file", *TRIP_COLUMNS)
 
 
+def salvage_rejected_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSVs, then recover the good rows of sources with only a few bad ones."""
+    warehouse = scratch_warehouse(spark)
+    load.load_files(warehouse, read_files(spark, data_dir), RULES)
+    repair.salvage_sources(warehouse, RULES)
+    return reports.salvaged_sources(warehouse.latest())
+
+
 def _load_both_layouts(spark: SparkSession, data_dir: str, reject: RejectScope) -> Release:
     warehouse = scratch_warehouse(spark)
     rows = read_both_layouts(spark, data_dir)
@@ -115,6 +123,14 @@ def build_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         return gold.replace_daily_fact(draft, read_trips(spark, data_dir))
 
 
+def reconcile_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily fact, and account month by month for the staged rows that it leaves out."""
+    warehouse = warehouse_over(spark, data_dir, STAGING)
+    with warehouse.draft() as draft:
+        gold.replace_daily_fact(draft, draft.read(STAGING))
+    return reports.fact_balance(warehouse.latest())
+
+
 def refresh_fact_for_late_loads(
     spark: SparkSession, data_dir: str, loaded_since: str = "2025-04-01"
 ) -> DataFrame:

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.layouts import TRIP_COLUMNS
+from velolake.operators.normalize import RAW_COLUMNS, normalize_trips
 from velolake.operators.repeats import keep_one_row_per_trip, last_issue_per_ride, merge_by_ride_id
+from velolake.operators.skew import lookup_join
 from velolake.operators.validate import check_trips, mark_rejections
-from velolake.plans.load import QUARANTINE, LoadRules
+from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules
+from velolake.session import run_together
 from velolake.sources.scratch import materialized
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.warehouse import Draft, Warehouse, months_of
 from velolake.tables import STAGING
 
+MAX_INVALID_SHARE = 0.1
+
 
 def dedupe_staging(warehouse: Warehouse) -> DataFrame:
     """Rewrite staging with one row per trip; returns it with each trip's number of `copies`."""
@@ -18,6 +23,19 @@ def dedupe_staging(warehouse: Warehouse) -> DataFrame:
         return draft.replace(STAGING, keep_one_row_per_trip(draft.read(STAGING)), notes=["copies"])
 
 
+def _merge_rides(draft: Draft, rides: DataFrame) -> DataFrame:
+    """Rewrite the months that hold an old or a new row of the rides; returns all of staging."""
+    stored = draft.months(STAGING)
+    if stored is None:
+        merged = merge_by_ride_id(draft.read(STAGING), rides)
+        return draft.replace(STAGING, merged, notes=["action"])
+    old_rows = lookup_join(draft.read(STAGING), rides.select("ride_id"), ["ride_id"], "left_semi")
+    touched = months_of(STAGING, old_rows.select("starttime").union(rides.select("starttime")))
+    untouched = draft.read(STAGING, stored - touched).withColumn("action", F.lit("kept"))
+    merged = merge_by_ride_id(draft.read(STAGING, touched), rides)
+    return draft.replace(STAGING, merged, touched, notes=["action"]).unionByName(untouched)
+
+
 def merge_delivery(warehouse: Warehouse, rows: DataFrame, rules: LoadRules) -> DataFrame:
     """Merge raw rows, numbered by `source_file` and `row_no`, into staging by ride id.
 
@@ -31,5 +49,35 @@ def merge_delivery(warehouse: Warehouse, rows: DataFrame, rules: LoadRules) -> D
         draft.append(QUARANTINE, judged.where("rejection IS NOT NULL").withColumns(stamp))
         accepted = judged.where("rejection IS NULL").select("source_file", "row_no", *TRIP_COLUMNS)
         with materialized(last_issue_per_ride(accepted)) as rides:
-            merged = merge_by_ride_id(draft.read(STAGING), rides.withColumns(stamp))
-            return draft.replace(STAGING, merged, notes=["action"])
+            return _merge_rides(draft, rides.withColumns(stamp))
+
+
+def salvage_sources(
+    warehouse: Warehouse, rules: LoadRules, max_invalid_share: float = MAX_INVALID_SHARE
+) -> None:
+    """Stage the valid rows of the rejected sources in which only a small share is invalid.
+
+    A load refuses a whole file for one bad cell. Here its good rows leave the quarantine for
+    staging, and the log calls the source 'salvaged', all in one release.
+    """
+    is_mostly_valid = f"status = 'rejected' AND invalid_rows <= {max_invalid_share} * total_rows"
+    outcome = {
+        "status": F.expr(f"IF({is_mostly_valid}, 'salvaged', status)"),
+        "rows_loaded": F.expr(f"IF({is_mostly_valid}, total_rows - invalid_rows, rows_loaded)"),
+    }
+    with warehouse.draft() as draft:
+        log = draft.read(LOAD_LOG)
+        chosen = log.where(is_mostly_valid).select("source_file", "loaded_at").distinct()
+        if chosen.isEmpty():
+            return
+        marked = chosen.withColumn("is_chosen", F.lit(True))
+        held = lookup_join(draft.read(QUARANTINE), marked, chosen.columns, "left")
+        is_freed = F.expr("is_chosen IS NOT NULL AND rejection = 'source_rejected'")
+        cells = held.where(is_freed).select("source_file", *RAW_COLUMNS)
+        freed = normalize_trips(cells.toDF("source_file", *TRIP_COLUMNS)).withColumns(rules.stamp())
+        run_together(
+            warehouse.spark,
+            lambda: draft.append(STAGING, freed),
+            lambda: draft.replace(QUARANTINE, held.where(~is_freed)),
+            lambda: draft.replace(LOAD_LOG, log.withColumns(outcome)),
+        )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.plans.load import LOAD_LOG
+from velolake.functions.clock import month_of
+from velolake.plans.load import LOAD_LOG, QUARANTINE
 from velolake.sources.warehouse import Release
 from velolake.tables import DAILY_FACT, STAGING, STATIONS, year_slice_table
 
@@ -40,6 +41,57 @@ def gold_by_station(release: Release, year: int) -> DataFrame:
     )
 
 
+def fact_balance(release: Release) -> DataFrame:
+    """Per start month, how the staged rows are accounted for in the published fact.
+
+    By design the fact has no place for `rows_without_key`, which lack a start time or station, nor
+    for `arrivals_left_out` at stations without a departure that day. `unexplained_rows` is 0
+    unless the fact is out of date or wrong.
+    """
+    is_dated = "FILTER (WHERE starttime IS NOT NULL)"
+    staged = (
+        release.read(STAGING)
+        .groupBy(month_of("starttime").alias("trip_month"))
+        .agg(
+            F.expr("count(*) AS staged_rows"),
+            F.expr(f"count(start_station_id) {is_dated} AS staged_departures"),
+            F.expr(f"count(end_station_id) {is_dated} AS staged_arrivals"),
+        )
+    )
+    published = (
+        release.read(DAILY_FACT)
+        .groupBy(month_of("trip_date").alias("trip_month"))
+        .agg(
+            F.sum("trips_started").alias("fact_departures"),
+            F.sum("trips_ended").alias("fact_arrivals"),
+        )
+    )
+    return (
+        staged.join(published, "trip_month", "full")
+        .fillna(0)
+        .selectExpr(
+            "trip_month",
+            "staged_rows",
+            "fact_departures",
+            "fact_arrivals",
+            "staged_rows - staged_departures AS rows_without_key",
+            "staged_arrivals - fact_arrivals AS arrivals_left_out",
+            "staged_departures - fact_departures AS unexplained_rows",
+        )
+    )
+
+
+def salvaged_sources(release: Release) -> DataFrame:
+    """Per source that a load rejected: its status now, and where its rows are stored."""
+    places = {"rows_staged": STAGING, "rows_quarantined": QUARANTINE}
+    logged = release.read(LOAD_LOG).where("status IN ('rejected', 'salvaged')")
+    sources = logged.select("source_file", "status", "total_rows", "invalid_rows")
+    for name, table in places.items():
+        stored = release.read(table).groupBy("source_file").agg(F.count("*").alias(name))
+        sources = sources.join(stored, "source_file", "left")
+    return sources.fillna(0, list(places))
+
+
 def staged_sources(release: Release) -> DataFrame:
     """Per logged source with staged rows: the run that loaded it, its rows and their time span."""
     staged = (

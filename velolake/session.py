@@ -1,15 +1,19 @@
-"""A Spark session with the settings under which the jobs run best.
+"""The Spark session: the settings under which the jobs run best, and jobs that share it.
 
 The jobs give the same results on any session; these settings only affect speed and memory.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Text that is yet to be parsed is much work per byte, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Stream batches and graph passes repeat more plans than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No trip is too late to count, so stream state is never evicted and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,3 +28,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `settings` override the recommended ones."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("velolake").config(map=options).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs side by side, so that each uses the cores that the others leave idle.
+
+    Waits for all of them, and then returns their results or raises the first one's failure.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

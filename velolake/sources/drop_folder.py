@@ -8,17 +8,19 @@ A DataFrame of *files* has `file_path` (within the folder) and `arrived_at`, and
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.sources import file_tasks
+from velolake.sources import csv_text, file_tasks
 from velolake.sources.folder import Folder
 from velolake.tables import ddl
 
 # Tasks carry their own code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_text)
 cloudpickle.register_pickle_by_value(file_tasks)
 
 PIECE_BYTES = 64 << 20
@@ -28,6 +30,7 @@ _BATCH_ROWS = 64
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARROW_TYPES = {
+    "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
     "binary": pa.binary(),
     "boolean": pa.bool_(),
@@ -87,21 +90,19 @@ def cut_into_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFra
     )
 
 
+def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
+    return pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+
+
 def for_each_piece(
     pieces: DataFrame, task: Callable[[dict], Iterator[dict]], columns: Mapping[str, str]
 ) -> DataFrame:
     """Run one of the `file_tasks` on every piece; columns that it leaves out are null."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            for row in task(piece):
-                pending.append(row)
-                if len(pending) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending = []
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, schema)
+        rows = (row for batch in batches for piece in batch.to_pylist() for row in task(piece))
+        for some in batched(rows, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return pieces.mapInArrow(run, ddl(columns))

@@ -2,10 +2,9 @@
 
 Each public function runs in a task on one *piece*: a row that holds a file (`file_bytes`) or
 points at one (`location`), and names the byte range `begin`..`end` that this task answers for.
-Everything is streamed, so memory does not grow with the size of a file or of an archive member.
+Whatever is large is streamed, so a task's memory does not grow with its file or archive member.
 """
 
-import codecs
 import hashlib
 import io
 import logging
@@ -22,13 +21,12 @@ from uuid import uuid4
 
 from pyarrow import fs
 
-from velolake.functions.csv_text import LITERAL_QUOTE, OPENING_QUOTE, QUOTED_TEXT, RECORD
+from velolake.sources.csv_text import RECORD, ends_in_quotes, take_header, whole_records
 
 log = logging.getLogger(__name__)
 
 READ_BYTES = 1 << 20
-# A longer "record" is the rest of a file behind a quote that never closes.
-MAX_RECORD_CHARS = 1 << 26
+HELD_MEMBER_BYTES = 64 << 20
 
 # What zipfile and its codecs raise on bytes that are broken, encrypted or packed in unknown ways.
 _DAMAGE = (
@@ -43,8 +41,6 @@ _DAMAGE = (
     ValueError,
 )
 
-_RECORD = re.compile(RECORD)
-_UP_TO_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{OPENING_QUOTE}{QUOTED_TEXT}"|{LITERAL_QUOTE})*+')
 _LINE_END = re.compile(rb"[\r\n]")
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,150}")
 
@@ -122,45 +118,9 @@ def _starting_in(piece: dict, entries: list[zipfile.ZipInfo]) -> list[zipfile.Zi
     return [entry for entry in entries if min(max(entry.header_offset, 0), last) in own]
 
 
-def _ends_in_quotes(text: str) -> bool:
-    return _UP_TO_OPEN_QUOTE.match(text).end() < len(text)
-
-
-def _last_record_end(text: str) -> int:
-    """The position after the last line end that is outside quotes, or 0."""
-    limit = len(text)
-    while True:
-        end = max(text.rfind("\n", 0, limit), text.rfind("\r", 0, limit)) + 1
-        limit = _UP_TO_OPEN_QUOTE.match(text, 0, end).end()
-        if limit == end:
-            return end
-
-
-def _whole_records(chunks: Iterable[bytes], encoding: str = "utf-8-sig") -> Iterator[str]:
-    """Decode the chunks, dropping invalid bytes, and regroup them so that no record is cut."""
-    pending = ""
-    for text in codecs.iterdecode(chunks, encoding, errors="ignore"):
-        pending += text
-        if end := _last_record_end(pending):
-            yield pending[:end]
-            pending = pending[end:]
-        if len(pending) > MAX_RECORD_CHARS:
-            raise ValueError(f"a record is longer than {MAX_RECORD_CHARS} characters")
-    if pending:
-        yield pending
-
-
-def _take_header(texts: Iterator[str]) -> tuple[str | None, str]:
-    """Consume texts up to the first record; return it and what follows it in its text."""
-    for text in texts:
-        if first := _RECORD.search(text):
-            return first.group(), text[first.end() :]
-    return None, ""
-
-
 def _source_blocks(chunks: Iterable[bytes]) -> Iterator[dict]:
-    texts = _whole_records(chunks)
-    header, body = _take_header(texts)
+    texts = whole_records(chunks)
+    header, body = take_header(texts)
     yield {"header": header, "body": body}
     yield from ({"header": header, "body": body} for body in texts)
 
@@ -170,17 +130,21 @@ def _plain_blocks(stream: BinaryIO, piece: dict, block_bytes: int) -> Iterator[d
     if piece["begin"] == 0:
         yield from _source_blocks(_chunks(stream, block_bytes, length))
         return
-    header, _ = _take_header(_whole_records(_chunks(stream, block_bytes)))
+    header, _ = take_header(whole_records(_chunks(stream, block_bytes)))
     stream.seek(piece["begin"])
-    for body in _whole_records(_chunks(stream, block_bytes, length), "utf-8"):
+    for body in whole_records(_chunks(stream, block_bytes, length), "utf-8"):
         yield {"header": header, "body": body}
 
 
 def _member_blocks(
     archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int
 ) -> Iterator[dict]:
-    # The checksum is only known at the end, and a member that fails it must give no rows.
+    # The checksum is only known at the end, and a member that fails it must give no rows. So a
+    # small member is held back until then, and a large one is inflated a second time.
     with archive.open(entry) as member:
+        if entry.file_size <= HELD_MEMBER_BYTES:
+            yield from _source_blocks(list(_chunks(member, block_bytes)))
+            return
         while member.read(READ_BYTES):
             pass
     with archive.open(entry) as member:
@@ -244,17 +208,17 @@ def quote_states(piece: dict) -> Iterator[dict]:
         stream.seek(start)
         data = stream.read(end - start)
     text = data.decode("utf-8" if start else "utf-8-sig", errors="ignore")
-    if not _RECORD.search(text) and piece["end"] < piece["size"]:
+    if not RECORD.search(text) and piece["end"] < piece["size"]:
         return
     continued = '"' + text
-    rest_of_record = _RECORD.match(continued).group()
+    rest_of_record = RECORD.match(continued).group()
     lines_in_record = rest_of_record.count("\n") + rest_of_record.count("\r")
     record_end = next(islice(_LINE_END.finditer(data), lines_in_record, None), None)
     yield file | {
         "start_if_plain": start,
         "start_if_quoted": start + record_end.end() if record_end else None,
-        "open_if_plain": _ends_in_quotes(text),
-        "open_if_quoted": _ends_in_quotes(continued),
+        "open_if_plain": ends_in_quotes(text),
+        "open_if_quoted": ends_in_quotes(continued),
     }
 
 

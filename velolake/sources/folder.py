@@ -36,16 +36,20 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name; raise `FileExistsError` if that is taken."""
+        if self.has(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.uri}/{new_name}")
+
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole, by a rename; raise `FileExistsError` if the name is taken."""
-        unfinished = self._path(f"{name}.{uuid4().hex}.unfinished")
-        stream = self._files.create(unfinished, False)
+        """Make a file appear whole, by a `rename`."""
+        unfinished = f"{name}.{uuid4().hex}.unfinished"
+        stream = self._files.create(self._path(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(unfinished, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.rename(unfinished, name)
 
     def _make_subfolder(self, label: str):
         made = self._path(f"{label}-{uuid4().hex}")

@@ -40,9 +40,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,12 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table is read by column and tells the optimizer its true size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "step"))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "step"), rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for large intermediates, which are removed as soon as the block ends."""
-    spark = rows.sparkSession
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for large intermediates, which are removed as soon as the block ends.
+
+    The rows come back in the session `reader`, if one is given.
+    """
+    spark = reader or rows.sparkSession
     with Folder(spark, _own_folder(spark)).temporary_subfolder("step") as folder:
-        yield _write_and_read(rows, f"{folder}/rows")
+        yield _write_and_read(rows, f"{folder}/rows", spark)

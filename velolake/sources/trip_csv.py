@@ -1,20 +1,23 @@
 """Reading the drop folder's trip CSVs, plain or zipped, each by its own header.
 
 A *source* is a `.csv` file or a CSV member of a `.zip` file, named `archive::member`. Sources are
-first cut into *blocks* of whole records, so that one huge source is parsed by many tasks. Records,
-cells and headers are then read from the blocks with built-in expressions.
+first cut into *blocks* of whole records, each with its source's header. Spark spreads the blocks
+over the cluster, so that even one huge source is split into cells, typed and checked by many tasks.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions import csv_text
-from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
-from velolake.sources import file_tasks
+from velolake.layouts import COLUMN_OF_HEADER, HEADERS, TRIP_COLUMNS
+from velolake.sources import csv_text, file_tasks
 from velolake.sources.drop_folder import (
     PIECE_BYTES,
+    arrow_schema,
     cut_into_pieces,
     for_each_piece,
     holds_bytes,
@@ -23,17 +26,26 @@ from velolake.sources.drop_folder import (
     task_count,
 )
 from velolake.sources.scratch import materialize
+from velolake.tables import ddl
 
 BLOCK_BYTES = 256 << 10
+_BATCH_CHARS = 1 << 20
 
 BLOCK_COLUMNS = {
     "file_path": "string",
     "source_file": "string",
     "block_no": "bigint",
-    "header": "string",
+    "header": "array<string>",
     "body": "string",
     "problem": "string",
 }
+_RECORD_COLUMNS = {
+    "file_path": "string",
+    "source_file": "string",
+    "problem": "string",
+    "is_record": "boolean",
+    **dict.fromkeys(TRIP_COLUMNS, "string"),
+}
 _QUOTE_STATE_COLUMNS = {
     "file_path": "string",
     "location": "string",
@@ -104,27 +116,29 @@ def read_records(blocks: DataFrame) -> DataFrame:
     """One row per data record, with its raw cells under the trip columns' names.
 
     A block without records gives one row whose `is_record` is false, so that empty and unreadable
-    sources are still accounted for. Empty cells, missing cells and absent columns are null.
+    sources are still accounted for. Missing cells and absent columns are null.
     """
-    origin = ["file_path", "source_file", "problem"]
-    picked = [
-        f"get(cells, positions[{index}]) AS {column}" for index, column in enumerate(TRIP_COLUMNS)
-    ]
-    filled = [f"IF({column} = '', NULL, {column}) AS {column}" for column in TRIP_COLUMNS]
-    return (
-        blocks.withColumn("names", csv_text.header_names("header"))
-        .withColumn("meant", csv_text.meant_columns("names"))
-        .withColumn("positions", csv_text.cell_positions("meant"))
-        .select(*origin, "positions", F.explode_outer(csv_text.records("body")).alias("record"))
-        .withColumn("cells", csv_text.cells("record"))
-        .selectExpr(*origin, "cells IS NOT NULL AS is_record", *picked)
-        .selectExpr(*origin, "is_record", *filled)
-    )
+    schema, block_cells = arrow_schema(_RECORD_COLUMNS), csv_text.block_cells
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns, chars = defaultdict(list), 0
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            for name, cells in block_cells(block).items():
+                columns[name] += cells
+            chars += len(block["body"] or "")
+            if chars >= _BATCH_CHARS:
+                yield pa.RecordBatch.from_pydict(columns, schema)
+                columns, chars = defaultdict(list), 0
+        if columns:
+            yield pa.RecordBatch.from_pydict(columns, schema)
+
+    return blocks.mapInArrow(split, ddl(_RECORD_COLUMNS))
 
 
 def scan_raw_trips(blocks: DataFrame) -> DataFrame:
-    """`source_file` and the raw cells of every data record."""
-    return read_records(blocks).where("is_record").select("source_file", *TRIP_COLUMNS)
+    """`source_file` and the raw cells of every data record; empty cells are null."""
+    cells = [F.when(F.col(column) != "", F.col(column)).alias(column) for column in TRIP_COLUMNS]
+    return read_records(blocks).where("is_record").select("source_file", *cells)
 
 
 def skipped_sources(blocks: DataFrame) -> DataFrame:
@@ -138,20 +152,23 @@ def _listed(names: Column) -> Column:
 
 def header_layouts(blocks: DataFrame) -> DataFrame:
     """One row per header in use, with the names that a load ignores and the columns it lacks."""
+    records = F.regexp_count("body", F.lit(csv_text.RECORD.pattern))
     sources = (
         blocks.where("header IS NOT NULL")
         .groupBy("source_file", "header")
-        .agg(F.sum(F.size(csv_text.records("body"))).alias("data_rows"))
-        .withColumn("names", csv_text.header_names("header"))
+        .agg(F.sum(records).alias("data_rows"))
     )
-    unknown = F.array_except("names", F.lit(list(COLUMN_OF_HEADER)))
-    missing = F.array_except(F.lit(list(TRIP_COLUMNS)), csv_text.meant_columns("names"))
-    return sources.groupBy(F.array_join("names", ",").alias("header_line")).agg(
+    unknown = F.array_except("header", F.lit(list(COLUMN_OF_HEADER)))
+    if_missing = [
+        F.when(~F.arrays_overlap("header", F.lit(list(names))), column)
+        for column, names in HEADERS.items()
+    ]
+    return sources.groupBy(F.array_join("header", ",").alias("header_line")).agg(
         F.count("*").alias("sources"),
         F.min("source_file").alias("first_source"),
         F.sum("data_rows").alias("data_rows"),
         F.min(_listed(unknown)).alias("unknown_headers"),
-        F.min(_listed(missing)).alias("missing_columns"),
+        F.min(_listed(F.array(*if_missing))).alias("missing_columns"),
     )
 
 

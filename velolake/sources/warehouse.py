@@ -6,7 +6,7 @@ can read the table that it replaces, and a retry needs no clean-up. One job writ
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import replace
@@ -20,6 +20,7 @@ from velolake.tables import Table, ddl
 
 RELEASES = "_releases"
 MONTH = "month"
+_DERIVED_FROM = "derived_from"
 
 # The folders of a table, each with the month that it holds, or None if it may hold any.
 Parts = dict[str, int | None]
@@ -44,14 +45,21 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    def releases(self, newest: int) -> list["Release"]:
+        """The `newest` few releases, oldest first."""
+        names = sorted(name for name in self.folder.names_in(RELEASES) if name.endswith(".json"))
+        return [
+            Release(
+                self,
+                int(name.removesuffix(".json")),
+                json.loads(self.folder.read_text(f"{RELEASES}/{name}")),
+            )
+            for name in names[-newest:]
+        ]
+
     def latest(self) -> "Release":
         """The newest release. Tables read from one release are consistent with each other."""
-        names = [name for name in self.folder.names_in(RELEASES) if name.endswith(".json")]
-        if not names:
-            return Release(self, 0, {})
-        newest = max(names)
-        tables = json.loads(self.folder.read_text(f"{RELEASES}/{newest}"))
-        return Release(self, int(newest.removesuffix(".json")), tables)
+        return next(iter(self.releases(newest=1)), Release(self, 0, {}))
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         return self.latest().read(table, months)
@@ -78,8 +86,10 @@ class Warehouse:
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         rows = rows.selectExpr(*casts)
         if by_month:
+            rows = rows.withColumn(MONTH, month_key(table.time_column))
+        if by_month and not table.arrive_by_month:
             # Rebalancing gives each month few files, yet splits a large month over many tasks.
-            rows = rows.withColumn(MONTH, month_key(table.time_column)).hint("rebalance", MONTH)
+            rows = rows.hint("rebalance", MONTH)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*by_month, *table.sort_by)
         writer = rows.write.options(**table.write_options).partitionBy(*by_month)
@@ -106,7 +116,8 @@ class Release:
         self.number = number
         self.tables = tables
 
-    def _parts(self, table: Table) -> Parts:
+    def parts(self, table: Table) -> Parts:
+        """The table's folders; raises if it is missing or stored with other columns."""
         if table.name not in self.tables:
             raise LookupError(f"No table {table.name} in {self.warehouse.folder.uri}")
         stored = self.tables[table.name]
@@ -114,11 +125,16 @@ class Release:
             raise ValueError(f"{table.name} is stored as ({ddl(stored['columns'])})")
         return stored["parts"]
 
+    def months(self, table: Table) -> set[int] | None:
+        """The months that the table has rows in; None unless all of it is stored by month."""
+        months = set(self.parts(table).values())
+        return None if None in months else months
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows; with `months` (such as 202503), only those months' files are read."""
         parts = [
             part
-            for part, month in self._parts(table).items()
+            for part, month in self.parts(table).items()
             if months is None or month is None or month in months
         ]
         rows = self.warehouse.read_parts(table.columns, parts)
@@ -136,15 +152,17 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Add the tables that are missing; a stored one must have the declared columns."""
         for table in tables:
-            self._own_parts(table)
+            self.tables.setdefault(table.name, {"columns": dict(table.columns), "parts": {}})
+            self.parts(table)
 
-    def _own_parts(self, table: Table) -> Parts:
-        self.tables.setdefault(table.name, {"columns": dict(table.columns), "parts": {}})
-        return self._parts(table)
+    def _parts_to_change(self, table: Table) -> Parts:
+        self.create(table)
+        self.tables[table.name].pop(_DERIVED_FROM, None)
+        return self.parts(table)
 
     def adopt(self, table: Table, location: str) -> None:
         """Count existing Parquet data as part of the table, without copying or changing it."""
-        self._own_parts(table)[Folder(self.warehouse.spark, location).uri] = None
+        self._parts_to_change(table)[Folder(self.warehouse.spark, location).uri] = None
 
     def append(self, table: Table, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table, and return them as stored.
@@ -154,14 +172,14 @@ class Draft(Release):
         """
         kinds = dict(rows.dtypes) if notes else {}
         columns = {**table.columns, **{note: kinds[note] for note in notes}}
-        parts = self._own_parts(table)
+        parts = self._parts_to_change(table)
         written = self.warehouse.write_parts(replace(table, columns=columns), rows)
         parts.update(written)
         return self.warehouse.read_parts(columns, written)
 
     def clear(self, table: Table, months: Collection[int] | None = None) -> None:
         """Take all rows, or those of some months, out of the table. No file is removed."""
-        parts = self._own_parts(table)
+        parts = self._parts_to_change(table)
         if months is not None and None in parts.values():
             raise ValueError(f"{table.name} is not stored by month; replace it as a whole")
         for part in [part for part, month in parts.items() if months is None or month in months]:
@@ -184,3 +202,20 @@ class Draft(Release):
         months = months_of(table, rows)
         untouched = self.read(table, months).join(rows, list(table.key), "left_anti")
         self.replace(table, untouched.unionByName(rows.select(*table.columns)), months)
+
+    def derive(self, table: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Make the table equal to `build` of the source, which must keep rows in their month.
+
+        The release notes which folders of the source went in. Next time, only the months whose
+        folders differ are built again, unless something else has changed the table in between.
+        """
+        self.create(table)
+        current, earlier = dict(self.parts(source)), self.tables[table.name].get(_DERIVED_FROM)
+        if current == earlier:
+            return
+        months = None
+        if earlier is not None:
+            changed = {month for _, month in current.items() ^ earlier.items()}
+            months = None if None in changed else changed
+        self.replace(table, build(self.read(source, months)), months)
+        self.tables[table.name][_DERIVED_FROM] = current

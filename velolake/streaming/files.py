@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from velolake.plans.load import QUARANTINE, LoadRules, load_blocks, next_run_no, unseen_files
+from velolake.plans.load import (
+    LOAD_LOG,
+    QUARANTINE,
+    LoadRules,
+    load_blocks,
+    next_run_no,
+    unseen_files,
+)
 from velolake.sources.trip_csv import read_blocks
 from velolake.sources.warehouse import Draft
 from velolake.streaming.sink import Sink
 from velolake.tables import STAGING
 
 
-def load_arriving_files(files: DataFrame, sink: Sink, rules: LoadRules) -> StreamingQuery:
+def load_arriving_files(
+    files: DataFrame, sink: Sink, rules: LoadRules, run_no: int | None = None
+) -> StreamingQuery:
     """Load each file of a stream of files once; every start of the stream is one run in the log.
 
-    A batch that is replayed after its release finds its files in the load log, and adds nothing.
+    A scheduler can give the `run_no`; otherwise the log's numbers are continued. A batch that is
+    replayed after its release finds its files in the log, and adds nothing.
     """
-    sink.warehouse.create(STAGING, QUARANTINE)
-    run_no = next_run_no(sink.warehouse)
+    sink.warehouse.create(STAGING, QUARANTINE, LOAD_LOG)
+    run_no = run_no or next_run_no(sink.warehouse.latest())
 
     def load(draft: Draft, arrived: DataFrame) -> None:
         load_blocks(draft, read_blocks(unseen_files(draft, arrived)), rules, run_no)

@@ -23,17 +23,16 @@ class Sink:
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], object]
     ) -> StreamingQuery:
-        """Start or resume the stream; `apply` turns each batch's new or changed rows into a release."""
+        """Start or resume the stream; `apply` makes a release of each batch's changed rows."""
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
-            with Warehouse(batch.sparkSession, root).draft() as draft:
+            with self.warehouse.draft() as draft:
                 apply(draft, batch)
 
-        root = self.warehouse.folder.uri
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{root}/_streams/{name}")
+            .option("checkpointLocation", f"{self.warehouse.folder.uri}/_streams/{name}")
             .trigger(**trigger)
             .foreachBatch(publish)
             .start()

@@ -57,14 +57,16 @@ BIKE_REGISTER = Table(
 
 
 def read_trip_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Staged trips, as Parquet files of them appear in a folder; `options` go to the file source."""
-    return spark.readStream.schema(STAGING.schema).options(**options).parquet(folder)
+    """Staged trips, as their Parquet files appear below a folder; `options` go to the source."""
+    reader = spark.readStream.schema(STAGING.schema).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def _upsert_changes(aggregate: DataFrame, table: Table, sink: Sink) -> StreamingQuery:
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        # The upsert reads its rows several times, but the state must advance only once.
-        with materialized(batch) as changed:
+        # The upsert reads its rows several times, but the state must advance only once. It also
+        # needs adaptive execution, which the stream's own session has off, to split large months.
+        with materialized(batch, reader=sink.warehouse.spark) as changed:
             draft.upsert(table, changed)
 
     sink.warehouse.create(table)
@@ -144,7 +146,8 @@ def maintain_stations(trips: DataFrame, sink: Sink) -> StreamingQuery:
     with sink.warehouse.draft() as draft:
         if LIVE_STATIONS.name not in draft.tables:
             draft.create(STATIONS)
-            draft.append(LIVE_STATIONS, draft.read(STATIONS).withColumn("last_loaded_at", F.lit(None)))
+            never_loaded = draft.read(STATIONS).withColumn("last_loaded_at", F.lit(None))
+            draft.append(LIVE_STATIONS, never_loaded)
 
     def merge(draft: Draft, changed: DataFrame) -> None:
         draft.replace(LIVE_STATIONS, merge_stations(draft.read(LIVE_STATIONS), changed))

@@ -1,7 +1,7 @@
 """Declared schemas, keys and file layouts of the warehouse's core tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from velolake.layouts import TRIP_COLUMNS, TRIP_TYPES
 
@@ -16,13 +16,15 @@ class Table:
     """A stored table.
 
     With a `time_column` it is kept as one folder per month, so that jobs can read and replace
-    single months. Files are sorted by `sort_by`, which lets Parquet statistics serve as an index.
+    single months. Rows are shuffled to their months, unless they `arrive_by_month` as it is.
+    Files are sorted by `sort_by`, which lets Parquet statistics serve as an index.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    arrive_by_month: bool = False
     sort_by: tuple[str, ...] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -37,8 +39,8 @@ def trip_table(name: str, columns: Mapping[str, str] = TRIP_TYPES) -> Table:
 
 
 def year_slice_table(year: int) -> Table:
-    """Declare the table of the trips that started in one year."""
-    return trip_table(f"stg_trips_{year}")
+    """Declare the table of the trips that started in one year, which is cut from staging."""
+    return replace(trip_table(f"stg_trips_{year}"), arrive_by_month=True)
 
 
 STAGING = trip_table(
