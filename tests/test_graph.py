@@ -87,9 +87,7 @@ def test_shortest_paths_prefer_low_cost_and_then_few_legs(spark):
     assert_same_rows(paths, [(node, node, node - (node >= 2)) for node in range(13)])
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir"])
-def test_communities_come_close_to_greedy_merging(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def assert_communities_are_good(spark, data_dir):
     nodes, weights = as_matrix([route for route in routes_in(data_dir) if route[0] != route[1]])
     weights = weights + weights.T
     found = records(queries.station_communities(spark, data_dir).orderBy("station_id"))
@@ -102,6 +100,11 @@ def test_communities_come_close_to_greedy_merging(spark, request, folder):
     assert modularity(weights, labels) >= 0.9 * greedy_modularity(weights)
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir"])
+def test_communities_come_close_to_greedy_merging(spark, request, folder):
+    assert_communities_are_good(spark, request.getfixturevalue(folder))
+
+
 def test_communities_are_the_cliques_and_never_span_unconnected_parts(spark):
     groups = [range(0, 5), range(10, 15), range(20, 22), range(30, 32)]
     edges = [(*pair, 3) for group in groups for pair in combinations(group, 2)] + [(4, 10, 1)]
