@@ -5,11 +5,12 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import duck, frame, trip
 from velolake.definitions import sql_definition
-from velolake.models import demand, duration, queries, station_kinds
+from velolake.models import demand, duration, queries, station_kinds, user_type
 from velolake.sources.datasets import read_trips
 from velolake.tables import STAGING
 
@@ -74,6 +75,20 @@ def test_forecasts_do_not_depend_on_their_own_or_later_trips(spark, tiny_dir, fo
     assert through_mid_december(other_future) == pytest.approx(through_mid_december(trips))
 
 
+@pytest.mark.parametrize("flooded_at", ["2025-05-14 08:10", "2025-12-10 17:20"])
+@pytest.mark.parametrize(
+    ("forecast", "worst_ratio"),
+    [(demand.forecast_station_days, 0.95), (demand.forecast_system_hours, 0.85)],
+)
+def test_forecasts_withstand_one_trip_making_up_a_third_of_all_rows(
+    spark, sample_dir, forecast, worst_ratio, flooded_at
+):
+    trips = read_trips(spark, sample_dir)
+    station = trips.where("start_station_id IS NOT NULL").first().start_station_id
+    flood = frame(spark, STAGING, [trip(flooded_at, origin=station)] * (trips.count() // 2))
+    assert error_ratio(table(forecast(trips.union(flood), *queries.FORECAST_DAYS))) <= worst_ratio
+
+
 def test_duration_model_beats_the_median(spark, realistic_dir):
     located = sql_definition("velolake.analytics", "located_trips")
     used = duck(realistic_dir).sql(f"FROM ({located}) WHERE duration > 0").df()
@@ -130,6 +145,23 @@ def test_station_kinds_are_tight_and_numbered_by_their_first_station(spark, real
     assert ((profiles - centres[own]) ** 2).sum() <= 0.8 * spread
 
 
+def test_user_types_are_scored_when_training_saw_one_type_and_other_classes(spark):
+    rows = [
+        trip("2025-01-06 00:10", usertype="Subscriber"),
+        trip("2025-01-06 01:10", usertype="Subscriber"),
+        trip("2025-12-06 23:00", tripduration=90_000, gender=2),
+    ]
+    scores = user_type.score_user_types(frame(spark, STAGING, rows), queries.TRIPS_HELD_OUT_FROM)
+    assert [row.customer_probability for row in scores.collect()] == [0]
+
+
+@pytest.mark.parametrize("query", [queries.infer_user_type, queries.cluster_station_profiles])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, tiny_dir, query):
+    """Such a session cannot be serialised, so no fitted model may carry it into a task."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(table(query(spark, tiny_dir))) > 0
+
+
 def test_two_distinct_profiles_give_two_kinds(spark):
     hours = {5: "17", 6: "08", 7: "17"}
     rows = [trip(f"2025-01-01 {hour}:00", origin=station) for station, hour in hours.items()] * 20

@@ -11,6 +11,7 @@ from velolake.functions.clock import day_of, month_index, month_of
 from velolake.operators.facts import daily_departures, departures
 from velolake.operators.skew import spread
 from velolake.operators.stations import trip_ends
+from velolake.sources.scratch import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
@@ -29,14 +30,14 @@ def _dockings(trips: DataFrame) -> DataFrame:
     return trip_ends(trips).where("station_id IS NOT NULL AND time IS NOT NULL")
 
 
-def daily_series(trips: DataFrame, through: str = "trip_date") -> DataFrame:
-    """Each station's `trips_started` for every day from its first departure on, 0 if none.
+def daily_series(days: DataFrame, through: str = "trip_date") -> DataFrame:
+    """From `daily_departures`, each station's `trips_started` for every day since its first.
 
     A series ends with the station's last departure, or on the date that `through` gives in SQL.
     """
     last_day = f"coalesce(date_sub(next_date, 1), greatest(trip_date, {through}))"
     return (
-        spread(daily_departures(trips), "station_id")
+        spread(days, "station_id")
         .withColumn("next_date", F.lead("trip_date").over(_station_days()))
         .withColumn("day", F.expr(f"explode(sequence(0, datediff({last_day}, trip_date)))"))
         .selectExpr(
@@ -115,7 +116,7 @@ def weekday_hour_grid(trips: DataFrame) -> DataFrame:
 
 def rolling_demand(trips: DataFrame) -> DataFrame:
     """The gap-free daily series with its 7-day and 28-day means and its running total."""
-    series = daily_series(trips).withColumn(
+    series = daily_series(daily_departures(trips)).withColumn(
         "running_total", F.sum("trips_started").over(_station_days())
     )
     total_before = F.expr("running_total - trips_started")
@@ -139,7 +140,7 @@ def demand_anomalies(trips: DataFrame, weeks: int = 8, min_difference: int = 3)
         " WHEN 2 * trips_started <= usual_trips THEN 'drop' END"
     )
     return (
-        daily_series(trips)
+        daily_series(daily_departures(trips))
         .withColumn("history", F.sort_array(F.array(*history)))
         .where("history[0] IS NOT NULL")
         .withColumn("usual_trips", median)
@@ -154,7 +155,8 @@ def idle_spells(trips: DataFrame, min_days: int = 7) -> DataFrame:
 
     A spell is `ongoing` if it lasts up to the latest day on which any station was active.
     """
-    active = _dockings(trips).select("station_id", day_of("time").alias("trip_date")).distinct()
+    station_days = _dockings(trips).select("station_id", day_of("time").alias("trip_date"))
+    active = materialize(station_days.distinct())
     horizon = active.agg(F.max("trip_date")).scalar()
     return (
         active.withColumn("next_date", F.lead("trip_date").over(_station_days()))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.sources.scratch import materialize
+from velolake.models.examples import weighted_examples
 
 # Just enough to keep features that say nearly the same from getting huge opposite weights.
 _RIDGE = 1e-3
@@ -27,16 +27,12 @@ class LinearModel:
     def fitted(self, rows: DataFrame, label: str) -> "LinearModel":
         """The same features with weights fitted to the rows; this model if there are none.
 
-        Rows with equal features enter the fit as one weighted example with their mean label, so
-        the rows themselves are read only once.
+        Rows with equal features enter the fit as one weighted example with their mean label.
         """
         features = {f"x{no}": F.expr(feature) for no, feature in enumerate(self._features())}
-        examples = materialize(
-            rows.withColumns(features)
-            .groupBy(*features)
-            .agg(F.expr(f"avg({label}) AS label"), F.count("*").alias("weight"))
-        )
-        if examples.isEmpty():
+        mean_label = F.expr(f"avg({label}) AS label")
+        examples = weighted_examples(rows.withColumns(features), list(features), mean_label)
+        if examples is None:
             return self
         regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
         fit = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))

@@ -1,36 +1,35 @@
 """Telling casual riders from subscribers by when and how they ride.
 
-Every feature is a small set of classes. The labelled trips therefore collapse into a table of
-weighted combinations in one pass, and the many passes of the fit run over that table alone.
+Every feature is a small set of classes, so the labelled trips collapse into few examples.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.clock import midnight
 from velolake.functions.geo import TRIP_END, TRIP_START, distance_km, is_usable
 from velolake.functions.measures import trip_duration
-from velolake.sources.scratch import materialize
+from velolake.models.examples import weighted_examples
 
 _IS_LABELLED = "usertype IN ('Customer', 'Subscriber')"
 
 
 def _band(value: str, last: int) -> str:
-    """SQL for the whole part of a value, held between 0 and `last`; -1 if it is null."""
-    return f"IF({value} IS NULL, -1, int(least(greatest({value}, 0), {last})))"
+    """SQL for a class number: 0 for null, or else 1 plus the whole part, held to 0..`last`."""
+    return f"IF({value} IS NULL, 0, 1 + int(least(greatest({value}, 0), {last})))"
 
 
 _FEATURES = {
     "hour_class": "hour(starttime) + IF(weekday(starttime) >= 5, 24, 0)",
-    "speed_class": f"{_band('km_per_hour', 25)} + IF(is_electric, 100, 0)",
+    "speed_class": f"2 * {_band('km_per_hour', 25)} + IF(is_electric, 1, 0)",
     "duration_class": _band("log2(duration / 60)", 8),
     "age_class": _band("(year(starttime) - birth_year) / 10", 7),
-    "gender_class": "coalesce(gender, -1)",
+    "gender_class": _band("gender", 2),
 }
 
 
@@ -45,6 +44,25 @@ def _with_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns(measures).withColumns(classes)
 
 
+def _fitted_probability(examples: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression that looks up each class's weight.
+
+    Unlike the model's `transform`, this builds no vector per trip. An unseen class weighs 0.
+    """
+    encoded = [f"{name}_vector" for name in _FEATURES]
+    encoder = OneHotEncoder(inputCols=list(_FEATURES), outputCols=encoded, dropLast=False)
+    one_hot = encoder.fit(examples)
+    assembler = VectorAssembler(inputCols=encoded, outputCol="features")
+    classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=0.003, tol=1e-4)
+    model = classifier.fit(assembler.transform(one_hot.transform(examples)))
+    weights = np.split(model.coefficients.toArray(), np.cumsum(one_hot.categorySizes)[:-1])
+    log_odds = model.intercept + sum(
+        F.coalesce(F.get(F.lit(of_classes.tolist()), name), F.lit(0.0))
+        for name, of_classes in zip(_FEATURES, weights)
+    )
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def score_user_types(trips: DataFrame, test_from: date) -> DataFrame:
     """The probability that a trip is a Customer's, from a model fitted on the trips before a day.
 
@@ -52,21 +70,10 @@ def score_user_types(trips: DataFrame, test_from: date) -> DataFrame:
     """
     described = _with_features(trips.where("starttime IS NOT NULL"))
     is_test = F.col("starttime") >= midnight(test_from)
-    examples = materialize(
-        described.where(F.expr(_IS_LABELLED) & ~is_test)
-        .groupBy(*_FEATURES, F.expr("double(usertype = 'Customer') AS label"))
-        .agg(F.count("*").alias("weight"))
-    )
+    labelled = described.where(F.expr(_IS_LABELLED) & ~is_test)
+    labelled = labelled.withColumn("label", F.expr("double(usertype = 'Customer')"))
+    examples = weighted_examples(labelled, [*_FEATURES, "label"])
     wanted = described.where(F.isnull("usertype") | (F.expr(_IS_LABELLED) & is_test))
     copied = ["ride_id", "bikeid", "starttime", "start_station_id", "usertype"]
-    if examples.isEmpty():
-        return wanted.select(*copied, F.lit(0.5).alias("customer_probability"))
-
-    names = list(_FEATURES)
-    one_hot = FeatureHasher(
-        numFeatures=1 << 14, inputCols=names, categoricalCols=names, outputCol="features"
-    )
-    classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=0.003, tol=1e-4)
-    model = classifier.fit(one_hot.transform(examples))
-    probability = vector_to_array(F.col("probability"))[1].alias("customer_probability")
-    return model.transform(one_hot.transform(wanted)).select(*copied, probability)
+    probability = F.lit(0.5) if examples is None else _fitted_probability(examples)
+    return wanted.select(*copied, probability.alias("customer_probability"))

@@ -18,8 +18,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes that go in, and would give them to only a few.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _size_in_bytes(lookup: DataFrame) -> int:

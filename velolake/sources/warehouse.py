@@ -155,6 +155,10 @@ class Draft(Release):
             self.tables.setdefault(table.name, {"columns": dict(table.columns), "parts": {}})
             self.parts(table)
 
+    def drop(self, table: Table) -> None:
+        """Forget the table of this name, if there is one. No file is removed."""
+        self.tables.pop(table.name, None)
+
     def _parts_to_change(self, table: Table) -> Parts:
         self.create(table)
         self.tables[table.name].pop(_DERIVED_FROM, None)
