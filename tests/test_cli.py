@@ -1,5 +1,7 @@
-from tests.support import assert_same_rows, write_files, zipped
+from tests.support import assert_same_rows, frame, trip, write_files, zipped
 from velolake.cli import main
+from velolake.sources.datasets import CURRENT_ROWS
+from velolake.tables import STAGING
 
 HEADER = b"started_at,start_station_id,member_casual\n"
 
@@ -34,3 +36,21 @@ def test_commands_take_a_drop_folder_to_reports(spark, tmp_path, capsys):
 
     main(["extract", "--drop", drop, "--landing", str(tmp_path / "landing")])
     assert (tmp_path / "landing" / "a.zip" / "a.csv").read_bytes() == member
+
+
+def test_commands_stream_merge_and_publish_into_a_new_warehouse(spark, tmp_path):
+    def run(*arguments):
+        output = str(tmp_path / f"output of {arguments[0]}")
+        main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse"), "--output", output])
+        return spark.read.parquet(output)
+
+    frame(spark, STAGING, [trip("2025-01-05", bikeid=7)] * 2).write.parquet(str(tmp_path / "trips"))
+    streamed = run("stream", "bike_register", "--trips", tmp_path / "trips")
+    assert_same_rows(streamed, [("bike_register", 1)])
+
+    rows = [{"source_file": "a.csv", "row_no": no, "ride_id": f"R{no}"} for no in (1, 2)]
+    frame(spark, CURRENT_ROWS, rows).write.parquet(str(tmp_path / "rows"))
+    assert_same_rows(run("merge", "--rows", tmp_path / "rows"), [("inserted", 2)])
+
+    (tmp_path / "rides.sql").write_text("SELECT ride_id FROM stg_trips;\n")
+    assert_same_rows(run("publish", tmp_path / "rides.sql"), [("rides", 2)])

@@ -7,7 +7,12 @@ from tests.support import assert_same_rows, at, file_rows, frame, trip, zipped
 from velolake.layouts import TRIP_COLUMNS
 from velolake.plans import queries
 from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules, load_files, load_rows
-from velolake.plans.repair import dedupe_staging, merge_delivery, salvage_sources
+from velolake.plans.repair import (
+    dedupe_staging,
+    forget_failed_files,
+    merge_delivery,
+    salvage_sources,
+)
 from velolake.sources.datasets import CURRENT_ROWS, LEGACY_ROWS, TRIP_FILES, warehouse_over
 from velolake.tables import STAGING
 
@@ -62,6 +67,14 @@ def test_files_are_known_by_path_and_rows_can_be_refused_alone(spark, warehouse)
     assert_same_rows(second_run.select("source_file"), [("copy.csv",)])
 
 
+def test_a_corrected_file_loads_once_its_failure_is_forgotten(spark, warehouse):
+    load_files(warehouse, frame(spark, TRIP_FILES, file_rows(FILES)), RULES)
+    assert_same_rows(forget_failed_files(warehouse), [("broken.zip",), ("empty.csv",)])
+    corrected = FILES | {"broken.zip": zipped(("a.csv", b"bikeid\n5\n"))}
+    load_files(warehouse, frame(spark, TRIP_FILES, file_rows(corrected)), RULES)
+    assert staged_bikes(warehouse) == [1, 2, 5]
+
+
 def test_the_load_year_limits_birth_years_and_rows_are_stamped(spark, warehouse):
     rows = [{"source_file": year, "row_no": 1, "birth_year": year} for year in ("2030", "2031")]
     rules = LoadRules(load_year=2030, loaded_at=at("2030-06-01"))

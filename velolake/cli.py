@@ -3,23 +3,25 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.analytics import queries as analytics_queries
 from velolake.models import queries as model_queries
 from velolake.operators import queries as operator_queries
-from velolake.plans import daily, gold, load, repair, reports, upkeep
+from velolake.plans import custom, daily, gold, load, repair, reports, upkeep
 from velolake.session import build_session
 from velolake.sources import queries as source_queries
 from velolake.sources.archives import extract_archives
 from velolake.sources.drop_folder import list_drop_folder
 from velolake.sources.warehouse import Warehouse
+from velolake.streaming import trips as streams
 from velolake.streaming.files import load_arriving_files
 from velolake.streaming.sink import Sink
-from velolake.tables import STAGING
+from velolake.tables import DAILY_FACT, STAGING
 
 _ROWS_SHOWN = 50
 
@@ -30,11 +32,21 @@ REPORTS = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    DAILY_FACT.name: streams.maintain_daily_fact,
+    streams.LIVE_STATIONS.name: streams.maintain_stations,
+    streams.DISTINCT_TRIPS.name: streams.maintain_distinct_trips,
+    streams.SLIDING_DEPARTURES.name: streams.maintain_sliding_departures,
+    streams.BIKE_REGISTER.name: streams.maintain_bike_register,
+}
+
 _THIS_YEAR = {"type": int, "default": date.today().year, "metavar": "YEAR"}
 _OPTIONS = {
     "--drop": {"required": True, "help": "folder in which CSV and zip files arrive"},
     "--warehouse": {"required": True, "help": "root folder of the tables"},
     "--landing": {"required": True, "help": "folder to extract into"},
+    "--rows": {"required": True, "help": "Parquet dataset of raw cells, source_file and row_no"},
+    "--trips": {"required": True, "help": "folder in which Parquet files of staged trips arrive"},
     "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet datasets"},
     "--load-year": {**_THIS_YEAR, "help": "last birth year that passes (default: this year)"},
     "--slice-year": {**_THIS_YEAR, "help": "year to publish as a table (default: this year)"},
@@ -62,10 +74,22 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
+    "table": {"choices": list(STREAMS), "help": "the table to keep up to date"},
+    "scripts": {"nargs": "+", "type": Path, "help": "<table name>.sql files of one query each"},
     "statement": {"help": "a Spark SQL query"},
 }
 
 
+def _query(warehouse: Warehouse, statement: str) -> DataFrame:
+    warehouse.latest().register_views()
+    return warehouse.spark.sql(statement)
+
+
+def _row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    counts = (f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in tables)
+    return _query(warehouse, " UNION ALL ".join(counts))
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack new files, create missing tables, load the trips and publish gold."""
     warehouse, rules = Warehouse(spark, args.warehouse), load.LoadRules(args.load_year, args.reject)
@@ -92,6 +116,28 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.gold_by_station(warehouse.latest(), args.slice_year)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the results of SQL files as tables, all in one release."""
+    warehouse = Warehouse(spark, args.warehouse)
+    queries = {script.stem: script.read_text(encoding="utf-8") for script in args.scripts}
+    custom.publish_queries(warehouse, queries)
+    return _row_counts(warehouse, queries)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table up to date from a stream of staged trips."""
+    sink = Sink(Warehouse(spark, args.warehouse), args.every)
+    STREAMS[args.table](streams.read_trip_stream(spark, args.trips), sink).awaitTermination()
+    return _row_counts(sink.warehouse, [args.table])
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a delivery into staging by ride id, so that reissued rides replace their old rows."""
+    warehouse, rules = Warehouse(spark, args.warehouse), load.LoadRules(args.load_year)
+    merged = repair.merge_delivery(warehouse, spark.read.parquet(args.rows), rules)
+    return merged.groupBy("action").count()
+
+
 def _dedupe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite staging with one row per trip."""
     repaired = repair.dedupe_staging(Warehouse(spark, args.warehouse))
@@ -105,6 +151,11 @@ def _salvage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.salvaged_sources(warehouse.latest())
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Let the next daily run read again the files of which nothing was staged."""
+    return repair.forget_failed_files(Warehouse(spark, args.warehouse))
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Account, month by month, for the staged rows in the published fact."""
     return reports.fact_balance(Warehouse(spark, args.warehouse).latest()).orderBy("trip_month")
@@ -131,8 +182,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the published tables."""
-    Warehouse(spark, args.warehouse).latest().register_views()
-    return spark.sql(args.statement)
+    return _query(Warehouse(spark, args.warehouse), args.statement)
 
 
 _LOADING = ("--drop", "--warehouse", "--load-year", "--reject")
@@ -140,8 +190,12 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "daily": (_daily, (*_LOADING, "--slice-year", "--retry-delay")),
     "load": (_load, (*_LOADING, "--every")),
     "gold": (_gold, ("--warehouse", "--slice-year", "--full")),
+    "publish": (_publish, ("scripts", "--warehouse")),
+    "stream": (_stream, ("table", "--trips", "--warehouse", "--every")),
+    "merge": (_merge, ("--rows", "--warehouse", "--load-year")),
     "dedupe": (_dedupe, ("--warehouse",)),
     "salvage": (_salvage, ("--warehouse", "--max-invalid-share")),
+    "retry": (_retry, ("--warehouse",)),
     "reconcile": (_reconcile, ("--warehouse",)),
     "compact": (_compact, ("--warehouse", "--keep-releases")),
     "extract": (_extract, ("--drop", "--landing")),

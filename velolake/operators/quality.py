@@ -1,15 +1,19 @@
 """Measures of what is wrong with stored tables in ways that the load's checks let through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.clock import month_index, month_of, seconds_between
 from velolake.layouts import TRIP_COLUMNS
 
 
+def _months_late() -> Column:
+    return month_index("loaded_at") - month_index("starttime")
+
+
 def monthly_quality(staged: DataFrame, late_months: int = 2, tolerance_sec: int = 60) -> DataFrame:
     """Per start month, the rows that are repeated, late, incomplete or inconsistent."""
-    is_late = month_index("loaded_at") - month_index("starttime") >= late_months
+    is_late = _months_late() >= late_months
     trips = (
         staged.groupBy(*TRIP_COLUMNS)
         .agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late_copies"))
@@ -32,6 +36,21 @@ def monthly_quality(staged: DataFrame, late_months: int = 2, tolerance_sec: int
     )
 
 
+def lateness(staged: DataFrame) -> DataFrame:
+    """Per start month, its rows by the calendar months that passed until they were loaded.
+
+    `share_so_far` is how complete the month was by then, which tells when its figures settle.
+    """
+    in_month = Window.partitionBy("trip_month")
+    so_far = F.sum("loaded_rows").over(in_month.orderBy("months_late"))
+    return (
+        staged.where("starttime IS NOT NULL")
+        .groupBy(month_of("starttime").alias("trip_month"), _months_late().alias("months_late"))
+        .agg(F.count("*").alias("loaded_rows"))
+        .withColumn("share_so_far", so_far / F.sum("loaded_rows").over(in_month))
+    )
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: its place, the table's number of rows, and how many are filled."""
     profiles = ", ".join(

@@ -106,3 +106,13 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how much of staging is repeated, late, incomplete or inconsistent."""
     return quality.monthly_quality(read_trips(spark, data_dir))
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's trips were loaded, and so how long to wait before trusting a month."""
+    return quality.lateness(read_trips(spark, data_dir))
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose position in the dimension is over 200 m from their usual one."""
+    return stations.misplacements(read_trips(spark, data_dir))

@@ -1,10 +1,11 @@
-"""The station dimension, and what it loses by truncating ids and overwriting names."""
+"""The station dimension, and what it loses by truncating ids and keeping only greatest values."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions import cells
 from velolake.functions.clock import month_of
+from velolake.functions.geo import Position, distance_km, is_usable
 from velolake.operators.normalize import to_trip_columns
 from velolake.sources.scratch import materialize
 
@@ -99,6 +100,31 @@ def name_history(trips: DataFrame) -> DataFrame:
     )
 
 
+def misplacements(trips: DataFrame, tolerance_m: float = 200) -> DataFrame:
+    """The stations that the dimension would put far from where trips report them most often.
+
+    It takes the greatest latitude and the greatest longitude ever seen, so one bad fix, such as
+    0/0 for a station west of Greenwich, moves a station for good.
+    """
+    published, usual = Position("lat", "lon"), Position("usual_lat", "usual_lon")
+    sighting = F.expr("struct(count AS usual_sightings, lat AS usual_lat, lon AS usual_lon)")
+    return (
+        trip_ends(trips)
+        .where("station_id IS NOT NULL")
+        .groupBy("station_id", *published)
+        .count()
+        .groupBy("station_id")
+        .agg(
+            F.max("lat").alias("lat"),
+            F.max("lon").alias("lon"),
+            F.max(F.when(is_usable(published), sighting)).alias("top"),
+        )
+        .select("station_id", *published, "top.usual_lat", "top.usual_lon", "top.usual_sightings")
+        .withColumn("distance_m", distance_km(published, usual) * 1000)
+        .where(F.col("distance_m") > tolerance_m)
+    )
+
+
 def id_collisions(raw_rows: DataFrame) -> DataFrame:
     """The decimal station ids, such as 512.03 and 512.1, that a load merges into one station."""
     # Equal cells are counted first, so each spelling is parsed once rather than once per trip.

@@ -1,4 +1,4 @@
-"""Repairs of the stored staging table."""
+"""Repairs after loads: of repeated trips, reissued rides, and sources that were refused."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ def dedupe_staging(warehouse: Warehouse) -> DataFrame:
 
 def _merge_rides(draft: Draft, rides: DataFrame) -> DataFrame:
     """Rewrite the months that hold an old or a new row of the rides; returns all of staging."""
+    draft.create(STAGING)
     stored = draft.months(STAGING)
     if stored is None:
         merged = merge_by_ride_id(draft.read(STAGING), rides)
@@ -81,3 +82,16 @@ def salvage_sources(
             lambda: draft.replace(QUARANTINE, held.where(~is_freed)),
             lambda: draft.replace(LOAD_LOG, log.withColumns(outcome)),
         )
+
+
+def forget_failed_files(warehouse: Warehouse) -> DataFrame:
+    """Strike from the log the files of which no row was staged; returns their paths.
+
+    Files are known by path, so this is what lets the next daily run read a corrected copy.
+    """
+    with warehouse.draft() as draft:
+        log = draft.read(LOAD_LOG)
+        staged = log.groupBy("file_path").agg(F.sum("rows_loaded").alias("rows_loaded"))
+        failed = staged.where("rows_loaded = 0").select("file_path")
+        draft.replace(LOAD_LOG, log.join(failed, "file_path", "left_anti"))
+    return failed

@@ -17,9 +17,11 @@ def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> None:
         draft.create(table)
         folders = Counter(draft.parts(table).values())
         scattered = {month for month, count in folders.items() if count > max_folders}
-        has_adopted_data = table.time_column is not None and draft.months(table) is None
-        if has_adopted_data or None in scattered:
-            draft.replace(table, draft.read(table).hint("rebalance"))
+        if table.time_column is None:
+            if scattered:
+                draft.replace(table, draft.read(table).hint("rebalance"))
+        elif draft.months(table) is None:
+            draft.replace(table, draft.read(table))
         elif scattered:
             draft.replace(table, draft.read(table, scattered), scattered)
 

@@ -2,7 +2,7 @@
 
 The aggregating jobs keep their running values in Spark's state store, pre-aggregated per task, and
 upsert the keys that a batch changed. They store whole values, never increments, which is what
-makes a replayed batch harmless.
+makes a replayed batch harmless. So a stream must carry all trips, from the first one on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
