@@ -117,7 +117,9 @@ def assert_matches_sql(result: DataFrame, data_dir, sql):
     actual, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     got, wanted = ([f"{it.name} {it.type}" for it in table.schema] for table in (actual, expected))
     assert got == wanted, f"{got} != {wanted}"
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    by_all_columns = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(by_all_columns).columns != expected.sort_by(by_all_columns).columns:
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def physical_plan(rows: DataFrame) -> str:

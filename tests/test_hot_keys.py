@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan
 from velolake.analytics import fleet
 from velolake.definitions import sql_definition
+from velolake.layouts import TRIP_COLUMNS
 from velolake.operators.medians import BAND_WIDTH, medians
+from velolake.operators.repeats import unseen_trips
 from velolake.operators.skew import lookup_join, salted_join
 from velolake.sources.datasets import read_trips
 from velolake.tables import Table
@@ -60,6 +62,14 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, skewed_rows):
     assert "salt" in physical_plan(lookup_join(skewed_rows, lookup, ["key"], "left", 10_000))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_unseen_trips_are_found_in_large_and_small_batches(spark, awkward_dir, broadcast_bytes):
+    trips = read_trips(spark, awkward_dir)
+    batch, seen = (trips.where(f"source_file = '{name}'") for name in ("a.csv", "B.csv"))
+    expected = batch.select(*TRIP_COLUMNS).subtract(seen.select(*TRIP_COLUMNS))
+    assert_same_rows(unseen_trips(batch, seen, broadcast_bytes), expected)
+
+
 def test_medians_are_exact_across_bands_and_for_null_keys(spark):
     rng = random.Random(3)
     values = [-BAND_WIDTH, -1, 0, BAND_WIDTH - 1, BAND_WIDTH, 5 * BAND_WIDTH, 2**40]

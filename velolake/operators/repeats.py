@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.ordering import nulls_last
 from velolake.layouts import TRIP_COLUMNS
-from velolake.operators.skew import lookup_join
+from velolake.operators.skew import BROADCAST_BYTES, fits_broadcast, lookup_join
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
@@ -69,11 +69,18 @@ def merge_by_ride_id(target: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
-def unseen_trips(trips: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_trips(
+    trips: DataFrame, seen: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """The distinct combinations of the trip columns that `seen` lacks; nulls equal nulls.
 
     One aggregation does the work of a `distinct` and an anti join, in one shuffle instead of three.
+    If the trips are few, only the seen rows that share a hash with one of them take part in it.
     """
+    row_hash = F.xxhash64("starttime", "stoptime", "start_station_id").alias("row_hash")
+    hashes = trips.select(row_hash)
+    if fits_broadcast(hashes, broadcast_bytes):
+        seen = seen.select("*", row_hash).join(F.broadcast(hashes), "row_hash", "left_semi")
     return (
         trips.selectExpr(*TRIP_COLUMNS, "false AS is_seen")
         .union(seen.selectExpr(*TRIP_COLUMNS, "true AS is_seen"))

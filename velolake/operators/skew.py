@@ -23,14 +23,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def _size_in_bytes(lookup: DataFrame) -> int:
+def fits_broadcast(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether rows of flat columns are small enough to send to every task; measures them."""
     lengths = [
         f"coalesce(octet_length({field.name}), 0)"
         for field in lookup.schema
         if isinstance(field.dataType, StringType | BinaryType)
     ]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(lookup.columns)}L", *lengths])
-    return lookup.selectExpr(f"sum({row_size})").first()[0] or 0
+    return (lookup.selectExpr(f"sum({row_size})").first()[0] or 0) <= broadcast_bytes
 
 
 def salted_join(
@@ -75,6 +76,6 @@ def lookup_join(
     The lookup is measured first, so it should be stored or cheap to compute. If it is small it is
     broadcast and the rows are not shuffled at all; otherwise the join is salted.
     """
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

@@ -50,7 +50,8 @@ def list_drop_folder(
     root = Folder(spark, location).uri
     reader = (spark.readStream if stream else spark.read).format("binaryFile")
     listing = reader.schema(_LISTING_SCHEMA).load(root, recursiveFileLookup=True, **options)
-    return listing.select(
+    # The scan would get a task per 128 MB of the folder, although it reads none of those bytes.
+    return listing.coalesce(spark.sparkContext.defaultParallelism).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS arrived_at"),
         F.expr("path AS location"),

@@ -105,11 +105,12 @@ def read_blocks(
 
     if holds_bytes(files):
         return spread_blocks(files.where(is_csv() | is_archive()))
+    listed = materialize(files)
     # Stored plain files are read by byte range, so their text needs no shuffle.
-    plain = files.where(is_csv())
+    plain = listed.where(is_csv())
     ranges = _align_to_records(cut_into_pieces(plain, piece_bytes))
     ranges = ranges.repartition(task_count(plain), "file_path", "begin")
-    return blocks(ranges).unionByName(spread_blocks(files.where(is_archive())))
+    return blocks(ranges).unionByName(spread_blocks(listed.where(is_archive())))
 
 
 def read_records(blocks: DataFrame) -> DataFrame:
