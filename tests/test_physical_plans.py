@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 from velolake.analytics import queries as analytics
 from velolake.operators import queries as operators
 from velolake.operators.facts import daily_fact, slice_year
-from velolake.sources.datasets import read_trips
+from velolake.operators.validate import check_trips, keep_checked
+from velolake.sources.datasets import LEGACY_ROWS, read_dataset, read_trips
 
 
 def scanned_columns(plan):
@@ -33,6 +34,13 @@ def test_cleaning_needs_neither_python_nor_a_shuffle(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Exchange", physical_plan(query(spark, sample_dir)))
 
 
+def test_filtering_checked_rows_parses_no_cell_twice(spark, sample_dir):
+    checked = check_trips(read_dataset(spark, sample_dir, LEGACY_ROWS), 2025)
+    valid = keep_checked(checked, "faults IS NULL")
+    assert "Filter " not in physical_plan(valid)
+    assert_same_rows(valid, checked.where("faults IS NULL"))
+
+
 @pytest.mark.parametrize("query", [analytics.bike_trip_chains, analytics.bike_utilization])
 def test_bike_timelines_take_one_shuffle_when_no_bike_is_busy(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("Exchange") == 1

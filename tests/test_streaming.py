@@ -129,6 +129,16 @@ def test_a_trip_stream_ends_in_the_right_table(
     assert_same_rows(warehouse.read(table), expected)
 
 
+def test_state_partitions_apply_to_the_stream_and_not_to_the_session(spark, warehouse, tmp_path):
+    feed, configured = str(tmp_path / "feed"), spark.conf.get("spark.sql.shuffle.partitions")
+    frame(spark, STAGING, [NEWER]).write.parquet(feed)
+    sink = Sink(warehouse, state_partitions=3)
+    stream = jobs.maintain_bike_register(jobs.read_trip_stream(spark, feed), sink)
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
 def test_each_arriving_file_is_loaded_once(spark, warehouse, tmp_path, crash_after_publishing):
     def start():
         files = list_drop_folder(spark, str(tmp_path / "drop"), stream=True)

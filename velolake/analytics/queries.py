@@ -1,4 +1,10 @@
-"""Ready-made reports on the staged trips in a data folder."""
+"""Ready-made reports on the staged trips in a data folder.
+
+Reports count rows as staged, so a trip that was loaded twice counts twice; only those that follow
+single bikes drop repeats first. A trip belongs to the hour, day and month in which it starts. Its
+duration is the reported one or else, if it stops after it starts, the time between. Ties in a
+ranking go to the least station id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +13,22 @@ from velolake.sources.datasets import read_stations, read_trips, scratch_warehou
 
 
 def station_pair_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most travelled station pairs, with their names."""
+    """For the dashboard: the twenty most travelled station pairs, with their names."""
     return dashboard.popular_pairs(read_trips(spark, data_dir), read_stations(spark, data_dir))
 
 
 def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and their mean duration by hour of the day."""
+    """For the dashboard: trips and their mean duration by hour of the day."""
     return dashboard.hourly_durations(read_trips(spark, data_dir))
 
 
 def usage_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and their share by user type."""
+    """For the dashboard: trips and their share by user type."""
     return dashboard.user_type_shares(read_trips(spark, data_dir))
 
 
 def monthly_volume_2025(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per month of 2025."""
+    """For the dashboard: trips per month of 2025."""
     return dashboard.monthly_volume(read_trips(spark, data_dir), 2025)
 
 
@@ -33,7 +39,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rider_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage and typical duration by user type, gender and age."""
+    """Who rides: usage and median reported duration by user type, gender and decade of age."""
     return dashboard.demographics(read_trips(spark, data_dir))
 
 
@@ -43,7 +49,7 @@ def top_stations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's departures as a grid of hours by weekdays."""
+    """Each station's departures as a grid of hours by weekdays, ready to draw as a heat map."""
     return demand.weekday_hour_grid(read_trips(spark, data_dir))
 
 
@@ -103,7 +109,7 @@ def top_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that took far longer than is usual on their route."""
+    """Trips over three times as long as their route's median, such as bikes not docked properly."""
     return routes.duration_outliers(read_trips(spark, data_dir))
 
 
@@ -133,12 +139,12 @@ def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate service areas that the system falls into."""
+    """The system's separate service areas: sets of stations joined by trips in both directions."""
     return network.service_areas(read_trips(spark, data_dir))
 
 
 def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly each station can be reached from the busiest one."""
+    """How quickly each station can be reached from the busiest one, chaining typical rides."""
     return network.times_from_hub(read_trips(spark, data_dir))
 
 

@@ -72,6 +72,7 @@ _OPTIONS = {
         "help": "how many of the newest releases must stay readable (default: %(default)s)",
     },
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--state-partitions": {"type": int, "help": "fixed at the first start; about one per core"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": list(STREAMS), "help": "the table to keep up to date"},
@@ -126,7 +127,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table up to date from a stream of staged trips."""
-    sink = Sink(Warehouse(spark, args.warehouse), args.every)
+    sink = Sink(Warehouse(spark, args.warehouse), args.every, args.state_partitions)
     STREAMS[args.table](streams.read_trip_stream(spark, args.trips), sink).awaitTermination()
     return _row_counts(sink.warehouse, [args.table])
 
@@ -191,7 +192,7 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "load": (_load, (*_LOADING, "--every")),
     "gold": (_gold, ("--warehouse", "--slice-year", "--full")),
     "publish": (_publish, ("scripts", "--warehouse")),
-    "stream": (_stream, ("table", "--trips", "--warehouse", "--every")),
+    "stream": (_stream, ("table", "--trips", "--warehouse", "--every", "--state-partitions")),
     "merge": (_merge, ("--rows", "--warehouse", "--load-year")),
     "dedupe": (_dedupe, ("--warehouse",)),
     "salvage": (_salvage, ("--warehouse", "--max-invalid-share")),

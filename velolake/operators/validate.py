@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions import cells
@@ -13,6 +13,7 @@ from velolake.operators.skew import lookup_join
 # Whether an invalid row takes its whole source with it into quarantine, or goes alone.
 RejectScope = Literal["source", "row"]
 
+SOURCE_REJECTED = "source_rejected"
 FIRST_BIRTH_YEAR = 1900
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
@@ -75,8 +76,8 @@ def cell_faults(load_year: int) -> dict[str, str]:
 def check_trips(rows: DataFrame, load_year: int) -> DataFrame:
     """Type raw rows and add `faults`, which maps each failing column to its reason.
 
-    `faults` is null for a valid row. The cells stay available as `raw_*`. Store the result before
-    filtering on it, or the optimizer repeats the parsing inside the filter.
+    `faults` is null for a valid row. The cells stay available as `raw_*`. Unless the result is
+    stored first, filter it with `keep_checked`.
     """
     entries = ", ".join(f"'{name}:' || {fault}" for name, fault in cell_faults(load_year).items())
     return (
@@ -86,6 +87,15 @@ def check_trips(rows: DataFrame, load_year: int) -> DataFrame:
     )
 
 
+def keep_checked(checked: DataFrame, condition: str) -> DataFrame:
+    """The checked rows that meet a condition.
+
+    The optimizer would move a plain `where` below the parsing, and parse every cell again for it.
+    """
+    once_if_met = F.expr(f"explode(IF({condition}, array(true), NULL))")
+    return checked.withColumn("is_kept", once_if_met).drop("is_kept")
+
+
 def failing_cells(rows: DataFrame, row_id: Sequence[str], load_year: int) -> DataFrame:
     """One row per cell that staging refuses: `row_id`, column_name, raw_value and reason."""
     faults = cell_faults(load_year)
@@ -102,18 +112,20 @@ def failing_cells(rows: DataFrame, row_id: Sequence[str], load_year: int) -> Dat
     )
 
 
-def mark_rejections(checked: DataFrame, rejected_sources: DataFrame | None = None) -> DataFrame:
-    """Add `rejection`, the reason why a checked row may not be staged, or null.
+def with_rejection(checked: DataFrame, if_valid: Column | str) -> DataFrame:
+    """Add `rejection`, why a row may not be staged: 'invalid_cells', or else the reason given."""
+    reason = F.when(F.isnotnull("faults"), "invalid_cells").otherwise(if_valid)
+    return checked.withColumn("rejection", reason)
+
+
+def mark_rejections(checked: DataFrame, rejected_sources: DataFrame) -> DataFrame:
+    """Add `rejection`, which is null for the valid rows outside the rejected sources.
 
-    It is 'invalid_cells' for a row with faults, and 'source_rejected' for the other rows of
-    `rejected_sources`, whose columns are those that identify a source.
+    The columns of `rejected_sources` are those that identify a source.
     """
-    rejection = F.expr("IF(faults IS NULL, NULL, 'invalid_cells')")
-    if rejected_sources is None:
-        return checked.withColumn("rejection", rejection)
-    verdicts = rejected_sources.withColumn("rejection", F.lit("source_rejected"))
+    verdicts = rejected_sources.withColumn("rejection", F.lit(SOURCE_REJECTED))
     judged = lookup_join(checked, verdicts, rejected_sources.columns, "left")
-    return judged.withColumn("rejection", F.coalesce(rejection, "rejection"))
+    return with_rejection(judged, F.col("rejection"))
 
 
 def audit_sources(checked: DataFrame, year: int, scope: RejectScope = "source") -> DataFrame:

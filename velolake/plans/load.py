@@ -7,7 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.operators.validate import RejectScope, audit_sources, check_trips, mark_rejections
+from velolake.operators.normalize import normalize_trips
+from velolake.operators.skew import lookup_join
+from velolake.operators.validate import (
+    SOURCE_REJECTED,
+    RejectScope,
+    audit_sources,
+    check_trips,
+    keep_checked,
+    mark_rejections,
+    with_rejection,
+)
 from velolake.session import run_together
 from velolake.sources.scratch import materialize, materialized
 from velolake.sources.trip_csv import read_blocks, read_records
@@ -70,14 +80,6 @@ def unseen_files(draft: Draft, files: DataFrame) -> DataFrame:
     return files.join(draft.read(LOAD_LOG).select("file_path"), "file_path", "left_anti")
 
 
-def _route(draft: Draft, judged: DataFrame, staging: Table, quarantine: Table) -> None:
-    run_together(
-        draft.warehouse.spark,
-        lambda: draft.append(staging, judged.where("rejection IS NULL")),
-        lambda: draft.append(quarantine, judged.where("rejection IS NOT NULL")),
-    )
-
-
 def load_blocks(draft: Draft, blocks: DataFrame, rules: LoadRules, run_no: int) -> None:
     """Parse the blocks once, log each source, and send each row to staging or quarantine."""
     stamp = rules.stamp()
@@ -85,10 +87,13 @@ def load_blocks(draft: Draft, blocks: DataFrame, rules: LoadRules, run_no: int)
         audit = audit_sources(checked, rules.load_year, rules.reject)
         logged = draft.append(LOAD_LOG, audit.withColumns(stamp | {"run_no": F.lit(run_no)}))
         refused = logged.where("status <> 'loaded' AND total_rows > 0")
-        judged = mark_rejections(
-            checked.where("is_record"), refused.select("file_path", "source_file")
+        records = checked.where("is_record").withColumns(stamp)
+        judged = mark_rejections(records, refused.select("file_path", "source_file"))
+        run_together(
+            draft.warehouse.spark,
+            lambda: draft.append(STAGING, judged.where("rejection IS NULL")),
+            lambda: draft.append(QUARANTINE, judged.where("rejection IS NOT NULL")),
         )
-        _route(draft, judged.withColumns(stamp), STAGING, QUARANTINE)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, rules: LoadRules) -> None:
@@ -109,13 +114,24 @@ def load_rows(
     staging: Table = STAGING,
     quarantine: Table = QUARANTINE,
 ) -> None:
-    """Load records that are already split into cells; the `source` columns identify their file."""
-    with (
-        materialized(check_trips(rows, rules.load_year)) as checked,
-        warehouse.draft() as draft,
-    ):
-        refused = None
-        if rules.reject == "source":
-            refused = materialize(checked.where("faults IS NOT NULL").select(*source).distinct())
-        judged = mark_rejections(checked, refused)
-        _route(draft, judged.withColumns(rules.stamp()), staging, quarantine)
+    """Load records that are already split into cells; the `source` columns identify their file.
+
+    The rows should be a stored table. They are read for each output, which costs less than
+    storing them again, typed.
+    """
+    checked = check_trips(rows, rules.load_year)
+    invalid = keep_checked(checked, "faults IS NOT NULL")
+    if rules.reject == "row":
+        accepted, refused = keep_checked(checked, "faults IS NULL"), invalid
+    else:
+        faulty = materialize(invalid.select(*source).distinct())
+        accepted = normalize_trips(lookup_join(rows, faulty, source, "left_anti"))
+        refused = check_trips(lookup_join(rows, faulty, source, "left_semi"), rules.load_year)
+    refused = with_rejection(refused, SOURCE_REJECTED)
+    stamp = rules.stamp()
+    with warehouse.draft() as draft:
+        run_together(
+            warehouse.spark,
+            lambda: draft.append(staging, accepted.withColumns(stamp)),
+            lambda: draft.append(quarantine, refused.withColumns(stamp)),
+        )

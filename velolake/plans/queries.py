@@ -37,14 +37,21 @@ QUARANTINED_ROWS = Table("quarantined_trip_rows", _ROW_ID | REFUSAL_COLUMNS)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job on top of the stored tables; returns the fact with station names."""
+    """Run the whole daily job on top of the stored tables; returns the fact with station names.
+
+    The delivered files are unpacked, checked and appended to staging, and gold is built from all
+    of it. Running again, or after a stop at any step, gives the same tables.
+    """
     warehouse = warehouse_over(spark, data_dir, STAGING, STATIONS)
     daily.run_daily(warehouse, read_files(spark, data_dir), RULES, REPORT_YEAR, retry_delay_sec=1)
     return reports.named_fact(warehouse.latest())
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse, fill it, set it up again, and profile the columns of its tables."""
+    """Set up a warehouse, fill it, set it up again, and profile the columns of its tables.
+
+    Every daily run repeats the set-up, so the profile shows that it leaves stored rows alone.
+    """
     warehouse = scratch_warehouse(spark)
     daily.create_tables(warehouse)
     with warehouse.draft() as draft:
@@ -65,7 +72,10 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered CSVs into an empty staging table, refusing sources with a bad row."""
+    """Load all delivered CSVs into an empty staging table, and return the staged rows.
+
+    A source with an invalid cell goes to quarantine whole, so no file is ever half loaded.
+    """
     warehouse = scratch_warehouse(spark)
     load.load_files(warehouse, read_files(spark, data_dir), RULES)
     return warehouse.read(STAGING).selectExpr("source_file", *TRIP_COLUMNS)
@@ -99,14 +109,21 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish dimension, slice and fact together, and summarise them per station."""
+    """Publish dimension, slice and fact together, and summarise them per station.
+
+    Their keys are checked first, and no reader sees a new fact beside an old dimension.
+    """
     warehouse = warehouse_over(spark, data_dir, STATIONS)
     gold.publish_gold(warehouse, read_trips(spark, data_dir), REPORT_YEAR)
     return reports.gold_by_station(warehouse.latest(), REPORT_YEAR)
 
 
 def upsert_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stations of all trips into the stored dimension."""
+    """Merge the stations of all trips into the stored dimension, which lacks the newer ones.
+
+    A station takes the greatest name, lat and lon that its trips give, and keeps a stored value
+    where they give none. Returns the dimension, each row 'inserted', 'updated' or 'kept'.
+    """
     with warehouse_over(spark, data_dir, STATIONS).draft() as draft:
         return gold.upsert_stations(draft, read_trips(spark, data_dir))
 
@@ -118,7 +135,10 @@ def slice_trips_2025(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store departures, arrivals and mean duration per day and station."""
+    """Store departures, arrivals and mean reported duration per day and station.
+
+    An arrival counts on the day its trip started, and only days with a departure have a row.
+    """
     with scratch_warehouse(spark).draft() as draft:
         return gold.replace_daily_fact(draft, read_trips(spark, data_dir))
 

@@ -7,7 +7,7 @@ from velolake.layouts import TRIP_COLUMNS
 from velolake.operators.normalize import RAW_COLUMNS, normalize_trips
 from velolake.operators.repeats import keep_one_row_per_trip, last_issue_per_ride, merge_by_ride_id
 from velolake.operators.skew import lookup_join
-from velolake.operators.validate import check_trips, mark_rejections
+from velolake.operators.validate import SOURCE_REJECTED, check_trips, keep_checked, with_rejection
 from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules
 from velolake.session import run_together
 from velolake.sources.scratch import materialized
@@ -44,14 +44,23 @@ def merge_delivery(warehouse: Warehouse, rows: DataFrame, rules: LoadRules) -> D
     ride id are quarantined one by one. Returns the merged table with each row's `action`.
     """
     stamp = rules.stamp()
-    rejection = F.expr("coalesce(rejection, IF(ride_id IS NULL, 'no_ride_id', NULL))")
-    with materialized(check_trips(rows, rules.load_year)) as checked, warehouse.draft() as draft:
-        judged = mark_rejections(checked).withColumn("rejection", rejection)
-        draft.append(QUARANTINE, judged.where("rejection IS NOT NULL").withColumns(stamp))
-        accepted = judged.where("rejection IS NULL").select("source_file", "row_no", *TRIP_COLUMNS)
+    checked = check_trips(rows, rules.load_year)
+    is_usable = "faults IS NULL AND ride_id IS NOT NULL"
+    accepted = keep_checked(checked, is_usable).select("source_file", "row_no", *TRIP_COLUMNS)
+    refused = with_rejection(keep_checked(checked, f"NOT ({is_usable})"), "no_ride_id")
+
+    def merge_accepted() -> DataFrame:
         with materialized(last_issue_per_ride(accepted)) as rides:
             return _merge_rides(draft, rides.withColumns(stamp))
 
+    with warehouse.draft() as draft:
+        merged, _ = run_together(
+            warehouse.spark,
+            merge_accepted,
+            lambda: draft.append(QUARANTINE, refused.withColumns(stamp)),
+        )
+    return merged
+
 
 def salvage_sources(
     warehouse: Warehouse, rules: LoadRules, max_invalid_share: float = MAX_INVALID_SHARE
@@ -73,7 +82,7 @@ def salvage_sources(
             return
         marked = chosen.withColumn("is_chosen", F.lit(True))
         held = lookup_join(draft.read(QUARANTINE), marked, chosen.columns, "left")
-        is_freed = F.expr("is_chosen IS NOT NULL AND rejection = 'source_rejected'")
+        is_freed = F.isnotnull("is_chosen") & (F.col("rejection") == SOURCE_REJECTED)
         cells = held.where(is_freed).select("source_file", *RAW_COLUMNS)
         freed = normalize_trips(cells.toDF("source_file", *TRIP_COLUMNS)).withColumns(rules.stamp())
         run_together(

@@ -15,12 +15,18 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of all plain and zipped CSVs, under the staging column names."""
+    """The raw cells of all plain and zipped CSVs, under the staging column names.
+
+    This is what a load starts from. Unreadable archives and members are logged and skipped.
+    """
     return trip_csv.scan_raw_trips(trip_csv.read_blocks(read_files(spark, data_dir)))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header layouts in use, with the names that loads ignore and the columns left null."""
+    """The header layouts in use, with the names that loads ignore and the columns left null.
+
+    A renamed header fails no check, so this is where its lost column shows up.
+    """
     return trip_csv.header_layouts(trip_csv.read_blocks(read_files(spark, data_dir)))
 
 

@@ -147,7 +147,10 @@ class Release:
 
 
 class Draft(Release):
-    """A release in the making, which reads its own changes."""
+    """A release in the making, which reads its own changes.
+
+    Different tables may be written at the same time, from different threads.
+    """
 
     def create(self, *tables: Table) -> None:
         """Add the tables that are missing; a stored one must have the declared columns."""

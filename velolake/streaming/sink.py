@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velolake.sources.warehouse import Draft, Warehouse
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -15,10 +17,14 @@ class Sink:
 
     With an `interval` such as '5 minutes' a stream keeps running; without one it works off what
     has arrived and stops. Its progress and state are kept in the warehouse, beside the tables.
+
+    A stream's first start fixes its number of `state_partitions` for good. Every batch commits
+    each of them, so about one per core is best. The default is the session's shuffle partitions.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], object]
@@ -30,10 +36,17 @@ class Sink:
                 apply(draft, batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.folder.uri}/_streams/{name}")
             .trigger(**trigger)
             .foreachBatch(publish)
-            .start()
         )
+        # A stream copies the session's settings as it starts, and has no other way to take them.
+        settings = stream.sparkSession.conf
+        configured = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.state_partitions or configured)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, configured)
