@@ -1,4 +1,7 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_files
 from tests.support import assert_same_rows, file_rows, frame, zipped
@@ -42,6 +45,14 @@ def test_a_restart_after_a_failure_in_any_step_loads_nothing_twice(spark, wareho
     assert_same_rows(warehouse.read(DAILY_FACT).select("station_id", "trips_started"), [(7, 2)])
 
 
+def test_one_huge_member_lands_so_that_several_tasks_load_it(spark, warehouse):
+    rng = random.Random(1)
+    text = "ride_id\n" + "".join(f"{rng.getrandbits(512):x}\n" for _ in range(150_000))
+    files = file_rows({"big.zip": zipped(("big.csv", text))})
+    daily.unpack_new_files(warehouse, frame(spark, TRIP_FILES, files))
+    assert warehouse.read(daily.LANDING).select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_step_is_retried_once_and_a_second_failure_ends_the_run():
     calls = []
 

@@ -16,9 +16,17 @@ log = logging.getLogger(__name__)
 
 RETRY_DELAY_SEC = 300.0
 
-# The unpacked text of the files that wait to be loaded. Its rows are large, and small row groups
-# keep them splittable and cheap to read.
-LANDING = Table("landing", BLOCK_COLUMNS, write_options={"parquet.block.size": str(8 << 20)})
+# The unpacked text of the files that wait to be loaded. Small row groups let the load share even
+# one huge source between many tasks, without a shuffle.
+LANDING = Table(
+    "landing",
+    BLOCK_COLUMNS,
+    write_options={
+        "parquet.block.size": str(1 << 20),
+        "parquet.page.size.row.check.min": "4",
+        "parquet.page.size.row.check.max": "16",
+    },
+)
 
 
 def unpack_new_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -27,7 +35,7 @@ def unpack_new_files(warehouse: Warehouse, files: DataFrame) -> None:
     Nothing is unpacked into the drop folder, so no member is also picked up as a loose file.
     """
     with warehouse.draft() as draft:
-        draft.replace(LANDING, read_blocks(unseen_files(draft, files)))
+        draft.replace(LANDING, read_blocks(unseen_files(draft, files), rebalance=False))
 
 
 def create_tables(warehouse: Warehouse) -> None:

@@ -10,7 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Text that is yet to be parsed is much work per byte, so small shuffles stay spread out.
+    # Text that is yet to be parsed is much work per byte, so small inputs stay spread out.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Stream batches and graph passes repeat more plans than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",

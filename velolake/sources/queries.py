@@ -27,7 +27,8 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A renamed header fails no check, so this is where its lost column shows up.
     """
-    return trip_csv.header_layouts(trip_csv.read_blocks(read_files(spark, data_dir)))
+    blocks = trip_csv.read_blocks(read_files(spark, data_dir), rebalance=False)
+    return trip_csv.header_layouts(blocks)
 
 
 def duplicate_sources(spark: SparkSession, data_dir: str) -> DataFrame:

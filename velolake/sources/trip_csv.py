@@ -91,26 +91,34 @@ def _align_to_records(pieces: DataFrame) -> DataFrame:
 
 
 def read_blocks(
-    files: DataFrame, block_bytes: int = BLOCK_BYTES, piece_bytes: int = PIECE_BYTES
+    files: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    piece_bytes: int = PIECE_BYTES,
+    *,
+    rebalance: bool = True,
 ) -> DataFrame:
-    """The text of all sources among the files, as evenly spread blocks (see `BLOCK_COLUMNS`)."""
+    """The text of all sources among the files, as blocks (see `BLOCK_COLUMNS`).
+
+    An archive member, or a file held in a row, is read by a single task, so its blocks are then
+    shuffled over all tasks. A caller that only stores or counts them can turn `rebalance` off.
+    """
 
     def blocks(pieces: DataFrame) -> DataFrame:
         cut = partial(file_tasks.text_blocks, block_bytes=block_bytes)
         return for_each_piece(pieces.drop("arrived_at"), cut, BLOCK_COLUMNS)
 
-    def spread_blocks(unsplittable: DataFrame) -> DataFrame:
-        unpacked = blocks(cut_into_pieces(unsplittable, piece_bytes))
-        return unpacked.hint("rebalance", "source_file", "block_no")
+    def unsplit_blocks(whole: DataFrame) -> DataFrame:
+        unpacked = blocks(cut_into_pieces(whole, piece_bytes))
+        return unpacked.hint("rebalance", "source_file", "block_no") if rebalance else unpacked
 
     if holds_bytes(files):
-        return spread_blocks(files.where(is_csv() | is_archive()))
+        return unsplit_blocks(files.where(is_csv() | is_archive()))
     listed = materialize(files)
-    # Stored plain files are read by byte range, so their text needs no shuffle.
+    # Stored plain files are read by byte range, so their text never needs a shuffle.
     plain = listed.where(is_csv())
     ranges = _align_to_records(cut_into_pieces(plain, piece_bytes))
     ranges = ranges.repartition(task_count(plain), "file_path", "begin")
-    return blocks(ranges).unionByName(spread_blocks(listed.where(is_archive())))
+    return blocks(ranges).unionByName(unsplit_blocks(listed.where(is_archive())))
 
 
 def read_records(blocks: DataFrame) -> DataFrame:

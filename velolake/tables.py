@@ -1,7 +1,7 @@
 """Declared schemas, keys and file layouts of the warehouse's core tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from velolake.layouts import TRIP_COLUMNS, TRIP_TYPES
 
@@ -39,8 +39,8 @@ def trip_table(name: str, columns: Mapping[str, str] = TRIP_TYPES) -> Table:
 
 
 def year_slice_table(year: int) -> Table:
-    """Declare the table of the trips that started in one year, which is cut from staging."""
-    return replace(trip_table(f"stg_trips_{year}"), arrive_by_month=True)
+    """Declare the table of the trips that started in one year; it inherits staging's order."""
+    return Table(f"stg_trips_{year}", TRIP_TYPES, time_column="starttime", arrive_by_month=True)
 
 
 STAGING = trip_table(
