@@ -1,11 +1,13 @@
 """The paths that only large, skewed data takes give the same results as the usual ones."""
 
 import random
+from importlib import import_module
 from statistics import median, median_low
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import plain_files
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan
 from velolake.analytics import fleet
 from velolake.definitions import sql_definition
@@ -13,6 +15,7 @@ from velolake.layouts import TRIP_COLUMNS
 from velolake.operators.medians import BAND_WIDTH, medians
 from velolake.operators.repeats import unseen_trips
 from velolake.operators.skew import lookup_join, salted_join
+from velolake.plans.queries import load_trip_files
 from velolake.sources.datasets import read_trips
 from velolake.tables import Table
 
@@ -62,6 +65,33 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, skewed_rows):
     assert "salt" in physical_plan(lookup_join(skewed_rows, lookup, ["key"], "left", 10_000))
 
 
+@pytest.fixture
+def only_large_lookups(monkeypatch):
+    monkeypatch.setattr("velolake.operators.skew.fits_broadcast", lambda *args: False)
+
+
+@pytest.mark.usefixtures("only_large_lookups")
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("velolake.plans", "reject_bad_sources"),
+        ("velolake.plans", "merge_reissued_rides"),
+        ("velolake.analytics", "route_duration_outliers"),
+        ("velolake.analytics", "snap_ends_to_stations"),
+        ("velolake.analytics", "top_destinations_per_station"),
+    ],
+)
+def test_queries_give_the_same_with_salted_joins(spark, awkward_dir, package, name):
+    result = getattr(import_module(f"{package}.queries"), name)(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, sql_definition(package, name))
+
+
+@pytest.mark.usefixtures("only_large_lookups")
+def test_a_load_stages_the_same_with_salted_joins(spark, awkward_dir):
+    expected = plain_files.duck_with_loaded_files(awkward_dir).sql("FROM loaded").fetchall()
+    assert_same_rows(load_trip_files(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_unseen_trips_are_found_in_large_and_small_batches(spark, awkward_dir, broadcast_bytes):
     trips = read_trips(spark, awkward_dir)
