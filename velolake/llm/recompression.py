@@ -52,29 +52,28 @@ class Symbols(NamedTuple):
 
 
 def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
+    # That a run goes no further shows in the very next word, unless that word would continue it.
+    back = words.take(symbols.start - 1, mode="clip") == words[symbols.end - 1]
+    ahead = words.take(symbols.end, mode="clip") == words[symbols.start]
+    _, start, end, low, high = symbols.looking(back, ahead)
+    symbols = symbols._replace(low=np.minimum(low, start - 1), high=np.maximum(high, end + 1))
     bounds = run_bounds(symbols.name)
     repeats = np.diff(bounds)
     new = np.flatnonzero(repeats > 1)
     runs = symbols.span(bounds[:-1], bounds[1:] - 1)
     runs.name[new] = hash_pairs(runs.name[new], repeats[new].astype(np.uint64))
-    # That a run goes no further shows in the very next word, unless that word would continue it.
-    back = words.take(runs.start - 1, mode="clip") == words[runs.end - 1]
-    ahead = words.take(runs.end, mode="clip") == words[runs.start]
-    runs = runs.looking(back, ahead)
-    low, high = np.minimum(runs.low, runs.start - 1), np.maximum(runs.high, runs.end + 1)
-    return runs._replace(low=low, high=high), new
+    return runs, new
 
 
 def _name_pairs(symbols: Symbols, bit: int) -> tuple[Symbols, np.ndarray]:
     is_left = symbols.name & (1 << bit) != 0
     opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
     first = np.flatnonzero(np.append(True, ~opens_pair[:-1]))
-    is_pair, is_left = opens_pair[first], is_left[first]
-    new = np.flatnonzero(is_pair)
-    pairs = symbols.span(first, first + is_pair)
+    new = np.flatnonzero(opens_pair[first])
+    # Each symbol looks at the one neighbour that it could join.
+    pairs = symbols.looking(~is_left, is_left).span(first, first + opens_pair[first])
     pairs.name[new] = hash_pairs(pairs.name[new], symbols.name[first[new] + 1])
-    # A symbol that stays single has looked at the neighbour that it could have joined.
-    return pairs.looking(~is_left, is_left & ~is_pair), new
+    return pairs, new
 
 
 def recompress(words: np.ndarray) -> Iterator[Symbols]:
