@@ -13,6 +13,7 @@ such a point is to a query's direction, the higher is their product.
 
 import math
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,9 @@ from velolake.operators.skew import lookup_join
 
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 16
-# The steps of a search, as shares of the k-th best distance so far. The last one makes it exact.
-EXPANSIONS = (0.0, 0.25, 1.0)
+# The first steps of a search, as shares of the way from the nearest annulus to the k-th best
+# distance so far. The next step goes all the way.
+EARLY_STEPS = (0.05, 0.3)
 
 _CENTRING_PASSES = 5
 _ROWS_AT_ONCE = 256
@@ -111,14 +113,33 @@ class _Index:
         self.members = steps.store(ranked.withColumn("cell", cell))
         self._annuli = steps.store(
             self.members.groupBy("pivot", "cell").agg(
-                F.min("distance").alias("inner"), F.max("distance").alias("outer")
+                F.min("distance").alias("inner"),
+                F.max("distance").alias("outer"),
+                F.count("*").alias("rows"),
             )
         )
-        self._extents = np.full(wanted, -np.inf)
-        for pivot, extent in self._annuli.groupBy("pivot").max("outer").collect():
-            self._extents[pivot] = extent
+        self._extents, self._counts = np.full(wanted, -np.inf), np.zeros(wanted)
+        balls = self._annuli.groupBy("pivot").agg(F.max("outer"), F.sum("rows"))
+        for pivot, extent, rows in balls.collect():
+            self._extents[pivot], self._counts[pivot] = extent, rows
         self._pivots, self._dimensions, self._longest = pivots, dimensions, longest
 
+    def begin(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add each query's `least_gap`, and a `radius` that surely holds `k` other vectors."""
+        pivots, extents, dimensions = self._pivots, self._extents, self._dimensions
+        has_enough = self._counts > k
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _slices(batches):
+                apart = _distances(_as_directions(rows["embedding"], dimensions), pivots)
+                least_gap = np.maximum((apart - extents).min(axis=1), 0)
+                radius = (apart + extents).min(axis=1, where=has_enough, initial=_DIAMETER)
+                located = rows.append_column("least_gap", pa.array(least_gap))
+                yield located.append_column("radius", pa.array(radius + _ROUNDING))
+
+        schema = f"{queries.schema.toDDL()}, least_gap DOUBLE, radius DOUBLE"
+        return queries.mapInArrow(locate, schema).where("least_gap <= radius")
+
     def visits(self, queries: DataFrame) -> DataFrame:
         """Each query with the annuli whose gap is above its `searched` and within its `reach`."""
         pivots, extents, dimensions = self._pivots, self._extents, self._dimensions
@@ -134,7 +155,8 @@ class _Index:
         located = queries.select("vec_id", "searched", "reach", "embedding")
         pairs = lookup_join(located.mapInArrow(near_pivots, schema), self._annuli, ["pivot"])
         gap = F.expr("greatest(inner - distance, distance - outer, 0D)")
-        due = pairs.where((gap > F.col("searched")) & (gap <= F.col("reach")))
+        # Steps overlap a little, as a distance may be rounded differently when computed again.
+        due = pairs.where(gap.between(F.col("searched") - _ROUNDING / 50, F.col("reach")))
         return due.select("vec_id", "cell")
 
     def with_radius(self, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -142,7 +164,8 @@ class _Index:
         last = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
         # The least score also stands for all that are too low for 64 bits.
         cosine = f"try_divide(nullif(score, {-(2**63)}), {_NORM} * {self._longest}D)"
-        radius = F.expr(f"sqrt(greatest(2 - 2 * coalesce({cosine}, -1), 0))") + _ROUNDING
+        by_score = F.expr(f"sqrt(greatest(2 - 2 * coalesce({cosine}, -1), 0))") + _ROUNDING
+        radius = F.when(F.col("score").isNull(), F.col("radius")).otherwise(by_score)
         return queries.join(last, "vec_id", "left").withColumn("radius", radius).drop("score")
 
 
@@ -164,14 +187,14 @@ def highest_products(
     vectors, queries = finite_vectors(vectors), finite_vectors(queries)
     with Steps() as steps:
         index = _Index(steps, vectors, dimensions_of(vectors, queries), annulus_rows)
-        searches = queries.withColumns({"reach": F.lit(-1.0), "radius": F.lit(_DIAMETER)})
-        found = []
-        for share in EXPANSIONS:
+        searches, found = index.begin(queries, k).withColumn("reach", F.lit(-1.0)), []
+        for share in chain(EARLY_STEPS, repeat(1)):
             going_on = searches.where("reach < radius").withColumn("searched", F.col("reach"))
-            reach = F.greatest("reach", share * F.col("radius"))
+            reach = F.expr(f"greatest(reach, radius - {1 - share}D * (radius - least_gap))")
             searches = steps.store(going_on.withColumn("reach", reach))
+            if found and searches.isEmpty():
+                return found[0]
             visits = steps.store(index.visits(searches)).join(searches, "vec_id")
             new = best_in_cells(steps, index.members, visits, INTEGER_PRODUCT, k, annulus_rows)
             found = [store_result(keep_best(INTEGER_PRODUCT, k, new, *found))]
             searches = index.with_radius(searches, found[0], k)
-    return found[0]
