@@ -1,0 +1,9 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest shared sample tables, which have enough labels to hold some out."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

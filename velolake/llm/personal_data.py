@@ -118,7 +118,7 @@ NORTH_AMERICAN_PHONE = _phone(
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}",
     lambda digits: F.size(digits) - 10,
 )
-INTERNATIONAL_PHONE = _phone(r"\+[2-9](?:(?:[ -]|\) ?| ?\()?\d){8,14}", lambda _: F.lit(3))
+INTERNATIONAL_PHONE = _phone(r"\+[2-9](?:(?:[ -]|\) ?| ?\()?\d){8,14}(?!/\d)", lambda _: F.lit(3))
 
 
 def _read_social_security(value: Column) -> Column:
