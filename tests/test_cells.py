@@ -9,6 +9,8 @@ from velolake.operators.normalize import derive_durations, normalize_trips
 from velolake.operators.validate import check_trips
 from velolake.tables import STAGING, Table
 
+NINES = "9" * 20
+
 # For each column: the text of a cell, the value that it loads as, and why it is refused.
 CASES = {
     "ride_id": [
@@ -33,6 +35,11 @@ CASES = {
         ("9223372036854775807", 2**63 - 1, None),
         ("-9223372036854775808.5", -(2**63), None),
         ("9223372036854775808", None, "type"),
+        *((text.format(NINES), 0, None) for text in ["0.{}", " 0.{}", "-.{}", "+0.{}", "9.{}e-1"]),
+        *((text.format(NINES), 41, None) for text in ["41.{}", "\t41.{} ", "0.41{}E+2", "4_1{}e-20"]),
+        (f"-41.{NINES}", -41, None),
+        (f"+9223372036854775807.{NINES}", 2**63 - 1, None),
+        ("0.000000000000000000000000000000000000000012e45", 12_000, None),
     ],
     "birth_year": [
         ("1899", 1899, "range"),

@@ -90,9 +90,15 @@ def truncated_number(cell: str) -> str:
     """A number cut toward zero to a bigint, so that `512.03`, `5_12` and `5.12e2` are all 512."""
     is_usual = matches(cell, r"\d{1,18}+(?:\.\d*+)?")
     whole_part = f"CAST(substring_index({cell}, '.', 1) AS BIGINT)"
-    # The double only keeps extreme exponents away from the decimal, which holds every digit.
-    size = "abs(CAST(replace(text, '_') AS DOUBLE))"
-    exact = "try_cast(try_cast(replace(text, '_') AS DECIMAL(38, 18)) AS BIGINT)"
+    # Any numeric type would round, so the digits are cut as text where the point comes to lie.
+    # The double only keeps extreme exponents away from that.
+    number = "replace(text, '_')"
+    size = f"abs(CAST({number} AS DOUBLE))"
+    mantissa = rf"regexp_extract({number}, r'[\d.]+', 0)"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.+)') AS INT), 0)"
+    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    digits = f"rpad(replace({mantissa}, '.'), {point}, '0')"
+    exact = f"try_cast(IF(startswith(text, '-'), '-0', '0') || {digits} AS BIGINT)"
     truncated = f"CASE WHEN {size} < 1 THEN 0L WHEN {size} < 1e19 THEN {exact} END"
     rule = f"IF({matches('text', GROUPED_NUMBER)}, {truncated}, NULL)"
     return f"IF({is_usual}, {whole_part}, {on_text(cell, rule)})"
