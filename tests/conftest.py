@@ -37,6 +37,12 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest shared sample tables, which have enough rows to thin or hold some out."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables full of nulls, ties, repeats and extreme values."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import duck, frame, trip
 from velolake.definitions import sql_definition
 from velolake.models import demand, duration, queries, station_kinds, user_type
+from velolake.models.examples import weighted_examples
 from velolake.sources.datasets import read_trips
 from velolake.tables import STAGING
 
@@ -89,6 +90,21 @@ def test_forecasts_withstand_one_trip_making_up_a_third_of_all_rows(
     assert error_ratio(table(forecast(trips.union(flood), *queries.FORECAST_DAYS))) <= worst_ratio
 
 
+@pytest.mark.parametrize(
+    ("forecast", "worst_ratio"),
+    [(demand.forecast_station_days, 0.95), (demand.forecast_system_hours, 0.85)],
+)
+def test_forecasts_follow_a_twentyfold_rise_in_demand(spark, large_dir, forecast, worst_ratio):
+    one_in_twenty = "pmod(xxhash64(starttime, start_station_id), 20) = 0"
+    trips = read_trips(spark, large_dir).where(f"starttime >= '2025-11-01' OR {one_in_twenty}")
+    assert error_ratio(table(forecast(trips, *queries.FORECAST_DAYS))) <= worst_ratio
+
+
+def test_every_row_counts_in_full_however_common_its_features(spark):
+    rows = spark.range(1000).selectExpr("id < 900 AS is_common")
+    assert dict(weighted_examples(rows, ["is_common"]).collect()) == {True: 900, False: 100}
+
+
 def test_duration_model_beats_the_median(spark, realistic_dir):
     located = sql_definition("velolake.analytics", "located_trips")
     used = duck(realistic_dir).sql(f"FROM ({located}) WHERE duration > 0").df()

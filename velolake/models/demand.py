@@ -3,8 +3,8 @@
 Trips are counted once; the models are fitted on the counts before the test period. Every feature
 looks only at periods strictly before the one that it predicts.
 
-The models learn from `usual_trips`: the counts, with freak periods cut down to size. Otherwise a
-file that was loaded a thousand times would ruin the fit, and echo through weeks of forecasts.
+All counts are used as they are, so the forecasts follow growth of any size. The fit is a robust
+one, which a file that was loaded a thousand times does not ruin.
 """
 
 from datetime import date, timedelta
@@ -20,9 +20,6 @@ from velolake.sources.scratch import materialize
 
 DAY, WEEK = 24, 168
 
-# A period is a freak if it has over twice the trips of the tenth busiest one in training.
-_FREAK_FACTOR, _FREAK_RANK = 2, 10
-
 # Added to both sides of a ratio of counts, so that a few trips more or less do not swing it.
 _PRIOR_TRIPS = 5
 
@@ -44,7 +41,7 @@ _HOURLY_MODEL = LinearModel(
         "last_hour": 0,
         "daily_profile": 0,
         "weekly_profile": 1,
-        "weekly_profile * pace_3h": 0,
+        "weekly_profile * pace_4h": 0,
         "weekly_profile * pace_24h": 0,
         "weekly_profile * pace_168h": 0,
     }
@@ -54,20 +51,13 @@ _HOURLY_MODEL = LinearModel(
 _BLOCK_HOURS = 10 * WEEK
 
 
-def _usual_trips(training: DataFrame) -> Column:
-    """`actual_trips`, held to a limit that is learned from the training periods' counts."""
-    busiest = training.select("actual_trips").orderBy(F.desc("actual_trips")).take(_FREAK_RANK)
-    limit = _FREAK_FACTOR * busiest[-1].actual_trips if busiest else None
-    return F.least("actual_trips", F.lit(limit))
-
-
 def _mean_of_lags(lags: range, series: WindowSpec) -> Column:
-    """The mean of `usual_trips` so many rows back; rows before the series count as 0."""
-    return sum(F.lag("usual_trips", lag, 0).over(series) for lag in lags) / len(lags)
+    """The mean of `actual_trips` so many rows back; rows before the series count as 0."""
+    return sum(F.lag("actual_trips", lag, 0).over(series) for lag in lags) / len(lags)
 
 
 def _forecast(model: LinearModel, features: DataFrame, is_test: str) -> DataFrame:
-    fitted = model.fitted(features.where(f"NOT ({is_test})"), "usual_trips")
+    fitted = model.fitted_to_counts(features.where(f"NOT ({is_test})"), "actual_trips")
     predicted = F.greatest(fitted.prediction(), F.lit(0.0))
     return features.where(is_test).withColumn("predicted_trips", predicted)
 
@@ -86,7 +76,7 @@ def forecast_station_days(trips: DataFrame, first_day: date, last_day: date) ->
     spans = (1, 7, 28, 84)
     history = {
         "opened_on": F.first("trip_date").over(series),
-        "earlier_trips": F.sum("usual_trips").over(series) - F.col("usual_trips"),
+        "earlier_trips": F.sum("actual_trips").over(series) - F.col("actual_trips"),
         "earlier_days": F.count("*").over(series) - 1,
         "baseline_trips": F.lag("actual_trips", 7, 0).over(series),
         "weekday_mean": _mean_of_lags(range(7, 85, 7), series),
@@ -98,13 +88,10 @@ def forecast_station_days(trips: DataFrame, first_day: date, last_day: date) ->
         return F.try_divide(recent_trips, F.least("earlier_days", F.lit(days)))
 
     is_test = f"trip_date >= DATE '{first_day}'"
-    as_actual = {"trips_started": "actual_trips"}
     counts = materialize(daily_departures(_up_to(trips, last_day)).drop("avg_trip_duration_sec"))
-    training = counts.where(f"NOT ({is_test})").withColumnsRenamed(as_actual)
     days = materialize(
         daily_series(counts, through=f"DATE '{last_day}'")
-        .withColumnsRenamed(as_actual)
-        .withColumn("usual_trips", _usual_trips(training))
+        .withColumnRenamed("trips_started", "actual_trips")
         .withColumns(history)
         .withColumns({f"mean_{span}d": recent_mean(span) for span in spans})
         .where(f"opened_on < DATE '{first_day}'")
@@ -137,7 +124,6 @@ def _hourly_series(trips: DataFrame, first_hour: int, end_hour: int) -> DataFram
         .where(f"hour < {end_hour}")
         .join(counts, "hour", "left")
         .fillna(0, ["actual_trips"])
-        .withColumn("usual_trips", _usual_trips(counts.where(f"hour < {first_hour}")))
     )
 
 
@@ -151,21 +137,25 @@ def forecast_system_hours(trips: DataFrame, first_day: date, last_day: date) ->
     first_hour, end_hour = (first_day - epoch).days * DAY, ((last_day - epoch).days + 1) * DAY
     series = Window.partitionBy("block").orderBy("hour")
     history = {
-        "last_hour": F.lag("usual_trips", 1, 0).over(series),
+        "last_hour": F.lag("actual_trips", 1, 0).over(series),
         "baseline_trips": F.lag("actual_trips", WEEK, 0).over(series),
         "daily_profile": _mean_of_lags(range(DAY, 2 * WEEK + 1, DAY), series),
         "weekly_profile": _mean_of_lags(range(WEEK, 8 * WEEK + 1, WEEK), series),
     }
 
     def pace(hours: int) -> Column:
+        """A ratio of trimmed means: it takes two busy hours to show a trend, not one."""
         recent = series.rowsBetween(-hours, -1)
-        seen, expected = F.sum("usual_trips").over(recent), F.sum("weekly_profile").over(recent)
+        seen, expected = (
+            F.sum(count).over(recent) - F.max(count).over(recent)
+            for count in ("actual_trips", "weekly_profile")
+        )
         return (seen + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
 
     features = materialize(
         _hourly_series(_up_to(trips, last_day), first_hour, end_hour)
         .withColumns(history)
-        .withColumns({f"pace_{hours}h": pace(hours) for hours in (3, DAY, WEEK)})
+        .withColumns({f"pace_{hours}h": pace(hours) for hours in (4, DAY, WEEK)})
         .where(f"hour >= block * {_BLOCK_HOURS}")
     )
     return _forecast(_HOURLY_MODEL, features, f"hour >= {first_hour}").selectExpr(

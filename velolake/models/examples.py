@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from velolake.sources.scratch import materialize
 
-# So that a trip which was loaded over and over cannot take over the fit.
-MAX_WEIGHT_SHARE = 0.01
-
 
 def weighted_examples(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame | None:
     """One stored example per distinct `keys`, with its rows as `weight`; None without any rows.
@@ -17,8 +14,4 @@ def weighted_examples(rows: DataFrame, keys: Sequence[str], *measures: Column) -
     The rows are read once, and the passes of a fit then run over the examples alone.
     """
     examples = materialize(rows.groupBy(*keys).agg(F.count("*").alias("weight"), *measures))
-    total = examples.agg(F.sum("weight")).first()[0]
-    if not total:
-        return None
-    heaviest = max(1.0, MAX_WEIGHT_SHARE * total)
-    return examples.withColumn("weight", F.least("weight", F.lit(heaviest)))
+    return None if examples.isEmpty() else examples
