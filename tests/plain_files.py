@@ -79,10 +79,14 @@ def duck_with_loaded_files(data_dir):
     schema = pa.schema(dict.fromkeys(["source_file", *TRIP_COLUMNS], pa.string()))
     connection = duck(data_dir)
     connection.register("file_cells", pa.Table.from_pylist(rows, schema))
-    typed = sql_definition("velolake.operators", "typed_rows").replace(
-        sql_definition("velolake.operators", "raw_rows"),
-        "SELECT 'file' AS layout, row_number() OVER () AS row_no, * FROM file_cells",
+    parsed, typed = (
+        sql_definition("velolake.operators", name).replace(
+            sql_definition("velolake.operators", "raw_rows"),
+            "SELECT 'file' AS layout, row_number() OVER () AS row_no, * FROM file_cells",
+        )
+        for name in ("parsed_cells", "typed_rows")
     )
+    connection.sql(f"CREATE VIEW parsed_file_cells AS {parsed}")
     connection.sql(f"CREATE TABLE file_rows AS SELECT * EXCLUDE (layout, row_no) FROM ({typed})")
     connection.sql(
         "CREATE TABLE loaded AS SELECT * EXCLUDE (is_valid) FROM file_rows"

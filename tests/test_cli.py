@@ -18,7 +18,7 @@ def test_commands_take_a_drop_folder_to_reports(spark, tmp_path, capsys):
     main(["dedupe", "--warehouse", warehouse])
     main(["salvage", "--warehouse", warehouse])
     main(["compact", "--warehouse", warehouse, "--keep-releases", "1"])
-    assert "/landing/" in capsys.readouterr().out
+    assert "/stg_trips/" in capsys.readouterr().out
     main(["gold", "--warehouse", warehouse, "--slice-year", "2025"])
 
     output = str(tmp_path / "balance")
@@ -34,6 +34,11 @@ def test_commands_take_a_drop_folder_to_reports(spark, tmp_path, capsys):
     main(["report", "usage_by_user_type", "--data", warehouse, "--output", output])
     assert_same_rows(spark.read.parquet(output), [("Subscriber", 1, 0.5), ("Customer", 1, 0.5)])
 
+    main(["export", "--warehouse", warehouse])
+    (exported,) = (tmp_path / "warehouse").glob("trip_export_csv/*/export_month=2025-01/*.csv")
+    assert len(exported.read_text().splitlines()) == 3
+    main(["undo", "2020-01-01", "--warehouse", warehouse, "--slice-year", "2025"])
+
     main(["extract", "--drop", drop, "--landing", str(tmp_path / "landing")])
     assert (tmp_path / "landing" / "a.zip" / "a.csv").read_bytes() == member
 

@@ -1,16 +1,18 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_files
-from tests.support import assert_same_rows, file_rows, frame, zipped
+from tests.support import assert_same_rows, file_rows, frame, write_files, zipped
 from velolake.definitions import sql_definition
 from velolake.plans import daily, queries
-from velolake.plans.load import LoadRules
+from velolake.plans.load import LOAD_LOG, LoadRules, land_new_files
 from velolake.sources.datasets import TRIP_FILES
+from velolake.sources.drop_folder import list_drop_folder
 from velolake.sources.warehouse import Warehouse
-from velolake.tables import DAILY_FACT, STAGING
+from velolake.tables import DAILY_FACT, STAGING, year_slice_table
 
 ONE_TRIP = b"started_at,start_station_id\n2025-01-05 08:00,7\n"
 
@@ -27,7 +29,12 @@ def test_the_daily_job_publishes_the_fact_of_stored_and_delivered_trips(spark, d
 
 
 @pytest.mark.parametrize("failing_table", ["landing", "load_log", DAILY_FACT.name])
-def test_a_restart_after_a_failure_in_any_step_loads_nothing_twice(spark, warehouse, failing_table):
+def test_a_restart_after_a_failure_in_any_step_loads_nothing_twice(
+    spark, warehouse, monkeypatch, failing_table
+):
+    def fail_to_land(*_):
+        raise OSError("disk full")
+
     class Failing(Warehouse):
         def write_parts(self, table, rows):
             if table.name == failing_table:
@@ -38,7 +45,9 @@ def test_a_restart_after_a_failure_in_any_step_loads_nothing_twice(spark, wareho
         files = file_rows({"a.csv": ONE_TRIP, "b.zip": zipped(("a.csv", ONE_TRIP))})
         daily.run_daily(target, frame(spark, TRIP_FILES, files), LoadRules(2025), 2025, 0)
 
-    with pytest.raises(OSError):
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        if failing_table == "landing":
+            outage.setattr(daily, "land_new_files", fail_to_land)
         run(Failing(spark, warehouse.folder.uri))
     run(warehouse)
     assert_same_rows(warehouse.read(STAGING).select("source_file"), [("a.csv",), ("b.zip::a.csv",)])
@@ -49,8 +58,62 @@ def test_one_huge_member_lands_so_that_several_tasks_load_it(spark, warehouse):
     rng = random.Random(1)
     text = "ride_id\n" + "".join(f"{rng.getrandbits(512):x}\n" for _ in range(150_000))
     files = file_rows({"big.zip": zipped(("big.csv", text))})
-    daily.unpack_new_files(warehouse, frame(spark, TRIP_FILES, files))
-    assert warehouse.read(daily.LANDING).select(F.spark_partition_id()).distinct().count() > 2
+    with land_new_files(warehouse.latest(), frame(spark, TRIP_FILES, files)) as landed:
+        assert landed.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_a_real_folder_is_loaded_whole_and_leaves_no_text_behind(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    landed_files, load_blocks = [], daily.load_blocks
+
+    def noting_the_landing(draft, landed, *rest):
+        landed_files.extend(landed.inputFiles())
+        load_blocks(draft, landed, *rest)
+
+    monkeypatch.setattr(daily, "load_blocks", noting_the_landing)
+    trips = dict.fromkeys(["a.csv", "_b.csv", "_resent/c.csv"], ONE_TRIP)
+    drop = write_files(tmp_path / "drop", trips | {"empty.csv": b"", "empty.zip": b""})
+    daily.run_daily(warehouse, list_drop_folder(spark, drop), LoadRules(2025), 2025, 0)
+    statuses = dict.fromkeys(trips, "loaded") | {"empty.csv": "empty", "empty.zip": "unreadable"}
+    assert_same_rows(warehouse.read(LOAD_LOG).select("file_path", "status"), statuses.items())
+    assert_same_rows(warehouse.read(STAGING).select("source_file"), zip(trips))
+    landing = [Path(file.removeprefix("file://")) for file in landed_files]
+    assert landing and not any(path.exists() for path in landing)
+
+
+def test_two_deliveries_equal_one_and_touch_only_the_months_of_the_second(spark, data_dir):
+    connection = plain_files.duck_with_loaded_files(data_dir)
+    connection.sql(
+        """CREATE TABLE everything AS SELECT *, false AS is_new FROM stg_trips UNION ALL BY NAME
+           SELECT loaded.*, arrived_at >= '2026-02-01' AS is_new
+           FROM loaded JOIN trip_files ON file_path = split_part(source_file, '::', 1)"""
+    )
+    fact = sql_definition("velolake.plans", "build_daily_fact")
+    expected = connection.sql(
+        f"""WITH stg_trips AS (FROM everything)
+            SELECT fact.*, station_name, lat, lon, if(year(trip_date) = 2025, fact.trips_started, 0),
+                earlier.trips_started,
+                EXISTS (FROM everything WHERE is_new AND last_day(starttime) = last_day(trip_date))
+            FROM ({fact}) fact
+            JOIN ({sql_definition("velolake.plans", "upsert_station_dim")}) USING (station_id)
+            LEFT JOIN (WITH stg_trips AS (FROM everything WHERE NOT is_new) {fact}) earlier
+                USING (trip_date, station_id)"""
+    )
+    assert_same_rows(queries.update_gold_after_load(spark, data_dir), expected.fetchall())
+
+
+def test_untouched_months_keep_their_folders_and_an_idle_run_publishes_nothing(spark, warehouse):
+    def run(files):
+        rows = frame(spark, TRIP_FILES, file_rows(files))
+        daily.run_daily(warehouse, rows, LoadRules(2025), 2025, 0)
+        return warehouse.latest()
+
+    both = {"a.csv": ONE_TRIP, "b.csv": ONE_TRIP.replace(b"-01-", b"-02-"), "notes.txt": b""}
+    first, second = run({"a.csv": ONE_TRIP}), run(both)
+    for table in (DAILY_FACT, year_slice_table(2025)):
+        assert first.parts(table).items() < second.parts(table).items()
+    assert run(both).number == second.number
 
 
 def test_a_step_is_retried_once_and_a_second_failure_ends_the_run():

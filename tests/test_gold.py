@@ -122,3 +122,9 @@ def test_the_greatest_name_follows_the_collation(spark, collation, greatest):
     rows = [trip(origin=1, start_station_name=name) for name in ("a", "B", None)]
     stations = stations_from_trips(frame(spark, STAGING, rows), collation)
     assert stations.first().station_name == greatest
+
+
+def test_the_slice_of_unordered_trips_has_one_file_per_month(spark, warehouse, tiny_dir):
+    with warehouse.draft() as draft:
+        stored = gold.replace_year_slice(draft, read_trips(spark, tiny_dir).repartition(8), 2025)
+    assert len(stored.inputFiles()) == 12

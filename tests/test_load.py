@@ -1,20 +1,42 @@
 """Loading files and rows. The invalid cells are made up for the test."""
 
+from datetime import date
+from zipfile import ZIP_STORED
+
 import pytest
 
 from tests import plain_files
-from tests.support import assert_same_rows, at, file_rows, frame, trip, zipped
+from tests.support import assert_same_rows, at, file_rows, frame, physical_plan, trip, zipped
 from velolake.layouts import TRIP_COLUMNS
+from velolake.operators.queries import load_audit
+from velolake.operators.repeats import merge_by_ride_id
 from velolake.plans import queries
-from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules, load_files, load_rows
+from velolake.plans.gold import update_gold
+from velolake.plans.load import (
+    LOAD_LOG,
+    QUARANTINE,
+    LoadRules,
+    load_files,
+    load_rows,
+    load_sources_once,
+    unseen_files,
+)
 from velolake.plans.repair import (
     dedupe_staging,
     forget_failed_files,
     merge_delivery,
     salvage_sources,
+    undo_load,
 )
-from velolake.sources.datasets import CURRENT_ROWS, LEGACY_ROWS, TRIP_FILES, warehouse_over
-from velolake.tables import STAGING
+from velolake.sources.datasets import (
+    CURRENT_ROWS,
+    LEGACY_ROWS,
+    TRIP_FILES,
+    read_files,
+    read_trips,
+    warehouse_over,
+)
+from velolake.tables import DAILY_FACT, STAGING, STATIONS, year_slice_table
 
 RULES = LoadRules(load_year=2025)
 FILES = {
@@ -153,3 +175,107 @@ def test_salvaged_rows_are_typed_and_staged_only_once(spark, warehouse):
         assert staged_bikes(warehouse) == [1, 2, 3]
     assert_same_rows(warehouse.read(QUARANTINE).select("raw_bikeid"), [("4",)])
     assert_same_rows(warehouse.read(LOAD_LOG).selectExpr("sum(rows_loaded)"), [(3,)])
+
+
+@pytest.mark.parametrize("loaded_at", [None, at("2025-06-01")])
+def test_a_retried_file_is_quarantined_and_salvaged_once(spark, warehouse, loaded_at):
+    rules = LoadRules(2025, loaded_at=loaded_at)
+    files = frame(spark, TRIP_FILES, file_rows({"a.csv": b"gender\n9\n" + b"1\n" * 19}))
+    load_files(warehouse, files, rules)
+    forget_failed_files(warehouse)
+    load_files(warehouse, files, rules)
+    salvage_sources(warehouse, rules)
+    assert [warehouse.read(table).count() for table in (STAGING, QUARANTINE)] == [19, 1]
+
+
+def test_a_redelivered_source_is_stored_once_and_as_it_last_came(spark, warehouse):
+    def deliver(run_no, **genders):
+        rows = [{"source_file": name, "row_no": 1, "gender": it} for name, it in genders.items()]
+        load_sources_once(warehouse, frame(spark, LEGACY_ROWS, rows), RULES, run_no)
+
+    deliver(1, fine="0", mended="7", worse="8", absent="6")
+    for _ in range(2):
+        deliver(2, fine="1", mended="2", worse="9")
+        staged, held = warehouse.read(STAGING), warehouse.read(QUARANTINE)
+        assert_same_rows(staged.select("source_file", "gender"), [("fine", 0), ("mended", 2)])
+        assert_same_rows(held.select("raw_gender"), "69")
+
+
+def test_file_bytes_are_not_shuffled_to_be_compared_with_the_log(spark, warehouse, tiny_dir):
+    load_files(warehouse, frame(spark, TRIP_FILES, file_rows(FILES)), RULES)
+    plan = physical_plan(unseen_files(warehouse.latest(), read_files(spark, tiny_dir)))
+    assert "hashpartitioning" not in plan and LOAD_LOG.name not in plan
+
+
+def test_a_merge_reads_the_stored_rows_once(spark, tiny_dir):
+    rides = frame(spark, STAGING, [trip(ride_id="A")])
+    merged = merge_by_ride_id(read_trips(spark, tiny_dir), rides, rides.select("ride_id"))
+    assert physical_plan(merged).count("FileScan") == 1
+
+
+def test_the_log_tells_what_was_lost_and_why_a_source_failed(spark, warehouse):
+    header = b"started_at,start_station_id,gender\n"
+    lossy = header + b"1/2/2025 8:01,WQ0016,female\n2025-02-30, N/A ,1.5\n"
+    stored = zipped(("hit.csv", lossy), method=ZIP_STORED)
+    files = {
+        "lossy.csv": lossy,
+        "refused.csv": lossy + b",inf,3\n,,4\n",
+        "damaged.zip": stored.replace(b"WQ0016", b"WQ0061"),
+        "cut.zip": stored[:40],
+    }
+    load_files(warehouse, frame(spark, TRIP_FILES, file_rows(files)), RULES)
+    columns = ["file_path", "lost_times", "lost_station_ids", "lost_other", "cause", "error_text"]
+    refusals = "Refused cells: 1 in start_station_id, 2 in gender"
+    assert_same_rows(
+        warehouse.read(LOAD_LOG).select(columns),
+        [
+            ("lossy.csv", 2, 1, 1, None, None),
+            ("refused.csv", 2, 1, 1, "invalid_cell", refusals),
+            ("damaged.zip", 0, 0, 0, "damaged", "BadZipFile: Bad CRC-32 for file 'hit.csv'"),
+            ("cut.zip", 0, 0, 0, "bad_archive", "BadZipFile: File is not a zip file"),
+        ],
+    )
+
+
+def test_the_logged_losses_are_those_of_each_source(spark, data_dir):
+    counted = plain_files.duck_with_loaded_files(data_dir).sql(
+        """SELECT source_file, count(*) FILTER (column_name LIKE 'st%time' AND moment IS NULL),
+               count(*) FILTER (column_name LIKE '%station_id' AND whole IS NULL),
+               count(*) FILTER (column_name IN ('bikeid', 'birth_year', 'gender') AND whole IS NULL)
+           FROM parsed_file_cells WHERE txt IS NOT NULL AND reason IS NULL GROUP BY ALL"""
+    )
+    lost = {source: counts for source, *counts in counted.fetchall()}
+    expected = [
+        (source, status, *lost.get(source, (0, 0, 0)), *[status in ("rejected", "unreadable")] * 2)
+        for source, status, *_ in load_audit(spark, data_dir).collect()
+    ]
+    log = queries.log_load_losses(spark, data_dir)
+    explained = {name: log[name].isNotNull() for name in ("cause", "error_text")}
+    assert_same_rows(log.withColumns(explained), expected)
+
+
+def test_an_undone_load_leaves_gold_and_stays_out_until_it_is_retried(spark, warehouse):
+    def load(day, files):
+        load_files(warehouse, frame(spark, TRIP_FILES, file_rows(files)), LoadRules(loaded_at=day))
+        update_gold(warehouse, 2025)
+
+    def row_counts():
+        tables = (STAGING, year_slice_table(2025), DAILY_FACT, STATIONS)
+        return [warehouse.read(table).count() for table in tables]
+
+    header = b"started_at,start_station_id\n"
+    bad = {"b.csv": header + b"2025-02-05,8\n"}
+    load(at("2025-03-01 23:59:59"), {"a.csv": header + b"2025-01-05,7\n"})
+    january = warehouse.latest()
+    load(at("2025-03-02"), bad)
+    undo_load(warehouse, date(2025, 3, 2), 2025)
+    undone = warehouse.latest()
+    assert row_counts() == [1, 1, 1, 2]
+    assert all(undone.parts(table) == january.parts(table) for table in (STAGING, DAILY_FACT))
+
+    undo_load(warehouse, date(2025, 3, 2), 2025)
+    load(at("2025-03-03"), bad)
+    assert warehouse.latest().number == undone.number
+    forget_failed_files(warehouse)
+    load(at("2025-03-04"), bad)
+    assert row_counts() == [2, 2, 2, 2]

@@ -11,10 +11,9 @@ from tests.support import arrow_table, assert_same_rows, at, frame, trip, write_
 from velolake.layouts import TRIP_COLUMNS
 from velolake.plans.load import QUARANTINE, LoadRules
 from velolake.plans.reports import staged_sources
-from velolake.sources.drop_folder import list_drop_folder
 from velolake.sources.folder import Folder
 from velolake.streaming import trips as jobs
-from velolake.streaming.files import load_arriving_files
+from velolake.streaming.files import watch_drop_folder
 from velolake.streaming.sink import Sink
 from velolake.tables import DAILY_FACT, STAGING, STATIONS
 
@@ -141,18 +140,52 @@ def test_state_partitions_apply_to_the_stream_and_not_to_the_session(spark, ware
 
 def test_each_arriving_file_is_loaded_once(spark, warehouse, tmp_path, crash_after_publishing):
     def start():
-        files = list_drop_folder(spark, str(tmp_path / "drop"), stream=True)
-        return load_arriving_files(files, Sink(warehouse), LoadRules(2025))
+        return watch_drop_folder(str(tmp_path / "drop"), Sink(warehouse), LoadRules(2025))
 
     # The invalid gender is made up for the test.
     good, bad = b"bikeid\n1\n1\n", b"gender\n9\n"
     write_files(tmp_path / "drop", {"a.csv": good})
     start().awaitTermination()
-    write_files(tmp_path / "drop", {"sub folder/b.zip": zipped(("a.csv", good), ("bad.csv", bad))})
+    write_files(tmp_path / "drop", {"_ folder/b.zip": zipped(("a.csv", good), ("bad.csv", bad))})
     crash_after_publishing(start)
     start().awaitTermination()
     start().awaitTermination()
 
     loaded = staged_sources(warehouse.latest()).select("source_file", "run_no", "rows_loaded")
-    assert_same_rows(loaded, [("a.csv", 1, 2), ("sub folder/b.zip::a.csv", 2, 2)])
+    assert_same_rows(loaded, [("a.csv", 1, 2), ("_ folder/b.zip::a.csv", 2, 2)])
     assert warehouse.read(QUARANTINE).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["", STAGING.name])
+def test_a_warehouse_cannot_be_streamed_from(spark, warehouse, folder):
+    with warehouse.draft() as draft:
+        draft.append(STAGING, frame(spark, STAGING, [NEWER]))
+    with pytest.raises(ValueError, match="belongs to a warehouse"):
+        jobs.read_trip_stream(spark, f"{warehouse.folder.uri}/{folder}")
+
+
+def test_a_batch_writes_only_the_bikes_that_it_changed(spark, warehouse, tmp_path):
+    def run(bikes):
+        rides = frame(spark, STAGING, [trip("2025-01-05", bikeid=bike) for bike in bikes])
+        rides.write.parquet(feed, mode="append")
+        trips = jobs.read_trip_stream(spark, feed)
+        jobs.maintain_bike_register(trips, Sink(warehouse, state_partitions=2)).awaitTermination()
+        return warehouse.latest().parts(jobs.BIKE_REGISTER).keys()
+
+    feed = str(tmp_path / "feed")
+    first, second = run(range(500)), run([7])
+    assert first < second
+    assert warehouse.read_parts(jobs.BIKE_REGISTER.columns, second - first).count() == 1
+    warehouse.latest().register_views()
+    assert_same_rows(spark.sql("SELECT count(*), sum(trips) FROM bike_register"), [(500, 501)])
+
+
+def test_a_late_trip_is_compared_without_reading_its_whole_month(spark, warehouse):
+    starts = "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 5 SECONDS AS starttime"
+    others = [f"NULL AS {name}" for name in TRIP_COLUMNS if name != "starttime"]
+    with warehouse.draft() as draft:
+        jobs.append_with_days(draft, spark.range(500_000).selectExpr(starts, *others))
+    seen = jobs.seen_on_same_days(warehouse.latest(), frame(spark, STAGING, [LATE, trip()]))
+    assert len(seen.collect()) == 24 * 3600 / 5
+    scan = seen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000

@@ -1,17 +1,21 @@
 """Reading the drop folder. The mangled CSV text and damaged archives are made up for the test."""
 
+import csv
+import io
 import random
 import zipfile
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import AnalysisException
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import awkward_data, plain_files
 from tests.support import assert_same_rows, file_rows, frame, write_files, zipped
 from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
 from velolake.operators.queries import load_audit
+from velolake.plans.queries import load_trip_files
 from velolake.sources import csv_text, file_tasks, queries, trip_csv
 from velolake.sources.datasets import TRIP_FILES, read_files
 from velolake.sources.drop_folder import list_drop_folder
@@ -128,16 +132,43 @@ def test_one_huge_member_is_parsed_by_several_tasks(spark):
 
 
 def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
         list_drop_folder(spark, str(tmp_path / "nowhere"))
 
 
-def test_a_quote_that_never_closes_cannot_exhaust_memory(monkeypatch):
-    monkeypatch.setattr(csv_text, "MAX_RECORD_CHARS", 100)
+def test_only_names_with_a_leading_dot_are_hidden(spark, tmp_path):
+    shown = {"a.csv": b"1", "_b.csv": b"22", "_resent/x=1/c [%20].csv": b"3", "empty.zip": b""}
+    hidden = {".d.csv": b"4", ".work/e.csv": b"5", "_resent/.f.csv": b"6"}
+    files = list_drop_folder(spark, write_files(tmp_path / "_drop", shown | hidden))
+    sizes = [(path, len(data)) for path, data in shown.items()]
+    assert_same_rows(files.select("file_path", "size"), sizes)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.text(st.sampled_from('"",,\n\ra \0\ufeff'), max_size=25), st.integers(1, 3))
+def test_regular_and_ragged_records_are_split_like_the_csv_module(body, width):
+    header = ["bikeid", "gender", "ride_id"][:width]
+    records = filter(None, csv.reader(io.StringIO(body, newline="")))
+    expected = [(record + [None] * width)[:width] for record in records]
+    assert_same_rows(csv_text.trip_cells(header, body).select(header).to_pylist(), expected)
+
+
+def test_a_huge_cell_costs_no_record(spark, tmp_path):
+    cell = b'"' + b"a line, and more\n" * 4_200_000 + b'"'
+    files = {"a.csv": b"bikeid,note\n1,\n2,\n3," + cell + b"\n4,\n5,\n"}
+    data_dir = awkward_data.write_tables(tmp_path, {"trip_files": file_rows(files)})
+    assert_same_rows(queries.scan_trip_files(spark, data_dir).select("bikeid"), "12345")
+    assert_same_rows(load_trip_files(spark, data_dir).select("bikeid"), zip(range(1, 6)))
+    assert_same_rows(load_audit(spark, data_dir), [("a.csv", "loaded", 5, 0, 0, 5)])
+    assert queries.header_drift_report(spark, data_dir).first().data_rows == 5
+
+
+def test_a_record_that_cannot_be_held_fails_the_task_and_names_its_source(monkeypatch):
+    monkeypatch.setattr(csv_text, "LONGEST_STRING_BYTES", 100)
     data = b'bikeid\n1\n"' + b"2\n" * 500
     piece = {"file_path": "a.csv", "file_bytes": data, "begin": 0, "end": len(data)}
-    *_, last = file_tasks.text_blocks(piece, block_bytes=16)
-    assert last["problem"] == "unreadable"
+    with pytest.raises(OverflowError, match="While reading a.csv"):
+        list(file_tasks.text_blocks(piece, block_bytes=16))
 
 
 @pytest.mark.parametrize("held_bytes", [10, 1 << 20])
@@ -165,7 +196,7 @@ def test_failing_storage_fails_the_task_instead_of_condemning_the_archive(monkey
         def read_at(self, length, position):
             raise OSError("connection reset")
 
-    monkeypatch.setattr(file_tasks, "_resolve", lambda location: (Offline(), location))
+    monkeypatch.setattr(file_tasks, "resolve", lambda location: (Offline(), location))
     piece = {"file_path": "a.zip", "location": "a.zip", "size": 100, "begin": 0, "end": 100}
     with pytest.raises(file_tasks.StorageError):
         list(file_tasks.text_blocks(piece, block_bytes=16))

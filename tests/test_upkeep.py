@@ -21,9 +21,9 @@ def test_only_scattered_months_are_rewritten_and_their_old_folders_listed(wareho
     after = warehouse.latest()
     assert_same_rows(after.read(STAGING), before.read(STAGING))
     assert sorted(after.parts(STAGING).values()) == [202501, 202502]
-    assert unused_folders(warehouse, keep_releases=2) == []
-    unused = unused_folders(warehouse, keep_releases=1)
-    assert [PurePosixPath(folder).name for folder in unused] == ["month=202502"] * 2
+    assert unused_folders(warehouse, keep_releases=2).isEmpty()
+    unused = unused_folders(warehouse, keep_releases=1).collect()
+    assert [PurePosixPath(folder).name for (folder,) in unused] == ["month=202502"] * 2
 
     compact(warehouse, STAGING)
     assert warehouse.latest().number == after.number
@@ -42,7 +42,7 @@ def test_adopted_data_is_laid_out_by_month_and_never_listed_as_unused(spark, awk
     compact(warehouse, STAGING)
     assert {0, 202501} <= warehouse.latest().months(STAGING)
     assert_same_rows(warehouse.read(STAGING), read_trips(spark, awkward_dir))
-    assert unused_folders(warehouse, keep_releases=1) == []
+    assert unused_folders(warehouse, keep_releases=1).isEmpty()
 
 
 def test_the_newest_release_is_always_kept(warehouse):

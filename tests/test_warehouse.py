@@ -38,6 +38,36 @@ def test_missing_tables_and_changed_schemas_are_errors(warehouse):
         warehouse.create(replace(COUNTS, columns={"day": "string"}))
 
 
+def test_a_column_can_be_added_and_is_null_in_older_rows(spark, warehouse):
+    with warehouse.draft() as draft:
+        draft.append(replace(COUNTS, columns={"day": "date"}), counts(spark, (JANUARY, 1)))
+        draft.append(COUNTS, counts(spark, (FEBRUARY, 2)))
+    assert_same_rows(warehouse.read(COUNTS), [(JANUARY, None), (FEBRUARY, 2)])
+
+
+def test_the_newest_release_is_found_without_listing_them_all(warehouse, monkeypatch):
+    for number in range(5):
+        warehouse.create(replace(COUNTS, name=f"counts_{number}"))
+    warehouse.folder.write_text("_releases/newest", "")
+    assert warehouse.latest().number == 5
+    warehouse.create(COUNTS)
+    monkeypatch.delattr(type(warehouse.folder), "names_in")
+    assert warehouse.latest().number == 6
+    warehouse.folder.write_text("_releases/newest", "2")
+    assert warehouse.latest().number == 6
+
+
+def test_a_table_with_versions_is_compacted_now_and_then(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("velolake.sources.warehouse.MAX_VERSION_FOLDERS", 2)
+    totals, folders = replace(COUNTS, time_column=None, version="trips"), []
+    for rows in ([(JANUARY, 1), (FEBRUARY, 1)], [(JANUARY, 2)], [(JANUARY, 2)], [(JANUARY, 3)]):
+        with warehouse.draft() as draft:
+            draft.upsert(totals, counts(spark, *rows))
+        assert_same_rows(warehouse.read(totals), [rows[0], (FEBRUARY, 1)])
+        folders.append(len(draft.parts(totals)))
+    assert folders == [1, 2, 1, 2]
+
+
 def test_a_failed_draft_publishes_nothing(spark, warehouse):
     warehouse.create(COUNTS)
     with pytest.raises(RuntimeError), warehouse.draft() as draft:

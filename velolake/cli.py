@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.analytics import queries as analytics_queries
 from velolake.models import queries as model_queries
 from velolake.operators import queries as operator_queries
-from velolake.plans import custom, daily, gold, load, repair, reports, upkeep
+from velolake.operators.crosswalk import link_codes
+from velolake.plans import custom, daily, export, gold, load, repair, reports, upkeep
 from velolake.session import build_session
 from velolake.sources import queries as source_queries
 from velolake.sources.archives import extract_archives
 from velolake.sources.drop_folder import list_drop_folder
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import trips as streams
-from velolake.streaming.files import load_arriving_files
+from velolake.streaming.files import watch_drop_folder
 from velolake.streaming.sink import Sink
-from velolake.tables import DAILY_FACT, STAGING
+from velolake.tables import CROSSWALK, DAILY_FACT, STAGING
 
 _ROWS_SHOWN = 50
 
@@ -77,6 +78,7 @@ _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": list(STREAMS), "help": "the table to keep up to date"},
     "scripts": {"nargs": "+", "type": Path, "help": "<table name>.sql files of one query each"},
+    "day": {"type": date.fromisoformat, "help": "the date of the load, as YYYY-MM-DD"},
     "statement": {"help": "a Spark SQL query"},
 }
 
@@ -102,8 +104,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files that have arrived since the last run into staging."""
     warehouse, rules = Warehouse(spark, args.warehouse), load.LoadRules(args.load_year, args.reject)
-    files = list_drop_folder(spark, args.drop, stream=True)
-    load_arriving_files(files, Sink(warehouse, args.every), rules).awaitTermination()
+    watch_drop_folder(args.drop, Sink(warehouse, args.every), rules).awaitTermination()
     return reports.run_totals(warehouse.latest())
 
 
@@ -157,6 +158,25 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repair.forget_failed_files(Warehouse(spark, args.warehouse))
 
 
+def _undo(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take one day's load back out of staging, and repair gold."""
+    warehouse = Warehouse(spark, args.warehouse)
+    repair.undo_load(warehouse, args.day, args.slice_year)
+    return _row_counts(warehouse, [STAGING.name, DAILY_FACT.name])
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export staging as monthly CSV files, and show their folder."""
+    return export.export_trips(Warehouse(spark, args.warehouse))
+
+
+def _link(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the crosswalk from the station codes of raw rows to the stored stations."""
+    with Warehouse(spark, args.warehouse).draft() as draft:
+        links = link_codes(spark.read.parquet(args.rows), draft.read(STATIONS))
+        return draft.replace(CROSSWALK, links)
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Account, month by month, for the staged rows in the published fact."""
     return reports.fact_balance(Warehouse(spark, args.warehouse).latest()).orderBy("trip_month")
@@ -167,8 +187,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     for table in (STAGING, load.QUARANTINE, load.LOAD_LOG):
         upkeep.compact(warehouse, table)
-    unused = upkeep.unused_folders(warehouse, args.keep_releases)
-    return spark.createDataFrame([(folder,) for folder in unused], "unused_folder string")
+    return upkeep.unused_folders(warehouse, args.keep_releases)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,6 +216,9 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "dedupe": (_dedupe, ("--warehouse",)),
     "salvage": (_salvage, ("--warehouse", "--max-invalid-share")),
     "retry": (_retry, ("--warehouse",)),
+    "undo": (_undo, ("day", "--warehouse", "--slice-year")),
+    "export": (_export, ("--warehouse",)),
+    "link": (_link, ("--rows", "--warehouse")),
     "reconcile": (_reconcile, ("--warehouse",)),
     "compact": (_compact, ("--warehouse", "--keep-releases")),
     "extract": (_extract, ("--drop", "--landing")),

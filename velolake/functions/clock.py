@@ -4,7 +4,9 @@
 hour skipped for daylight saving does not exist, so none of them is used on trip times.
 """
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ def hour_index(time: str) -> Column:
 
 
 def midnight(day: date) -> Column:
-    """The start of a day, as a literal that Parquet can compare with its statistics."""
+    """The start of a day, as a literal without a zone."""
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
@@ -45,3 +47,12 @@ def in_year(time: str, year: int) -> Column:
     """Whether `time` falls in a calendar year, in a form that is pushed down to the scan."""
     column = F.col(time)
     return (column >= midnight(date(year, 1, 1))) & (column < midnight(date(year + 1, 1, 1)))
+
+
+def on_days(day_column: str, days: Iterable[date]) -> Column:
+    """Whether a date is one of the days, as ranges that Parquet can compare with its statistics."""
+    tests = ["false"]
+    for _, stretch in groupby(enumerate(sorted(days)), lambda it: it[1].toordinal() - it[0]):
+        consecutive = [f"DATE '{day.isoformat()}'" for _, day in stretch]
+        tests.append(f"{day_column} >= {consecutive[0]} AND {day_column} <= {consecutive[-1]}")
+    return F.expr(" OR ".join(tests))

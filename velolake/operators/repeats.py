@@ -51,16 +51,14 @@ def last_issue_per_ride(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ride_id").agg(last).select("ride_id", "last_issue.*")
 
 
-def merge_by_ride_id(target: DataFrame, rides: DataFrame) -> DataFrame:
+def merge_by_ride_id(target: DataFrame, rides: DataFrame, known_ids: DataFrame) -> DataFrame:
     """The target, with all rows of each given ride replaced by that ride's one row.
 
-    `rides` is read several times, so it should be stored. Adds `action`: 'replaced', 'inserted'
-    for a ride that the target lacked, or 'kept' for the target's other rows.
+    `known_ids` are the distinct ride ids that both have; they should be stored. Adds `action`:
+    'replaced', 'inserted' for a ride that the target lacked, or 'kept' for the target's other rows.
     """
-    ride_ids = rides.select("ride_id")
-    kept = lookup_join(target, ride_ids, ["ride_id"], "left_anti")
-    replaced = lookup_join(target.select("ride_id"), ride_ids, ["ride_id"], "left_semi").distinct()
-    merged_in = rides.join(replaced.withColumn("action", F.lit("replaced")), "ride_id", "left")
+    kept = lookup_join(target, known_ids, ["ride_id"], "left_anti")
+    merged_in = rides.join(known_ids.withColumn("action", F.lit("replaced")), "ride_id", "left")
     columns = [*target.columns, "action"]
     return (
         kept.withColumn("action", F.lit("kept"))

@@ -10,6 +10,7 @@ BROADCAST_BYTES = 32 << 20
 # Every key but the most frequent HOT_KEYS holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
+_SAMPLED_PER_SALT = 100
 _BYTES_PER_FIELD = 16
 
 
@@ -43,25 +44,36 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals each hot key's rows over many tasks and copies its matches to all.
 
-    Rows are dealt by the partition they come from, which also separates identical rows and, unlike
-    a random number, is the same when a task is repeated.
+    Hot keys are found on a thin sample, which only decides where rows go. Rows are dealt by the
+    partition they come from, which also separates identical rows and, unlike a random number, is
+    the same when a task is repeated. In an anti join, rows with a null key skip the shuffle.
     """
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    hot = F.broadcast(
-        rows.groupBy(key_hash)
-        .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS salts"))
+    share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    hottest = (
+        rows.sample(share, seed=0)
+        .groupBy(key_hash)
+        .agg(F.expr(f"CAST(ceil(count(*) / {share * rows_per_salt}) AS INT) AS salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), "key_hash")
         .limit(HOT_KEYS)
     )
+    # Fetched, because both sides must see the same sample.
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest.toArrow()))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_salts = side.select("*", key_hash).join(hot, "key_hash", "left")
         return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
 
-    dealt = salted(rows, "pmod(spark_partition_id(), coalesce(salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    def joined(some: DataFrame) -> DataFrame:
+        dealt = salted(some, "pmod(spark_partition_id(), coalesce(salts, 1))")
+        copied = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+        return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+    if how != "left_anti":
+        return joined(rows)
+    lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    return joined(rows.where(~lacks_key)).unionByName(rows.where(lacks_key))
 
 
 def lookup_join(

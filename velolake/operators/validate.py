@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from velolake.functions import cells
 from velolake.operators.normalize import parse_cells
-from velolake.operators.skew import lookup_join
 
 # Whether an invalid row takes its whole source with it into quarantine, or goes alone.
 RejectScope = Literal["source", "row"]
@@ -17,16 +16,14 @@ SOURCE_REJECTED = "source_rejected"
 FIRST_BIRTH_YEAR = 1900
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
-# The columns whose unreadable text is loaded as null instead of being refused.
-LENIENT_COLUMNS = (
-    "starttime",
-    "stoptime",
-    "start_station_id",
-    "end_station_id",
-    "bikeid",
-    "birth_year",
-    "gender",
-)
+# The columns whose unreadable text is loaded as null instead of being refused, under the names
+# by which the load log counts such cells.
+LOSSES = {
+    "lost_times": ("starttime", "stoptime"),
+    "lost_station_ids": ("start_station_id", "end_station_id"),
+    "lost_other": ("bikeid", "birth_year", "gender"),
+}
+LENIENT_COLUMNS = tuple(column for columns in LOSSES.values() for column in columns)
 
 
 def _fault(column: str, if_read: str, if_unread: str) -> str:
@@ -118,35 +115,52 @@ def with_rejection(checked: DataFrame, if_valid: Column | str) -> DataFrame:
     return checked.withColumn("rejection", reason)
 
 
-def mark_rejections(checked: DataFrame, rejected_sources: DataFrame) -> DataFrame:
-    """Add `rejection`, which is null for the valid rows outside the rejected sources.
-
-    The columns of `rejected_sources` are those that identify a source.
-    """
-    verdicts = rejected_sources.withColumn("rejection", F.lit(SOURCE_REJECTED))
-    judged = lookup_join(checked, verdicts, rejected_sources.columns, "left")
-    return with_rejection(judged, F.col("rejection"))
+def _lost_cells(columns: Sequence[str]) -> str:
+    """SQL for how many of a checked row's cells hold text, pass, and still load as null."""
+    return " + ".join(
+        f"IF({column} IS NULL AND {cells.on_text(f'raw_{column}', 'true')}"
+        f" AND try_element_at(faults, '{column}') IS NULL, 1, 0)"
+        for column in columns
+    )
 
 
 def audit_sources(checked: DataFrame, year: int, scope: RejectScope = "source") -> DataFrame:
-    """Per source of checked `read_records` rows: whether it loads, and its row counts."""
+    """Per source of checked `read_records` rows: whether it loads, its row counts and `LOSSES`.
+
+    A source that does not load for a fault has its `cause`, and an `error_text` that says more.
+    """
     is_rejected = "invalid_rows > 0" if scope == "source" else "invalid_rows = total_rows"
-    counts = checked.groupBy("file_path", "source_file").agg(
-        F.expr("bool_or(problem = 'unreadable') AS is_unreadable"),
-        F.expr("bool_or(problem = 'no_csv') AS has_no_csv"),
-        F.expr("count_if(is_record) AS total_rows"),
-        F.expr("count(faults) AS invalid_rows"),
-        F.expr(f"count_if(year(starttime) = {year}) AS rows_in_year"),
+    refusals = (
+        f"nullif(count(try_element_at(faults, '{column}')), 0) || ' in {column}'"
+        for column in cell_faults(year)
+    )
+    losses = {name: F.expr(_lost_cells(columns)) for name, columns in LOSSES.items()}
+    counts = (
+        checked.withColumns(losses)
+        .groupBy("file_path", "source_file", "problem", "error_text")
+        .agg(
+            F.expr("count_if(is_record) AS total_rows"),
+            F.expr("count(faults) AS invalid_rows"),
+            F.expr(f"count_if(year(starttime) = {year}) AS rows_in_year"),
+            F.expr(f"'Refused cells: ' || concat_ws(', ', {', '.join(refusals)}) AS refusals"),
+            *(F.sum(name).alias(name) for name in LOSSES),
+        )
     )
     status = (
-        "CASE WHEN is_unreadable THEN 'unreadable' WHEN has_no_csv THEN 'no_csv'"
-        f" WHEN total_rows = 0 THEN 'empty' WHEN {is_rejected} THEN 'rejected' ELSE 'loaded' END"
+        "CASE WHEN problem IS NOT NULL THEN problem WHEN total_rows = 0 THEN 'empty'"
+        f" WHEN {is_rejected} THEN 'rejected' ELSE 'loaded' END"
     )
-    return (
-        counts.withColumn("status", F.expr(status))
-        .withColumn("rows_loaded", F.expr("IF(status = 'loaded', total_rows - invalid_rows, 0)"))
-        .drop("is_unreadable", "has_no_csv")
+    cause = (
+        "CASE status WHEN 'rejected' THEN 'invalid_cell'"
+        " WHEN 'unreadable' THEN IF(source_file = file_path, 'bad_archive', 'damaged') END"
     )
+    outcome = {
+        "rows_loaded": F.expr("IF(status = 'loaded', total_rows - invalid_rows, 0)"),
+        "cause": F.expr(cause),
+        "error_text": F.expr("IF(status = 'rejected', refusals, error_text)"),
+    }
+    judged = counts.withColumn("status", F.expr(status))
+    return judged.withColumns(outcome).drop("problem", "refusals")
 
 
 def silent_losses(rows: DataFrame, source: Sequence[str], load_year: int) -> DataFrame:

@@ -3,53 +3,25 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from velolake.plans.gold import update_gold
-from velolake.plans.load import LoadRules, load_blocks, next_run_no, unseen_files
-from velolake.sources.trip_csv import BLOCK_COLUMNS, read_blocks
+from velolake.plans.load import LoadRules, land_new_files, load_blocks, next_run_no, unseen_files
 from velolake.sources.warehouse import Warehouse
-from velolake.tables import DAILY_FACT, STAGING, STATIONS, Table
+from velolake.tables import DAILY_FACT, STAGING, STATIONS
 
 log = logging.getLogger(__name__)
 
 RETRY_DELAY_SEC = 300.0
 
-# The unpacked text of the files that wait to be loaded. Small row groups let the load share even
-# one huge source between many tasks, without a shuffle.
-LANDING = Table(
-    "landing",
-    BLOCK_COLUMNS,
-    write_options={
-        "parquet.block.size": str(1 << 20),
-        "parquet.page.size.row.check.min": "4",
-        "parquet.page.size.row.check.max": "16",
-    },
-)
-
-
-def unpack_new_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Land the text of every source that is not loaded yet.
-
-    Nothing is unpacked into the drop folder, so no member is also picked up as a loose file.
-    """
-    with warehouse.draft() as draft:
-        draft.replace(LANDING, read_blocks(unseen_files(draft, files), rebalance=False))
-
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create staging, the dimension and the fact where they are missing."""
     warehouse.create(STAGING, STATIONS, DAILY_FACT)
 
 
-def load_landed(warehouse: Warehouse, rules: LoadRules) -> None:
-    """Load what has landed, and empty the landing table in the same release."""
-    with warehouse.draft() as draft:
-        load_blocks(draft, draft.read(LANDING), rules, next_run_no(draft))
-        draft.clear(LANDING)
-
-
 def run_steps(steps: Mapping[str, Callable[[], None]], retry_delay_sec: float) -> None:
     """Run the steps in order, giving each one retry; a second failure ends the run."""
     for name, step in steps.items():
@@ -72,12 +44,24 @@ def run_daily(
     """Take the warehouse from the drop folder's `files` to published gold tables.
 
     Every step publishes all of its work or none and skips what is done, so after any failure the
-    job is simply started again.
+    job is simply started again. The unpacked text is removed when the run ends.
     """
+    landing, landed = ExitStack(), None
+
+    def unpack() -> None:
+        nonlocal landed
+        landed = landing.enter_context(land_new_files(warehouse.latest(), files))
+
+    def load() -> None:
+        with warehouse.draft() as draft:
+            # An attempt may have failed after it published, so the log is consulted again.
+            load_blocks(draft, unseen_files(draft, landed), rules, next_run_no(draft))
+
     steps = {
-        "unpack": lambda: unpack_new_files(warehouse, files),
+        "unpack": unpack,
         "create tables": lambda: create_tables(warehouse),
-        "load": lambda: load_landed(warehouse, rules),
+        "load": load,
         "build gold": lambda: update_gold(warehouse, slice_year),
     }
-    run_steps(steps, retry_delay_sec)
+    with landing:
+        run_steps(steps, retry_delay_sec)

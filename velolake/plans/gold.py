@@ -76,12 +76,23 @@ def _monthly_sightings(trips: DataFrame) -> DataFrame:
 
 
 def _update_stations(draft: Draft) -> None:
-    draft.derive(MONTHLY_SIGHTINGS, STAGING, _monthly_sightings)
-    _merge_sightings(draft, draft.read(MONTHLY_SIGHTINGS))
+    if draft.derive(MONTHLY_SIGHTINGS, STAGING, _monthly_sightings):
+        _merge_sightings(draft, draft.read(MONTHLY_SIGHTINGS))
 
 
 def _update_slice(draft: Draft, year: int) -> None:
-    draft.derive(year_slice_table(year), STAGING, lambda trips: slice_year(trips, year))
+    table = year_slice_table(year, arrive_by_month=draft.months(STAGING) is not None)
+    draft.derive(table, STAGING, lambda trips: slice_year(trips, year))
+
+
+def follow_staging(draft: Draft, year: int) -> None:
+    """Rebuild the draft's gold tables for the months in which its staging changed."""
+    _write_gold(
+        draft,
+        write_stations=lambda: _update_stations(draft),
+        write_slice=lambda: _update_slice(draft, year),
+        write_fact=lambda: draft.derive(DAILY_FACT, STAGING, daily_fact),
+    )
 
 
 def update_gold(warehouse: Warehouse, year: int) -> None:
@@ -90,12 +101,7 @@ def update_gold(warehouse: Warehouse, year: int) -> None:
     A day's load touches a few months, so the work follows those and not the whole history.
     """
     with warehouse.draft() as draft:
-        _write_gold(
-            draft,
-            write_stations=lambda: _update_stations(draft),
-            write_slice=lambda: _update_slice(draft, year),
-            write_fact=lambda: draft.derive(DAILY_FACT, STAGING, daily_fact),
-        )
+        follow_staging(draft, year)
 
 
 def apply_new_trips(warehouse: Warehouse, trips: DataFrame, new_trips: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def apply_new_trips(warehouse: Warehouse, trips: DataFrame, new_trips: DataFrame
         before = draft.read(DAILY_FACT, months)
         if days:
             listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-            # The bound on the bare column is what lets the scan skip all older files.
+            # A bound on the bare column reaches the source, which may use it to skip files.
             recent = trips.where(trips["starttime"] >= midnight(min(days)))
             recomputed = daily_fact(recent.where(f"CAST(starttime AS DATE) IN ({listed})"))
             untouched = before.where(f"trip_date NOT IN ({listed})")

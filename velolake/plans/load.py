@@ -1,6 +1,7 @@
 """Loading raw trips into staging, with a quarantine for what is refused."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from velolake.operators.normalize import normalize_trips
 from velolake.operators.skew import lookup_join
 from velolake.operators.validate import (
+    LOSSES,
     SOURCE_REJECTED,
     RejectScope,
     audit_sources,
     check_trips,
     keep_checked,
-    mark_rejections,
     with_rejection,
 )
 from velolake.session import run_together
@@ -24,6 +25,13 @@ from velolake.sources.trip_csv import read_blocks, read_records
 from velolake.sources.warehouse import Draft, Release, Warehouse
 from velolake.tables import REFUSAL_COLUMNS, STAGING, Table
 
+# Small row groups let a load share even one huge source between many tasks, without a shuffle.
+_LANDING_LAYOUT = {
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "16",
+}
+
 QUARANTINE = Table(
     "quarantined_trips", {"source_file": "string", "loaded_at": "timestamp_ntz", **REFUSAL_COLUMNS}
 )
@@ -41,6 +49,9 @@ LOAD_LOG = Table(
         "invalid_rows": "bigint",
         "rows_in_year": "bigint",
         "rows_loaded": "bigint",
+        **dict.fromkeys(LOSSES, "bigint"),
+        "cause": "string",
+        "error_text": "string",
     },
 )
 
@@ -74,26 +85,58 @@ def next_run_no(release: Release) -> int:
     return (release.read(LOAD_LOG).agg(F.max("run_no")).first()[0] or 0) + 1
 
 
-def unseen_files(draft: Draft, files: DataFrame) -> DataFrame:
-    """The files whose path no load has logged yet."""
-    draft.create(LOAD_LOG)
-    return files.join(draft.read(LOAD_LOG).select("file_path"), "file_path", "left_anti")
+def unseen_files(release: Release, files: DataFrame) -> DataFrame:
+    """The files whose path no load has logged yet. Only paths are compared with the log."""
+    if LOAD_LOG.name not in release.tables or not release.parts(LOAD_LOG):
+        return files
+    paths = files.select("file_path").subtract(release.read(LOAD_LOG).select("file_path"))
+    return lookup_join(files, materialize(paths), ["file_path"], "left_semi")
 
 
-def load_blocks(draft: Draft, blocks: DataFrame, rules: LoadRules, run_no: int) -> None:
-    """Parse the blocks once, log each source, and send each row to staging or quarantine."""
-    stamp = rules.stamp()
-    with materialized(check_trips(read_records(blocks), rules.load_year)) as checked:
-        audit = audit_sources(checked, rules.load_year, rules.reject)
-        logged = draft.append(LOAD_LOG, audit.withColumns(stamp | {"run_no": F.lit(run_no)}))
-        refused = logged.where("status <> 'loaded' AND total_rows > 0")
-        records = checked.where("is_record").withColumns(stamp)
-        judged = mark_rejections(records, refused.select("file_path", "source_file"))
-        run_together(
-            draft.warehouse.spark,
-            lambda: draft.append(STAGING, judged.where("rejection IS NULL")),
-            lambda: draft.append(QUARANTINE, judged.where("rejection IS NOT NULL")),
-        )
+def land_new_files(release: Release, files: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The text of the sources that are not loaded yet, stored as blocks until the block ends.
+
+    This is a load's only intermediate, so each file is opened and inflated once. Nothing is
+    unpacked into the drop folder, so no member is also picked up as a loose file.
+    """
+    blocks = read_blocks(unseen_files(release, files), rebalance=False)
+    return materialized(blocks, release.warehouse.spark, **_LANDING_LAYOUT)
+
+
+def load_blocks(draft: Draft, landed: DataFrame, rules: LoadRules, run_no: int) -> None:
+    """Log each landed source, and send each of its rows to staging or quarantine.
+
+    One pass judges the sources. A second sorts whole blocks by the verdict and writes their rows.
+    """
+    if landed.isEmpty():
+        draft.create(STAGING, QUARANTINE, LOAD_LOG)
+        return
+    stamp, source = rules.stamp(), ["file_path", "source_file"]
+
+    def checked(blocks: DataFrame) -> DataFrame:
+        return check_trips(read_records(blocks), rules.load_year)
+
+    audit = audit_sources(checked(landed), rules.load_year, rules.reject)
+    logged = draft.append(LOAD_LOG, audit.withColumns(stamp | {"run_no": F.lit(run_no)}))
+    faulty = logged.where("invalid_rows > 0").select(*source, "invalid_rows")
+    judged, is_clean = lookup_join(landed, faulty, source, "left"), F.isnull("invalid_rows")
+    accepted = normalize_trips(read_records(judged.where(is_clean)))
+    refused = keep_checked(checked(judged.where(~is_clean)), "is_record")
+    if rules.reject == "row":
+        valid = keep_checked(refused, "faults IS NULL").select(*accepted.columns)
+        accepted, refused = accepted.union(valid), keep_checked(refused, "faults IS NOT NULL")
+    refused = with_rejection(refused, SOURCE_REJECTED)
+    run_together(
+        draft.warehouse.spark,
+        lambda: draft.append(STAGING, accepted.where("is_record").withColumns(stamp)),
+        lambda: draft.append(QUARANTINE, refused.withColumns(stamp)),
+    )
+
+
+def load_new_files(draft: Draft, files: DataFrame, rules: LoadRules, run_no: int) -> None:
+    """Land and load the files that the draft's log does not list."""
+    with land_new_files(draft, files) as landed:
+        load_blocks(draft, landed, rules, run_no)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, rules: LoadRules) -> None:
@@ -103,7 +146,23 @@ def load_files(warehouse: Warehouse, files: DataFrame, rules: LoadRules) -> None
     however often the job is stopped or repeated.
     """
     with warehouse.draft() as draft:
-        load_blocks(draft, read_blocks(unseen_files(draft, files)), rules, next_run_no(draft))
+        load_new_files(draft, files, rules, next_run_no(draft))
+
+
+def _judge_rows(
+    rows: DataFrame, rules: LoadRules, source: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows for staging, and those for the quarantine."""
+    checked = check_trips(rows, rules.load_year)
+    invalid = keep_checked(checked, "faults IS NOT NULL")
+    if rules.reject == "row":
+        accepted, refused = keep_checked(checked, "faults IS NULL"), invalid
+    else:
+        faulty = materialize(invalid.select(*source).distinct())
+        accepted = normalize_trips(lookup_join(rows, faulty, source, "left_anti"))
+        refused = check_trips(lookup_join(rows, faulty, source, "left_semi"), rules.load_year)
+    stamp = rules.stamp()
+    return accepted.withColumns(stamp), with_rejection(refused, SOURCE_REJECTED).withColumns(stamp)
 
 
 def load_rows(
@@ -119,19 +178,48 @@ def load_rows(
     The rows should be a stored table. They are read for each output, which costs less than
     storing them again, typed.
     """
-    checked = check_trips(rows, rules.load_year)
-    invalid = keep_checked(checked, "faults IS NOT NULL")
-    if rules.reject == "row":
-        accepted, refused = keep_checked(checked, "faults IS NULL"), invalid
-    else:
-        faulty = materialize(invalid.select(*source).distinct())
-        accepted = normalize_trips(lookup_join(rows, faulty, source, "left_anti"))
-        refused = check_trips(lookup_join(rows, faulty, source, "left_semi"), rules.load_year)
-    refused = with_rejection(refused, SOURCE_REJECTED)
-    stamp = rules.stamp()
+    accepted, refused = _judge_rows(rows, rules, source)
     with warehouse.draft() as draft:
         run_together(
             warehouse.spark,
-            lambda: draft.append(staging, accepted.withColumns(stamp)),
-            lambda: draft.append(quarantine, refused.withColumns(stamp)),
+            lambda: draft.append(staging, accepted),
+            lambda: draft.append(quarantine, refused),
+        )
+
+
+def source_ledger(staging: Table, source: Sequence[str]) -> Table:
+    """Declare the table of the sources that `load_sources_once` has staged, each with its run."""
+    return Table(f"{staging.name}_sources", {**dict.fromkeys(source, "string"), "run_no": "int"})
+
+
+def load_sources_once(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    rules: LoadRules,
+    run_no: int,
+    source: Sequence[str] = ("source_file",),
+    staging: Table = STAGING,
+    quarantine: Table = QUARANTINE,
+) -> None:
+    """`load_rows` for deliveries that may repeat earlier sources, perhaps corrected.
+
+    A source that an earlier run staged is skipped. Any other is judged anew, and its earlier rows
+    leave the quarantine in the same release, so that no row is ever stored twice.
+    """
+    ledger = source_ledger(staging, source)
+    with warehouse.draft() as draft:
+        draft.create(staging, quarantine, ledger)
+        delivered = rows.select(*source).distinct()
+        pending = materialize(delivered.join(draft.read(ledger), list(source), "left_anti"))
+        if pending.isEmpty():
+            return
+        rows = lookup_join(rows, pending, source, "left_semi")
+        accepted, refused = _judge_rows(rows, rules, source)
+        others = lookup_join(draft.read(quarantine), pending, source, "left_anti")
+        held = others.unionByName(refused.select(*quarantine.columns))
+        staged, _ = run_together(
+            warehouse.spark,
+            lambda: draft.append(staging, accepted),
+            lambda: draft.replace(quarantine, held),
         )
+        draft.append(ledger, staged.select(*source).distinct().withColumn("run_no", F.lit(run_no)))

@@ -4,15 +4,18 @@ Each runs its job in a scratch warehouse and returns what was published. The dat
 only read.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.functions.clock import midnight
 from velolake.layouts import TRIP_COLUMNS, TRIP_TYPES
+from velolake.operators.crosswalk import link_codes
 from velolake.operators.quality import column_profile
-from velolake.operators.validate import RejectScope
-from velolake.plans import daily, gold, load, repair, reports
+from velolake.operators.validate import LOSSES, RejectScope
+from velolake.plans import daily, export, gold, load, repair, reports
 from velolake.sources.datasets import (
     CURRENT_ROWS,
     REPORT_YEAR,
@@ -26,7 +29,15 @@ from velolake.sources.datasets import (
     warehouse_over,
 )
 from velolake.sources.warehouse import Release
-from velolake.tables import DAILY_FACT, REFUSAL_COLUMNS, STAGING, STATIONS, Table, trip_table
+from velolake.tables import (
+    CROSSWALK,
+    DAILY_FACT,
+    REFUSAL_COLUMNS,
+    STAGING,
+    STATIONS,
+    Table,
+    trip_table,
+)
 
 RULES = load.LoadRules(load_year=REPORT_YEAR)
 
@@ -47,6 +58,33 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.named_fact(warehouse.latest())
 
 
+def update_gold_after_load(
+    spark: SparkSession, data_dir: str, second_from: date = date(2026, 2, 1)
+) -> DataFrame:
+    """Run the daily job on the files before a day, then on all; returns what the second run made.
+
+    The second run is the normal case: it loads only the new files and rewrites only their months,
+    yet gold ends up as if it had been built from everything at once.
+    """
+    warehouse = warehouse_over(spark, data_dir, STAGING, STATIONS)
+    files, releases = read_files(spark, data_dir), []
+    for arrived in (files.where(F.col("arrived_at") < midnight(second_from)), files):
+        daily.run_daily(warehouse, arrived, RULES, REPORT_YEAR, retry_delay_sec=1)
+        releases.append(warehouse.latest())
+    return reports.gold_since(*releases, REPORT_YEAR)
+
+
+def undo_daily_load(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 6)) -> DataFrame:
+    """Publish gold, take one day's load back, and show what became of each row of the fact."""
+    warehouse = warehouse_over(spark, data_dir, STATIONS)
+    with warehouse.draft() as draft:
+        draft.append(STAGING, read_trips(spark, data_dir))
+        gold.follow_staging(draft, REPORT_YEAR)
+    first = warehouse.latest()
+    repair.undo_load(warehouse, day, REPORT_YEAR)
+    return reports.fate_of_fact(first, warehouse.latest())
+
+
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, fill it, set it up again, and profile the columns of its tables.
 
@@ -81,6 +119,17 @@ def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING).selectExpr("source_file", *TRIP_COLUMNS)
 
 
+def log_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered CSVs, and read from the log what each source lost, or why it failed.
+
+    An unreadable time or id refuses nothing, but its trip never reaches the fact.
+    """
+    warehouse = scratch_warehouse(spark)
+    load.load_files(warehouse, read_files(spark, data_dir), RULES)
+    log = warehouse.read(load.LOAD_LOG)
+    return log.select("source_file", "status", *LOSSES, "cause", "error_text")
+
+
 def salvage_rejected_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSVs, then recover the good rows of sources with only a few bad ones."""
     warehouse = scratch_warehouse(spark)
@@ -173,3 +222,17 @@ def merge_reissued_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_over(spark, data_dir, STAGING)
     merged = repair.merge_delivery(warehouse, read_dataset(spark, data_dir, CURRENT_ROWS), RULES)
     return merged.drop("source_file", "loaded_at")
+
+
+def export_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export staging as monthly CSV files in one layout, and return them as read back."""
+    warehouse = warehouse_over(spark, data_dir, STAGING)
+    export.export_trips(warehouse)
+    return export.read_export(warehouse.latest())
+
+
+def link_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the crosswalk from the current layout's station codes to the stored stations."""
+    links = link_codes(read_dataset(spark, data_dir, CURRENT_ROWS), read_stations(spark, data_dir))
+    with scratch_warehouse(spark).draft() as draft:
+        return draft.replace(CROSSWALK, links)

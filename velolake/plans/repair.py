@@ -1,13 +1,17 @@
-"""Repairs after loads: of repeated trips, reissued rides, and sources that were refused."""
+"""Repairs after loads: of repeated trips, reissued rides, refused sources and bad loads."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.functions.clock import month_of
 from velolake.layouts import TRIP_COLUMNS
 from velolake.operators.normalize import RAW_COLUMNS, normalize_trips
 from velolake.operators.repeats import keep_one_row_per_trip, last_issue_per_ride, merge_by_ride_id
 from velolake.operators.skew import lookup_join
 from velolake.operators.validate import SOURCE_REJECTED, check_trips, keep_checked, with_rejection
+from velolake.plans.gold import follow_staging
 from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules
 from velolake.session import run_together
 from velolake.sources.scratch import materialized
@@ -27,14 +31,18 @@ def _merge_rides(draft: Draft, rides: DataFrame) -> DataFrame:
     """Rewrite the months that hold an old or a new row of the rides; returns all of staging."""
     draft.create(STAGING)
     stored = draft.months(STAGING)
+    places = draft.read(STAGING).select("ride_id", month_of("starttime").alias("starttime"))
+    matching = lookup_join(places, rides.select("ride_id"), ["ride_id"], "left_semi")
+    with materialized(matching.distinct()) as old_places:
+        starts = old_places.select("starttime").union(rides.select(month_of("starttime")))
+        touched = None if stored is None else months_of(STAGING, starts)
+        known_ids = old_places.select("ride_id").distinct()
+        merged = merge_by_ride_id(draft.read(STAGING, touched), rides, known_ids)
+        rewritten = draft.replace(STAGING, merged, touched, notes=["action"])
     if stored is None:
-        merged = merge_by_ride_id(draft.read(STAGING), rides)
-        return draft.replace(STAGING, merged, notes=["action"])
-    old_rows = lookup_join(draft.read(STAGING), rides.select("ride_id"), ["ride_id"], "left_semi")
-    touched = months_of(STAGING, old_rows.select("starttime").union(rides.select("starttime")))
-    untouched = draft.read(STAGING, stored - touched).withColumn("action", F.lit("kept"))
-    merged = merge_by_ride_id(draft.read(STAGING, touched), rides)
-    return draft.replace(STAGING, merged, touched, notes=["action"]).unionByName(untouched)
+        return rewritten
+    untouched = draft.read(STAGING, stored - touched)
+    return rewritten.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def merge_delivery(warehouse: Warehouse, rows: DataFrame, rules: LoadRules) -> DataFrame:
@@ -94,13 +102,41 @@ def salvage_sources(
 
 
 def forget_failed_files(warehouse: Warehouse) -> DataFrame:
-    """Strike from the log the files of which no row was staged; returns their paths.
+    """Strike the files of which no row was staged from log and quarantine; returns their paths.
 
-    Files are known by path, so this is what lets the next daily run read a corrected copy.
+    Files are known by path, so this is what lets the next daily run read a corrected copy. If that
+    fails again, its rows are in the quarantine once, not twice.
     """
     with warehouse.draft() as draft:
         log = draft.read(LOAD_LOG)
         staged = log.groupBy("file_path").agg(F.sum("rows_loaded").alias("rows_loaded"))
         failed = staged.where("rows_loaded = 0").select("file_path")
-        draft.replace(LOAD_LOG, log.join(failed, "file_path", "left_anti"))
+        attempts = log.join(failed, "file_path").select("source_file", "loaded_at")
+        others = lookup_join(draft.read(QUARANTINE), attempts, attempts.columns, "left_anti")
+        run_together(
+            warehouse.spark,
+            lambda: draft.replace(QUARANTINE, others),
+            lambda: draft.replace(LOAD_LOG, log.join(failed, "file_path", "left_anti")),
+        )
     return failed
+
+
+def undo_load(warehouse: Warehouse, day: date, slice_year: int) -> None:
+    """Take the rows that were loaded on a day out of staging, and repair gold, in one release.
+
+    Only the months that those rows started in are rewritten. The dimension loses no station. The
+    log calls that day's sources 'undone', so they stay out until `forget_failed_files` is run.
+    """
+    is_undone = F.expr(f"CAST(loaded_at AS DATE) <=> DATE '{day.isoformat()}'")
+    with warehouse.draft() as draft:
+        if touched := months_of(STAGING, draft.read(STAGING).where(is_undone)):
+            months = None if draft.months(STAGING) is None else touched
+            draft.replace(STAGING, draft.read(STAGING, months).where(~is_undone), months)
+            if LOAD_LOG.name in draft.tables:
+                was_staged = is_undone & (F.col("status") == "loaded")
+                outcome = {
+                    "status": F.when(was_staged, "undone").otherwise(F.col("status")),
+                    "rows_loaded": F.when(was_staged, 0).otherwise(F.col("rows_loaded")),
+                }
+                draft.replace(LOAD_LOG, draft.read(LOAD_LOG).withColumns(outcome))
+        follow_staging(draft, slice_year)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.clock import month_of
+from velolake.functions.clock import day_of, month_of
+from velolake.operators.stations import ATTRIBUTES
+from velolake.operators.validate import LOSSES
 from velolake.plans.load import LOAD_LOG, QUARANTINE
-from velolake.sources.warehouse import Release
+from velolake.sources.warehouse import Release, month_key
 from velolake.tables import DAILY_FACT, STAGING, STATIONS, year_slice_table
 
 
@@ -17,6 +19,46 @@ def named_fact(release: Release) -> DataFrame:
     return named.select(*DAILY_FACT.columns, "station_name")
 
 
+def _with_stations(release: Release, fact: DataFrame, *others: str) -> DataFrame:
+    described = fact.join(release.read(STATIONS), "station_id", "left")
+    return described.select(*DAILY_FACT.columns, *ATTRIBUTES, *others)
+
+
+def gold_since(earlier: Release, release: Release, year: int) -> DataFrame:
+    """The fact with its stations and its trips in the slice, against an earlier release.
+
+    `rewritten` tells whether the row's month is stored in files that the earlier one did not have.
+    """
+    key = list(DAILY_FACT.key)
+    in_slice = (
+        release.read(year_slice_table(year))
+        .groupBy(day_of("starttime").alias("trip_date"), F.expr("start_station_id AS station_id"))
+        .agg(F.count("*").alias("slice_trips"))
+    )
+    previous = earlier.read(DAILY_FACT).selectExpr(*key, "trips_started AS previous_trips_started")
+    new_parts = release.parts(DAILY_FACT).items() - earlier.parts(DAILY_FACT).items()
+    fact = (
+        release.read(DAILY_FACT)
+        .join(in_slice, key, "left")
+        .join(previous, key, "left")
+        .fillna(0, ["slice_trips"])
+        .withColumn("rewritten", month_key("trip_date").isin([month for _, month in new_parts]))
+    )
+    return _with_stations(release, fact, "slice_trips", "previous_trips_started", "rewritten")
+
+
+def fate_of_fact(earlier: Release, release: Release) -> DataFrame:
+    """Each row of an earlier fact as it is now, and its `action`: deleted, updated or kept."""
+    key, values = list(DAILY_FACT.key), "struct(trips_started, trips_ended, avg_trip_duration_sec)"
+    action = (
+        "CASE WHEN trips_started IS NULL THEN 'deleted'"
+        f" WHEN earlier <=> {values} THEN 'kept' ELSE 'updated' END"
+    )
+    first = earlier.read(DAILY_FACT).selectExpr(*key, f"{values} AS earlier")
+    fact = first.join(release.read(DAILY_FACT), key, "left").withColumn("action", F.expr(action))
+    return _with_stations(release, fact, "action")
+
+
 def gold_by_station(release: Release, year: int) -> DataFrame:
     """Each station of the dimension with its totals in the fact and its trips in the slice."""
     in_fact = (
@@ -106,6 +148,26 @@ def staged_sources(release: Release) -> DataFrame:
     return release.read(LOAD_LOG).select("source_file", "run_no").join(staged, "source_file")
 
 
+def file_outcomes(release: Release, files: DataFrame) -> DataFrame:
+    """Per logged file of a listed folder: its size, and the sources and rows staged from it."""
+    staged = release.read(LOAD_LOG).groupBy("file_path").agg(
+        F.expr("count_if(rows_loaded > 0) AS sources_loaded"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+    )
+    return files.selectExpr("file_path", "size AS size_bytes").join(staged, "file_path")
+
+
+def source_outcomes(ledger: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per source: the run in the ledger that staged it, and its rows in staging and quarantine."""
+    source = ledger.drop("run_no").columns
+    accepted = staged.groupBy(*source).agg(F.count("*").alias("rows_staged"))
+    refused = quarantined.groupBy(*source).agg(
+        F.count("*").alias("rows_quarantined"), F.count("faults").alias("invalid_rows")
+    )
+    outcomes = ledger.join(accepted, source).join(refused, source, "full")
+    return outcomes.fillna(0, ["rows_staged", "rows_quarantined", "invalid_rows"])
+
+
 def row_outcomes(staged: DataFrame, quarantined: DataFrame, source: Sequence[str]) -> DataFrame:
     """Per source, its rows in staging and in quarantine, and where and why it first went wrong."""
     failed_columns = "array_distinct(flatten(collect_set(map_keys(faults))))"
@@ -122,12 +184,10 @@ def row_outcomes(staged: DataFrame, quarantined: DataFrame, source: Sequence[str
 
 def run_totals(release: Release) -> DataFrame:
     """The load log summed per run and status, newest run first."""
+    summed = ("total_rows", "invalid_rows", "rows_loaded", *LOSSES)
     return (
         release.read(LOAD_LOG)
         .groupBy("run_no", "status")
-        .agg(
-            F.count("*").alias("sources"),
-            *(F.sum(name).alias(name) for name in ("total_rows", "invalid_rows", "rows_loaded")),
-        )
+        .agg(F.count("*").alias("sources"), *(F.sum(name).alias(name) for name in summed))
         .orderBy(F.desc("run_no"), "status")
     )

@@ -2,12 +2,21 @@
 
 from collections import Counter
 
-from velolake.sources.warehouse import MONTH, Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velolake.sources.drop_folder import list_drop_folder
+from velolake.sources.warehouse import MONTH, Release, Warehouse
 from velolake.tables import Table
 
 KEPT_RELEASES = 10
 
 
+def folders_per_month(release: Release, table: Table) -> Counter:
+    """How many separate writes each month of the table is made of."""
+    return Counter(release.parts(table).values())
+
+
 def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> None:
     """Rewrite each month that loads have scattered over more than `max_folders` folders.
 
@@ -15,7 +24,7 @@ def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> None:
     """
     with warehouse.draft() as draft:
         draft.create(table)
-        folders = Counter(draft.parts(table).values())
+        folders = folders_per_month(draft, table)
         scattered = {month for month, count in folders.items() if count > max_folders}
         if table.time_column is None:
             if scattered:
@@ -26,7 +35,7 @@ def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> None:
             draft.replace(table, draft.read(table, scattered), scattered)
 
 
-def unused_folders(warehouse: Warehouse, keep_releases: int = KEPT_RELEASES) -> list[str]:
+def unused_folders(warehouse: Warehouse, keep_releases: int = KEPT_RELEASES) -> DataFrame:
     """The folders that none of the newest releases reads: replaced data, and that of failed jobs.
 
     Nothing is removed here, since only an operator knows whether a reader still follows an older
@@ -36,11 +45,12 @@ def unused_folders(warehouse: Warehouse, keep_releases: int = KEPT_RELEASES) ->
         raise ValueError("At least the newest release must be kept")
     releases = warehouse.releases(keep_releases)
     stored = [table for release in releases for table in release.tables.items()]
-    used = {part for _, table in stored for part in table["parts"]}
-    written = []
-    for name in {name for name, _ in stored}:
-        for write in warehouse.folder.names_in(name):
-            folder = f"{name}/{write}"
-            months = [it for it in warehouse.folder.names_in(folder) if it.startswith(f"{MONTH}=")]
-            written += [f"{folder}/{month}" for month in months] or [folder]
-    return sorted(f"{warehouse.folder.uri}/{folder}" for folder in written if folder not in used)
+    used = [(part,) for _, table in stored for part in table["parts"]]
+    folder = F.regexp_extract("file_path", f"^([^/]+/[^/]+(?:/{MONTH}=[^/]+)?)/.*[.]parquet$", 1)
+    return (
+        list_drop_folder(warehouse.spark, warehouse.folder.uri)
+        .select(folder.alias("folder"))
+        .where(F.substring_index("folder", "/", 1).isin([name for name, _ in stored]))
+        .subtract(warehouse.spark.createDataFrame(used, "folder string"))
+        .select(F.concat(F.lit(f"{warehouse.folder.uri}/"), "folder").alias("unused_folder"))
+    )

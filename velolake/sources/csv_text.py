@@ -11,14 +11,16 @@ import codecs
 import csv
 import io
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import zip_longest
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 
 from velolake.functions.cells import WHITE_SPACE
 from velolake.layouts import COLUMN_OF_HEADER, TRIP_COLUMNS
 
-# A longer "record" is the rest of a file behind a quote that never closes.
-MAX_RECORD_CHARS = 1 << 26
+# Neither Spark nor Arrow can hold a longer string.
+LONGEST_STRING_BYTES = 2**31 - 1
 
 _OPENING_QUOTE = r'(?<![^,\r\n])"'
 _LITERAL_QUOTE = r'(?<=[^,\r\n])"'
@@ -27,6 +29,7 @@ _UP_TO_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_LI
 
 # One record without its line end. The pattern means the same to Python and to Spark.
 RECORD = re.compile(rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?|")++')
+_WHOLE_LINES = re.compile(rf"(?:(?:{RECORD.pattern})?+[\r\n])*+")
 
 
 def ends_in_quotes(text: str) -> bool:
@@ -35,26 +38,35 @@ def ends_in_quotes(text: str) -> bool:
 
 def _last_record_end(text: str) -> int:
     """The position after the last line end that is outside quotes, or 0."""
-    limit = len(text)
-    while True:
-        end = max(text.rfind("\n", 0, limit), text.rfind("\r", 0, limit)) + 1
-        limit = _UP_TO_OPEN_QUOTE.match(text, 0, end).end()
-        if limit == end:
-            return end
+    end = max(text.rfind("\n"), text.rfind("\r")) + 1
+    if _UP_TO_OPEN_QUOTE.match(text, 0, end).end() == end:
+        return end
+    return _WHOLE_LINES.match(text).end()
+
+
+def _stand_in(unfinished: str) -> str:
+    """At most one character after which text reads as it does after this start of a record."""
+    if ends_in_quotes(unfinished):
+        return '"'
+    return "" if ends_in_quotes(unfinished + '"') else "x"
 
 
 def whole_records(chunks: Iterable[bytes], encoding: str = "utf-8-sig") -> Iterator[str]:
-    """Decode the chunks, dropping invalid bytes, and regroup them so that no record is cut."""
-    pending = ""
+    """Decode the chunks, dropping invalid bytes, and regroup them so that no record is cut.
+
+    A record may span any number of chunks, and none of them is looked at again for a later one.
+    """
+    held, held_bytes, lead = [], 0, ""
     for text in codecs.iterdecode(chunks, encoding, errors="ignore"):
-        pending += text
-        if end := _last_record_end(pending):
-            yield pending[:end]
-            pending = pending[end:]
-        if len(pending) > MAX_RECORD_CHARS:
-            raise ValueError(f"a record is longer than {MAX_RECORD_CHARS} characters")
-    if pending:
-        yield pending
+        if end := _last_record_end(lead + text):
+            yield "".join([*held, text[: end - len(lead)]])
+            held, held_bytes, lead, text = [], 0, "", text[end - len(lead) :]
+        held.append(text)
+        held_bytes, lead = held_bytes + len(text.encode()), _stand_in(lead + text)
+        if held_bytes > LONGEST_STRING_BYTES:
+            raise OverflowError("A record is too long to be held; is a quote never closed?")
+    if held_bytes:
+        yield "".join(held)
 
 
 def _records(text: str) -> list[list[str]]:
@@ -74,18 +86,39 @@ def take_header(texts: Iterator[str]) -> tuple[list[str] | None, str]:
     return None, ""
 
 
-def block_cells(block: dict) -> dict[str, Sequence]:
-    """The records of a block, column by column; a block without any gives one row of nulls.
-
-    Of two headers that mean the same trip column, the later wins.
-    """
-    records = _records(block["body"] or "")
-    rows = max(len(records), 1)
-    absent, by_position = [None] * rows, zip_longest(*records)
-    meant = [COLUMN_OF_HEADER.get(name) for name in block["header"] or []]
-    cells = {column: next(by_position, absent) for column in meant}
-    return {
-        **{name: [block[name]] * rows for name in ("file_path", "source_file", "problem")},
-        "is_record": [bool(records)] * rows,
-        **{column: cells.get(column, absent) for column in TRIP_COLUMNS},
-    }
+def _fitted(records: list[list[str]], schema: pa.Schema) -> pa.Table:
+    """Records of any length as a table: missing cells are null, and surplus ones are dropped."""
+    return pa.Table.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
+
+
+def _split_cells(text: str, width: int) -> pa.Table:
+    """The records as `width` columns. Only those of another width become Python objects."""
+    schema = pa.schema((str(position), pa.string()) for position in range(width))
+    ragged = []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged.append(row.text)
+        return "skip"
+
+    # The empty line keeps Arrow from taking the text's first character for a byte order mark.
+    data = f"\n{text}".encode()
+    regular = arrow_csv.read_csv(
+        pa.BufferReader(data),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(data), column_names=schema.names),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=schema, check_utf8=False),
+    )
+    if not ragged:
+        return regular
+    if ends_in_quotes(ragged[-1]):
+        # Arrow cuts off a final line end, although here it belongs to the open cell.
+        ragged[-1] = ragged[-1].rstrip("\r\n") + text[len(text.rstrip("\r\n")) :]
+    return pa.concat_tables([regular, _fitted(_records("\n".join(ragged)), schema)])
+
+
+def trip_cells(header: list[str] | None, body: str | None) -> pa.Table:
+    """The records of a block under the trip columns; of two headers for one, the later wins."""
+    records = _split_cells(body, len(header)) if body else pa.table({})
+    cells = dict(zip(map(COLUMN_OF_HEADER.get, header or []), records.columns))
+    absent = pa.nulls(len(records), pa.string())
+    return pa.table({column: cells.get(column, absent) for column in TRIP_COLUMNS})

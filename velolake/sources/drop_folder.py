@@ -8,6 +8,7 @@ A DataFrame of *files* has `file_path` (within the folder) and `arrived_at`, and
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -15,8 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.operators.skew import spread
 from velolake.sources import csv_text, file_tasks
 from velolake.sources.folder import Folder
+from velolake.sources.scratch import materialize
 from velolake.tables import ddl
 
 # Tasks carry their own code, so executors need not have this package installed.
@@ -28,7 +31,12 @@ PIECE_BYTES = 64 << 20
 OPEN_COST_BYTES = 256 << 10
 _BATCH_ROWS = 64
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_COLUMNS = {
+    "file_path": "string",
+    "modified_ns": "bigint",
+    "location": "string",
+    "size": "bigint",
+}
 _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
@@ -39,24 +47,24 @@ _ARROW_TYPES = {
 }
 
 
-def list_drop_folder(
-    spark: SparkSession, location: str, *, stream: bool = False, **options: str
-) -> DataFrame:
-    """The files in a folder and its subfolders, without reading them; raises if it is missing.
+def list_drop_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The files that a folder and its subfolders hold now, unread; raises if it is missing.
 
-    With `stream`, files are delivered as they arrive, and `options` such as `maxBytesPerTrigger`
-    go to the file source. Spark does not list empty files or names that start with `_` or `.`.
+    Only names that start with a dot are hidden. Spark's own listing would also hide empty files
+    and names that start with `_`, so tasks list the folders instead, one level at a time.
     """
-    root = Folder(spark, location).uri
-    reader = (spark.readStream if stream else spark.read).format("binaryFile")
-    listing = reader.schema(_LISTING_SCHEMA).load(root, recursiveFileLookup=True, **options)
-    # The scan would get a task per 128 MB of the folder, although it reads none of those bytes.
-    return listing.coalesce(spark.sparkContext.defaultParallelism).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS arrived_at"),
-        F.expr("path AS location"),
-        F.expr("length AS size"),
-    )
+    root = Folder(spark, location)
+    if not root.has(""):
+        raise FileNotFoundError(root.uri)
+    folders = spark.range(1).select(F.lit("").alias("file_path"), F.lit(root.uri).alias("location"))
+    is_folder, levels = F.expr("endswith(file_path, '/')"), []
+    while not levels or not folders.isEmpty():
+        listers = spread(folders, "file_path") if levels else folders.coalesce(1)
+        entries = materialize(for_each_piece(listers, file_tasks.folder_entries, _ENTRY_COLUMNS))
+        levels.append(entries.where(~is_folder))
+        folders = entries.where(is_folder)
+    arrived_at = "CAST(timestamp_micros(modified_ns DIV 1000) AS TIMESTAMP_NTZ) AS arrived_at"
+    return reduce(DataFrame.union, levels).selectExpr("file_path", arrived_at, "location", "size")
 
 
 def is_csv() -> Column:
@@ -91,15 +99,11 @@ def cut_into_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFra
     )
 
 
-def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
-    return pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-
-
 def for_each_piece(
     pieces: DataFrame, task: Callable[[dict], Iterator[dict]], columns: Mapping[str, str]
 ) -> DataFrame:
     """Run one of the `file_tasks` on every piece; columns that it leaves out are null."""
-    schema = arrow_schema(columns)
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for piece in batch.to_pylist() for row in task(piece))

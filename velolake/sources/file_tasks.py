@@ -1,6 +1,6 @@
-"""The byte-level work that Spark has no function for: opening, inflating and cutting files.
+"""The byte-level work that Spark has no function for: finding, inflating and cutting files.
 
-Each public function runs in a task on one *piece*: a row that holds a file (`file_bytes`) or
+The work runs in tasks, on one *piece* at a time: a row that holds a file (`file_bytes`) or
 points at one (`location`), and names the byte range `begin`..`end` that this task answers for.
 Whatever is large is streamed, so a task's memory does not grow with its file or archive member.
 """
@@ -14,6 +14,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
@@ -49,7 +50,12 @@ class StorageError(Exception):
     """Storage failed. Unlike damage in a file, this fails the task so that Spark retries it."""
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+class DamagedArchive(Exception):
+    """An archive's directory, or one of its entries, cannot be read."""
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a location as Hadoop writes it."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -60,7 +66,7 @@ class _StoredFile(io.RawIOBase):
     """A seekable file whose read errors cannot be mistaken for a damaged archive."""
 
     def __init__(self, location: str):
-        storage, path = _resolve(location)
+        storage, path = resolve(location)
         self._file = storage.open_input_file(path)
         self._size = self._file.size()
         self._position = 0
@@ -97,16 +103,38 @@ def _chunks(stream: BinaryIO, size: int, limit: float = float("inf")) -> Iterato
         yield chunk
 
 
-def _open_archive(stream: BinaryIO) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
-    """The archive, if it is readable, and its files; of two with one name, the last counts."""
+def folder_entries(folder: dict) -> Iterator[dict]:
+    """The files and subfolders directly inside a folder, except those named with a leading dot."""
+    storage, path = resolve(folder["location"])
+    for entry in storage.get_file_info(fs.FileSelector(path)):
+        is_folder = entry.type == fs.FileType.Directory
+        if (entry.is_file or is_folder) and not entry.base_name.startswith("."):
+            yield {
+                "file_path": folder["file_path"] + entry.base_name + "/" * is_folder,
+                "modified_ns": entry.mtime_ns,
+                "location": f"{folder['location']}/{entry.base_name}",
+                "size": entry.size,
+            }
+
+
+def _open_archive(stream: BinaryIO) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
+    """The archive and its files; of two with one name, the last counts."""
     try:
         archive = zipfile.ZipFile(stream)
-    except _DAMAGE:
-        return None, []
+    except _DAMAGE as damage:
+        raise DamagedArchive(f"{type(damage).__name__}: {damage}") from damage
     entries = {entry.filename: entry for entry in archive.infolist()}
     return archive, [entry for name, entry in entries.items() if not name.endswith("/")]
 
 
+def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int) -> Iterator[bytes]:
+    try:
+        with archive.open(entry) as member:
+            yield from _chunks(member, size)
+    except _DAMAGE as damage:
+        raise DamagedArchive(f"{type(damage).__name__}: {damage}") from damage
+
+
 def _csv_entries(entries: list[zipfile.ZipInfo]) -> list[zipfile.ZipInfo]:
     return [entry for entry in entries if entry.filename.lower().endswith(".csv")]
 
@@ -136,50 +164,61 @@ def _plain_blocks(stream: BinaryIO, piece: dict, block_bytes: int) -> Iterator[d
         yield {"header": header, "body": body}
 
 
-def _member_blocks(
-    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int
-) -> Iterator[dict]:
+def _sound_chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int) -> Iterable[bytes]:
     # The checksum is only known at the end, and a member that fails it must give no rows. So a
     # small member is held back until then, and a large one is inflated a second time.
-    with archive.open(entry) as member:
-        if entry.file_size <= HELD_MEMBER_BYTES:
-            yield from _source_blocks(list(_chunks(member, block_bytes)))
-            return
-        while member.read(READ_BYTES):
-            pass
-    with archive.open(entry) as member:
-        yield from _source_blocks(_chunks(member, block_bytes))
+    if entry.file_size <= HELD_MEMBER_BYTES:
+        return list(_inflate(archive, entry, size))
+    for _ in _inflate(archive, entry, READ_BYTES):
+        pass
+    return _inflate(archive, entry, size)
 
 
 def _labelled(path: str, source: str, blocks: Iterator[dict]) -> Iterator[dict]:
-    label = {"file_path": path, "source_file": source}
     try:
         for block_no, block in enumerate(blocks):
-            yield label | block | {"block_no": block_no}
-    except _DAMAGE as damage:
-        log.warning("Skipping source %s: %s", source, damage)
-        yield label | {"problem": "unreadable"}
+            yield {"file_path": path, "source_file": source, "block_no": block_no} | block
+    except Exception as error:
+        error.add_note(f"While reading {source}")
+        raise
+
+
+def _skipped(path: str, source: str, damage: DamagedArchive | None) -> dict:
+    log.warning("Skipping %s: %s", source, damage or "it holds no CSV")
+    label = {"file_path": path, "source_file": source}
+    if damage is None:
+        return label | {"problem": "no_csv"}
+    return label | {"problem": "unreadable", "error_text": str(damage)}
 
 
 def text_blocks(piece: dict, block_bytes: int) -> Iterator[dict]:
     """The piece's CSV text as blocks of whole records, each with the header of its source.
 
-    Every source gives at least one block. One that cannot be read gives a `problem` instead.
+    Every source gives at least one block; a damaged one gives only a `problem`. Any other error
+    fails the task, so that no source is ever read in part.
     """
-    path = piece["file_path"]
+    path, is_first = piece["file_path"], piece["begin"] == 0
     with _open(piece) as stream:
         if not path.endswith(".zip"):
             yield from _labelled(path, path, _plain_blocks(stream, piece, block_bytes))
             return
-        archive, entries = _open_archive(stream)
+        try:
+            archive, entries = _open_archive(stream)
+        except DamagedArchive as damage:
+            if is_first:
+                yield _skipped(path, path, damage)
+            return
         members = _csv_entries(entries)
-        if not members and piece["begin"] == 0:
-            problem = "no_csv" if archive else "unreadable"
-            log.warning("Skipping archive %s: %s", path, problem)
-            yield {"file_path": path, "source_file": path, "problem": problem}
+        if is_first and not members:
+            yield _skipped(path, path, None)
         for entry in _starting_in(piece, members):
-            blocks = _member_blocks(archive, entry, block_bytes)
-            yield from _labelled(path, f"{path}::{entry.filename}", blocks)
+            source = f"{path}::{entry.filename}"
+            try:
+                chunks = _sound_chunks(archive, entry, block_bytes)
+            except DamagedArchive as damage:
+                yield _skipped(path, source, damage)
+            else:
+                yield from _labelled(path, source, _source_blocks(chunks))
 
 
 def _line_start(stream: BinaryIO, position: int) -> int:
@@ -239,13 +278,14 @@ def chunk_digests(piece: dict, chunk_bytes: int) -> Iterator[dict]:
             chunks = _chunks(stream, chunk_bytes, piece["end"] - begin)
             yield from digests(path, chunks, begin // chunk_bytes)
             return
-        archive, entries = _open_archive(stream)
+        try:
+            archive, entries = _open_archive(stream)
+        except DamagedArchive:
+            return
         for entry in _starting_in(piece, _csv_entries(entries)):
-            try:
-                with archive.open(entry) as member:
-                    yield from digests(f"{path}::{entry.filename}", _chunks(member, chunk_bytes))
-            except _DAMAGE:
-                continue
+            chunks = _inflate(archive, entry, chunk_bytes)
+            with suppress(DamagedArchive):
+                yield from digests(f"{path}::{entry.filename}", chunks)
 
 
 def landing_name(name: str) -> str:
@@ -260,14 +300,10 @@ def _copy_entry(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, copy: BinaryIO
     """Unpack the entry into `copy` and return its size and SHA-256, or None if it is damaged."""
     digest, size = hashlib.sha256(), 0
     try:
-        with archive.open(entry) as member:
-            for chunk in _chunks(member, READ_BYTES):
-                digest.update(chunk)
-                try:
-                    size += copy.write(chunk)
-                except OSError as error:
-                    raise StorageError(str(error)) from error
-    except _DAMAGE:
+        for chunk in _inflate(archive, entry, READ_BYTES):
+            digest.update(chunk)
+            size += copy.write(chunk)
+    except DamagedArchive:
         return None
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
@@ -286,11 +322,14 @@ def extract_entries(piece: dict, landing: str) -> Iterator[dict]:
     """
     label = {"archive_path": piece["file_path"]}
     location = f"{landing}/{landing_name(piece['file_path'])}"
-    storage, folder = _resolve(location)
+    storage, folder = resolve(location)
     with _open(piece) as stream:
-        archive, entries = _open_archive(stream)
-        if archive is None and piece["begin"] == 0:
-            yield label | {"member_name": "", "status": "bad_archive"}
+        try:
+            archive, entries = _open_archive(stream)
+        except DamagedArchive:
+            if piece["begin"] == 0:
+                yield label | {"member_name": "", "status": "bad_archive"}
+            return
         for entry in _starting_in(piece, entries):
             storage.create_dir(folder)
             name, unfinished = landing_name(entry.filename), f"{folder}/.{uuid4().hex}.unfinished"

@@ -22,6 +22,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def lies_within(self, marker: str) -> bool:
+        """Whether this folder, or one above it, has an entry of that name."""
+        folder = self._to_path(f"{self.uri}/")
+        while folder is not None and not self._files.exists(self._to_path(folder, marker)):
+            folder = folder.getParent()
+        return folder is not None
+
     def names_in(self, subfolder: str) -> list[str]:
         """The names directly inside a subfolder; none if it is missing."""
         if not self.has(subfolder):
@@ -41,14 +48,18 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"{self.uri}/{new_name}")
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole, by a `rename`."""
-        unfinished = f"{name}.{uuid4().hex}.unfinished"
-        stream = self._files.create(self._path(unfinished), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a file in place; a reader may meet it half written."""
+        stream = self._files.create(self._path(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear whole, by a `rename`."""
+        unfinished = f"{name}.{uuid4().hex}.unfinished"
+        self.write_text(unfinished, text)
         self.rename(unfinished, name)
 
     def _make_subfolder(self, label: str):

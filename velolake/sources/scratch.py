@@ -40,8 +40,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 
@@ -54,11 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, reader: SparkSession | None = None, **options: str
+) -> Iterator[DataFrame]:
     """`materialize` for large intermediates, which are removed as soon as the block ends.
 
-    The rows come back in the session `reader`, if one is given.
+    The rows come back in the session `reader`, if one is given. `options` go to the writer.
     """
     spark = reader or rows.sparkSession
     with Folder(spark, _own_folder(spark)).temporary_subfolder("step") as folder:
-        yield _write_and_read(rows, f"{folder}/rows", spark)
+        yield _write_and_read(rows, f"{folder}/rows", spark, **options)

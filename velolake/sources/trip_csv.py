@@ -5,10 +5,10 @@ first cut into *blocks* of whole records, each with its source's header. Spark s
 over the cluster, so that even one huge source is split into cells, typed and checked by many tasks.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from velolake.layouts import COLUMN_OF_HEADER, HEADERS, TRIP_COLUMNS
 from velolake.sources import csv_text, file_tasks
 from velolake.sources.drop_folder import (
     PIECE_BYTES,
-    arrow_schema,
     cut_into_pieces,
     for_each_piece,
     holds_bytes,
@@ -29,7 +28,7 @@ from velolake.sources.scratch import materialize
 from velolake.tables import ddl
 
 BLOCK_BYTES = 256 << 10
-_BATCH_CHARS = 1 << 20
+_BATCH_BLOCKS = 32
 
 BLOCK_COLUMNS = {
     "file_path": "string",
@@ -38,11 +37,11 @@ BLOCK_COLUMNS = {
     "header": "array<string>",
     "body": "string",
     "problem": "string",
+    "error_text": "string",
 }
+_SOURCE_COLUMNS = ("file_path", "source_file", "problem", "error_text")
 _RECORD_COLUMNS = {
-    "file_path": "string",
-    "source_file": "string",
-    "problem": "string",
+    **dict.fromkeys(_SOURCE_COLUMNS, "string"),
     "is_record": "boolean",
     **dict.fromkeys(TRIP_COLUMNS, "string"),
 }
@@ -127,19 +126,21 @@ def read_records(blocks: DataFrame) -> DataFrame:
     A block without records gives one row whose `is_record` is false, so that empty and unreadable
     sources are still accounted for. Missing cells and absent columns are null.
     """
-    schema, block_cells = arrow_schema(_RECORD_COLUMNS), csv_text.block_cells
+    trip_cells = csv_text.trip_cells
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, chars = defaultdict(list), 0
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            for name, cells in block_cells(block).items():
-                columns[name] += cells
-            chars += len(block["body"] or "")
-            if chars >= _BATCH_CHARS:
-                yield pa.RecordBatch.from_pydict(columns, schema)
-                columns, chars = defaultdict(list), 0
-        if columns:
-            yield pa.RecordBatch.from_pydict(columns, schema)
+        blank = pa.table(dict.fromkeys(TRIP_COLUMNS, pa.nulls(1, pa.string())))
+        for batch in batches:
+            for first in range(0, len(batch), _BATCH_BLOCKS):
+                some = batch.slice(first, _BATCH_BLOCKS)
+                cells = [*map(trip_cells, some["header"].to_pylist(), some["body"].to_pylist())]
+                counts = np.array([len(table) for table in cells])
+                has_records = pa.array(counts > 0)
+                labels = some.select(_SOURCE_COLUMNS).append_column("is_record", has_records)
+                labels = labels.take(np.repeat(np.arange(len(some)), np.maximum(counts, 1)))
+                rows = pa.concat_tables(table if len(table) else blank for table in cells)
+                records = pa.table([*labels.columns, *rows.columns], list(_RECORD_COLUMNS))
+                yield from records.combine_chunks().to_batches()
 
     return blocks.mapInArrow(split, ddl(_RECORD_COLUMNS))
 

@@ -12,6 +12,7 @@ from copy import deepcopy
 from dataclasses import replace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ from velolake.tables import Table, ddl
 
 RELEASES = "_releases"
 MONTH = "month"
+# A table with versions is rewritten once upserts have added this many folders.
+MAX_VERSION_FOLDERS = 32
+
+_NEWEST_HINT = f"{RELEASES}/newest"
 _DERIVED_FROM = "derived_from"
 
 # The folders of a table, each with the month that it holds, or None if it may hold any.
@@ -38,6 +43,10 @@ def months_of(table: Table, rows: DataFrame) -> set[int] | None:
     return {month for (month,) in rows.select(month_key(table.time_column)).distinct().collect()}
 
 
+def _release_file(number: int) -> str:
+    return f"{RELEASES}/{number:010d}.json"
+
+
 class Warehouse:
     """The tables below one root folder."""
 
@@ -45,16 +54,24 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    def _newest_number(self) -> int:
+        """Counted on from a hint, which may be behind; without one, all releases are listed."""
+        if not self.folder.has(RELEASES):
+            return 0
+        try:
+            number = int(self.folder.read_text(_NEWEST_HINT))
+        except (Py4JJavaError, ValueError):
+            names = (name for name in self.folder.names_in(RELEASES) if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self.folder.has(_release_file(number + 1)):
+            number += 1
+        return number
+
     def releases(self, newest: int) -> list["Release"]:
         """The `newest` few releases, oldest first."""
-        names = sorted(name for name in self.folder.names_in(RELEASES) if name.endswith(".json"))
         return [
-            Release(
-                self,
-                int(name.removesuffix(".json")),
-                json.loads(self.folder.read_text(f"{RELEASES}/{name}")),
-            )
-            for name in names[-newest:]
+            Release(self, number, json.loads(self.folder.read_text(_release_file(number))))
+            for number in range(1, self._newest_number() + 1)[-newest:]
         ]
 
     def latest(self) -> "Release":
@@ -76,8 +93,8 @@ class Warehouse:
         draft = Draft(self, base.number + 1, deepcopy(base.tables))
         yield draft
         if draft.tables != base.tables:
-            name = f"{RELEASES}/{draft.number:010d}.json"
-            self.folder.create_text(name, json.dumps(draft.tables, indent=1))
+            self.folder.create_text(_release_file(draft.number), json.dumps(draft.tables, indent=1))
+            self.folder.write_text(_NEWEST_HINT, str(draft.number))
 
     def write_parts(self, table: Table, rows: DataFrame) -> Parts:
         """Write rows to a new folder in the table's layout, unseen until a release lists it."""
@@ -92,8 +109,7 @@ class Warehouse:
             rows = rows.hint("rebalance", MONTH)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*by_month, *table.sort_by)
-        writer = rows.write.options(**table.write_options).partitionBy(*by_month)
-        writer.parquet(f"{self.folder.uri}/{folder}")
+        rows.write.partitionBy(*by_month).parquet(f"{self.folder.uri}/{folder}")
         if not by_month:
             return {folder: None}
         written = (name for name in self.folder.names_in(folder) if name.startswith(f"{MONTH}="))
@@ -117,11 +133,14 @@ class Release:
         self.tables = tables
 
     def parts(self, table: Table) -> Parts:
-        """The table's folders; raises if it is missing or stored with other columns."""
+        """The table's folders; raises if it is missing or stored with other columns.
+
+        A column that has been added to the table since is null in the older folders.
+        """
         if table.name not in self.tables:
             raise LookupError(f"No table {table.name} in {self.warehouse.folder.uri}")
         stored = self.tables[table.name]
-        if stored["columns"] != table.columns:
+        if not stored["columns"].items() <= table.columns.items():
             raise ValueError(f"{table.name} is stored as ({ddl(stored['columns'])})")
         return stored["parts"]
 
@@ -138,12 +157,16 @@ class Release:
             if months is None or month is None or month in months
         ]
         rows = self.warehouse.read_parts(table.columns, parts)
+        if table.version and len(parts) > 1:
+            newest = F.max_by(F.struct(*table.columns), table.version).alias("newest")
+            rows = rows.groupBy(*table.key).agg(newest).select("newest.*")
         return rows if months is None else rows.where(month_key(table.time_column).isin(*months))
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for name, stored in self.tables.items():
-            self.read(Table(name, stored["columns"])).createOrReplaceTempView(name)
+            table = Table(name, stored["columns"], **stored.get("versioning", {}))
+            self.read(table).createOrReplaceTempView(name)
 
 
 class Draft(Release):
@@ -153,10 +176,13 @@ class Draft(Release):
     """
 
     def create(self, *tables: Table) -> None:
-        """Add the tables that are missing; a stored one must have the declared columns."""
+        """Add the tables that are missing; a stored one must have no undeclared columns."""
         for table in tables:
-            self.tables.setdefault(table.name, {"columns": dict(table.columns), "parts": {}})
+            stored = self.tables.setdefault(table.name, {"columns": {}, "parts": {}})
             self.parts(table)
+            stored["columns"] = dict(table.columns)
+            if table.version:
+                stored["versioning"] = {"key": list(table.key), "version": table.version}
 
     def drop(self, table: Table) -> None:
         """Forget the table of this name, if there is one. No file is removed."""
@@ -167,9 +193,12 @@ class Draft(Release):
         self.tables[table.name].pop(_DERIVED_FROM, None)
         return self.parts(table)
 
-    def adopt(self, table: Table, location: str) -> None:
-        """Count existing Parquet data as part of the table, without copying or changing it."""
-        self._parts_to_change(table)[Folder(self.warehouse.spark, location).uri] = None
+    def adopt(self, table: Table, location: str, month: int | None = None) -> None:
+        """Count existing Parquet data as part of the table, without copying or changing it.
+
+        If all of its rows belong to one `month`, saying so spares other months from reading it.
+        """
+        self._parts_to_change(table)[Folder(self.warehouse.spark, location).uri] = month
 
     def append(self, table: Table, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table, and return them as stored.
@@ -206,23 +235,30 @@ class Draft(Release):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by the table's key, rewriting only the months that they touch."""
         self.create(table)
+        if table.version:
+            self.append(table, rows)
+            if len(self.parts(table)) > MAX_VERSION_FOLDERS:
+                self.replace(table, self.read(table))
+            return
         months = months_of(table, rows)
         untouched = self.read(table, months).join(rows, list(table.key), "left_anti")
         self.replace(table, untouched.unionByName(rows.select(*table.columns)), months)
 
-    def derive(self, table: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+    def derive(self, table: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> bool:
         """Make the table equal to `build` of the source, which must keep rows in their month.
 
         The release notes which folders of the source went in. Next time, only the months whose
         folders differ are built again, unless something else has changed the table in between.
+        Returns whether anything was built.
         """
         self.create(table)
         current, earlier = dict(self.parts(source)), self.tables[table.name].get(_DERIVED_FROM)
         if current == earlier:
-            return
+            return False
         months = None
         if earlier is not None:
             changed = {month for _, month in current.items() ^ earlier.items()}
             months = None if None in changed else changed
         self.replace(table, build(self.read(source, months)), months)
         self.tables[table.name][_DERIVED_FROM] = current
+        return True

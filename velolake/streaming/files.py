@@ -1,22 +1,23 @@
 """Loading trip files as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from velolake.plans.load import (
-    LOAD_LOG,
-    QUARANTINE,
-    LoadRules,
-    load_blocks,
-    next_run_no,
-    unseen_files,
-)
-from velolake.sources.trip_csv import read_blocks
+from velolake.plans.load import LOAD_LOG, QUARANTINE, LoadRules, load_new_files, next_run_no
+from velolake.sources.drop_folder import list_drop_folder
 from velolake.sources.warehouse import Draft
 from velolake.streaming.sink import Sink
 from velolake.tables import STAGING
 
 
+def _loader(sink: Sink, rules: LoadRules, run_no: int | None) -> Callable[[Draft, DataFrame], None]:
+    sink.warehouse.create(STAGING, QUARANTINE, LOAD_LOG)
+    run_no = run_no or next_run_no(sink.warehouse.latest())
+    return lambda draft, files: load_new_files(draft, files, rules, run_no)
+
+
 def load_arriving_files(
     files: DataFrame, sink: Sink, rules: LoadRules, run_no: int | None = None
 ) -> StreamingQuery:
@@ -25,10 +26,19 @@ def load_arriving_files(
     A scheduler can give the `run_no`; otherwise the log's numbers are continued. A batch that is
     replayed after its release finds its files in the log, and adds nothing.
     """
-    sink.warehouse.create(STAGING, QUARANTINE, LOAD_LOG)
-    run_no = run_no or next_run_no(sink.warehouse.latest())
+    return sink.start("trip_files", files, _loader(sink, rules, run_no))
 
-    def load(draft: Draft, arrived: DataFrame) -> None:
-        load_blocks(draft, read_blocks(unseen_files(draft, arrived)), rules, run_no)
 
-    return sink.start("trip_files", files, load)
+def watch_drop_folder(
+    location: str, sink: Sink, rules: LoadRules, run_no: int | None = None
+) -> StreamingQuery:
+    """`load_arriving_files` for a real folder.
+
+    Spark's file source would hide empty files and names that start with `_`. So the stream only
+    sets the pace: each batch lists the folder, and the log tells which files are new.
+    """
+    spark, load = sink.warehouse.spark, _loader(sink, rules, run_no)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return sink.start(
+        "drop_folder", ticks, lambda draft, _: load(draft, list_drop_folder(spark, location))
+    )

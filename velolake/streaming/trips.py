@@ -5,15 +5,19 @@ upsert the keys that a batch changed. They store whole values, never increments,
 makes a replayed batch harmless. So a stream must carry all trips, from the first one on.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velolake.functions.clock import day_of, on_days
 from velolake.operators.facts import daily_fact, departures
 from velolake.operators.repeats import unseen_trips
 from velolake.operators.stations import ATTRIBUTES, merge_stations, trip_ends
+from velolake.sources.folder import Folder
 from velolake.sources.scratch import materialized
-from velolake.sources.warehouse import Draft, months_of
+from velolake.sources.warehouse import RELEASES, Draft, Release
 from velolake.streaming.sink import Sink
 from velolake.tables import DAILY_FACT, STAGING, STATIONS, Table, trip_table
 
@@ -24,7 +28,8 @@ LIVE_STATIONS = Table(
     sort_by=("station_id",),
 )
 
-DISTINCT_TRIPS = trip_table("distinct_trips")
+# Sorted by time, so that a scan for a few days skips the pages of all others.
+DISTINCT_TRIPS = replace(trip_table("distinct_trips"), sort_by=("starttime",))
 
 SLIDING_DEPARTURES = Table(
     "sliding_departures",
@@ -53,11 +58,18 @@ BIKE_REGISTER = Table(
     },
     key=("bikeid",),
     sort_by=("bikeid",),
+    version="trips",
 )
 
 
 def read_trip_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Staged trips, as their Parquet files appear below a folder; `options` go to the source."""
+    """Staged trips, as their Parquet files appear below a folder; `options` go to the source.
+
+    Files must only ever be added there. A warehouse's folders are refused: they also hold replaced
+    and unpublished copies of its rows, which a stream would count again.
+    """
+    if Folder(spark, folder).lies_within(RELEASES):
+        raise ValueError(f"{folder} belongs to a warehouse; stream from an append-only folder")
     reader = spark.readStream.schema(STAGING.schema).options(**options)
     return reader.parquet(folder, recursiveFileLookup=True)
 
@@ -124,7 +136,7 @@ def bike_register(trips: DataFrame) -> DataFrame:
 
 
 def maintain_bike_register(trips: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep the `bike_register` up to date."""
+    """Keep the `bike_register` up to date; a batch writes only the bikes that it changed."""
     return _upsert_changes(bike_register(trips), BIKE_REGISTER, sink)
 
 
@@ -155,16 +167,33 @@ def maintain_stations(trips: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(LIVE_STATIONS.name, latest_stations(trips), merge)
 
 
+def append_with_days(draft: Draft, trips: DataFrame) -> None:
+    """Add distinct trips with a note of their `start_day`.
+
+    Spark skips Parquet pages by dates, but not by times without a zone.
+    """
+    dated = trips.withColumn("start_day", day_of("starttime"))
+    draft.append(DISTINCT_TRIPS, dated, notes=["start_day"])
+
+
+def seen_on_same_days(release: Release, trips: DataFrame) -> DataFrame:
+    """The stored distinct trips that started on a day, or lack one, like any of these trips."""
+    days = [day for (day,) in trips.select(day_of("starttime")).distinct().collect()]
+    months = {day.year * 100 + day.month if day else 0 for day in days}
+    dated = replace(DISTINCT_TRIPS, columns={**DISTINCT_TRIPS.columns, "start_day": "date"})
+    is_wanted = F.isnull("start_day") | on_days("start_day", filter(None, days))
+    return release.read(dated, months).where(is_wanted)
+
+
 def maintain_distinct_trips(trips: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each trip to a table the first time that it is seen.
 
-    The table itself is the memory: a batch is compared with the stored months that it touches.
+    The table itself is the memory: a batch is compared with the stored days that it touches.
     `dropDuplicates` would keep a second copy of every trip in the state store for ever.
     """
 
     def append_unseen(draft: Draft, batch: DataFrame) -> None:
-        seen = draft.read(DISTINCT_TRIPS, months_of(DISTINCT_TRIPS, batch))
-        draft.append(DISTINCT_TRIPS, unseen_trips(batch, seen))
+        append_with_days(draft, unseen_trips(batch, seen_on_same_days(draft, batch)))
 
     sink.warehouse.create(DISTINCT_TRIPS)
     return sink.start(DISTINCT_TRIPS.name, trips, append_unseen)

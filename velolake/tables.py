@@ -1,7 +1,7 @@
 """Declared schemas, keys and file layouts of the warehouse's core tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from velolake.layouts import TRIP_COLUMNS, TRIP_TYPES
 
@@ -18,6 +18,9 @@ class Table:
     With a `time_column` it is kept as one folder per month, so that jobs can read and replace
     single months. Rows are shuffled to their months, unless they `arrive_by_month` as it is.
     Files are sorted by `sort_by`, which lets Parquet statistics serve as an index.
+
+    `version` names a column that grows whenever a key's row changes. Upserts then only add their
+    rows, and readers take the newest of each key.
     """
 
     name: str
@@ -26,7 +29,7 @@ class Table:
     time_column: str | None = None
     arrive_by_month: bool = False
     sort_by: tuple[str, ...] = ()
-    write_options: Mapping[str, str] = field(default_factory=dict)
+    version: str | None = None
 
     @property
     def schema(self) -> str:
@@ -38,9 +41,10 @@ def trip_table(name: str, columns: Mapping[str, str] = TRIP_TYPES) -> Table:
     return Table(name, columns, time_column="starttime", sort_by=("start_station_id", "starttime"))
 
 
-def year_slice_table(year: int) -> Table:
+def year_slice_table(year: int, arrive_by_month: bool = False) -> Table:
     """Declare the table of the trips that started in one year; it inherits staging's order."""
-    return Table(f"stg_trips_{year}", TRIP_TYPES, time_column="starttime", arrive_by_month=True)
+    name = f"stg_trips_{year}"
+    return Table(name, TRIP_TYPES, time_column="starttime", arrive_by_month=arrive_by_month)
 
 
 STAGING = trip_table(
@@ -68,6 +72,19 @@ DAILY_FACT = Table(
     sort_by=("station_id", "trip_date"),
 )
 
+CROSSWALK = Table(
+    "station_crosswalk",
+    {
+        "station_code": "string",
+        "trip_ends": "bigint",
+        "loaded_id": "bigint",
+        "votes": "bigint",
+        "station_id": "bigint",
+    },
+    key=("station_code",),
+    sort_by=("station_code",),
+)
+
 # What every quarantine table keeps of a refused row: why, which cells failed how, and its cells.
 REFUSAL_COLUMNS = {
     "rejection": "string",
