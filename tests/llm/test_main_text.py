@@ -35,6 +35,7 @@ LAYOUTS = {
         <div><div>Kim wrote:</div><p>{OPINION}</p><a href=#>Reply</a></div></div></div>
         <div>© Copyright The Daily Gull</div>""",
 }
+SCRAPS = '< > </ <! <![ <!-- p li tr td b svg & &# ; = " ? x ] \x00'.split()
 
 
 def texts_of(page):
@@ -68,7 +69,7 @@ def test_a_block_knows_its_path_and_links():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- p li tr td b svg & &# ; = \" ? x ] \x00".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_text_can_be_split(parts):
     assert all(text and text == text.strip() for text in texts_of("".join(parts)))
 
@@ -107,7 +108,8 @@ def test_odd_long_and_repeated_pages_each_get_a_text(spark, labeller):
     long = f"<nav>{LINKS}</nav>{'<div>' * 5000}<article>{BODY}{f'<p>{ONE}' * 15_000}</article>"
     wanted = {None: "", "": "", "<p> </p>": "", f"<nav>{LINKS}</nav>": "", LAYOUTS["tags"]: ARTICLE}
     wanted[long] = ARTICLE + f" {ONE}" * 15_000
-    pages = with_clashing_columns(spark.createDataFrame([(None, None, it) for it in wanted] * 2, PAGES))
+    rows = [(None, None, page) for page in wanted] * 2
+    pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     found = extract_main_text(pages.withColumn("text", pages["url"]), labeller)
     assert found.columns == [*pages.columns, "text"]
     assert_same_rows(found.select("html", "text"), [*wanted.items()] * 2)

@@ -37,6 +37,14 @@ def ranges(starts, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` places lie in any of the ranges."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, ends, np.int32(-1))
+    return depth[:-1].cumsum(dtype=np.int32) > 0
+
+
 def list_sums(flat: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarray:
     totals = np.zeros(len(flat) + 1, dtype)
     np.cumsum(flat, out=totals[1:])

@@ -30,6 +30,8 @@ ENDED_BY = {
 
 _NAMING_ATTRIBUTES = ("class", "id", "role")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as `has-sidebar` or `tag-ads` tell a state or topic, not what the element is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|\S*-(?:open|closed)\b)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -79,7 +81,8 @@ class _Splitter(HTMLParser):
         steps = [tag]
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES:
-                steps += (f".{part.lower()}" for part in _NAME_PART.findall(value or ""))
+                parts = _NAME_PART.findall(_STATE_NAME.sub("", value or ""))
+                steps += (f".{part.lower()}" for part in parts)
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 is_hidden = True
         if tag not in INLINE:
@@ -134,8 +137,26 @@ def split_into_blocks(html: str) -> list[Block]:
     or comment that the page breaks off in is dropped.
     """
     splitter = _Splitter()
-    splitter.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    splitter.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     if not _UNFINISHED_TAG.match(splitter.rawdata):
         splitter.close()
     splitter.end_block()
     return splitter.blocks
+
+
+def neighbourhoods(blocks: list[Block]) -> list[tuple[int, int]]:
+    """For each block, the range of blocks in the smallest element that holds it and another."""
+    firsts, ends, parents, element, holders = [0], [len(blocks)], [0], 0, []
+    for number, block in enumerate(blocks):
+        for _ in range(block.climb):
+            ends[element], element = number, parents[element]
+        for _ in range(block.descent):
+            firsts.append(number)
+            ends.append(len(blocks))
+            parents.append(element)
+            element = len(parents) - 1
+        holders.append(element)
+    for element, parent in enumerate(parents):
+        if ends[element] - firsts[element] == 1:
+            firsts[element], ends[element] = firsts[parent], ends[parent]
+    return [(firsts[element], ends[element]) for element in holders]

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm import lstm
-from velolake.llm.arrays import bounds_of, owners, ranges
+from velolake.llm.arrays import bounds_of, covered, owners, ranges
 from velolake.llm.frames import text_or_empty
-from velolake.llm.html_blocks import Block, split_into_blocks
+from velolake.llm.html_blocks import Block, neighbourhoods, split_into_blocks
 from velolake.llm.learning import Adam
 from velolake.llm.page_examples import Example, PageComposer, label_by_markup
 from velolake.llm.words import find_words, small_batches
@@ -27,8 +27,8 @@ PATH_STEPS = 256
 WORD_BUCKETS = 64
 STATE_WIDTH = 24
 
-_COMPOSED_PAGES = 1500
-_TRAINING_STEPS = 300
+_COMPOSED_PAGES = 2000
+_TRAINING_STEPS = 500
 _PAGES_PER_STEP = 32
 _RATE = 0.02
 # Long pages are trained on in parts of this many blocks, which bounds the time of a step.
@@ -45,16 +45,25 @@ class BlockLabeller(NamedTuple):
     weights: lstm.Weights
 
     def main_texts(self, pages: Sequence[list[Block]]) -> list[str]:
-        blocks = [block for page in pages for block in page]
-        bounds = bounds_of([len(page) for page in pages])
-        vectors = _block_vectors(blocks, self.path_columns)
+        vectors, bounds = _block_vectors(pages, self.path_columns), bounds_of([*map(len, pages)])
         is_main = iter(lstm.predict(self.weights, vectors, bounds) > 0.5)
         return [" ".join(block.text for block in page if next(is_main)) for page in pages]
 
 
-def _block_vectors(blocks: Sequence[Block], path_columns: dict[str, int]) -> np.ndarray:
-    """Per block: the steps of its path, its words' shares of the hash buckets, and its shape."""
-    numbers = {}
+def _placings(pages: Sequence[list[Block]], prose: np.ndarray, is_headline: np.ndarray):
+    """Per block: its neighbourhood's share of the page's prose, and if it lies in a headline's."""
+    bounds = bounds_of([*map(len, pages)])
+    page = owners(bounds)
+    around = np.array([span for blocks in pages for span in neighbourhoods(blocks)], np.int64)
+    first, end = around.reshape(-1, 2).T + bounds[page]
+    before = bounds_of(prose)
+    share = (before[end] - before[first]) / (1 + np.diff(before[bounds]))[page]
+    return np.column_stack([2 * share, covered(len(page), first[is_headline], end[is_headline])])
+
+
+def _block_vectors(pages: Sequence[list[Block]], path_columns: dict[str, int]) -> np.ndarray:
+    """Per block: the steps of its path, its words' shares of the hash buckets, shape and place."""
+    blocks, numbers = [block for page in pages for block in page], {}
     path_of_block = [numbers.setdefault(block.path, len(numbers)) for block in blocks]
     paths = np.zeros((len(numbers), len(path_columns)), np.float32)
     for path, number in numbers.items():
@@ -67,7 +76,9 @@ def _block_vectors(blocks: Sequence[Block], path_columns: dict[str, int]) -> np.
 
     shapes = [(1, 2 * it.link_share, it.text[-1] in ".!?", it.climb, it.descent) for it in blocks]
     shapes = np.minimum(np.reshape(shapes, (-1, 5)), 4)
-    parts = [paths[path_of_block], bags / sizes[:, None], np.log(sizes) / 2, shapes]
+    is_headline = np.array(["h1" in block.path for block in blocks], bool)
+    placings = _placings(pages, sizes * (shapes[:, 1] < 1), is_headline)
+    parts = [paths[path_of_block], bags / sizes[:, None], np.log(sizes) / 2, shapes, placings]
     return np.column_stack([part.astype(np.float32) for part in parts])
 
 
@@ -78,7 +89,7 @@ def train_labeller(examples: Sequence[Example], seed: int = 0) -> BlockLabeller:
     )
     known = [step for step, pages in steps.most_common(PATH_STEPS) if pages >= _LEAST_PAGES]
     path_columns = {step: column for column, step in enumerate(known)}
-    vectors = _block_vectors([block for blocks, _ in examples for block in blocks], path_columns)
+    vectors = _block_vectors([blocks for blocks, _ in examples], path_columns)
     labels = np.concatenate([labels for _, labels in examples])
     page_bounds = bounds_of([len(blocks) for blocks, _ in examples])
     starts = np.flatnonzero(ranges(0, np.diff(page_bounds)) % _TRAINING_BLOCKS == 0)

@@ -27,6 +27,8 @@ PARTS = {
     "sharing": ("footer", "share sharing social tags"),
     "comments": ("section", "comment comment-list comments discussion replies reply responses"),
 }
+# Ways to set a part apart without saying what it is.
+_BOXES = (*["<div>{}</div>"] * 3, "<section>{}</section>", "<table><tr><td>{}</td></tr></table>")
 # Made-up wording of the kind that surrounds articles.
 STOCK_PHRASES = {
     "menu": "Home|News|About us|Contact|Log in|Search|Next|Previous|Skip to content",
@@ -43,17 +45,17 @@ _AROUND_ARTICLE = frozenset(
     {PARTS[part][0] for part in STOCK_PHRASES} - {"section"}
     | {f".{name}" for part in STOCK_PHRASES for name in PARTS[part][1].split()}
 )
+_HEADER = frozenset(["header", ".header", ".head"])
 # Stands before article text in a composed page, so that its blocks can be told after parsing.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def label_by_markup(blocks: list[Block]) -> list[bool]:
     """Which blocks the markup says are the article; none, if it does not say."""
     holder = "article" if any("article" in block.path for block in blocks) else "main"
-    return [
-        holder in path and not (path & _AROUND_ARTICLE) - ({"header"} if "h1" in path else set())
-        for path in (block.path for block in blocks)
-    ]
+    # An article's headline may stand in a header of its own.
+    paths = (it.path - _HEADER if "h1" in it.path else it.path for it in blocks)
+    return [holder in path and path.isdisjoint(_AROUND_ARTICLE) for path in paths]
 
 
 class PageComposer:
@@ -62,10 +64,11 @@ class PageComposer:
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs = [text.replace(_MARK, "?").split() for text in paragraphs]
         self._random = Random(seed)
-        self._style = "tags"
+        self._style = self._box = ""
 
     def example(self) -> Example:
-        self._style = self._random.choice(["tags", "names", "names", "mixed", "bare"])
+        self._style = self._random.choice(["tags", "names", "names", "mixed", "bare", "bare"])
+        self._box = self._random.choice(_BOXES)
         blocks = split_into_blocks(self._page())
         plain = [block._replace(text=block.text.replace(_MARK, "")) for block in blocks]
         return plain, [_MARK in block.text for block in blocks]
@@ -93,7 +96,7 @@ class PageComposer:
         tag, names = PARTS[part]
         style = self._random.choice(["tags", "names"]) if self._style == "mixed" else self._style
         if style == "bare" or part in ("article", "frame") and self._random.random() < 0.2:
-            return self._tagged("div div div section", html)
+            return self._box.format(html)
         if style == "tags" and part != "comments" and self._random.random() < 0.75:
             return f"<{tag}>{html}</{tag}>"
         tag = self._random.choice(["div", "div", "section", tag])
@@ -114,7 +117,7 @@ class PageComposer:
         button = self._tagged("button label", self._phrase(part))
         return self._part(
             part,
-            self._tagged("- - p div span small", text)
+            self._tagged("- - p p div span small b", text)
             + self._sometimes(0.25, self._links(part))
             + self._sometimes(0.6 if part in ("form", "notice") else 0, button),
         )
@@ -131,20 +134,22 @@ class PageComposer:
         heading = self._sometimes(0.7, self._tagged("h2 h3 h4", self._phrase("sidebar")))
         teasers = self._several(3, lambda: self._tagged("- div article", f"<p>{self._prose()}</p>"))
         links = self._links("sidebar", 9)
-        bodies = [links, teasers + links] + [teasers] * (self._style != "bare")
+        bodies = [links, links, teasers, teasers + links, self._prose(20) + links]
         return self._part("sidebar", heading + self._random.choice(bodies))
 
     def _comments(self) -> str:
         is_signed = self._style == "bare" or self._random.random() < 0.6
         holder, signature = self._random.choice(["div", "li", "article"]), self._random.random()
+        name_tag, has_wording = self._random.choice(["a", "b", "span"]), self._random.random() < 0.5
 
         def comment() -> str:
-            author = f"<b>{self._prose(2)}</b> {self._phrase('comments')} " * is_signed
+            said = self._phrase("comments") * has_wording
+            author = f"<{name_tag}>{self._prose(2)}</{name_tag}> {said} " * is_signed
             author = f"<div>{author}</div>" if signature < 0.6 else author
-            reply = "<a>Reply</a>" * (is_signed and signature > 0.3)
+            reply = "<a>Reply</a>" * (has_wording and signature > 0.3)
             return f"<{holder}>{author}{self._tagged('p p div', self._prose())}{reply}</{holder}>"
 
-        heading = self._sometimes(0.7, self._tagged("h2 h3", self._phrase("comments")))
+        heading = self._sometimes(0.5, self._tagged("h2 h3", self._phrase("comments")))
         return self._part("comments", heading + self._several(6, comment))
 
     def _passage(self, paragraph_tag: str) -> str:
@@ -176,8 +181,10 @@ class PageComposer:
             return self._passage(tag)
 
         title = self._tagged("h1 h1 h1 h2", _MARK + self._prose(14))
-        if title.startswith("<h1") and self._style == "tags":
-            title = self._tagged("- - header", title)
+        if title.startswith("<h1") and self._random.random() < 0.3:
+            holder = self._random.choice(["header", "div"])
+            name = self._random.choice(["", "entry-header", "post-head", "title"])
+            title = f'<{holder} class="{name}">{title}</{holder}>'
         return self._part(
             "article",
             self._sometimes(0.85, title)
@@ -203,4 +210,5 @@ class PageComposer:
             + middle
             + some_of((0.15, "form"), (0.85, "footer"), (0.15, "notice"))
         )
-        return self._part("frame", page) if self._random.random() < 0.3 else page
+        page = self._part("frame", page) if self._random.random() < 0.3 else page
+        return f"<form>{page}</form>" if self._random.random() < 0.08 else page
