@@ -78,14 +78,15 @@ def test_odd_long_and_repeated_rows_are_each_scored(spark, model):
 def test_nothing_is_toxic_without_a_toxic_example(spark, texts, labels):
     docs = documents(spark, texts)
     model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS), CATEGORIES)
-    assert [row.p_toxic < 0.05 for row in score_toxicity(docs, model).collect()] == [True] * len(texts)
+    assert score_toxicity(docs, model).where("p_toxic < 0.05").count() == len(texts)
 
 
 def test_held_out_sample_documents_are_judged_well(spark, large_dir):
     docs, labels = (queries.read_table(spark, large_dir, it) for it in ("documents", "labels"))
-    judged = queries.judge_toxicity(docs, labels.where("doc_id % 4 <> 0"))
-    plan = physical_plan(judged.where("NOT rejected"))
+    scored = score_toxicity(docs, queries.toxicity_model(docs, labels.where("doc_id % 4 <> 0")))
+    plan = physical_plan(scored.where("p_toxic < 0.5"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
-    held_out = judged.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    rejected = dict(held_out.selectExpr("toxic", "INT(rejected) AS out").groupBy("toxic").avg("out").collect())
+    held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    verdicts = held_out.selectExpr("toxic", "INT(p_toxic >= 0.5) AS rejected")
+    rejected = dict(verdicts.groupBy("toxic").avg("rejected").collect())
     assert rejected[1] >= 0.95 and rejected[0] <= 0.005

@@ -17,7 +17,7 @@ from velolake.llm.pivot_index import highest_products, quantize
 from velolake.llm.pseudonyms import pseudonymize
 from velolake.llm.repeated_passages import remove_repeated_passages
 from velolake.llm.token_counts import count_tokens
-from velolake.llm.toxicity import fit_toxicity, score_toxicity
+from velolake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
@@ -43,10 +43,16 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `p_junk`, `p_toxic` and `rejected`, from labels for `quality` and `toxic`."""
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The chain for labels of `quality` and `toxic`: first whether a text is junk, then toxic."""
     categories = labels.selectExpr("doc_id", "1 - quality AS junk", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs, categories, ["junk", "toxic"]))
+    return fit_toxicity(docs, categories, ["junk", "toxic"])
+
+
+def judge_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add `p_junk`, `p_toxic` and `rejected`, as learnt from the folder's labelled documents."""
+    tables = (read_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, toxicity_model(*tables))
     return scored.withColumn("rejected", F.col("p_toxic") >= TOXIC_FROM)
 
 
@@ -98,9 +104,9 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probabilities of being junk and of being toxic, and whether it is rejected."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return judge_toxicity(docs, labels).select("doc_id", "p_junk", "p_toxic", "rejected")
+    """Whether each document is rejected as toxic, with its probability in each category."""
+    judged = judge_toxicity(read_table(spark, data_dir, "documents"), data_dir)
+    return judged.select("doc_id", "rejected", "p_toxic", "p_junk")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
