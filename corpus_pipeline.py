@@ -2,18 +2,24 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. Its
 result is written to the shared folder before the next one starts, so a lost executor costs one
-stage at most. All stages but the last return the columns that they were given.
+stage at most. All stages but the last return the columns that they were given, whatever further
+ones there are. Texts are always read whole, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm import queries
-from velolake.llm.frames import store_result
+from velolake.llm.frames import Steps, store_result
 from velolake.llm.mixing import mix_sources, repeat_as_taken, repeating_weights
 from velolake.llm.near_duplicates import drop_near_duplicates
 from velolake.llm.packing import pack_pieces
 from velolake.llm.pseudonyms import pseudonymize
+from velolake.session import build_session
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -30,13 +36,18 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier chain, fitted to the folder's labels, does not reject."""
-    judged = queries.judge_toxicity(_set_aside(docs), queries.read_table(spark, sf_dir, "labels"))
-    return judged.where("NOT rejected").select("row.*")
+    """The documents that a classifier chain, fitted to the folder's labels, does not reject.
+
+    Each row is judged by its text alone; null and empty texts stay.
+    """
+    return queries.judge_toxicity(_set_aside(docs), sf_dir).where("NOT rejected").select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first of each class of documents that share 80% of their five-word shingles."""
+    """The least id of each class of documents that share 80% of their five-word shingles.
+
+    Of rows with one id, one stays. Rows without an id or without words match nothing and stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
@@ -46,13 +57,19 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under its own id; wordless ones never."""
+    """Each document as often as the mix takes it, under its own id.
+
+    Null is a source like any other, and a text without words is never taken.
+    """
     weights = repeating_weights(docs, queries.SOURCE_WEIGHTS)
     return _with_new_text(repeat_as_taken(mix_sources(_set_aside(docs), weights)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, piece by piece, each with its place in a training sequence."""
+    """The token ids of every row, piece by piece, each with its place in a training sequence.
+
+    A repeated row is packed each time, and a null or empty text is one end token.
+    """
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -66,8 +83,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Without documents, the result is empty."""
+    """Apply all stages to the folder's `documents`. Only the last result stays stored."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_result(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Steps() as steps:
+        for stage in earlier:
+            docs = steps.store(stage(spark, docs, sf_dir))
+        return store_result(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
