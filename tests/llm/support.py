@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "  Two   words\n\n",
     "It's 10:30, isn't it?  We'll see... (U.S.A., 1,000.5)",
     "nul\x00byte \x1c sep\x1f arator \x85 next",
-    "no break   em   space　   line \n\nend",
-    "Straße İstanbul ΟΔΥΣΣΕΥΣ, é ́mark 中文，没有空格。 🙂🙂 ᠀ x",
+    "no\u00a0break \u00a0 em\u2003 \u2003space\u3000 \u2028 line\u00a0\n\nend",
+    "Straße İstanbul ΟΔΥΣΣΕΥΣ, e\u0301 \u0301mark 中文，没有空格。 🙂🙂 ᠀ x",
     "<|endoftext|> a<|endoftext|>b <|startoftext|> <|endoftext|><|endoftext|> <|endoftext",
     "a" * 5000,
     "tabs\t\tand \r\nreturns \n \n x  ",

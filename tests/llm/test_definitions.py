@@ -15,5 +15,6 @@ def test_query_matches_its_definition(spark, sample_dir, query):
         connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     expected = connection.sql(sql_definition("velolake.llm", query.__name__)).to_arrow_table()
     actual = query(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -53,7 +53,7 @@ def assert_exact_mix(mixed):
 @pytest.fixture
 def uneven(spark):
     random = Random(3)
-    names = ["hot"] * 300 + ["Zed", "ä", "￿", "𝔞", "", None] * 20 + ["tiny", "small", "small"]
+    names = ["hot"] * 300 + ["Zed", "ä", "\uffff", "𝔞", "", None] * 20 + ["tiny", "small", "small"]
     texts = [" \n".join(prose(random, random.randint(1, 60))) for _ in names]
     texts += [*ODD_TEXTS, " ".join(prose(random, 100_000)), None]
     names += ["odd"] * len(ODD_TEXTS) + ["hot", "wordless"]

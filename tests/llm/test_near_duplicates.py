@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows
 from velolake.llm import queries
 from velolake.llm.arrays import bounds_of
 from velolake.llm.hyperminhash import (
@@ -67,7 +67,7 @@ def test_estimates_are_unbiased(size):
 def test_chance_agreements_are_as_frequent_as_the_correction_says():
     unrelated = np.random.default_rng(0).integers(2**64, size=(400, 2000), dtype=np.uint64)
     sketches = sketches_of(*unrelated)
-    agreeing = [np.sum((one == other) & (one < BORROWED)) for one, other in combinations(sketches, 2)]
+    agreeing = [np.sum((a == b) & (a < BORROWED)) for a, b in combinations(sketches, 2)]
     assert np.mean(agreeing) == pytest.approx(expected_collisions(2000, np.array(2000)), rel=0.08)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, physical_plan
 from velolake.llm import queries
 from velolake.llm.feistel import permute, place
 from velolake.llm.pseudonyms import pseudonymize
@@ -35,7 +35,7 @@ def is_social_security(text):
 
 
 def shape(text):
-    return ["9" if it.isdigit() else "A" if it.isupper() else "a" if it.isalpha() else it for it in text]
+    return [(it.isdigit(), it.isupper()) if it.isalnum() else it for it in text]
 
 
 VALUES = {
@@ -141,7 +141,7 @@ def test_the_sample_corpus_loses_its_addresses_and_comes_back_whole(spark, sampl
     hidden = queries.pseudonymized_documents(spark, sample_dir)
     after = by_id(hidden)
     personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b(?:\d{1,3}\.){3}\d{1,3}\b")
-    found = [(doc["doc_id"], it) for doc in records(docs) for it in personal.findall(doc["text"] or "")]
+    found = [(doc_id, it) for doc_id, text in docs.collect() for it in personal.findall(text or "")]
     assert found and not [value for doc_id, value in found if value in after[doc_id]["text"]]
     restored = pseudonymize(hidden, queries.pseudonym_key(spark), inverse=True)
     assert_same_rows(restored.drop("n_replaced"), docs)

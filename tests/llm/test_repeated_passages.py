@@ -31,7 +31,8 @@ def assert_equals_brute_force(docs, window):
         row = found[doc_id]
         assert (row["n_words"], row["n_removed"]) == (len(words), len(removed))
         assert {at for span in row["removed"] for at in range(*span.values())} == removed
-        assert row["text"].encode().split() == [w for at, w in enumerate(words) if at not in removed]
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        assert row["text"].encode().split() == kept
 
 
 @settings(deadline=None)
@@ -40,7 +41,8 @@ def test_a_name_always_stands_for_the_same_words(words):
     meanings = {}
     for symbols in recompress(words):
         for name, start, end in zip(symbols.name, symbols.start, symbols.end):
-            assert meanings.setdefault(name, words[start:end].tobytes()) == words[start:end].tobytes()
+            meaning = words[start:end].tobytes()
+            assert meanings.setdefault(name, meaning) == meaning
 
 
 @settings(max_examples=500, deadline=None)
@@ -62,7 +64,7 @@ def test_neighbouring_windows_mostly_share_their_core():
 @pytest.mark.parametrize("window", [1, 4, 20, 200])
 def test_planted_and_periodic_repeats_are_removed_exactly(spark, window):
     random = Random(window)
-    passages = [prose(random, max(size, 1)) for size in (window - 1, window, window + 1, 3 * window)]
+    passages = [prose(random, size or 1) for size in (window - 1, window, window + 1, 3 * window)]
     texts = [
         prose(random, random.randrange(30)) + random.choice(passages) + prose(random, number % 9)
         for number in range(150)

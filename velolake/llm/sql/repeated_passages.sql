@@ -22,6 +22,7 @@ judged AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM docs LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
