@@ -15,6 +15,7 @@ from velolake.layouts import TRIP_COLUMNS
 from velolake.operators.medians import BAND_WIDTH, medians
 from velolake.operators.repeats import unseen_trips
 from velolake.operators.skew import lookup_join, salted_join
+from velolake.operators.timeline import Timeline
 from velolake.plans.queries import load_trip_files
 from velolake.sources.datasets import read_trips
 from velolake.tables import Table
@@ -37,6 +38,15 @@ def test_cutting_busy_bikes_into_stretches_changes_nothing(spark, request, folde
     assert_matches_sql(result, data_dir, sql_definition("velolake.analytics", name))
 
 
+def test_a_flood_within_one_second_is_cut_into_stretches_too(spark):
+    flood = spark.range(8000).selectExpr("7L AS bike", "TIMESTAMP_NTZ '2025-01-01' AS start", "id")
+    timeline = Timeline(flood, "bike", busy_rows=100)
+    counted = timeline.with_earlier_count(flood, ["start", "id"], "earlier", "true")
+    assert counted.where("earlier = id").count() == 8000
+    stretches = spark.read.parquet(*counted.inputFiles()).groupBy("stretch").count()
+    assert stretches.agg(F.max("count")).first()[0] < 2000
+
+
 @pytest.fixture
 def skewed_rows(spark):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"

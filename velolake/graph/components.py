@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, not with the length of its longe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.operators.skew import salted_join
 from velolake.sources.scratch import materialize
 
 # Throughout, an edge is kept as (high, low): its greater and its lesser node.
@@ -16,7 +17,9 @@ _BOTH_DIRECTIONS = "stack(2, high, low, low, high) AS (node, other)"
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of it and its neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    # The centre of a large component is the lesser end of most of its edges.
+    relinked = salted_join(edges, least, ["low"], "left")
+    return relinked.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -14,14 +14,23 @@ _SAMPLED_PER_SALT = 100
 _BYTES_PER_FIELD = 16
 
 
+def _all_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut the rows into about equal ranges of that order, one for each task."""
+    return rows.repartitionByRange(_all_tasks(rows), *order)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys over all tasks, for rows that are about to multiply.
 
     Adaptive execution sizes tasks by the bytes that go in, and would give them to only a few.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_all_tasks(rows), *keys)
 
 
 def fits_broadcast(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:

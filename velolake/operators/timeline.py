@@ -1,8 +1,8 @@
 """Running computations over each key's rows in time order, when one key may have most of the rows.
 
 A plain window sorts all rows of a key in one task. Here the rows of a *busy* key are cut into
-one-hour stretches that are sorted apart, and only one summary row per stretch is put in order to
-carry the result from stretch to stretch. All other keys get the plain window.
+stretches of about equal size that are sorted apart, and only one summary row per stretch is put in
+order to carry the result from stretch to stretch. All other keys get the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.clock import hour_index
 from velolake.functions.ordering import nulls_last
-from velolake.operators.skew import HOT_KEYS
+from velolake.operators.skew import HOT_KEYS, spread_in_order
+from velolake.sources.scratch import materialize
 
 BUSY_ROWS = 20_000
 
@@ -22,8 +22,8 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 class Timeline:
     """Knows which values of a non-null, whole-number key column are busy in some rows.
 
-    In every method, `order` names the sort columns, nulls last. The first must be a time that is
-    never null, and together they must tell a key's rows apart.
+    In every method, `order` names the sort columns, nulls last. Together they must tell a key's
+    rows apart.
     """
 
     def __init__(self, rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS):
@@ -81,10 +81,12 @@ class Timeline:
             return rows.withColumn(name, aggregate(value).over(by_key.orderBy(*sort)))
 
         stretch = [self._key, "stretch"]
-        rows = rows.withColumn("stretch", F.when(self._is_busy, hour_index(order[0])).otherwise(0))
+        ranges = spread_in_order(rows.where(self._is_busy), self._key, *sort)
+        # Stored, because the borders come from a sample and must not move between two reads.
+        busy = materialize(ranges.withColumn("stretch", F.spark_partition_id()))
+        rows = busy.unionByName(rows.where(~self._is_busy).withColumn("stretch", F.lit(0)))
         carried = (
-            rows.where(self._is_busy)
-            .groupBy(*stretch)
+            busy.groupBy(*stretch)
             .agg(stretch_summary.alias("summary"))
             .withColumn("carried", aggregate(F.col("summary")).over(by_key.orderBy("stretch")))
             .drop("summary")
