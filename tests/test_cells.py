@@ -36,7 +36,8 @@ CASES = {
         ("-9223372036854775808.5", -(2**63), None),
         ("9223372036854775808", None, "type"),
         *((text.format(NINES), 0, None) for text in ["0.{}", " 0.{}", "-.{}", "+0.{}", "9.{}e-1"]),
-        *((text.format(NINES), 41, None) for text in ["41.{}", "\t41.{} ", "0.41{}E+2", "4_1{}e-20"]),
+        *((text.format(NINES), 41, None) for text in ["41.{}", "\t41.{} ", "0.41{}E+2"]),
+        (f"4_1{NINES}e-20", 41, None),
         (f"-41.{NINES}", -41, None),
         (f"+9223372036854775807.{NINES}", 2**63 - 1, None),
         ("0.000000000000000000000000000000000000000012e45", 12_000, None),

@@ -92,8 +92,8 @@ def test_two_deliveries_equal_one_and_touch_only_the_months_of_the_second(spark,
     fact = sql_definition("velolake.plans", "build_daily_fact")
     expected = connection.sql(
         f"""WITH stg_trips AS (FROM everything)
-            SELECT fact.*, station_name, lat, lon, if(year(trip_date) = 2025, fact.trips_started, 0),
-                earlier.trips_started,
+            SELECT fact.*, station_name, lat, lon,
+                if(year(trip_date) = 2025, fact.trips_started, 0), earlier.trips_started,
                 EXISTS (FROM everything WHERE is_new AND last_day(starttime) = last_day(trip_date))
             FROM ({fact}) fact
             JOIN ({sql_definition("velolake.plans", "upsert_station_dim")}) USING (station_id)
