@@ -16,7 +16,8 @@ from velolake.llm.token_counts import MergeCounter, count_merges, count_tokens
 SPEC = read_tokenizer(queries.COUNTING_TOKENIZER)
 LIBRARY, COUNTER = Tokenizer.from_str(SPEC), MergeCounter(SPEC)
 
-tricky = st.sampled_from([*" \n\t\r.,'sa1é  　\x85\x1c", "<|endoftext|>", "'ll"])
+marks = " \n\t\r.,'sa1é\u00a0\u2003\u3000\x85\x1c"
+tricky = st.sampled_from([*marks, "<|endoftext|>", "'ll"])
 texts = st.lists(tricky | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -36,17 +37,18 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 def test_fragments_have_as_many_tokens_as_their_texts(some):
     cut = cut_into_fragments(pa.array(some, pa.string()))
     for text, first, end in zip(some, cut.bounds, cut.bounds[1:]):
-        own = [cut.distinct[number] for number in cut.numbers[first:end]]
+        own = cut.distinct.take(cut.numbers[first:end]).to_pylist()
         assert "".join(own) == text
         assert sum(map(COUNTER, own)) == expected(text)
 
 
 def test_the_memo_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(fragments, "REMEMBERED_FRAGMENTS", 4)
-    lengths = Memo(lambda words: map(len, words))
+    monkeypatch.setattr(fragments, "SLOTS", 8)
+    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 1000)
+    lengths = Memo(lambda words: map(len, words), pa.int32())
     for first in range(0, 90, 7):
         words = ["x" * size for size in range(first, first + 10)]
-        assert lengths(words) == list(range(first, first + 10))
+        assert lengths(pa.array(words)).to_pylist() == list(range(first, first + 10))
 
 
 def test_odd_long_and_repeated_rows_are_each_counted(spark):

@@ -8,20 +8,22 @@ surroundings, and so can be remembered.
 
 import os
 from collections.abc import Callable, Iterable
-from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from velolake.llm.arrays import binary_column, flatten_bytes
+from velolake.llm.words import hash_spans
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Together these hold a task's memory of fragments to about 100 MB.
-REMEMBERED_FRAGMENTS = 500_000
-REMEMBERED_CHARS = 48
+# A worker's memory of fragments takes 16 MB for its slots, and starts afresh beyond these bytes.
+SLOTS = 1 << 22
+REMEMBERED_BYTES = 32 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -30,10 +32,26 @@ def read_tokenizer(path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[str], object], spec: str) -> Callable:
+    """A function for tasks that gives `build(spec)`, the same one throughout a worker's tasks.
+
+    A worker keeps its copy of a broadcast value, and so what is put into it, until a task of
+    another job comes.
+    """
+    shared = spark.sparkContext.broadcast({"spec": spec})
+
+    def built():
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["spec"])
+        return shared.value["built"]
+
+    return built
+
+
 class Fragments(NamedTuple):
     """The texts as numbers into `distinct`; `bounds` tells which fragments each text has."""
 
-    distinct: list[str]
+    distinct: pa.Array
     numbers: np.ndarray
     bounds: np.ndarray
 
@@ -52,26 +70,36 @@ def cut_into_fragments(texts: pa.Array) -> Fragments:
     is_cut[spaces[after_visible]] = is_cut[marks[after_letter]] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = binary_column(data, cuts).view(pa.string()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Fragments(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+    return Fragments(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
 class Memo:
-    """A function of fragments with a bounded memory of its results."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self._compute = compute
-        self._known = {}
-
-    def __call__(self, distinct: list[str]) -> list:
-        if len(self._known) > REMEMBERED_FRAGMENTS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_FRAGMENTS // 2))
-        known = self._known
-        missing = [fragment for fragment in distinct if fragment not in known]
-        known.update(zip(missing, self._compute(missing)))
-        results = [known[fragment] for fragment in distinct]
-        for fragment in missing:
-            if len(fragment) > REMEMBERED_CHARS:
-                del known[fragment]
-        return results
+    """A function of fragments with a bounded memory of its results, which are of a `kind`.
+
+    Each slot points at the last fragment that hashed to it. Fragments and results are kept as
+    Arrow arrays, in a fifth of the room that Python objects would take.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType):
+        self._compute, self._kind = compute, kind
+        self._forget()
+
+    def _computed(self, fragments: pa.Array) -> pa.RecordBatch:
+        texts = fragments.to_numpy(zero_copy_only=False).tolist()
+        results = pa.array(list(self._compute(texts)), self._kind)
+        return pa.record_batch({"fragment": fragments, "result": results})
+
+    def _forget(self) -> None:
+        self._slots, self._known = np.zeros(SLOTS, np.int32), self._computed(pa.array([" "]))
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        data, bounds = flatten_bytes(distinct)
+        slots = hash_spans(data, bounds[:-1], np.diff(bounds)) % SLOTS
+        rows = self._slots[slots]
+        is_missing = pc.not_equal(self._known["fragment"].take(rows), distinct)
+        missing = np.flatnonzero(is_missing.to_numpy(zero_copy_only=False))
+        rows[missing] = self._slots[slots[missing]] = len(self._known) + np.arange(len(missing))
+        self._known = pa.concat_batches([self._known, self._computed(distinct.take(missing))])
+        return self._known["result"].take(rows)

@@ -1,8 +1,8 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -10,44 +10,58 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from velolake.llm.arrays import binary_column, bounds_of, flatten_bytes, owners, ranges
-from velolake.llm.fragments import Memo, cut_into_fragments, read_tokenizer
+from velolake.llm.fragments import Memo, cut_into_fragments, once_per_worker, read_tokenizer
 from velolake.llm.frames import text_or_empty
 from velolake.llm.words import small_batches
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 200
 _PROBE = "It's 10 o'clock.\nCafé: (open)  now,\n\n see 中文 !\n"
 
 
+def _is_plain_word(fragment: str) -> bool:
+    return fragment[0] in " \n" and fragment[1:].isalpha() and is_normalized("NFKC", fragment)
+
+
 class _Encoder:
     def __init__(self, tokenizer_json: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_ids = Memo(self._ids)
+        self._tokenizer.post_processor = None
+        self._remembered_ids = Memo(self._fragment_ids, pa.binary())
+
+    def _ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, TOKEN_ID).tobytes()
+
+    def _word_ids(self, words: Sequence[str]) -> list[bytes]:
+        """A call costs more than a word does, so many go in as one text, which offsets divide."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        cuts = np.searchsorted(starts, bounds_of([*map(len, words)])) * TOKEN_ID.itemsize
+        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
+        return [ids[first:end] for first, end in pairwise(cuts.tolist())]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _fragment_ids(self, fragments: list[str]) -> list[bytes]:
+        plain = {}
+        for words in batched(filter(_is_plain_word, fragments), _WORDS_PER_CALL):
+            plain.update(zip(words, self._word_ids(words)))
+        return [plain.get(fragment) or self._ids(fragment) for fragment in fragments]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         fragments = cut_into_fragments(texts)
-        distinct = pa.array(self._remembered_ids(fragments.distinct), pa.large_binary())
+        distinct = self._remembered_ids(fragments.distinct)
         data, bounds = flatten_bytes(distinct.take(fragments.numbers))
         return data.view(TOKEN_ID), bounds[fragments.bounds] // TOKEN_ID.itemsize
 
     def keeps_words_apart(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + " ".join(token.content for token in added)
-        return [self.encode(pa.array([probe]))[0].tobytes()] == self._ids([probe])
+        return self.encode(pa.array([probe]))[0].tobytes() == self._ids(probe)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -61,11 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     tokenizer_json = read_tokenizer(tokenizer_path)
     if not _Encoder(tokenizer_json).keeps_words_apart():
         raise ValueError(f"{tokenizer_path} makes tokens that depend on neighbouring words")
+    encoder = once_per_worker(docs.sparkSession, _Encoder, tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer_json)
         for batch in small_batches(batches, "text"):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // max_length)
             doc, piece = owners(bounds_of(counts)), ranges(0, counts)

@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,12 +100,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.arrow_udf("long")
     def tokens_in(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = MergeCounter(tokenizer_json)
-        count = Memo(lambda fragments: map(counter, fragments))
+        count = Memo(lambda fragments: map(counter, fragments), pa.int32())
         for texts in columns:
             totals = []
             for batch in small_batches([pa.record_batch({"text": texts})], "text"):
                 fragments = cut_into_fragments(batch["text"])
-                counts = np.array(count(fragments.distinct), np.int64)
+                counts = count(fragments.distinct).to_numpy()
                 totals.extend(list_sums(counts[fragments.numbers], fragments.bounds))
             yield pa.array(totals, pa.int64())
 
