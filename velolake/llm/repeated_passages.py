@@ -24,6 +24,7 @@ from velolake.llm.arrays import (
     MIXERS,
     binary_column,
     bounds_of,
+    covered,
     flatten,
     flatten_bytes,
     hash_pairs,
@@ -35,6 +36,10 @@ from velolake.llm.frames import Steps, one_row_per_id, store_result, text_or_emp
 from velolake.llm.recompression import window_cores
 from velolake.llm.words import Words, find_words, hash_phrases, small_batches
 
+# Fingerprints take twice the room in a shuffle that they take in a table, so they are stored and
+# then grouped a part at a time.
+VERIFYING_PASSES = 3
+
 # Windows are parsed this many at a time. Their cores do not depend on where the slices are cut.
 _SLICE_WINDOWS = 1 << 16
 # A *stretch* of a document's windows is one number: first * _STRETCH_WINDOWS + (count - 1).
@@ -46,17 +51,9 @@ _RESULT_SCHEMA = (
 )
 
 
-def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of `size` places lie in any of the ranges."""
-    depth = np.zeros(size + 1, np.int32)
-    np.add.at(depth, starts, np.int32(1))
-    np.add.at(depth, ends, np.int32(-1))
-    return depth[:-1].cumsum(dtype=np.int32) > 0
-
-
 def _starts_window(words: Words, window: int) -> np.ndarray:
     first = words.bounds[:-1]
-    return _covered(len(words.starts), first, np.maximum(words.bounds[1:] - window + 1, first))
+    return covered(len(words.starts), first, np.maximum(words.bounds[1:] - window + 1, first))
 
 
 def _suspects(words: Words, cleared: pa.Array, window: int) -> np.ndarray:
@@ -64,7 +61,7 @@ def _suspects(words: Words, cleared: pa.Array, window: int) -> np.ndarray:
     stretches, bounds = flatten(cleared)
     first, further = np.divmod(stretches, _STRETCH_WINDOWS)
     first += words.bounds[owners(bounds)]
-    is_cleared = _covered(len(words.starts), first, first + further + 1)
+    is_cleared = covered(len(words.starts), first, first + further + 1)
     return np.flatnonzero(_starts_window(words, window) & ~is_cleared)
 
 
@@ -111,7 +108,7 @@ def _fingerprints(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
 def _without_suspects(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     words = find_words(batch["text"])
     repeats = _suspects(words, batch["cleared"], window)
-    is_removed = _covered(len(words.starts), repeats, repeats + window)
+    is_removed = covered(len(words.starts), repeats, repeats + window)
     doc_of_word = owners(words.bounds)
     runs = run_bounds(2 * doc_of_word + is_removed)
     removed = np.flatnonzero(is_removed[runs[:-1]])
@@ -121,7 +118,7 @@ def _without_suspects(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordB
     _, text_bounds = flatten_bytes(batch["text"])
     next_words = np.append(words.starts, len(words.data))[end]
     first_bytes, end_bytes = words.starts[first], np.minimum(next_words, text_bounds[docs + 1])
-    kept_bytes = words.data[~_covered(len(words.data), first_bytes, end_bytes)]
+    kept_bytes = words.data[~covered(len(words.data), first_bytes, end_bytes)]
     span_bounds = np.searchsorted(first, words.bounds)
     kept_bounds = text_bounds - bounds_of(end_bytes - first_bytes)[span_bounds]
     spans = [first - words.bounds[docs], end - words.bounds[docs]]
@@ -173,16 +170,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             F.min("doc_id").alias("doc_id"),
             F.min("stretch").alias("stretch"),
         )
-        unshared = steps.store(_per_document(counted.where("uses = 1")))
-
-        suspects = scan(
-            texts.join(unshared, "doc_id", "left"),
-            _fingerprints,
-            "print long, proof int, doc_id long, stretch long",
-        )
-        earliest = suspects.groupBy("print", "proof").agg(
-            F.min("doc_id").alias("doc_id"), F.min_by("stretch", "doc_id").alias("stretch")
-        )
-        both = unshared.union(_per_document(earliest)).groupBy("doc_id")
-        cleared = store_result(both.agg(F.flatten(F.collect_list("cleared")).alias("cleared")))
+        cleared = steps.store(_per_document(counted.where("uses = 1")))
+
+        schema = "print long, proof int, doc_id long, stretch long"
+        suspects = steps.store(scan(texts.join(cleared, "doc_id", "left"), _fingerprints, schema))
+        for part in range(VERIFYING_PASSES):
+            groups = suspects.where(F.pmod("print", VERIFYING_PASSES) == part)
+            earliest = groups.groupBy("print", "proof").agg(
+                F.min("doc_id").alias("doc_id"), F.min_by("stretch", "doc_id").alias("stretch")
+            )
+            cleared = cleared.union(steps.store(_per_document(earliest)))
+        in_one_list = F.flatten(F.collect_list("cleared")).alias("cleared")
+        cleared = store_result(cleared.groupBy("doc_id").agg(in_one_list))
     return scan(texts.join(cleared, "doc_id", "left"), _without_suspects, _RESULT_SCHEMA)
