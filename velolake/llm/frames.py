@@ -88,7 +88,8 @@ def into_tiles(steps: Steps, rows: DataFrame, id_column: str, blocks: Column) ->
 
     The boolean `is_visitor` tells a row's side, and `blocks` what share of a block it fills. Each
     side of a cell is cut into blocks, and a `tile` is one block of either side. Any two rows on
-    opposite sides of a cell are thus in exactly one tile. A cell with one side has no tiles.
+    opposite sides of a cell are thus in exactly one tile. A cell with one side has no tiles,
+    and one with several `is_split`.
     """
     visitor = F.col("is_visitor")
     grids = rows.groupBy("cell").agg(
@@ -102,9 +103,10 @@ def into_tiles(steps: Steps, rows: DataFrame, id_column: str, blocks: Column) ->
 
     return (
         lookup_join(rows, steps.store(grids.dropna()), ["cell"])
+        .withColumn("is_split", F.expr("across * down > 1"))
         .withColumn("across", places("across", visitor))
         .withColumn("down", places("down", ~visitor))
-        .select(*rows.columns, F.struct("cell", "across", "down").alias("tile"))
+        .select(*rows.columns, "is_split", F.struct("cell", "across", "down").alias("tile"))
     )
 
 

@@ -5,8 +5,9 @@
 3. Each document joins a *hub*: the best-connected document that it shares a bucket with. A hub's
    documents are compared in blocks, each with the hub in it. However large a group of near copies
    is, those that reach their hub are connected by this step, in linear time.
-4. Documents that are now connected, or were in one block, form a *family*. What is left to compare
-   is the documents of two families that share a bucket, again in blocks.
+4. A hub's documents form a *family* that is now settled, apart from its *strays*: those that did
+   not reach the hub and were spread over several blocks. What is left to compare, again in blocks,
+   is the documents that share a bucket but not a settled family.
 
 Within a block, sketches rule out most pairs and the rest are checked on their full sets. A pair
 that is already connected is skipped, and a block returns one link per document at most.
@@ -163,31 +164,33 @@ class _Comparer:
         def compare(tile: pa.Table) -> pa.Table:
             found = _connect(tile, threshold, across_only=False)
             hub, members = found["doc_id"][0].as_py(), found.slice(1)
-            first = members["first"].to_numpy()
-            leader = np.where(first == hub, hub, first[np.argmax(first != hub)])
-            family = pa.StructArray.from_arrays([leader, first == hub], ["leader", "has_hub"])
-            return pa.table({"doc_id": members["doc_id"], "first": first, "family": family})
+            strays = (members["first"].to_numpy() != hub) & tile["is_split"][0].as_py()
+            family = {"hub": np.full(len(members), hub), "strays": strays}
+            return members.append_column("family", pa.table(family).to_struct_array())
 
         members = self._sets.selectExpr("hub AS cell", "doc_id", "n_shingles")
         hubs = members.selectExpr("cell", "cell AS doc_id", "0L AS n_shingles").distinct()
         seats = members.withColumn("is_visitor", F.lit(False)).unionByName(
             hubs.withColumn("is_visitor", F.lit(True))
         )
-        schema = "doc_id long, first long, family struct<leader long, has_hub boolean>"
+        schema = "doc_id long, first long, family struct<hub long, strays boolean>"
         return map_tiles(self._tiles(seats), compare, schema)
 
     def between_families(self, families: DataFrame, members: DataFrame) -> DataFrame:
-        """Links that connect all similar documents of different families in a common bucket."""
+        """Links that connect all similar documents with a common bucket but no settled family."""
         threshold = self._threshold
         placed = members.join(families, "doc_id").select("bucket", "doc_id", "family")
         present = placed.selectExpr("bucket", "family AS other").distinct()
+        sides = """CASE
+            WHEN family <> other THEN array(family < other)
+            WHEN family.strays THEN array(true, false) END"""
         seats = (
             salted_join(placed, present, ["bucket"], "inner")
-            .where("family <> other")
+            .withColumn("is_visitor", F.explode(F.expr(sides)))
             .selectExpr(
                 "xxhash64(least(family, other), greatest(family, other)) AS cell",
                 "doc_id",
-                "family < other AS is_visitor",
+                "is_visitor",
             )
             .distinct()
             .join(self._sets.select("doc_id", "n_shingles"), "doc_id")
