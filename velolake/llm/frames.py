@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from velolake.operators.skew import lookup_join, spread
 from velolake.sources.scratch import materialize, materialized
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored: free its shuffle files as soon as it ends, and give Python small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def text_or_empty(column: str) -> Column:
@@ -29,18 +33,17 @@ def one_row_per_id(rows: DataFrame, id_column: str, value: str) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in _FRUGAL_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def store_result(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that went into them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _frugally(rows.sparkSession):
         return materialize(rows)
 
 
@@ -48,7 +51,7 @@ class Steps(ExitStack):
     """A job's intermediate tables in the shared folder, which go when the `with` block ends."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with _freeing_shuffles(rows.sparkSession):
+        with _frugally(rows.sparkSession):
             return self.enter_context(materialized(rows))
 
 
