@@ -1,6 +1,7 @@
 """The streaming jobs survive late rows, restarts and replayed batches."""
 
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -145,7 +146,10 @@ def test_each_arriving_file_is_loaded_once(spark, warehouse, tmp_path, crash_aft
     # The invalid gender is made up for the test.
     good, bad = b"bikeid\n1\n1\n", b"gender\n9\n"
     write_files(tmp_path / "drop", {"a.csv": good})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    intermediates = set(shared.glob("*/*"))
     start().awaitTermination()
+    assert set(shared.glob("*/*")) == intermediates
     write_files(tmp_path / "drop", {"_ folder/b.zip": zipped(("a.csv", good), ("bad.csv", bad))})
     crash_after_publishing(start)
     start().awaitTermination()

@@ -6,6 +6,7 @@ Each application works in a folder of its own below `spark.checkpoint.dir` and r
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from velolake.sources.folder import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +37,20 @@ def _own_folder(spark: SparkSession) -> str:
     return _own_folders[shared]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediates are all removed when it ends, for work that repeats."""
+    with Folder(spark, _own_folder(spark)).temporary_subfolder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path that lasts as long as the `scratch_scope`, or else the application."""
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def _write_and_read(rows: DataFrame, path: str, reader: SparkSession, **options: str) -> DataFrame:

@@ -112,12 +112,11 @@ def read_blocks(
 
     if holds_bytes(files):
         return unsplit_blocks(files.where(is_csv() | is_archive()))
-    listed = materialize(files)
     # Stored plain files are read by byte range, so their text never needs a shuffle.
-    plain = listed.where(is_csv())
+    plain = files.where(is_csv())
     ranges = _align_to_records(cut_into_pieces(plain, piece_bytes))
     ranges = ranges.repartition(task_count(plain), "file_path", "begin")
-    return blocks(ranges).unionByName(unsplit_blocks(listed.where(is_archive())))
+    return blocks(ranges).unionByName(unsplit_blocks(files.where(is_archive())))
 
 
 def read_records(blocks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from velolake.sources.scratch import scratch_scope
 from velolake.sources.warehouse import Draft, Warehouse
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -32,7 +33,7 @@ class Sink:
         """Start or resume the stream; `apply` makes a release of each batch's changed rows."""
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
-            with self.warehouse.draft() as draft:
+            with scratch_scope(self.warehouse.spark), self.warehouse.draft() as draft:
                 apply(draft, batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
