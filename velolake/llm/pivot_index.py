@@ -159,14 +159,14 @@ class _Index:
         due = pairs.where(gap.between(F.col("searched") - _ROUNDING / 50, F.col("reach")))
         return due.select("vec_id", "cell")
 
-    def with_radius(self, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
-        """Set each query's `radius`, beyond which nothing can equal its k-th best score so far."""
-        last = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+    def narrowed(self, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """Set each query's k-th best score `to_match`, and the `radius` beyond which none can."""
+        last = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_match")
         # The least score also stands for all that are too low for 64 bits.
-        cosine = f"try_divide(nullif(score, {-(2**63)}), {_NORM} * {self._longest}D)"
+        cosine = f"try_divide(nullif(to_match, {-(2**63)}), {_NORM} * {self._longest}D)"
         by_score = F.expr(f"sqrt(greatest(2 - 2 * coalesce({cosine}, -1), 0))") + _ROUNDING
-        radius = F.when(F.col("score").isNull(), F.col("radius")).otherwise(by_score)
-        return queries.join(last, "vec_id", "left").withColumn("radius", radius).drop("score")
+        radius = F.when(F.isnull("to_match"), F.col("radius")).otherwise(by_score)
+        return queries.drop("to_match").join(last, "vec_id", "left").withColumn("radius", radius)
 
 
 def highest_products(
@@ -197,4 +197,4 @@ def highest_products(
             visits = steps.store(index.visits(searches)).join(searches, "vec_id")
             new = best_in_cells(steps, index.members, visits, INTEGER_PRODUCT, k, annulus_rows)
             found = [store_result(keep_best(INTEGER_PRODUCT, k, new, *found))]
-            searches = index.with_radius(searches, found[0], k)
+            searches = index.narrowed(searches, found[0], k)

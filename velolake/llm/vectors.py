@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +106,9 @@ def _best_in_tile(tile: pa.Table, measure: Measure, k: int) -> pa.Table:
     order = np.lexsort((vec_ids[vector], ~scores if measure.highest_first else scores, query))
     best = order[ranges(0, np.diff(run_bounds(query))) < k]
     found = {"query_id": query_ids[query[best]], "vec_id": vec_ids[vector[best]]}
-    return pa.table({**found, "score": scores[best]})
+    to_match = tile["to_match"].filter(is_query).take(query[best])
+    matches = (pc.greater_equal if measure.highest_first else pc.less_equal)(scores[best], to_match)
+    return pa.table({**found, "score": scores[best]}).filter(matches.fill_null(True))
 
 
 def best_in_cells(
@@ -113,11 +116,13 @@ def best_in_cells(
 ) -> DataFrame:
     """Candidates (`query_id`, `vec_id`, `score`) that include the `k` best of each visited `cell`.
 
-    A cell with many vectors or visits is split, so a task holds about `block_rows` of either.
+    A cell with many vectors or visits is split, so a task holds about `block_rows` of either. If
+    a visit has a score `to_match`, no worse candidate leaves the task.
     """
-    columns = ["cell", "vec_id", "embedding"]
-    both = vectors.select(*columns, F.lit(False).alias("is_visitor")).union(
-        visits.select(*columns, F.lit(True))
+    columns, anything = ["cell", "vec_id", "embedding"], F.lit(None).cast(measure.score_type)
+    to_match = F.col("to_match") if "to_match" in visits.columns else anything.alias("to_match")
+    both = visits.select(*columns, to_match, F.lit(True).alias("is_visitor")).union(
+        vectors.select(*columns, anything, F.lit(False))
     )
     return map_tiles(
         into_tiles(steps, both, "vec_id", F.lit(1 / block_rows)),
