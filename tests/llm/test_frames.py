@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from velolake.llm.frames import Steps, into_tiles, text_or_empty
+from velolake.llm.frames import Steps, hashed_sample, into_tiles, text_or_empty
 from velolake.llm.words import find_words
 
 parts = st.sampled_from([*" \n\x0b\x00aé", "long" * 5, "word" * 9])
@@ -44,3 +44,9 @@ def test_the_sides_of_a_hot_cell_meet_once_in_small_tiles(spark):
     )
     assert met == wanted
     assert max(len(side) for sides in tiles.values() for side in sides) < 75
+
+
+def test_a_sample_is_full_and_does_not_depend_on_partitions(spark):
+    one, other = (hashed_sample(spark.range(0, 50_000, 1, parts), "id", 30) for parts in (1, 7))
+    assert one.collect() == other.collect() and one.count() == 30
+    assert hashed_sample(spark.range(20), "id", 30).count() == 20

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.frames import Steps, store_result
+from velolake.llm.frames import Steps, hashed_sample, store_result
 from velolake.llm.vectors import (
     BLOCK_ROWS,
     EUCLIDEAN,
@@ -26,7 +26,6 @@ from velolake.llm.vectors import (
     best_in_cells,
     dimensions_of,
     finite_vectors,
-    hashed_sample,
     keep_best,
 )
 
@@ -164,7 +163,7 @@ def approximate_neighbours(
     bits = max(_LEAST_BITS, (vectors.count() // BUCKET_ROWS).bit_length() - 1)
     hashing = CrossPolytopeHash(dimensions_of(vectors, queries), tables, bits, seed)
     with Steps() as steps:
-        sample = steps.store(hashed_sample(queries, sample_queries))
+        sample = steps.store(hashed_sample(queries, "vec_id", sample_queries))
         pairs = _true_neighbours(steps, vectors, sample, k, block_rows)
         probes, found = _probes_for_recall(hashing, pairs, recall), []
         while True:

@@ -32,6 +32,15 @@ def one_row_per_id(rows: DataFrame, id_column: str, value: str) -> DataFrame:
     return named.groupBy(id_column).agg(F.min(value).alias(value))
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, chosen by the hash of a unique key and so the same in every run.
+
+    Only about twice as many are ranked, however many rows and partitions there are.
+    """
+    lot, share = F.xxhash64(key), (2 * size + 50) / max(rows.count(), 1)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot, key).limit(size)
+
+
 @contextmanager
 def _frugally(spark: SparkSession) -> Iterator[None]:
     with ExitStack() as restore:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from velolake.llm import lstm
 from velolake.llm.arrays import bounds_of, covered, owners, ranges
-from velolake.llm.frames import text_or_empty
+from velolake.llm.frames import hashed_sample, text_or_empty
 from velolake.llm.html_blocks import Block, neighbourhoods, split_into_blocks
 from velolake.llm.learning import Adam
 from velolake.llm.page_examples import Example, PageComposer, label_by_markup
 from velolake.llm.words import find_words, small_batches
+from velolake.sources.scratch import materialized
 
 PATH_STEPS = 256
 WORD_BUCKETS = 64
@@ -116,7 +117,8 @@ def fit_labeller(
     """
     fitting = pages.select(text_or_empty("html")).where(F.octet_length("html") <= sample_page_bytes)
     drawn = fitting.where("html <> ''").withColumn("lot", F.xxhash64("html", F.lit(seed)))
-    lots = [row.lot for row in drawn.select("lot").distinct().orderBy("lot").take(sample_pages)]
+    with materialized(drawn.select("lot").distinct()) as distinct:
+        lots = [row.lot for row in hashed_sample(distinct, "lot", sample_pages).collect()]
     sample = drawn.where(F.col("lot").isin(lots)).groupBy("lot").agg(F.min("html")).collect()
     parsed = [split_into_blocks(html) for _, html in sorted(sample)]
     marked = [(blocks, labels) for blocks in parsed if any(labels := label_by_markup(blocks))]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.frames import Steps, store_result, sums_before
+from velolake.llm.frames import Steps, hashed_sample, store_result, sums_before
 from velolake.llm.vectors import (
     BLOCK_ROWS,
     INTEGER_PRODUCT,
@@ -28,7 +28,6 @@ from velolake.llm.vectors import (
     best_in_cells,
     dimensions_of,
     finite_vectors,
-    hashed_sample,
     keep_best,
     squared_distances,
 )
@@ -99,7 +98,7 @@ class _Index:
     def __init__(self, steps: Steps, vectors: DataFrame, dimensions: int, annulus_rows: int):
         count, longest = vectors.selectExpr("count(*)", f"greatest(max({_NORM}), 1D)").first()
         wanted = min(MAX_PIVOTS, 1 + math.isqrt(4 * count // annulus_rows))
-        sample = hashed_sample(vectors, wanted * SAMPLE_PER_PIVOT).toArrow()["embedding"]
+        sample = hashed_sample(vectors, "vec_id", wanted * SAMPLE_PER_PIVOT).toArrow()["embedding"]
         pivots = _choose_pivots(_as_points(sample, dimensions, longest), wanted)
 
         def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

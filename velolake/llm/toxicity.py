@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from velolake.llm.arrays import owners
 from velolake.llm.classifier_chain import Features, Link, fit_chain, predict_chain
-from velolake.llm.frames import Steps, one_row_per_id, text_or_empty
+from velolake.llm.frames import Steps, hashed_sample, text_or_empty
 from velolake.llm.words import byte_kinds, find_words, hash_spans, small_batches
 from velolake.operators.skew import spread
 
@@ -63,23 +63,23 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
 
 
 def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
+    steps: Steps, docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
 ) -> DataFrame:
     """At most `rows` distinct texts, each with an `example` number and its array of `labels`."""
     names = [f"label_{at}" for at in range(len(categories))]
     marks = [(labels[category].cast("int") > 0).cast("int") for category in categories]
     strictest = [F.max(name).alias(name) for name in names]
-    chosen = (
+    labelled = steps.store(
         labels.select("doc_id", *marks)
         .toDF("doc_id", *names)
         .dropna(how="all", subset=names)
         .groupBy("doc_id")
         .agg(*strictest)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
     )
-    texts = one_row_per_id(docs, "doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    chosen = F.broadcast(hashed_sample(labelled, "doc_id", rows))
+    matched = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = matched.groupBy("doc_id", *names).agg(F.min("text").alias("text"))
     distinct = texts.where("text <> ''").groupBy(text_or_empty("text")).agg(*strictest)
     return distinct.select(F.xxhash64("text").alias("example"), "text", *names)
 
@@ -129,7 +129,7 @@ def fit_toxicity(
     without a positive example gets a probability near 0 everywhere. Other columns are ignored.
     """
     with Steps() as steps:
-        sample = _labelled_sample(docs, labels, categories, sample_rows)
+        sample = _labelled_sample(steps, docs, labels, categories, sample_rows)
         sample = steps.store(spread(sample, "example"))
         vocabulary = _vocabulary(steps, sample, terms_per_category)
 

@@ -81,11 +81,6 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None)
     return matrix
 
 
-def hashed_sample(vectors: DataFrame, rows: int) -> DataFrame:
-    """At most `rows` vectors, the same ones however the table is partitioned."""
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows)
-
-
 def _best_in_tile(tile: pa.Table, measure: Measure, k: int) -> pa.Table:
     is_query = tile["is_visitor"].to_numpy()
     ids, matrix = tile["vec_id"].to_numpy(), as_matrix(tile["embedding"])
