@@ -7,6 +7,7 @@ tokens is its number of bytes less the merges, and no token id is ever looked up
 import json
 import re
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from velolake.llm.arrays import list_sums
-from velolake.llm.fragments import Memo, cut_into_fragments, read_tokenizer
+from velolake.llm.fragments import Memo, cut_into_fragments, once_per_worker, read_tokenizer
 from velolake.llm.frames import text_or_empty
 from velolake.llm.words import small_batches
 
@@ -85,6 +86,10 @@ class MergeCounter:
         return tokens
 
 
+def _remembering_counter(tokenizer_json: str) -> Memo:
+    return Memo(partial(map, MergeCounter(tokenizer_json)), pa.int32())
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`: how many tokens a byte-level BPE tokenizer makes of the whole `text`.
 
@@ -96,11 +101,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer_json = read_tokenizer(tokenizer_path)
     # An unsuitable file is refused here, not in every task.
     MergeCounter(tokenizer_json)
+    counter = once_per_worker(docs.sparkSession, _remembering_counter, tokenizer_json)
 
     @F.arrow_udf("long")
     def tokens_in(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = MergeCounter(tokenizer_json)
-        count = Memo(lambda fragments: map(counter, fragments), pa.int32())
+        count = counter()
         for texts in columns:
             totals = []
             for batch in small_batches([pa.record_batch({"text": texts})], "text"):
