@@ -7,6 +7,7 @@ words, and a bidirectional LSTM labels it in the light of the whole page.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,10 @@ from velolake.sources.scratch import materialized
 
 PATH_STEPS = 256
 WORD_BUCKETS = 64
-STATE_WIDTH = 24
+STATE_WIDTH = 32
 
-_COMPOSED_PAGES = 2000
-_TRAINING_STEPS = 500
+_COMPOSED_PAGES = 3000
+_TRAINING_STEPS = 800
 _PAGES_PER_STEP = 32
 _RATE = 0.02
 # Long pages are trained on in parts of this many blocks, which bounds the time of a step.
@@ -90,7 +91,8 @@ def train_labeller(examples: Sequence[Example], seed: int = 0) -> BlockLabeller:
     )
     known = [step for step, pages in steps.most_common(PATH_STEPS) if pages >= _LEAST_PAGES]
     path_columns = {step: column for column, step in enumerate(known)}
-    vectors = _block_vectors([blocks for blocks, _ in examples], path_columns)
+    page_groups = batched((blocks for blocks, _ in examples), _PAGES_PER_STEP)
+    vectors = np.concatenate([_block_vectors(pages, path_columns) for pages in page_groups])
     labels = np.concatenate([labels for _, labels in examples])
     page_bounds = bounds_of([len(blocks) for blocks, _ in examples])
     starts = np.flatnonzero(ranges(0, np.diff(page_bounds)) % _TRAINING_BLOCKS == 0)
