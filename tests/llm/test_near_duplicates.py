@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
-from velolake.llm import queries
+from velolake.llm import near_duplicates, queries
 from velolake.llm.arrays import bounds_of
 from velolake.llm.hyperminhash import (
     BORROWED,
@@ -96,6 +96,22 @@ def test_classes_equal_brute_force_however_groups_are_split(spark, percent, bloc
     assert_same_rows(found, plain_classes(docs, percent))
 
 
+@pytest.mark.parametrize("own_words, classes", [(2, 1), (30, 3000)])
+def test_a_huge_bucket_takes_linear_work(spark, monkeypatch, own_words, classes):
+    shipped, map_tiles = [], near_duplicates.map_tiles
+
+    def counting(tiles, *rest):
+        shipped.append(tiles.count())
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counting)
+    random = Random(4)
+    common = prose(random, 100)
+    docs = documents(spark, [" ".join(common + prose(random, own_words)) for _ in range(3000)])
+    found = near_duplicate_classes(docs, block_shingles=100_000)
+    assert found.where("kept").count() == classes and sum(shipped) < 1.1 * 3000
+
+
 def test_odd_and_long_texts_and_pairs_right_at_the_threshold(spark):
     random = Random(2)
     long, at, below = prose(random, 200_000), prose(random, 104), prose(random, 104)

@@ -7,7 +7,8 @@
    is, those that reach their hub are connected by this step, in linear time.
 4. A hub's documents form a *family* that is now settled, apart from its *strays*: those that did
    not reach the hub and were spread over several blocks. What is left to compare, again in blocks,
-   is the documents that share a bucket but not a settled family.
+   is the documents that share a bucket but not a settled family. Strays are mostly pages with
+   common boilerplate, so those with too much text of their own to match anything are ruled out.
 
 Within a block, sketches rule out most pairs and the rest are checked on their full sets. A pair
 that is already connected is skipped, and a block returns one link per document at most.
@@ -22,7 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.graph.components import connected_components
-from velolake.llm.arrays import binary_column, bounds_of, flatten_bytes, list_sums, ranges, scramble
+from velolake.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flatten,
+    flatten_bytes,
+    list_sums,
+    ranges,
+    scramble,
+)
 from velolake.llm.frames import (
     Steps,
     into_tiles,
@@ -51,7 +60,6 @@ _ESTIMATE_MARGIN = 5
 
 def _sketches(texts: DataFrame, shingle_words: int, with_sets: bool = False) -> DataFrame:
     """Per text: `n_shingles`, `registers`, and its set as `shingles` or a 128-bit `fingerprint`."""
-    content = "shingles" if with_sets else "fingerprint"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -63,14 +71,14 @@ def _sketches(texts: DataFrame, shingle_words: int, with_sets: bool = False) ->
                 "registers": binary_column(sketch_sets(shingles, bounds).ravel(), rows * REGISTERS),
             }
             if with_sets:
-                columns[content] = binary_column(shingles, bounds)
+                columns["shingles"] = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
             else:
                 sums = [list_sums(it, bounds, np.uint64) for it in (shingles, scramble(shingles))]
-                columns[content] = binary_column(np.column_stack(sums).ravel(), rows * 2)
+                columns["fingerprint"] = binary_column(np.column_stack(sums).ravel(), rows * 2)
             yield pa.record_batch(columns)
 
-    schema = f"doc_id long, n_shingles long, registers binary, {content} binary"
-    return texts.mapInArrow(sketch, schema)
+    content = "shingles array<long>" if with_sets else "fingerprint binary"
+    return texts.mapInArrow(sketch, f"doc_id long, n_shingles long, registers binary, {content}")
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -112,9 +120,8 @@ def _connect(tile: pa.Table, threshold: Fraction, across_only: bool) -> pa.Table
     tile = tile.sort_by([("is_visitor", "descending"), ("doc_id", "ascending")])
     visitors = np.count_nonzero(tile["is_visitor"].to_numpy())
     sketches = flatten_bytes(tile["registers"])[0].view(REGISTER).reshape(-1, REGISTERS)
-    sizes = tile["n_shingles"].to_numpy()
-    bounds = bounds_of(sizes)
-    hashes = flatten_bytes(tile["shingles"])[0].view(np.uint64)
+    hashes, bounds = flatten(tile["shingles"])
+    sizes = np.diff(bounds)
     distinct, shingles = np.unique(hashes, return_inverse=True)
     is_own = np.zeros(len(distinct), bool)
     similar = float(threshold)
@@ -176,9 +183,24 @@ class _Comparer:
         schema = "doc_id long, first long, family struct<hub long, strays boolean>"
         return map_tiles(self._tiles(seats), compare, schema)
 
+    def _loners(self) -> DataFrame:
+        """The documents that share too few shingles even with all other candidates together."""
+        document, threshold = ["doc_id", "n_shingles"], self._threshold
+        return (
+            self._sets.select(*document, F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in document))
+            .where("holders = 1")
+            .groupBy(*document)
+            .agg(F.expr("n_shingles - count(*) AS shared"))
+            .where(f"shared * {threshold.denominator} < n_shingles * {threshold.numerator}")
+        )
+
     def between_families(self, families: DataFrame, members: DataFrame) -> DataFrame:
         """Links that connect all similar documents with a common bucket but no settled family."""
         threshold = self._threshold
+        if not families.where("family.strays").isEmpty():
+            families = self._steps.store(families.join(self._loners(), "doc_id", "left_anti"))
         placed = members.join(families, "doc_id").select("bucket", "doc_id", "family")
         present = placed.selectExpr("bucket", "family AS other").distinct()
         sides = """CASE
@@ -186,13 +208,13 @@ class _Comparer:
             WHEN family.strays THEN array(true, false) END"""
         seats = (
             salted_join(placed, present, ["bucket"], "inner")
-            .withColumn("is_visitor", F.explode(F.expr(sides)))
+            .select("doc_id", "family", "other")
+            .distinct()
             .selectExpr(
                 "xxhash64(least(family, other), greatest(family, other)) AS cell",
                 "doc_id",
-                "is_visitor",
+                f"explode({sides}) AS is_visitor",
             )
-            .distinct()
             .join(self._sets.select("doc_id", "n_shingles"), "doc_id")
         )
         return map_tiles(
