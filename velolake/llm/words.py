@@ -46,6 +46,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
         cuts = run_bounds(bounds[:-1] // BATCH_BYTES)
         for first, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(first, end - first)
+        # Workers live on from task to task, and Arrow would keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: pa.Array, kinds: bytes = _BETWEEN_SPACES) -> Words:
