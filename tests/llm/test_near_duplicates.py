@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from velolake.llm import near_duplicates, queries
 from velolake.llm.arrays import bounds_of
 from velolake.llm.hyperminhash import (
@@ -75,7 +75,9 @@ def test_lower_thresholds_take_narrower_bands():
     assert [registers_per_band(it, 1e-4) for it in (0.5, 0.8, 0.85, 1.0)] == [3, 6, 8, 256]
 
 
-@pytest.mark.parametrize("percent, block_shingles", [(85, 1 << 20), (85, 20_000), (80, 20_000)])
+@pytest.mark.parametrize(
+    "percent, block_shingles", [(85, 1 << 20), (85, 20_000), (80, 20_000), (80, 9000)]
+)
 def test_classes_equal_brute_force_however_groups_are_split(spark, percent, block_shingles):
     random = Random(percent)
     base, chain, tree = prose(random, 200), [prose(random, 150)], [prose(random, 150)]
@@ -96,8 +98,8 @@ def test_classes_equal_brute_force_however_groups_are_split(spark, percent, bloc
     assert_same_rows(found, plain_classes(docs, percent))
 
 
-@pytest.mark.parametrize("own_words, classes", [(2, 1), (30, 3000)])
-def test_a_huge_bucket_takes_linear_work(spark, monkeypatch, own_words, classes):
+@pytest.mark.parametrize("versions", [1, 3, 3000])
+def test_a_huge_bucket_takes_linear_work(spark, monkeypatch, versions):
     shipped, map_tiles = [], near_duplicates.map_tiles
 
     def counting(tiles, *rest):
@@ -106,10 +108,16 @@ def test_a_huge_bucket_takes_linear_work(spark, monkeypatch, own_words, classes)
 
     monkeypatch.setattr(near_duplicates, "map_tiles", counting)
     random = Random(4)
-    common = prose(random, 100)
-    docs = documents(spark, [" ".join(common + prose(random, own_words)) for _ in range(3000)])
-    found = near_duplicate_classes(docs, block_shingles=100_000)
-    assert found.where("kept").count() == classes and sum(shipped) < 1.1 * 3000
+    common, endings = prose(random, 100), [prose(random, 28) for _ in range(versions)]
+    texts = [common + endings[number % versions] + [f"no{number}"] for number in range(3000)]
+    found = near_duplicate_classes(documents(spark, [*map(" ".join, texts)]), block_shingles=10**5)
+    assert found.where("kept").count() == versions
+    assert sum(shipped) < (2.2 if versions == 3 else 1.1) * 3000
+
+
+def test_a_third_of_all_rows_under_one_id_are_thinned_before_the_shuffle(spark):
+    kept = drop_near_duplicates(documents(spark, ["a", "b", "c"] * 50, [1, 2, 3] * 50))
+    assert kept.count() == 3 and "1, Partial" in physical_plan(kept)
 
 
 def test_odd_and_long_texts_and_pairs_right_at_the_threshold(spark):

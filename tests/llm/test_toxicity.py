@@ -87,6 +87,6 @@ def test_held_out_sample_documents_are_judged_well(spark, large_dir):
     plan = physical_plan(scored.where("p_toxic < 0.5"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    verdicts = held_out.selectExpr("toxic", "INT(p_toxic >= 0.5) AS rejected")
-    rejected = dict(verdicts.groupBy("toxic").avg("rejected").collect())
+    judged = held_out.selectExpr("toxic", "INT(p_toxic >= 0.5) AS rejected")
+    rejected = dict(judged.groupBy("toxic").avg("rejected").collect())
     assert rejected[1] >= 0.95 and rejected[0] <= 0.005

@@ -4,11 +4,12 @@
 2. The others' registers are cut into bands. Documents that agree in a band share a *bucket*.
 3. Each document joins a *hub*: the best-connected document that it shares a bucket with. A hub's
    documents are compared in blocks, each with the hub in it. However large a group of near copies
-   is, those that reach their hub are connected by this step, in linear time.
+   is, those that reach their hub are connected by this step, in linear time. If the others hold
+   another large group, they get one of its documents as their hub, and the step is repeated.
 4. A hub's documents form a *family* that is now settled, apart from its *strays*: those that did
    not reach the hub and were spread over several blocks. What is left to compare, again in blocks,
-   is the documents that share a bucket but not a settled family. Strays are mostly pages with
-   common boilerplate, so those with too much text of their own to match anything are ruled out.
+   is the documents that share a bucket but not a settled family. In large buckets, these mostly
+   share only boilerplate, so those with too much text that no outsider has are ruled out first.
 
 Within a block, sketches rule out most pairs and the rest are checked on their full sets. A pair
 that is already connected is skipped, and a block returns one link per document at most.
@@ -16,6 +17,7 @@ that is already connected is skipped, and a block returns one link per document
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,8 @@ from velolake.operators.skew import lookup_join, salted_join
 BLOCK_SHINGLES = 1 << 20
 # A document counts for this many shingles more than it has, which bounds a block's rows too.
 _ROW_SHINGLES = 1024
+# Strays get a new hub while their groups fill this many blocks, in at most this many passes.
+_REGROUPED_BLOCKS, _HUB_PASSES = 8, 10
 # A pair is checked unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
 
@@ -157,50 +161,85 @@ class _Comparer:
     def __init__(self, steps: Steps, sets: DataFrame, threshold: float, block_shingles: int):
         self._steps, self._sets = steps, sets
         self._threshold = Fraction(threshold).limit_denominator()
+        self._block_rows = block_shingles / _ROW_SHINGLES
         self._blocks = F.least((F.col("n_shingles") + _ROW_SHINGLES) / block_shingles, F.lit(1))
 
     def _tiles(self, seats: DataFrame) -> DataFrame:
         """The sets are fetched last, so that only ids are dealt and counted."""
         tiles = into_tiles(self._steps, seats, "doc_id", self._blocks).drop("n_shingles")
-        return tiles.join(self._sets.drop("hub"), "doc_id")
+        return tiles.join(self._sets, "doc_id")
 
-    def around_hubs(self) -> DataFrame:
-        """Each document with the `first` that its block connects it to, and its `family`."""
+    def _around(self, hubs: DataFrame) -> DataFrame:
+        """Each document's `hub`, the `first` that its block connects it to, and if it `strays`."""
         threshold = self._threshold
 
         def compare(tile: pa.Table) -> pa.Table:
             found = _connect(tile, threshold, across_only=False)
             hub, members = found["doc_id"][0].as_py(), found.slice(1)
             strays = (members["first"].to_numpy() != hub) & tile["is_split"][0].as_py()
-            family = {"hub": np.full(len(members), hub), "strays": strays}
-            return members.append_column("family", pa.table(family).to_struct_array())
+            members = members.append_column("hub", pa.repeat(hub, len(members)))
+            return members.append_column("strays", pa.array(strays))
 
-        members = self._sets.selectExpr("hub AS cell", "doc_id", "n_shingles")
-        hubs = members.selectExpr("cell", "cell AS doc_id", "0L AS n_shingles").distinct()
-        seats = members.withColumn("is_visitor", F.lit(False)).unionByName(
-            hubs.withColumn("is_visitor", F.lit(True))
-        )
-        schema = "doc_id long, first long, family struct<hub long, strays boolean>"
+        members = hubs.join(self._sets, "doc_id").selectExpr("hub AS cell", "doc_id", "n_shingles")
+        visitors = hubs.select("hub").distinct().selectExpr("hub", "hub AS doc_id", "0L", "true")
+        seats = members.withColumn("is_visitor", F.lit(False)).union(visitors)
+        schema = "doc_id long, first long, hub long, strays boolean"
         return map_tiles(self._tiles(seats), compare, schema)
 
-    def _loners(self) -> DataFrame:
-        """The documents that share too few shingles even with all other candidates together."""
-        document, threshold = ["doc_id", "n_shingles"], self._threshold
+    def _next_hubs(self, found: DataFrame) -> DataFrame:
+        """For each hub with large groups among its strays, a `next_hub` from the largest."""
+        groups = found.where("strays").groupBy("hub", "first").count()
         return (
-            self._sets.select(*document, F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in document))
-            .where("holders = 1")
+            groups.where(F.col("count") > 1 + self._block_rows / 20)
+            .groupBy("hub")
+            .agg(F.expr("max((count, first)).first AS next_hub"), F.sum("count").alias("grouped"))
+            .where(F.col("grouped") >= _REGROUPED_BLOCKS * self._block_rows)
+        )
+
+    def _reunited(self, families: DataFrame) -> DataFrame:
+        """Make one family of each large group that several hubs have connected in parts."""
+        links = families.selectExpr("doc_id AS src", "first AS dst")
+        joined = connected_components(families.withColumn("node", F.col("doc_id")), links)
+        large = joined.groupBy("component").count().where(F.col("count") > self._block_rows)
+        whole = "struct(component AS hub, false AS strays, 0 AS turn)"
+        marked = lookup_join(joined, self._steps.store(large), ["component"], "left")
+        return marked.selectExpr("doc_id", "first", f"IF(count > 0, {whole}, family) AS family")
+
+    def families(self, hubs: DataFrame) -> DataFrame:
+        """Each document with the `first` that it is connected to so far, and its `family`."""
+        placed = []
+        for turn in range(1, _HUB_PASSES + 1):
+            found = self._steps.store(self._around(hubs))
+            columns = ["doc_id", "first", f"struct(hub, strays, {turn} AS turn) AS family"]
+            successors = self._next_hubs(found)
+            if turn == _HUB_PASSES or successors.isEmpty():
+                families = reduce(DataFrame.union, placed, found.selectExpr(*columns))
+                return self._steps.store(self._reunited(families)) if placed else families
+            marked = lookup_join(found, self._steps.store(successors), ["hub"], "left")
+            moves_on = F.expr("strays AND next_hub IS NOT NULL")
+            placed.append(marked.where(~moves_on).selectExpr(*columns))
+            hubs = marked.where(moves_on).selectExpr("doc_id", "next_hub AS hub")
+
+    def _with_prospects(self, families: DataFrame) -> DataFrame:
+        """The documents that share enough shingles with all those outside their settled family."""
+        document, threshold = ["doc_id", "n_shingles"], self._threshold
+        party = F.expr("xxhash64(family, IF(family.strays, doc_id, NULL)) AS party")
+        shingle = F.explode("shingles").alias("shingle")
+        held = families.join(self._sets, "doc_id").select(*document, party, shingle)
+        parties = held.groupBy("shingle").agg(F.expr("min(party) <> max(party) AS several"))
+        hopeful = (
+            salted_join(held, parties.where("several"), ["shingle"], "left_semi")
             .groupBy(*document)
-            .agg(F.expr("n_shingles - count(*) AS shared"))
-            .where(f"shared * {threshold.denominator} < n_shingles * {threshold.numerator}")
+            .count()
+            .where(f"count * {threshold.denominator} >= n_shingles * {threshold.numerator}")
         )
+        return families.join(hopeful, "doc_id", "left_semi")
 
     def between_families(self, families: DataFrame, members: DataFrame) -> DataFrame:
         """Links that connect all similar documents with a common bucket but no settled family."""
         threshold = self._threshold
-        if not families.where("family.strays").isEmpty():
-            families = self._steps.store(families.join(self._loners(), "doc_id", "left_anti"))
+        if not families.where("family.strays OR family.turn <> 1").isEmpty():
+            families = self._steps.store(self._with_prospects(families))
         placed = members.join(families, "doc_id").select("bucket", "doc_id", "family")
         present = placed.selectExpr("bucket", "family AS other").distinct()
         sides = """CASE
@@ -253,10 +292,10 @@ def near_duplicate_classes(
         members = steps.store(_shared_buckets(distinct, registers_per_band(threshold, miss_rate)))
         hubs = steps.store(_hubs(members))
         candidates = lookup_join(texts, hubs.select("doc_id"), ["doc_id"], "left_semi")
-        sets = steps.store(_sketches(candidates, shingle_words, True).join(hubs, "doc_id"))
+        sets = steps.store(_sketches(candidates, shingle_words, True))
 
         comparer = _Comparer(steps, sets, threshold, block_shingles)
-        families = steps.store(comparer.around_hubs())
+        families = comparer.families(hubs)
         links = copies
         for found in (families, comparer.between_families(families, members)):
             links = links.union(found.select("doc_id", "first"))
@@ -269,7 +308,9 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of `docs` per class of `near_duplicate_classes`. Rows with a null id all stay."""
     kept = near_duplicate_classes(docs, threshold).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(kept, "doc_id", "left_semi")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("doc.text"))
+    # Before the join, so that each task drops its repeats of an id ahead of the one shuffle.
     once = rows.withColumn("copy", F.row_number().over(by_text)).where("copy = 1")
-    return once.select("doc.*").union(docs.where("doc_id IS NULL"))
+    firsts = once.join(kept, "doc_id", "left_semi").select("doc.*")
+    return firsts.union(docs.where("doc_id IS NULL"))
