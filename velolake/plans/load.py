@@ -106,7 +106,7 @@ def land_new_files(release: Release, files: DataFrame) -> AbstractContextManager
 def load_blocks(draft: Draft, landed: DataFrame, rules: LoadRules, run_no: int) -> None:
     """Log each landed source, and send each of its rows to staging or quarantine.
 
-    One pass judges the sources. A second sorts whole blocks by the verdict and writes their rows.
+    One pass judges the sources. A second sorts whole blocks by the outcome and writes their rows.
     """
     if landed.isEmpty():
         draft.create(STAGING, QUARANTINE, LOAD_LOG)
