@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import duck, frame, trip
+from tests.support import duck, frame, records, trip
+from velolake.analytics.places import located_trips
 from velolake.definitions import sql_definition
 from velolake.models import demand, duration, queries, station_kinds, user_type
 from velolake.models.examples import weighted_examples
@@ -118,6 +119,18 @@ def test_duration_model_beats_the_median(spark, realistic_dir):
     assert model <= 0.6 * baseline
 
 
+def test_duration_model_withstands_a_forgotten_bike_in_a_third_of_all_rows(spark, sample_dir):
+    trips = read_trips(spark, sample_dir)
+    early = records(located_trips(trips).where("starttime < '2025-01-01'").limit(1))[0]
+    flood = frame(spark, STAGING, [early | {"tripduration": 100_000}] * (trips.count() // 2))
+    found = table(duration.predict_durations(trips.union(flood), queries.TRIPS_HELD_OUT_FROM))
+    model, baseline = (
+        np.abs(np.log(guess / found.actual_sec)).mean()
+        for guess in (found.predicted_sec, found.actual_sec.median())
+    )
+    assert model <= 0.6 * baseline
+
+
 def test_duration_predictions_ignore_how_the_trip_turned_out(spark, tiny_dir):
     def predictions(trips):
         rows = duration.predict_durations(trips, queries.TRIPS_HELD_OUT_FROM)

@@ -42,7 +42,7 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
         .where("actual_sec > 0")
     )
     is_test = F.col("starttime") >= midnight(test_from)
-    model = _MODEL.fitted(timed.where(~is_test), "ln(actual_sec)")
+    model = _MODEL.fitted(timed.where(~is_test), "ln(actual_sec)", usual_error=0.15)
     return timed.where(is_test).select(
         "ride_id",
         "bikeid",

@@ -14,8 +14,8 @@ from velolake.models.examples import weighted_examples
 _RIDGE = 1e-3
 # Counts up to this many times their mean are ordinary, and their errors weigh about alike.
 _ORDINARY_MEANS = 5
-# The relative error from which the loss is linear, and how often the fit is reweighted for that.
-_HUBER_BEND, _HUBER_PASSES = 2, 2
+# The relative error at which an example pulls hardest, and how often the fit is reweighted for it.
+_FREAK_ERROR, _PASSES = 2, 2
 
 
 @dataclass(frozen=True)
@@ -31,38 +31,39 @@ class LinearModel:
     def _vector(self) -> Column:
         return F.array(*map(F.expr, self._features()))
 
-    def _solved(self, examples: DataFrame) -> "LinearModel":
-        regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
-        fit = regression.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
-        return LinearModel(dict(zip(self.weights, fit.coefficients.toArray())), fit.intercept)
+    def _solved(self, examples: DataFrame, scale: Column) -> "LinearModel":
+        """Fit by the Cauchy loss, which grows only with the logarithm of a huge error."""
+        regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="pull")
+        examples, model = examples.withColumn("features", array_to_vector(F.col("x"))), self
+        for _ in range(_PASSES):
+            terms = (F.col("x")[no] * float(it) for no, it in enumerate(model.weights.values()))
+            error = (F.col("label") - sum(terms) - model.intercept) / scale
+            pull = F.col("weight") / scale**2 / (1 + (error / _FREAK_ERROR) ** 2)
+            fit = regression.fit(examples.withColumn("pull", pull))
+            model = LinearModel(dict(zip(self.weights, fit.coefficients.toArray())), fit.intercept)
+        return model
 
-    def fitted(self, rows: DataFrame, label: str) -> "LinearModel":
+    def fitted(self, rows: DataFrame, label: str, usual_error: float) -> "LinearModel":
         """The same features with weights fitted to the rows; this model if there are none.
 
         Rows with equal features enter the fit as one weighted example with their mean label.
         """
         mean_label = F.expr(f"avg({label}) AS label")
         examples = weighted_examples(rows.withColumn("x", self._vector()), ["x"], mean_label)
-        return self if examples is None else self._solved(examples)
+        return self if examples is None else self._solved(examples, F.lit(usual_error))
 
     def fitted_to_counts(self, rows: DataFrame, label: str) -> "LinearModel":
         """Like `fitted`, for a label and features that are counts and may hold freak values.
 
         An error is measured against the size of its row's features, so a freak among those has no
-        special pull. Its loss is Huber's, which grows only linearly for a freak in the label.
+        special pull.
         """
         labelled = rows.withColumns({"x": self._vector(), "label": F.expr(label)})
         examples = weighted_examples(labelled, ["x", "label"])
         if examples is None:
             return self
         mean = examples.selectExpr("sum(weight * label) / sum(weight)").first()[0]
-        scale, model = 1 + _ORDINARY_MEANS * mean + F.array_max("x"), self
-        for _ in range(_HUBER_PASSES):
-            terms = (F.col("x")[no] * float(it) for no, it in enumerate(model.weights.values()))
-            error = F.abs(F.col("label") - sum(terms) - model.intercept) / scale
-            pull = F.col("weight") / scale**2 / F.greatest(error / _HUBER_BEND, F.lit(1))
-            model = model._solved(examples.withColumn("weight", pull))
-        return model
+        return self._solved(examples, 1 + _ORDINARY_MEANS * mean + F.array_max("x"))
 
     def prediction(self) -> Column:
         terms = zip(self.weights.values(), self._features())
