@@ -1,7 +1,7 @@
 """Every address, number and key here is made up for the test."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from random import Random
 
@@ -53,6 +53,9 @@ VALUES = {
     "1900-01-01": date.fromisoformat,
     "31.12.2099": lambda text: datetime.strptime(text, "%d.%m.%Y"),
     "02/29/2024": lambda text: datetime.strptime(text, "%m/%d/%Y"),
+    "25/03/1984": lambda text: datetime.strptime(text, "%d/%m/%Y"),
+    "25-03-1984": lambda text: datetime.strptime(text, "%d-%m-%Y"),
+    "1984/03/05": lambda text: datetime.strptime(text, "%Y/%m/%d"),
     "+1 (017) 555-0113": lambda text: text.startswith("+1 ("),
     "017.555.0113": bool,
     "+44 20 7946 0958": lambda text: text.startswith("+44 "),
@@ -99,6 +102,30 @@ def test_equal_values_stay_linked_across_documents_and_formats(spark):
     assert day != datetime(1984, 3, 25)
 
 
+def test_no_two_dates_share_a_pseudonym_whether_day_or_month_comes_first(spark):
+    days = [date(1899, 12, 31) + timedelta(number) for number in range(73_050)]
+    written = sorted({day.strftime(layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")})
+    texts = [" ".join(written[first::12]) for first in range(12)]
+    hidden = replaced(spark, texts)
+    assert sorted(" ".join(hidden).split()) == written
+    assert replaced(spark, hidden[:1], inverse=True) == texts[:1] != hidden[:1]
+
+
+def test_dates_in_short_layouts_stay_linked_and_come_back_as_the_same_day(spark):
+    layouts = {
+        "1984-03-25": "%Y-%m-%d",
+        "3/25/1984": "%m/%d/%Y",
+        "25/3/1984": "%d/%m/%Y",
+        "Mar 25, 1984": "%b %d, %Y",
+        "25 Mar 1984": "%d %b %Y",
+    }
+    hidden = replaced(spark, list(layouts))
+    (day,) = set(map(datetime.strptime, hidden, layouts.values()))
+    restored = [text.replace("March", "Mar") for text in replaced(spark, hidden, inverse=True)]
+    (original,) = set(map(datetime.strptime, restored, layouts.values()))
+    assert day != original == datetime(1984, 3, 25)
+
+
 def test_values_next_to_each_other_are_each_replaced(spark):
     alone = replaced(spark, list(VALUES))
     pairs = [(one, other) for one in range(len(VALUES)) for other in range(len(VALUES))]

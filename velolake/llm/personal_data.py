@@ -1,7 +1,7 @@
 """The formats of personal data: how to find each, read it as a number, and write another back."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -157,35 +157,95 @@ def _write_ipv4(value: Column, digits: Column) -> Column:
 # Each octet keeps its number of digits.
 IPV4 = Format("ipv4", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _read_ipv4, _write_ipv4)
 
-# The 73,049 days from 1900 to 2099 are 17 times 4,297.
-_FIRST_DAY, _ERAS, _ERA_DAYS = "1900-01-01", 17, 4297
+_FIRST_DAY = "1900-01-01"
+# A day up to the 12th is *early*, and could be taken for a month. From 1900 to 2099 there are 200
+# times 144 of these. The late days are 177 times 250, if the last day of 1899 is counted in.
+_EARLY_RADICES, _LATE_RADICES = (200, 144), (177, 250)
+_LATE_DAYS_PER_MONTH = 365.2425 / 12 - 12
 
 
-def date_format(pattern: str, layout: str) -> Format:
-    """Real dates from 1900 to 2099, written in a Spark datetime `layout`."""
+def _is_early(day: Column) -> Column:
+    return F.day(day) <= 12
+
+
+def _day_radices(day: Column) -> list[Column]:
+    both = zip(_EARLY_RADICES, _LATE_RADICES)
+    return [F.when(_is_early(day), early).otherwise(late) for early, late in both]
+
+
+def _day_number(day: Column) -> Column:
+    """How many early days come before an early day, or late days before a late one."""
+    months = 12 * (F.year(day) - 1900) + F.month(day) - 1
+    late = F.datediff(day, F.lit(_FIRST_DAY)) + 1 - 12 * (months + 1)
+    return F.when(_is_early(day), 12 * months + F.day(day) - 1).otherwise(late)
+
+
+def _early_day(number: Column) -> Column:
+    return F.date_add(F.add_months(F.lit(_FIRST_DAY), (number / 12).cast("int")), number % 12)
+
+
+def _late_day(number: Column) -> Column:
+    def after(months: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), number - 1 + 12 * (months + 1))
+
+    about = (number / _LATE_DAYS_PER_MONTH).cast("int")
+    guesses = F.transform(F.sequence(about - 1, about + 1), after)
+    return F.filter(guesses, lambda day: ~_is_early(day) & (_day_number(day) == number))[0]
+
+
+def date_format(layouts: Mapping[str, str]) -> Format:
+    """Real dates from 1900 to 2099, in the first Spark datetime layout whose pattern they match.
+
+    Early and late days are each permuted among themselves. So a date that can only be read with
+    its day first gets a pseudonym of which that is true too, and never that of another date.
+    """
+
+    def with_day(value: Column, body: Callable[[Column, Column], Column]) -> Column:
+        def fits(layout: str) -> Column:
+            return value.rlike(f"^{layouts[layout]}$") & F.try_to_date(value, layout).isNotNull()
+
+        def parse(layout: Column) -> Column:
+            return let(F.call_function("try_to_date", value, layout), lambda day: body(day, layout))
+
+        return let(F.coalesce(*(F.when(fits(layout), layout) for layout in layouts)), parse)
 
     def read(value: Column) -> Column:
-        def places(day: Column) -> Column:
-            both = F.array(place(day / _ERA_DAYS, _ERAS), place(day % _ERA_DAYS, _ERA_DAYS))
-            return F.when(day.between(0, _ERAS * _ERA_DAYS - 1), both)
+        def places(day: Column, _: Column) -> Column:
+            number, (high, low) = _day_number(day), _day_radices(day)
+            both = F.array(place(number / low, high), place(number % low, low))
+            return F.when(number.between(0, high * low - 1), both)
+
+        return with_day(value, places)
 
-        return let(F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY)), places)
+    def write(value: Column, digits: Column) -> Column:
+        def replaced(day: Column, layout: Column) -> Column:
+            number = digits[0] * _day_radices(day)[1] + digits[1]
+            new = F.when(_is_early(day), _early_day(number)).otherwise(let(number, _late_day))
+            return F.call_function("date_format", new, layout)
 
-    def write(_: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), digits[0] * _ERA_DAYS + digits[1])
-        return F.date_format(day, layout)
+        return with_day(value, replaced)
 
-    return Format("date", pattern, read, write)
+    return Format("date", "|".join(dict.fromkeys(layouts.values())), read, write)
 
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-DATES = (
-    date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+DATE = date_format(
+    {
+        "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+        "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+        "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+        "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+        "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+        "MM-dd-yyyy": r"\d\d-\d\d-\d{4}",
+        "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
+        "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+        "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
+        "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+        "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
+        "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+        "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    }
 )
 
 # A character of an address is replaced by one of its own alphabet and case.
@@ -236,5 +296,5 @@ FORMATS = (
     INTERNATIONAL_PHONE,
     SOCIAL_SECURITY,
     IPV4,
-    *DATES,
+    DATE,
 )

@@ -59,7 +59,7 @@ def pseudonymize(
     The default formats are e-mail addresses, phone, card, bank and social security numbers, IPv4
     addresses and dates. Each pseudonym is valid in its format. A number that fails its checksum or
     range, or a day that does not exist, is left alone. With the same `key`, `inverse` brings the
-    values back; only a day-first date whose pseudonym also reads month-first does not return. The
+    values back, though a date may gain or lose a leading zero, or have its month spelt out. The
     job's plan holds a digest that works like the key, so keep event logs as private as the key.
 
     A null text stays null and an empty one empty, with nothing replaced. Every row is handled on
