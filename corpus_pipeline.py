@@ -5,7 +5,9 @@ result is written to the shared folder before the next one starts, so a lost exe
 stage at most. All stages but the last return the columns that they were given, whatever further
 ones there are. Texts are always read whole, and no documents give no rows.
 
-    spark-submit corpus_pipeline.py <data folder> <output folder>
+    spark-submit --properties-file secret.conf corpus_pipeline.py <data folder> <output folder>
+
+The command needs a key of your own for the pseudonyms, in `spark.velolake.pseudonyms.secret`.
 """
 
 import argparse
@@ -92,12 +94,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store_result(last(spark, docs, sf_dir))
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
