@@ -104,6 +104,17 @@ def test_clustered_vectors_are_searched_exactly_in_a_few_annuli(spark, monkeypat
     assert sum(visited) < 0.4 * 100 * (2000 / 25)
 
 
+def test_products_are_exact_in_annuli_too_large_to_score_at_once(spark):
+    scattered = np.random.default_rng(3).uniform(-1, 1, size=(9000, 12))
+    rows = quantize(table(spark, enumerate(scattered.tolist())), 64)
+    whole, wanted = np.floor(64 * scattered).astype(np.int64), []
+    for query_id in range(0, 9000, 20):
+        scores = whole @ whole[query_id]
+        others = [it for it in np.argsort(-scores, kind="stable").tolist() if it != query_id]
+        wanted += [(query_id, at, it, int(scores[it])) for at, it in enumerate(others[:20], 1)]
+    assert_same_rows(highest_products(rows, rows.where("vec_id % 20 = 0"), 20), wanted)
+
+
 def test_tied_products_go_to_the_smaller_id_across_annuli(spark):
     coarse = np.random.default_rng(2).integers(-1, 2, size=(600, 3)) / 64
     coarse[::3] = 1 / 64

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from velolake.llm.arrays import flatten, owners, ranges, run_bounds
 from velolake.llm.frames import Steps, into_tiles, map_tiles, one_row_per_id
 
-BLOCK_ROWS = 1024
+# Each side of a cell is shuffled once per block of the other, so blocks are large. They are scored
+# a few pairs at a time, so that the matrices stay in the processor's cache.
+BLOCK_ROWS = 4096
+_PAIRS_AT_ONCE = 1 << 17
 _COMPONENTS_AT_ONCE = 1 << 21
 
 
@@ -24,17 +27,23 @@ class Measure(NamedTuple):
     """A score, and which way is better.
 
     `rough_cost` is a fast matrix, queries by vectors, in which less is better; it comes with the
-    magnitudes that its rounding errors are relative to. `exact` scores matching rows.
+    magnitudes that its rounding errors are relative to. `cost_of` turns scores into such costs,
+    and `exact` scores matching rows.
     """
 
     score_type: str
     highest_first: bool
     rough_cost: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    cost_of: Callable[[np.ndarray], np.ndarray]
     exact: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 def squared_distances(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    squares = np.add.outer(np.square(queries).sum(axis=1), np.square(vectors).sum(axis=1))
+    squares = np.add.outer(_squared_norms(queries), _squared_norms(vectors))
     return squares - 2 * queries @ vectors.T, squares
 
 
@@ -43,8 +52,7 @@ def _distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _negated_products(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    queries, vectors = queries.astype(float), vectors.astype(float)
-    norms = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
+    norms = np.outer(np.sqrt(_squared_norms(queries)), np.sqrt(_squared_norms(vectors)))
     return np.clip(-queries @ vectors.T, -(2.0**63), 2.0**63), norms
 
 
@@ -55,8 +63,8 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.clip(unbounded, -(2**63), 2**63 - 1).astype(np.int64)
 
 
-EUCLIDEAN = Measure("double", False, squared_distances, _distances)
-INTEGER_PRODUCT = Measure("long", True, _negated_products, _products)
+EUCLIDEAN = Measure("double", False, squared_distances, np.square, _distances)
+INTEGER_PRODUCT = Measure("long", True, _negated_products, np.negative, _products)
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
@@ -81,29 +89,49 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None)
     return matrix
 
 
-def _best_in_tile(tile: pa.Table, measure: Measure, k: int) -> pa.Table:
+def _contenders(
+    cost: np.ndarray, error: np.ndarray, is_other: np.ndarray, limit: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns whose true cost may be among their row's `k` least, within its `limit`.
+
+    A limit that is NaN rules nothing out.
+    """
+    least = cost - error
+    contends = is_other & ~(least > limit[:, None])
+    crowded = np.flatnonzero(np.count_nonzero(contends, axis=1) > k)
+    if len(crowded):
+        most = np.where(contends[crowded], cost[crowded] + error[crowded], np.inf)
+        contends[crowded] &= ~(least[crowded] > np.partition(most, k - 1)[:, k - 1 : k])
+    return np.divmod(np.flatnonzero(contends), cost.shape[1])
+
+
+def best_in_tile(tile: pa.Table, measure: Measure, k: int) -> pa.Table:
+    """Each visiting query's `k` best vectors of a tile, without those worse than its `to_match`."""
     is_query = tile["is_visitor"].to_numpy()
     ids, matrix = tile["vec_id"].to_numpy(), as_matrix(tile["embedding"])
-    query_ids, queries = ids[is_query], matrix[is_query]
-    vec_ids, vectors = ids[~is_query], matrix[~is_query]
-
-    cost, magnitude = measure.rough_cost(queries, vectors)
-    error = magnitude * (4 * (matrix.shape[1] + 2) * np.finfo(float).eps)
-    is_other = np.not_equal.outer(query_ids, vec_ids)
-    bar = np.inf
-    if len(vec_ids) > k:
-        bar = np.partition(np.where(is_other, cost + error, np.inf), k - 1)[:, k - 1 : k]
-    query, vector = np.nonzero(is_other & ~(cost - error > bar))
-
-    parts = 1 + len(query) * matrix.shape[1] // _COMPONENTS_AT_ONCE
-    pairs = zip(np.array_split(query, parts), np.array_split(vector, parts))
-    scores = np.concatenate([measure.exact(queries[one], vectors[other]) for one, other in pairs])
-    order = np.lexsort((vec_ids[vector], ~scores if measure.highest_first else scores, query))
-    best = order[ranges(0, np.diff(run_bounds(query))) < k]
-    found = {"query_id": query_ids[query[best]], "vec_id": vec_ids[vector[best]]}
-    to_match = tile["to_match"].filter(is_query).take(query[best])
-    matches = (pc.greater_equal if measure.highest_first else pc.less_equal)(scores[best], to_match)
-    return pa.table({**found, "score": scores[best]}).filter(matches.fill_null(True))
+    queries, vectors = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    points = matrix[vectors].astype(float, copy=False)
+    limits = measure.cost_of(tile["to_match"].to_numpy().astype(float))
+    rounding = 4 * (matrix.shape[1] + 2) * np.finfo(float).eps
+
+    def best_for(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cost, magnitude = measure.rough_cost(matrix[some].astype(float, copy=False), points)
+        is_other = np.not_equal.outer(ids[some], ids[vectors])
+        row, column = _contenders(cost, magnitude * rounding, is_other, limits[some], k)
+        query, vector = some[row], vectors[column]
+        parts = 1 + len(query) * matrix.shape[1] // _COMPONENTS_AT_ONCE
+        pairs = zip(np.array_split(query, parts), np.array_split(vector, parts))
+        scores = np.concatenate([measure.exact(matrix[one], matrix[other]) for one, other in pairs])
+        order = np.lexsort((ids[vector], ~scores if measure.highest_first else scores, query))
+        best = order[ranges(0, np.diff(run_bounds(query))) < k]
+        return query[best], vector[best], scores[best]
+
+    slices = np.array_split(queries, 1 + len(queries) * len(vectors) // _PAIRS_AT_ONCE)
+    query, vector, scores = map(np.concatenate, zip(*map(best_for, slices)))
+    is_as_good = pc.greater_equal if measure.highest_first else pc.less_equal
+    matches = is_as_good(scores, tile["to_match"].take(query)).fill_null(True)
+    found = pa.table({"query_id": ids[query], "vec_id": ids[vector], "score": scores})
+    return found.filter(matches)
 
 
 def best_in_cells(
@@ -121,7 +149,7 @@ def best_in_cells(
     )
     return map_tiles(
         into_tiles(steps, both, "vec_id", F.lit(1 / block_rows)),
-        lambda tile: _best_in_tile(tile, measure, k),
+        lambda tile: best_in_tile(tile, measure, k),
         f"query_id long, vec_id long, score {measure.score_type}",
     )
 
