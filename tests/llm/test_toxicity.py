@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -10,10 +11,12 @@ from tests.support import physical_plan, records
 from velolake.llm import classifier_chain, queries
 from velolake.llm.classifier_chain import Features, fit_chain, out_of_fold, predict_chain
 from velolake.llm.toxicity import fit_toxicity, score_toxicity
+from velolake.llm.words import find_words
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
 WORDS = [["zorkish", "ZORKING", "zorkest!", "“blatz”"], ["quexed", "quexing", "wrymp,"]]
+RARE_WORDS = [f"w{number}" for number in range(3000)]
 
 
 def labelled(count, seed):
@@ -64,6 +67,27 @@ def test_every_category_is_recognised_in_unseen_documents(spark, model):
         assert np.mean(right) >= 0.99
 
 
+def fit_with(spark, extra_texts, extra_marks):
+    texts, labels = zip(*labelled(800, seed=1))
+    extra = [(doc_id, mark, mark, mark) for doc_id, mark in enumerate(extra_marks, 800)]
+    docs = documents(spark, [*texts, *extra_texts])
+    return fit_toxicity(docs, spark.createDataFrame([*labels, *extra], LABELS), CATEGORIES)
+
+
+def test_every_telling_term_is_kept(spark):
+    texts = [" ".join(Random(seed).sample(RARE_WORDS, len(RARE_WORDS))) for seed in range(3)]
+    terms = find_words(pa.array(RARE_WORDS)).hashes().view(np.int64)
+    assert np.isin(terms, fit_with(spark, texts, [1] * 3).vocabulary).all()
+
+
+def test_a_group_of_near_copies_counts_as_one_example(spark):
+    copies = [" ".join([*RARE_WORDS, "zorkish quexed", f"copy{it}"]) for it in range(200)]
+    model = fit_with(spark, copies, [1] * len(copies))
+    test_every_category_is_recognised_in_unseen_documents(spark, model)
+    terms = find_words(pa.array(RARE_WORDS)).hashes().view(np.int64)
+    assert not np.isin(terms, model.vocabulary).any()
+
+
 def test_odd_long_and_repeated_rows_are_each_scored(spark, model):
     long = " ".join(prose(Random(3), 200_000))
     abusive = long + " zorkish quexed" * 2000

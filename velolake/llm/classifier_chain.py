@@ -43,17 +43,20 @@ class Link(NamedTuple):
         return sigmoid(features.times(self.terms) + earlier @ self.earlier + self.bias)
 
 
-def _fit_link(features: Features, earlier: np.ndarray, labels: np.ndarray) -> Link:
+def _fit_link(
+    features: Features, earlier: np.ndarray, labels: np.ndarray, shares: np.ndarray | float
+) -> Link:
     """Logistic regression on the examples whose label is not NaN.
 
     Terms can only count against a text, so that no padding with harmless words hides an insult.
     """
-    is_known, targets = ~np.isnan(labels), np.nan_to_num(labels)
-    odds = (targets.sum() + 0.01) / (is_known.sum() - targets.sum() + 1)
+    counted, targets = ~np.isnan(labels) * shares, np.nan_to_num(labels)
+    positives = (counted * targets).sum()
+    odds = (positives + 0.01) / (counted.sum() - positives + 1)
     link = Link(np.zeros(features.shape[1]), np.zeros(earlier.shape[1]), np.log([odds]))
     optimizer = Adam(link._asdict())
     for step in range(_STEPS):
-        errors = (link.predict(features, earlier) - targets) * is_known
+        errors = (link.predict(features, earlier) - targets) * counted
         gradients = {
             "terms": features.transposed_times(errors) + _PENALTY * (1 + link.terms / 4),
             "earlier": errors @ earlier + link.earlier,
@@ -65,24 +68,34 @@ def _fit_link(features: Features, earlier: np.ndarray, labels: np.ndarray) -> Li
 
 
 def out_of_fold(
-    features: Features, earlier: np.ndarray, labels: np.ndarray, folds: np.ndarray
+    features: Features,
+    earlier: np.ndarray,
+    labels: np.ndarray,
+    folds: np.ndarray,
+    shares: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """Each example's probability under a model fitted without the labels of its fold."""
     predicted = np.zeros(len(labels))
     for fold in np.unique(folds):
         held_out = folds == fold
-        link = _fit_link(features, earlier, np.where(held_out, np.nan, labels))
+        link = _fit_link(features, earlier, np.where(held_out, np.nan, labels), shares)
         predicted[held_out] = link.predict(features, earlier)[held_out]
     return predicted
 
 
-def fit_chain(features: Features, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
-    """One link per column of `labels`, which holds 1, 0, or NaN where it is not known."""
+def fit_chain(
+    features: Features, labels: np.ndarray, folds: np.ndarray, shares: np.ndarray | float = 1.0
+) -> list[Link]:
+    """One link per column of `labels`, which holds 1, 0, or NaN where it is not known.
+
+    `shares` tells for how much of an example each row counts.
+    """
     links, earlier = [], np.empty((len(labels), 0))
     for category in labels.T:
-        links.append(_fit_link(features, earlier, category))
+        links.append(_fit_link(features, earlier, category, shares))
         if len(links) < labels.shape[1]:
-            earlier = np.column_stack([earlier, out_of_fold(features, earlier, category, folds)])
+            predicted = out_of_fold(features, earlier, category, folds, shares)
+            earlier = np.column_stack([earlier, predicted])
     return links
 
 

@@ -2,7 +2,7 @@
 
 The *terms* of a text are its words in lower case, their beginnings, which tie together the forms of
 one stem, and its runs of punctuation. Spark counts them over a sample of labelled documents and
-picks those that point to a category. Only the sample's counts of these few terms are fetched to fit
+keeps all that point to a category. Only the sample's counts of these terms are fetched to fit
 the chain, which then scores every document where it lies.
 """
 
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from velolake.llm.arrays import owners
 from velolake.llm.classifier_chain import Features, Link, fit_chain, predict_chain
 from velolake.llm.frames import Steps, hashed_sample, text_or_empty
+from velolake.llm.near_duplicates import near_duplicate_classes
 from velolake.llm.words import byte_kinds, find_words, hash_spans, small_batches
 from velolake.operators.skew import spread
+from velolake.sources.scratch import scratch_scope
 
 STEM_BYTES = (4, 5, 6, 7)
 # A term points to a category if it is in this many of its documents, and this many times as
@@ -84,33 +86,43 @@ def _labelled_sample(
     return distinct.select(F.xxhash64("text").alias("example"), "text", *names)
 
 
+def _weights(sample: DataFrame) -> DataFrame:
+    """Each example's `weight`: near copies with the same labels share that of one example."""
+    classes = near_duplicate_classes(sample.selectExpr("example AS doc_id", "text"))
+    group = F.struct("component_id", *sample.columns[2:]).alias("group")
+    members = sample.join(classes, F.expr("example = doc_id")).select("example", group)
+    sizes = F.broadcast(members.groupBy("group").count())
+    return members.join(sizes, "group").selectExpr("example", "1 / count AS weight")
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and term: in how many examples it is, and in how many of each category."""
+    """Per batch and term: the sum of each column but `text`, over the examples that it is in."""
     for batch in small_batches(batches, "text"):
         terms, rows, _ = _terms(batch["text"])
         held = pa.table({"term": terms, "row": rows}).group_by(["term", "row"], False).aggregate([])
-        marks = pa.table(batch.drop_columns(["example", "text"])).take(held["row"])
+        marks = pa.table(batch.drop_columns("text")).take(held["row"])
         sums = [(name, "sum") for name in marks.column_names]
         grouped = marks.append_column("term", held["term"]).group_by("term", False)
-        yield from grouped.aggregate([([], "count_all"), *sums]).to_batches()
-
-
-def _vocabulary(steps: Steps, sample: DataFrame, terms_per_category: int) -> np.ndarray:
-    """The terms that point most surely to any category."""
-    names = sample.columns[2:]
-    examples, *positives = sample.agg(F.count("*"), *map(F.sum, names)).fillna(0).first()
-    sums = ["count_all", *(f"{name}_sum" for name in names)]
-    partial = sample.mapInArrow(_term_counts, ", ".join(f"{it} long" for it in ["term", *sums]))
-    totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
-    counts = steps.store(totals.where(F.col("count_all") >= LEAST_DOCUMENTS))
-    chosen = set()
-    for name, inside in zip(sums[1:], positives):
-        elsewhere = (F.col("count_all") - F.col(name) + 0.5) / (examples - inside + 1)
+        yield from grouped.aggregate(sums).to_batches()
+
+
+def _vocabulary(sample: DataFrame) -> np.ndarray:
+    """All terms that point to any category."""
+    names = sample.drop("example", "text", "weight").columns
+    weighted = sample.selectExpr("text", "weight", *(f"{it} * weight AS {it}" for it in names))
+    summed = ["weight", *names]
+    # Rounded, so that a group's shares add up to 1 in whatever order they are summed.
+    sums = [F.round(F.sum(name), 6).alias(name) for name in summed]
+    examples, *positives = weighted.agg(*sums).fillna(0).first()
+    schema = ", ".join(["term long", *(f"{name}_sum double" for name in summed)])
+    partial = weighted.mapInArrow(_term_counts, schema).toDF("term", *summed)
+    is_telling = F.lit(False)
+    for name, inside in zip(names, positives):
+        elsewhere = (F.col("weight") - F.col(name) + 0.5) / (examples - inside + 1)
         lift = F.col(name) / (inside + 1) / elsewhere
-        telling = counts.where((F.col(name) >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT))
-        best = telling.orderBy(F.desc(F.col(name) * F.log(lift)), "term").limit(terms_per_category)
-        chosen.update(row.term for row in best.collect())
-    return np.array(sorted(chosen), np.int64)
+        is_telling |= (F.col(name) >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT)
+    telling = partial.groupBy("term").agg(*sums).where(is_telling)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def fit_toxicity(
@@ -118,20 +130,21 @@ def fit_toxicity(
     labels: DataFrame,
     categories: Sequence[str],
     sample_rows: int = 30_000,
-    terms_per_category: int = 2048,
     folds: int = 5,
 ) -> ToxicityModel:
     """Fit a chain over the `categories`, in that order: columns of `labels` with 1, 0 or null.
 
     At most `sample_rows` labelled documents are used, chosen by a hash of `doc_id`, each in full.
     A null label is unknown and teaches nothing about its category; nor does a null id, or a null
-    or empty text. Equal texts are one example, and where labels disagree, 1 wins. A category
-    without a positive example gets a probability near 0 everywhere. Other columns are ignored.
+    or empty text. Equal texts are one example, and where labels disagree, 1 wins. Near copies with
+    the same labels are all read, and together weigh as much as one example. A category without a
+    positive example gets a probability near 0 everywhere. Other columns are ignored.
     """
-    with Steps() as steps:
+    with scratch_scope(docs.sparkSession), Steps() as steps:
         sample = _labelled_sample(steps, docs, labels, categories, sample_rows)
         sample = steps.store(spread(sample, "example"))
-        vocabulary = _vocabulary(steps, sample, terms_per_category)
+        sample = sample.join(F.broadcast(steps.store(_weights(sample))), "example")
+        vocabulary = _vocabulary(sample)
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
@@ -146,8 +159,9 @@ def fit_toxicity(
     example, columns, values = (column.to_numpy() for column in in_order.columns)
     shape = (len(examples), len(vocabulary))
     features = Features(shape, np.searchsorted(examples, example), columns, values)
-    marks = np.column_stack([column.cast("double").to_numpy() for column in known.columns[1:]])
-    links = fit_chain(features, marks, examples % folds)
+    given = known.drop_columns(["example", "weight"])
+    marks = np.column_stack([column.cast("double").to_numpy() for column in given.columns])
+    links = fit_chain(features, marks, examples % folds, known["weight"].to_numpy())
     return ToxicityModel(tuple(categories), vocabulary, links)
 
 
