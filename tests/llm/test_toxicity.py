@@ -88,6 +88,15 @@ def test_a_group_of_near_copies_counts_as_one_example(spark):
     assert not np.isin(terms, model.vocabulary).any()
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, model):
+    clean = prose(Random(4), 20_050)
+    places = [0, 198, 10_000, len(clean)]
+    texts = [" ".join([*clean[:at], "zorkish quexed " * 5, *clean[at:]]) for at in places]
+    scored = by_id(score_toxicity(documents(spark, [" ".join(clean), *texts]), model))
+    for category in CATEGORIES:
+        assert {it for it, row in scored.items() if row[f"p_{category}"] > 0.5} == {1, 2, 3, 4}
+
+
 def test_odd_long_and_repeated_rows_are_each_scored(spark, model):
     long = " ".join(prose(Random(3), 200_000))
     abusive = long + " zorkish quexed" * 2000

@@ -48,7 +48,7 @@ def _fit_link(
 ) -> Link:
     """Logistic regression on the examples whose label is not NaN.
 
-    Terms can only count against a text, so that no padding with harmless words hides an insult.
+    Terms can only count against a text, so harmless words never outweigh an insult.
     """
     counted, targets = ~np.isnan(labels) * shares, np.nan_to_num(labels)
     positives = (counted * targets).sum()

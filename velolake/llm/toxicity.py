@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.arrays import owners
+from velolake.llm.arrays import bounds_of, owners, ranges
 from velolake.llm.classifier_chain import Features, Link, fit_chain, predict_chain
 from velolake.llm.frames import Steps, hashed_sample, text_or_empty
 from velolake.llm.near_duplicates import near_duplicate_classes
@@ -29,6 +29,8 @@ STEM_BYTES = (4, 5, 6, 7)
 # common there as elsewhere.
 LEAST_DOCUMENTS = 3
 LEAST_LIFT = 4
+# Long texts are also scored in windows, so that harmless text cannot thin out a toxic passage.
+WINDOW_WORDS, WINDOW_STRIDE = 200, 100
 
 _WORDS_AND_PUNCTUATION = byte_kinds(apart=string.punctuation)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -41,27 +43,56 @@ class ToxicityModel(NamedTuple):
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every term, the text that it is in, and each text's number of words."""
+    """The hash of every term, the word that it is from, and the bounds of each text's words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     words = find_words(plain, _WORDS_AND_PUNCTUATION)
-    text_of_word = owners(words.bounds)
-    terms, rows = [words.hashes()], [text_of_word]
+    terms, places = [words.hashes()], [np.arange(len(words.starts))]
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts >= size)
         terms.append(~hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
-        rows.append(text_of_word[longer])
-    return np.concatenate(terms).view(np.int64), np.concatenate(rows), np.diff(words.bounds)
+        places.append(longer)
+    return np.concatenate(terms).view(np.int64), np.concatenate(places), words.bounds
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    """How often each text has each term, damped for long texts, in which anything turns up once."""
-    terms, rows, n_words = _terms(texts)
-    columns = pc.index_in(terms, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
-    known = np.flatnonzero(columns >= 0)
-    entries, counts = np.unique(rows[known] * len(vocabulary) + columns[known], return_counts=True)
-    rows, columns = np.divmod(entries, max(len(vocabulary), 1))
-    values = counts / np.sqrt(1 + n_words[rows] / 100)
-    return Features((len(texts), len(vocabulary)), rows, columns, values)
+class _Hits:
+    """Where the vocabulary's terms are in some texts, whose words are numbered through."""
+
+    def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
+        terms, places, self.bounds = _terms(texts)
+        columns = pc.index_in(terms, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
+        known = np.flatnonzero(columns >= 0)
+        known = known[places[known].argsort(kind="stable")]
+        self._places, self._columns, self._width = places[known], columns[known], len(vocabulary)
+
+    def features(self, starts: np.ndarray, ends: np.ndarray) -> Features:
+        """Term counts per span of words, damped for long spans, in which anything turns up once."""
+        first, end = np.searchsorted(self._places, [starts, ends])
+        rows, columns = owners(bounds_of(end - first)), self._columns[ranges(first, end - first)]
+        entries, counts = np.unique(rows * self._width + columns, return_counts=True)
+        rows, columns = np.divmod(entries, max(self._width, 1))
+        values = counts / np.sqrt(1 + (ends - starts)[rows] / 100)
+        return Features((len(starts), self._width), rows, columns, values)
+
+    def per_text(self) -> Features:
+        return self.features(self.bounds[:-1], self.bounds[1:])
+
+
+def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and first word of full, overlapping windows that cover each text longer than one."""
+    beyond = np.diff(bounds) - WINDOW_WORDS
+    counts = np.where(beyond > 0, -(-beyond // WINDOW_STRIDE) + 1, 0)
+    texts = owners(bounds_of(counts))
+    return texts, bounds[texts] + np.minimum(ranges(0, counts) * WINDOW_STRIDE, beyond[texts])
+
+
+def _probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """Texts by categories: the highest probability of the whole text and of any of its windows."""
+    hits = _Hits(texts, model.vocabulary)
+    highest = predict_chain(model.links, hits.per_text())
+    rows, starts = _windows(hits.bounds)
+    windows = hits.features(starts, starts + WINDOW_WORDS)
+    np.maximum.at(highest, rows, predict_chain(model.links, windows))
+    return highest
 
 
 def _labelled_sample(
@@ -98,7 +129,8 @@ def _weights(sample: DataFrame) -> DataFrame:
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and term: the sum of each column but `text`, over the examples that it is in."""
     for batch in small_batches(batches, "text"):
-        terms, rows, _ = _terms(batch["text"])
+        terms, places, bounds = _terms(batch["text"])
+        rows = owners(bounds)[places]
         held = pa.table({"term": terms, "row": rows}).group_by(["term", "row"], False).aggregate([])
         marks = pa.table(batch.drop_columns("text")).take(held["row"])
         sums = [(name, "sum") for name in marks.column_names]
@@ -148,7 +180,7 @@ def fit_toxicity(
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
-                _, rows, columns, values = _features(batch["text"], vocabulary)
+                _, rows, columns, values = _Hits(batch["text"], vocabulary).per_text()
                 examples = batch["example"].take(rows)
                 yield pa.record_batch({"example": examples, "term": columns, "value": values})
 
@@ -166,7 +198,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `p_<category>` for each of the model's categories: its probability for the whole `text`.
+    """Add `p_<category>` for each of the model's categories: its probability for `text`.
+
+    That is the highest of the whole text and of the overlapping windows of `WINDOW_WORDS` that
+    cover it. A passage is thus damped by one window's words at most, however long the text is.
 
     A null text is scored as an empty one, which has no evidence against it. Every row is scored on
     its own, and equal texts score equally. Other columns pass through, except that existing ones
@@ -176,8 +211,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("array<double>")
     def probabilities(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})], "text")
-        features = (_features(batch["text"], model.vocabulary) for batch in batches)
-        rows = [row for some in features for row in predict_chain(model.links, some)]
+        rows = [row for batch in batches for row in _probabilities(batch["text"], model)]
         return pa.array(rows, pa.list_(pa.float64()))
 
     # Marked so that a filter on the scores does not compute them a second time.
