@@ -71,6 +71,14 @@ def test_packing_passes_other_columns_and_leaves_out_rows_without_length(spark):
     ]
 
 
+@pytest.mark.parametrize("length, fewest", [(1, 2), (10, 20), (45, 100), (100, 200)])
+def test_part_filled_sequences_of_different_shards_are_combined(spark, length, fewest):
+    pieces = spark.range(200, numPartitions=3).selectExpr("id", f"{length} AS length")
+    packed = records(pack_pieces(pieces, 100, shard_pieces=25))
+    assert sorted(row["id"] for row in packed) == list(range(200))
+    assert count_gapless_sequences(packed, 100) == fewest
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="7 tokens"):
         pack_pieces(spark.createDataFrame([(7,)], "length long"), 6)

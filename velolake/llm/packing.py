@@ -10,12 +10,14 @@ known, so the longest go first and a sequence is opened only for a piece that fi
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.arrays import bounds_of
 from velolake.llm.frames import map_tiles, store_result
 
 # Sets of this many pieces pack to within about 0.01% of the fewest possible sequences.
@@ -46,11 +48,59 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int
     return bins, offsets
 
 
+def _loose_pieces(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Which pieces to pack again: those of bins with room, the emptiest first, up to half of all.
+
+    The bin that passes the half still goes whole, so the emptiest always does.
+    """
+    filled, pieces = np.bincount(bins, lengths), np.bincount(bins)
+    order = filled.argsort(kind="stable")
+    emptiest = order[bounds_of(pieces[order])[:-1] < len(bins) / 2]
+    return np.isin(bins, emptiest) & (filled[bins] < capacity)
+
+
+def _pack_shards(lengths: DataFrame, shards: int, capacity: int, first_id: int) -> DataFrame:
+    """Each piece's place in a sequence of its shard, and whether it `is_loose` there."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
+        sizes = shard["length"].to_numpy().astype(np.int64)
+        bins, offsets = np.array(place_by_sum_of_squares(sizes.tolist(), capacity), np.int64)
+        return pa.table(
+            {
+                "number": shard["number"],
+                "length": sizes,
+                "sequence_id": first_id + bins * shards + shard["tile"][0].as_py(),
+                "offset": offsets,
+                "is_loose": _loose_pieces(sizes, bins, capacity),
+            }
+        )
+
+    shard_of_row = F.pmod(F.xxhash64("number"), F.lit(shards)).alias("tile")
+    schema = "number long, length long, sequence_id long, offset long, is_loose boolean"
+    return map_tiles(lengths.select(shard_of_row, "number", "length"), pack, schema)
+
+
+def _places(lengths: DataFrame, count: int, capacity: int, shard_pieces: int) -> DataFrame:
+    """Pack in shards, then their loose pieces in at most half as many, and so on down to one."""
+    settled, first_id, shards = [], 0, math.ceil(count / shard_pieces)
+    while shards > 1:
+        placed = store_result(_pack_shards(lengths, shards, capacity, first_id))
+        settled.append(placed.where("NOT is_loose"))
+        lengths = placed.where("is_loose")
+        count, first_id = placed.agg(F.count_if("is_loose"), F.max("sequence_id") + 1).first()
+        shards = math.ceil(min(count / shard_pieces, shards / 2))
+    return reduce(DataFrame.union, settled, _pack_shards(lengths, 1, capacity, first_id))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add to the rows of `token_pieces` their `sequence_id` and their `offset` in that sequence.
 
     A sequence holds at most `capacity` tokens, without gaps from offset 0. Pieces are dealt by
-    hash into shards of about `shard_pieces`, each packed by one task from the lengths alone.
+    hash into shards of about `shard_pieces`, each packed by one task from the lengths alone. The
+    shards' emptiest sequences are undone and packed together, in ever fewer shards, so that at
+    most one sequence of all is left half empty.
+
     Repeated rows and rows with a null `doc_id` are each placed. Rows without a positive `length`
     take no room and are left out; one longer than `capacity` is an error. Other columns pass
     through, and existing ones of the two new names are replaced.
@@ -63,17 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     count, longest = numbered.agg(F.count("*"), F.max("row.length")).first()
     if count and longest > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit a sequence of {capacity}")
-    shards = max(1, math.ceil(count / shard_pieces))
-
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
-        bins, offsets = place_by_sum_of_squares(shard["length"].to_pylist(), capacity)
-        sequences = np.array(bins, np.int64) * shards + shard["tile"][0].as_py()
-        return pa.table({"number": shard["number"], "sequence_id": sequences, "offset": offsets})
-
-    shard_of_row = F.pmod(F.xxhash64("number"), F.lit(shards)).alias("tile")
-    lengths = numbered.select(shard_of_row, "number", "row.length")
-    places = map_tiles(lengths, pack, "number long, sequence_id long, offset long")
+    places = _places(numbered.select("number", "row.length"), count, capacity, shard_pieces)
     return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
