@@ -115,6 +115,39 @@ def test_a_huge_bucket_takes_linear_work(spark, monkeypatch, versions):
     assert sum(shipped) < (2.2 if versions == 3 else 1.1) * 3000
 
 
+@pytest.fixture
+def shuffled_shingles(monkeypatch):
+    """The number of rows in each join by single shingles."""
+    counts, salted_join = [], near_duplicates.salted_join
+
+    def counting(rows, lookup, keys, how):
+        if keys == ["shingle"]:
+            counts.append(rows.count())
+        return salted_join(rows, lookup, keys, how)
+
+    monkeypatch.setattr(near_duplicates, "salted_join", counting)
+    return counts
+
+
+def test_one_split_group_leaves_the_shingles_of_settled_groups_alone(spark, shuffled_shingles):
+    random = Random(5)
+    common, originals = prose(random, 60), [prose(random, 200) for _ in range(100)]
+    split = [common + prose(random, 12) for _ in range(60)]
+    texts = [*split, *originals, *(edited(random, words, 1) for words in originals)]
+    docs = documents(spark, [*map(" ".join, texts)])
+    assert_same_rows(near_duplicate_classes(docs, block_shingles=20_000), plain_classes(docs, 80))
+    assert 0 < sum(shuffled_shingles) <= sum(map(len, split))
+
+
+def test_many_rivals_are_counted_in_slices_and_lose_no_link(spark, shuffled_shingles):
+    random = Random(6)
+    common = prose(random, 1500)
+    texts = [common + prose(random, random.randint(100, 500)) for _ in range(50)]
+    docs = documents(spark, [*map(" ".join, texts)])
+    assert_same_rows(near_duplicate_classes(docs, block_shingles=5000), plain_classes(docs, 80))
+    assert len(shuffled_shingles) == 3 and max(shuffled_shingles) < 0.4 * sum(map(len, texts))
+
+
 def test_a_third_of_all_rows_under_one_id_are_thinned_before_the_shuffle(spark):
     kept = drop_near_duplicates(documents(spark, ["a", "b", "c"] * 50, [1, 2, 3] * 50))
     assert kept.count() == 3 and "1, Partial" in physical_plan(kept)

@@ -8,13 +8,15 @@
    another large group, they get one of its documents as their hub, and the step is repeated.
 4. A hub's documents form a *family* that is now settled, apart from its *strays*: those that did
    not reach the hub and were spread over several blocks. What is left to compare, again in blocks,
-   is the documents that share a bucket but not a settled family. In large buckets, these mostly
-   share only boilerplate, so those with too much text that no outsider has are ruled out first.
+   is the *rivals*: documents that share a bucket but not a settled family. These mostly share only
+   boilerplate, so those with too much text that no rival has are ruled out first. The sets of all
+   other documents are not moved again.
 
 Within a block, sketches rule out most pairs and the rest are checked on their full sets. A pair
 that is already connected is skipped, and a block returns one link per document at most.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
@@ -60,6 +62,8 @@ _ROW_SHINGLES = 1024
 _REGROUPED_BLOCKS, _HUB_PASSES = 8, 10
 # A pair is checked unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
+# Rivals' shingles are counted in slices of this many blocks, or in this many larger slices.
+_SLICE_BLOCKS, _SLICES = 8, 8
 
 
 def _sketches(texts: DataFrame, shingle_words: int, with_sets: bool = False) -> DataFrame:
@@ -116,6 +120,12 @@ def _hubs(members: DataFrame) -> DataFrame:
     return led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("hub"))
 
 
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key more than one `party` has."""
+    parties = rows.groupBy(key).agg(F.expr("min(party) <> max(party) AS several"))
+    return salted_join(rows, parties.where("several"), [key], "left_semi")
+
+
 def _connect(tile: pa.Table, threshold: Fraction, across_only: bool) -> pa.Table:
     """Each document of a tile with the `first` of those that confirmed links connect it to.
 
@@ -162,12 +172,13 @@ class _Comparer:
         self._steps, self._sets = steps, sets
         self._threshold = Fraction(threshold).limit_denominator()
         self._block_rows = block_shingles / _ROW_SHINGLES
+        self._slice_shingles = block_shingles * _SLICE_BLOCKS
         self._blocks = F.least((F.col("n_shingles") + _ROW_SHINGLES) / block_shingles, F.lit(1))
 
-    def _tiles(self, seats: DataFrame) -> DataFrame:
+    def _tiles(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets are fetched last, so that only ids are dealt and counted."""
         tiles = into_tiles(self._steps, seats, "doc_id", self._blocks).drop("n_shingles")
-        return tiles.join(self._sets, "doc_id")
+        return tiles.join(sets, "doc_id")
 
     def _around(self, hubs: DataFrame) -> DataFrame:
         """Each document's `hub`, the `first` that its block connects it to, and if it `strays`."""
@@ -184,7 +195,7 @@ class _Comparer:
         visitors = hubs.select("hub").distinct().selectExpr("hub", "hub AS doc_id", "0L", "true")
         seats = members.withColumn("is_visitor", F.lit(False)).union(visitors)
         schema = "doc_id long, first long, hub long, strays boolean"
-        return map_tiles(self._tiles(seats), compare, schema)
+        return map_tiles(self._tiles(seats, self._sets), compare, schema)
 
     def _next_hubs(self, found: DataFrame) -> DataFrame:
         """For each hub with large groups among its strays, a `next_hub` from the largest."""
@@ -220,27 +231,42 @@ class _Comparer:
             placed.append(marked.where(~moves_on).selectExpr(*columns))
             hubs = marked.where(moves_on).selectExpr("doc_id", "next_hub AS hub")
 
-    def _with_prospects(self, families: DataFrame) -> DataFrame:
-        """The documents that share enough shingles with all those outside their settled family."""
+    def _with_prospects(self, rivals: DataFrame) -> DataFrame:
+        """The ids of the rivals that share enough shingles with all other parties together.
+
+        A shingle in a row of its own takes many times the room of its text. So they are counted
+        one slice of hashes at a time, and each slice's shuffle files go before the next begins.
+        """
         document, threshold = ["doc_id", "n_shingles"], self._threshold
-        party = F.expr("xxhash64(family, IF(family.strays, doc_id, NULL)) AS party")
-        shingle = F.explode("shingles").alias("shingle")
-        held = families.join(self._sets, "doc_id").select(*document, party, shingle)
-        parties = held.groupBy("shingle").agg(F.expr("min(party) <> max(party) AS several"))
-        hopeful = (
-            salted_join(held, parties.where("several"), ["shingle"], "left_semi")
+        total = rivals.agg(F.sum("n_shingles")).first()[0]
+        if not total:
+            return rivals.select("doc_id")
+        slices = min(math.ceil(total / self._slice_shingles), _SLICES)
+        held = rivals.select(*document, "party", F.explode("shingles").alias("shingle"))
+        counts = []
+        for number in range(slices):
+            shared = _contested(held.where(F.pmod("shingle", F.lit(slices)) == number), "shingle")
+            counts.append(self._steps.store(shared.groupBy(*document).count()))
+        return (
+            reduce(DataFrame.union, counts)
             .groupBy(*document)
-            .count()
-            .where(f"count * {threshold.denominator} >= n_shingles * {threshold.numerator}")
+            .agg(F.sum("count").alias("shared"))
+            .where(f"shared * {threshold.denominator} >= n_shingles * {threshold.numerator}")
+            .select("doc_id")
         )
-        return families.join(hopeful, "doc_id", "left_semi")
 
     def between_families(self, families: DataFrame, members: DataFrame) -> DataFrame:
         """Links that connect all similar documents with a common bucket but no settled family."""
-        threshold = self._threshold
-        if not families.where("family.strays OR family.turn <> 1").isEmpty():
-            families = self._steps.store(self._with_prospects(families))
-        placed = members.join(families, "doc_id").select("bucket", "doc_id", "family")
+        threshold, store = self._threshold, self._steps.store
+        # A settled family is one party, and each stray is one of its own.
+        party = F.expr("xxhash64(family, IF(family.strays, doc_id, NULL)) AS party")
+        parties = members.join(families, "doc_id").select("bucket", "doc_id", "family", party)
+        contested = store(_contested(parties, "bucket"))
+        rival_ids = store(contested.select("doc_id", "party").distinct())
+        rivals = store(lookup_join(self._sets, rival_ids, ["doc_id"]))
+        hopeful = store(self._with_prospects(rivals))
+        sets = lookup_join(rivals.drop("party"), hopeful, ["doc_id"], "left_semi")
+        placed = contested.join(hopeful, "doc_id", "left_semi").drop("party")
         present = placed.selectExpr("bucket", "family AS other").distinct()
         sides = """CASE
             WHEN family <> other THEN array(family < other)
@@ -254,10 +280,10 @@ class _Comparer:
                 "doc_id",
                 f"explode({sides}) AS is_visitor",
             )
-            .join(self._sets.select("doc_id", "n_shingles"), "doc_id")
+            .join(sets.select("doc_id", "n_shingles"), "doc_id")
         )
         return map_tiles(
-            self._tiles(self._steps.store(seats)),
+            self._tiles(store(seats), sets),
             lambda tile: _connect(tile, threshold, across_only=True),
             "doc_id long, first long",
         )
