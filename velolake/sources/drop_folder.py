@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.operators.skew import spread
+from velolake.session import limit_python_batches
 from velolake.sources import csv_text, file_tasks
 from velolake.sources.folder import Folder
 from velolake.sources.scratch import materialize
@@ -110,4 +111,5 @@ def for_each_piece(
         for some in batched(rows, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
+    limit_python_batches(pieces.sparkSession)
     return pieces.mapInArrow(run, ddl(columns))
