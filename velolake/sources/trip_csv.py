@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.layouts import COLUMN_OF_HEADER, HEADERS, TRIP_COLUMNS
+from velolake.session import limit_python_batches
 from velolake.sources import csv_text, file_tasks
 from velolake.sources.drop_folder import (
     PIECE_BYTES,
@@ -141,6 +142,7 @@ def read_records(blocks: DataFrame) -> DataFrame:
                 records = pa.table([*labels.columns, *rows.columns], list(_RECORD_COLUMNS))
                 yield from records.combine_chunks().to_batches()
 
+    limit_python_batches(blocks.sparkSession)
     return blocks.mapInArrow(split, ddl(_RECORD_COLUMNS))
 
 
