@@ -9,7 +9,6 @@ A DataFrame of *files* has `file_path` (within the folder) and `arrived_at`, and
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
-from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.operators.skew import spread
-from velolake.session import limit_python_batches
+from velolake.session import PYTHON_BATCH_BYTES, limit_python_batches
 from velolake.sources import csv_text, file_tasks
 from velolake.sources.folder import Folder
 from velolake.sources.scratch import materialize
@@ -108,8 +107,8 @@ def for_each_piece(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for piece in batch.to_pylist() for row in task(piece))
-        for some in batched(rows, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
+        for some in file_tasks.in_batches(rows, _BATCH_ROWS, PYTHON_BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     limit_python_batches(pieces.sparkSession)
     return pieces.mapInArrow(run, ddl(columns))

@@ -103,6 +103,19 @@ def _chunks(stream: BinaryIO, size: int, limit: float = float("inf")) -> Iterato
         yield chunk
 
 
+def in_batches(rows: Iterable[dict], full_rows: int, full_length: int) -> Iterator[list[dict]]:
+    """The rows in lists, each of which ends once it has that many rows or that much text."""
+    some, length = [], 0
+    for row in rows:
+        some.append(row)
+        length += sum(len(value) for value in row.values() if isinstance(value, str))
+        if len(some) == full_rows or length >= full_length:
+            yield some
+            some, length = [], 0
+    if some:
+        yield some
+
+
 def folder_entries(folder: dict) -> Iterator[dict]:
     """The files and subfolders directly inside a folder, except those named with a leading dot."""
     storage, path = resolve(folder["location"])
